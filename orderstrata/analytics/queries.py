@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.analytics import customers, estimates, sales
-from orderstrata.operators.queries import silver_history
+from orderstrata.history import silver_history
 
 
 def gold_cube(spark: SparkSession, data_dir: str) -> DataFrame:

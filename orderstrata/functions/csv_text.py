@@ -15,7 +15,7 @@ DECIMAL = rf"{INTEGER}(?:\.[0-9]+)?"
 
 # Every repetition is possessive, so matching is linear and long fields cannot overflow the stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+(?:[^,\r\n]++|\r(?!\n))*+'
-_BYTE_ORDER_MARK = r"(?:\A﻿)?+"
+_BYTE_ORDER_MARK = r"(?:\A\x{FEFF})?+"
 _BLANK_LINES = r"(?:[ \t]*+\r?\n)*+(?![ \t]*+\z)"
 _NEXT_RECORD = rf"\G{_BYTE_ORDER_MARK}{_BLANK_LINES}({_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)"
 _NEXT_FIELD = rf"\G({_FIELD}),"

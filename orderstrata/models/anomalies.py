@@ -63,7 +63,7 @@ def score_anomalies(silver: DataFrame) -> DataFrame:
 
 def _band(amount: Column) -> Column:
     """One band per doubling. Zero and negative amounts get two bands far from all others."""
-    return F.when(amount > 0, F.floor(F.log2(amount))).when(amount == 0, -100).when(amount < 0, -200)
+    return F.when(amount < 0, -200).when(amount == 0, -100).otherwise(F.floor(F.log2(amount)))
 
 
 def _rare_traits(orders: DataFrame, signal: _Signal) -> DataFrame:

@@ -92,13 +92,14 @@ def _fit_log_odds(training: DataFrame) -> Column:
 
 
 def _customer_offsets(training: DataFrame) -> DataFrame:
-    """One Newton step from zero towards each customer's own intercept, damped by the prior."""
-    expected = _logistic(F.col("log_odds"))
-    surplus = F.sum(F.col("label") - expected)
-    information = F.sum(expected * (1 - expected))
-    return training.groupBy("customer_id").agg(
-        (surplus / (information + _PRIOR_PRECISION)).alias("offset")
-    )
+    """Each customer's log odds ratio of observed to expected cancellations, damped by the prior.
+
+    This is the Mantel-Haenszel estimate, which needs two sums and no iteration.
+    """
+    cancelled, expected = F.col("label"), _logistic(F.col("log_odds"))
+    above = F.sum(cancelled * (1 - expected)) + _PRIOR_PRECISION
+    below = F.sum((1 - cancelled) * expected) + _PRIOR_PRECISION
+    return training.groupBy("customer_id").agg(F.log(above / below).alias("offset"))
 
 
 def _logistic(log_odds: Column) -> Column:

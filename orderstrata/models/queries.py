@@ -4,12 +4,12 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstrata.history import silver_history
 from orderstrata.models.anomalies import score_anomalies
 from orderstrata.models.cancellation import score_cancellations
 from orderstrata.models.categories import predict_categories
 from orderstrata.models.forecast import forecast_orders
 from orderstrata.models.segments import segment_customers
-from orderstrata.operators.queries import silver_history
 
 # By default the models leave out the history's last quarter, and the forecast its last four
 # weeks, so that their results can be compared with what happened.

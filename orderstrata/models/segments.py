@@ -42,7 +42,8 @@ def segment_customers(silver: DataFrame, segments: int = 5, seed: int = 0) -> Da
     logs = [F.log1p(F.greatest(F.col(name).cast("double"), F.lit(0.0))) for name in _MEASURES]
     points = profiles.withColumn("logs", array_to_vector(F.array(*logs)))
     points = StandardScaler(inputCol="logs", outputCol="features").fit(points).transform(points)
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points)
+    # Unlike the block solver, the row solver copes with fewer distinct points than segments.
+    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points)
 
     revenues = [centre[_MEASURES.index("revenue")] for centre in model.clusterCenters()]
     by_revenue = sorted(range(len(revenues)), key=revenues.__getitem__)

@@ -6,25 +6,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.errors import QualityError
+from orderstrata.history import raw_history, silver_history
 from orderstrata.operators import cleaning, gold, revenue
-from orderstrata.operators.silver import to_silver
 from orderstrata.operators.survivors import least_row_per_key
 from orderstrata.schemas import RANKED_GOLD
-from orderstrata.sources.tables import no_rows, read_table
+from orderstrata.sources.tables import no_rows
 
 log = logging.getLogger(__name__)
 
 
-def raw_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order history, uncleaned."""
-    return read_table(spark, data_dir, "raw_orders")
-
-
-def silver_history(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The order history as Silver under the standard rules."""
-    return to_silver(raw_history(spark, data_dir))
-
-
 def valid_order_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw rows that have all required keys and a valid status, repeats included."""
     return cleaning.valid_rows(raw_history(spark, data_dir))

@@ -12,8 +12,11 @@ LEAST_FIRST = ", ".join(f"{column} NULLS FIRST" for column in ORDER.split(", "))
 
 
 def standard(text: str) -> str:
-    """Standard spelling. DuckDB's ``upper`` alone would turn ß into a capital ß."""
-    return f"trim(upper(replace({text}, 'ß', 'SS')), ' ')"
+    """Standard spelling. DuckDB's ``upper`` doesn't expand Latin letters such as ß by itself."""
+    for letter in map(chr, range(0x250)):
+        if len(letter.upper()) > 1:
+            text = f"replace({text}, '{letter}', '{letter.upper()}')"
+    return f"trim(upper({text}), ' ')"
 
 
 def as_date(text: str) -> str:

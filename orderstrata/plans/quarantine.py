@@ -38,7 +38,7 @@ def transform_with_quarantine(
 
 
 def parse_with_quarantine(lines: DataFrame, records_path: str, quarantine_path: str) -> Counts:
-    """Store well-formed CSV lines as typed records, and the others as they are, with a ``reason``."""
+    """Store well-formed CSV lines as typed records, and the others unchanged with a ``reason``."""
     is_malformed = F.col("reason").isNotNull()
     with cached(judge_lines(lines)) as judged:
         records = judged.where(~is_malformed).drop("line_text", "reason")

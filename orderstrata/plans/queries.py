@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from orderstrata.changes.exports import order_sightings
 from orderstrata.errors import QualityError
+from orderstrata.history import raw_history, silver_history
 from orderstrata.operators.gold import gold_summary
-from orderstrata.operators.queries import raw_history, silver_history
 from orderstrata.operators.silver import to_silver
 from orderstrata.plans import daily, layered, quarantine, reprocess, stages
 from orderstrata.plans.incremental import IncrementalGold, MergedSilver

@@ -85,6 +85,8 @@ def run_stage(
 ) -> Counts:
     """Run one of ``STAGES``. Only extract needs the ``source``."""
     match name:
+        case "extract" if source is None:
+            raise IncompleteLayerError(f"There is no source to make {layers.bronze} from.")
         case "extract":
             return extract(spark, source, layers)
         case "transform":

@@ -19,7 +19,8 @@ def stratified_sample(silver: DataFrame, per_stratum: int = 20, seed: int = 0) -
     Spark applies the rank limit before the shuffle too, so a large stratum never meets in one
     task. ``sample_weight`` is the number of orders that a drawn one stands for.
     """
-    orders = silver.select("order_id", F.struct("country", "status").alias("stratum"), "net_revenue")
+    stratum = F.struct("country", "status").alias("stratum")
+    orders = silver.select("order_id", stratum, "net_revenue")
     draw = Window.partitionBy("stratum").orderBy(F.xxhash64(F.lit(seed), "order_id"), "order_id")
     drawn = orders.withColumn("draw_no", F.row_number().over(draw))
     sizes = orders.groupBy("stratum").agg(F.count("*").alias("stratum_orders"))

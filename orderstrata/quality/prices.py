@@ -49,8 +49,8 @@ def mispriced_orders(silver: DataFrame, factor: int = 5, min_prices: int = 5) ->
 def price_bands(silver: DataFrame, sigmas: int = 3) -> DataFrame:
     """Each product's range of prices after repeated sigma clipping.
 
-    A round removes all prices more than ``sigmas`` population standard deviations from the mean
-    of those still there, until none is. Rounds work on counts per product and price, never on
+    Each pass removes all prices more than ``sigmas`` population standard deviations from the mean
+    of those still there, until none is. Passes work on counts per product and price, never on
     orders, and only for products that still have outliers.
     """
     counts = materialise(

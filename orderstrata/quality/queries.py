@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.changes.exports import daily_silver, export_dates
-from orderstrata.operators.queries import raw_history, silver_history
+from orderstrata.history import raw_history, silver_history
 from orderstrata.operators.silver import with_revenue
 from orderstrata.quality import audit, csv_files, duplicates, prices, profiling, revenue, spelling
 from orderstrata.quality.checks import (

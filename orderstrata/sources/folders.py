@@ -17,6 +17,14 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
+def entry_names(spark: SparkSession, path: str) -> list[str]:
+    """The names in a folder. A file gives its own name, and a missing path gives none."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.exists(location):
+        return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
     file_system, location = _resolve(spark, path)

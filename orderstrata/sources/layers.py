@@ -1,5 +1,6 @@
 """Storing and reading the Bronze, Silver and Gold layers as Parquet folders."""
 
+import re
 import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
@@ -11,11 +12,15 @@ from pyspark.sql.types import StructType
 
 from orderstrata.errors import IncompleteLayerError
 from orderstrata.schemas import GOLD
-from orderstrata.sources.folders import modified_at
+from orderstrata.sources.folders import entry_names, modified_at
+from orderstrata.sources.tables import no_rows
 
 # Spark writes this file last, and only if the whole job succeeded.
 SUCCESS_MARKER = "_SUCCESS"
 
+# What an unfinished write can leave: markers, staging folders, data files and partition folders.
+_JOB_OUTPUT = re.compile(r"_.*|\..*\.crc|\.spark-staging-.*|part-.*\.parquet|\w+=.*")
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -38,7 +43,11 @@ def write_layer(
 
     With ``keep_other_partitions``, only the partitions that occur in ``rows`` are replaced.
     Either way the session's own overwrite mode has no say.
+
+    Raises:
+        FileExistsError: If ``path`` holds something other than an earlier layer.
     """
+    _require_replaceable(rows.sparkSession, path)
     written = Observation()
     (
         rows.observe(written, F.count("*").alias("rows"))
@@ -106,14 +115,24 @@ def clear_gold_country(spark: SparkSession, path: str, country: str | None) -> N
 
     A write that keeps other partitions cannot do this, as it only replaces those it has rows for.
     """
+    _require_replaceable(spark, path)
     view = f"gold_{uuid.uuid4().hex}"
     stored = spark.read.schema(GOLD).option("partitionOverwriteMode", "static").parquet(path)
     stored.createTempView(view)
     try:
         spark.sql(
-            f"INSERT OVERWRITE {view} PARTITION (country = :country) "
-            f"SELECT * EXCEPT (country) FROM {view} WHERE false",
+            f"INSERT OVERWRITE {view} PARTITION (country = :country) SELECT * FROM {{nothing}}",
             args={"country": country},
+            nothing=no_rows(spark, GOLD).drop("country"),
         )
     finally:
         spark.catalog.dropTempView(view)
+
+
+def _require_replaceable(spark: SparkSession, path: str) -> None:
+    """Keep a mistyped path from costing anyone their files: only job output is overwritten."""
+    if completed_at(spark, path) is not None:
+        return
+    for name in entry_names(spark, path):
+        if not _JOB_OUTPUT.fullmatch(name):
+            raise FileExistsError(f"{path} is not a layer and is left alone; it holds {name}.")

@@ -1,5 +1,6 @@
 """Building small inputs and comparing results."""
 
+import csv
 import math
 from collections.abc import Iterable
 from datetime import datetime, timedelta
@@ -13,9 +14,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from orderstrata.schemas import RAW_ORDER
+from orderstrata.schemas import ORDER_COLUMNS, RAW_ORDER
 from orderstrata.sources.tables import TABLE_SCHEMAS
 
+BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+CSV_HEADER = ",".join(ORDER_COLUMNS)
 FEED_START = datetime(2025, 1, 1)
 
 _SPARK_TYPE_NAMES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
@@ -59,6 +62,15 @@ def write_tables(folder: Path, **rows: list[dict]) -> str:
     return str(folder)
 
 
+def write_csv(path: Path, orders: Iterable[dict]) -> str:
+    path.parent.mkdir(exist_ok=True)
+    with path.open("w", encoding="utf-8", newline="") as file:
+        writer = csv.DictWriter(file, ORDER_COLUMNS)
+        writer.writeheader()
+        writer.writerows(orders)
+    return str(path)
+
+
 def column(rows: DataFrame, name: str, by: str = "order_id") -> dict:
     """One column of a result, by a key that must be unique."""
     pairs = rows.select(by, name).collect()
@@ -69,10 +81,11 @@ def column(rows: DataFrame, name: str, by: str = "order_id") -> dict:
 def sorted_rows(rows: DataFrame | Iterable[tuple]) -> list[tuple]:
     """Rows in an order that doesn't depend on the last digits of their floats."""
     rows = rows.collect() if isinstance(rows, DataFrame) else rows
-    return sorted(
-        map(tuple, rows),
-        key=lambda row: [f"{value:.6g}" if isinstance(value, float) else repr(value) for value in row],
-    )
+    return sorted(map(tuple, rows), key=lambda row: list(map(_sort_text, row)))
+
+
+def _sort_text(value) -> str:
+    return f"{value:.6g}" if isinstance(value, float) else repr(value)
 
 
 def run_sql(sql: str, data_dir: str) -> duckdb.DuckDBPyRelation:
@@ -107,7 +120,8 @@ def _same(got, wanted) -> bool:
 def final_plan(result: DataFrame) -> str:
     """Run ``result`` and return the physical plan that adaptive execution ended up with."""
     result.collect()
-    return result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    return plan.split("\n+- == Initial Plan ==")[0]
 
 
 def data_files(folder: str | Path) -> set[str]:
