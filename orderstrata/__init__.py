@@ -18,8 +18,14 @@ from orderstrata.quality.checks import (
     silver_checks,
 )
 from orderstrata.rules import BusinessRules
+from orderstrata.sources.landing import read_landed_orders
 from orderstrata.sources.layers import Layers, read_gold, read_layer, write_gold, write_layer
-from orderstrata.sources.order_csv import read_csv_inferred, read_order_csv
+from orderstrata.sources.order_csv import (
+    read_csv_inferred,
+    read_order_csv,
+    read_order_csv_by_header,
+)
+from orderstrata.sources.workspace import work_scope
 
 __all__ = [
     "AllowedValues",
@@ -40,13 +46,16 @@ __all__ = [
     "quality_report",
     "read_csv_inferred",
     "read_gold",
+    "read_landed_orders",
     "read_layer",
     "read_order_csv",
+    "read_order_csv_by_header",
     "run_layers",
     "run_stage",
     "run_stages",
     "silver_checks",
     "to_silver",
+    "work_scope",
     "write_gold",
     "write_layer",
 ]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from orderstrata.analytics.sales import dated_sales
 from orderstrata.functions.text import first_label
 from orderstrata.operators.gold import completed_orders
-from orderstrata.operators.lookup import join_lookup
+from orderstrata.operators.lookup import join_stored_lookup
 from orderstrata.sources.workspace import materialise
 
 # 2**14 sketch registers give a standard error of 0.8%.
@@ -88,10 +88,8 @@ def _nearest_values(values: DataFrame, estimates: DataFrame) -> DataFrame:
         distance = F.abs(F.col("net_revenue") - F.col(name))
         return F.min_by("net_revenue", F.struct(distance, "net_revenue")).alias(name)
 
-    market = F.struct("country").alias("market")
-    lookup = estimates.select(market, *_PERCENTILES)
     return (
-        join_lookup(values.select(market, "country", "net_revenue"), lookup, ["market"])
+        join_stored_lookup(values, estimates.drop("order_count"), ["country"])
         .groupBy("country")
         .agg(F.count("*").alias("order_count"), *map(nearest, _PERCENTILES))
     )

@@ -11,6 +11,7 @@ from orderstrata.operators.gold import (
     gold_summary,
     with_average_order_value,
 )
+from orderstrata.operators.lookup import join_null_safe
 from orderstrata.rules import CANCELLED, COMPLETED, PENDING
 from orderstrata.schemas import TOTAL_AMOUNT
 
@@ -41,21 +42,18 @@ def summary_cube(silver: DataFrame) -> DataFrame:
 
 def top_products(silver: DataFrame, count: int = 10) -> DataFrame:
     """Each country's ``count`` best-selling products, with their share of its revenue."""
-    # Inside a struct, a null country joins with a null country.
     products = (
         completed_orders(silver)
         .groupBy("country", "product")
         .agg(F.count("*").alias("order_count"), total_amount("net_revenue").alias("revenue"))
-        .withColumn("market", F.struct("country"))
     )
-    markets = products.groupBy("market").agg(F.sum("revenue").alias("market_revenue"))
+    countries = products.groupBy("country").agg(F.sum("revenue").alias("country_revenue"))
     # Kept apart from the total, the rank limit is applied before the shuffle as well as after.
-    by_revenue = Window.partitionBy("market").orderBy(F.desc("revenue"), "product")
+    rank = F.row_number().over(Window.partitionBy("country").orderBy(F.desc("revenue"), "product"))
+    best = products.withColumn("product_rank", rank).where(F.col("product_rank") <= count)
     return (
-        products.withColumn("product_rank", F.row_number().over(by_revenue))
-        .where(F.col("product_rank") <= count)
-        .join(markets, "market")
-        .withColumn("revenue_share", ratio(F.col("revenue"), F.col("market_revenue")))
+        join_null_safe(best, countries, ["country"], "inner")
+        .withColumn("revenue_share", ratio(F.col("revenue"), F.col("country_revenue")))
         .select("country", "product_rank", "product", "order_count", "revenue", "revenue_share")
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstrata.functions.money import total_amount
-from orderstrata.functions.text import all_labels, first_label
+from orderstrata.functions.text import differing_fields, first_label
 from orderstrata.operators.cleaning import clean_orders
 from orderstrata.operators.gold import GOLD_KEYS, completed_orders
 from orderstrata.operators.silver import to_silver
@@ -19,6 +19,11 @@ def export_dates(exports: DataFrame) -> DataFrame:
     return exports.select("export_date").distinct()
 
 
+def latest_export(exports: DataFrame) -> DataFrame:
+    """The rows of the most recent export."""
+    return exports.where(F.col("export_date") == exports.agg(F.max("export_date")).scalar())
+
+
 def daily_silver(exports: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:
     """The Silver that each export would give on its own, all in one table."""
     return to_silver(exports, rules, within=["export_date"])
@@ -79,9 +84,7 @@ def order_changes(exports: DataFrame, rules: BusinessRules = STANDARD_RULES) ->
         exports.select("export_date", *ORDER_COLUMNS), rules.valid_statuses, ["export_date"]
     )
     change = first_label({"added": old.isNull(), "removed": new.isNull(), "changed": old != new})
-    differing = all_labels(
-        {name: ~old[name].eqNullSafe(new[name]) for name in ORDER_COLUMNS if name != "order_id"}
-    )
+    differing = differing_fields(old, new, [name for name in ORDER_COLUMNS if name != "order_id"])
     return (
         pair_with_previous(orders, export_calendar(exports), ["order_id"])
         .where(~old.eqNullSafe(new))

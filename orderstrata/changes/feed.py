@@ -4,16 +4,21 @@ A placeholder id can gather a large share of the feed, so no window here holds a
 an order.
 """
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstrata.functions.dates import seconds_between
 from orderstrata.operators.cleaning import clean_rows
 from orderstrata.operators.running import SlicedWindow
-from orderstrata.operators.silver import UPDATE_RECENCY, with_revenue
+from orderstrata.operators.silver import UPDATE_RECENCY, newest_updates, to_silver, with_revenue
 from orderstrata.operators.survivors import latest_row_per_key
 from orderstrata.rules import PENDING, STANDARD_RULES, BusinessRules
 from orderstrata.schemas import TOTAL_AMOUNT
+from orderstrata.sources.layers import write_layer
+
+_HOUR = 3600
 
 
 def timed_updates(updates: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:
@@ -22,8 +27,52 @@ def timed_updates(updates: DataFrame, rules: BusinessRules = STANDARD_RULES) ->
     return with_revenue(clean_rows(timed, rules.valid_statuses), rules)
 
 
+def silver_as_known_at(
+    moment: datetime, history: DataFrame, updates: DataFrame, rules: BusinessRules = STANDARD_RULES
+) -> DataFrame:
+    """Silver from the raw ``history`` and only those updates that were sent before ``moment``.
+
+    This reproduces what a report showed at the time, before later corrections. ``update_id``
+    names the update that a row came from, if any.
+    """
+    sent = updates.where(F.col("sent_at") < F.lit(moment.isoformat()).cast("timestamp_ntz"))
+    changed = newest_updates(sent, rules).drop("updated_at")
+    unchanged = to_silver(history, rules).join(changed, "order_id", "anti")
+    return unchanged.unionByName(changed, allowMissingColumns=True)
+
+
 def status_periods(updates: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:
-    """Each order's statuses in turn, with ``valid_from``, ``valid_to`` and the updates in each."""
+    """Each order's statuses in turn, with ``valid_from``, ``valid_to`` and the updates in each.
+
+    Updates are put in the order in which they were made, not sent. A status that returns opens a
+    new period, and an order's last period has no end.
+    """
+    return _periods(updates, rules).drop("next_status")
+
+
+def store_status_history(
+    updates: DataFrame, path: str, rules: BusinessRules = STANDARD_RULES
+) -> int:
+    """Replace the table at ``path`` with the status periods of the feed, and count them."""
+    return write_layer(status_periods(updates, rules), path)
+
+
+def status_transitions(updates: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:
+    """How often orders move from one status to another, and how many hours that takes."""
+    seconds = seconds_between(F.col("valid_from"), F.col("valid_to"))
+    return (
+        _periods(updates, rules)
+        .where(F.col("next_status").isNotNull())
+        .groupBy(F.col("status").alias("from_status"), F.col("next_status").alias("to_status"))
+        .agg(
+            F.count("*").alias("transitions"),
+            (F.avg(seconds) / _HOUR).alias("mean_hours"),
+            (F.max(seconds) / _HOUR).alias("max_hours"),
+        )
+    )
+
+
+def _periods(updates: DataFrame, rules: BusinessRules) -> DataFrame:
     timeline = timed_updates(updates, rules).select("order_id", *UPDATE_RECENCY, "status")
     opens_period = ~F.col("status").eqNullSafe(F.col("previous.status"))
     numbered = (
@@ -45,6 +94,7 @@ def status_periods(updates: DataFrame, rules: BusinessRules = STANDARD_RULES) ->
             F.min("updated_at").alias("valid_from"),
             F.min(F.when(closing, F.col("updated_at"))).alias("valid_to"),
             F.count_if(~closing).alias("update_count"),
+            F.min(F.when(closing, F.col("status"))).alias("next_status"),
         )
     )
 
@@ -78,7 +128,7 @@ def pending_backlog(updates: DataFrame, rules: BusinessRules = STANDARD_RULES) -
     )
 
 
-def lateness_by_day(updates: DataFrame, late_after_seconds: int = 3600) -> DataFrame:
+def lateness_by_day(updates: DataFrame, late_after_seconds: int = _HOUR) -> DataFrame:
     """How many of each day's updates were repeated, late, or overtaken by a newer one."""
     sendings = updates.groupBy("order_id", "sent_at", "updated_at", "update_id").count()
     # Updates sent together sort oldest first, so none of them counts as overtaking another.

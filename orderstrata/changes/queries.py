@@ -1,11 +1,18 @@
 """Reports on the daily exports and the change feed in a data folder."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.changes import exports, feed
+from orderstrata.history import raw_history
 from orderstrata.schemas import TEXT_COLUMNS
+from orderstrata.sources.layers import read_layer
 from orderstrata.sources.tables import read_table
-from orderstrata.sources.workspace import materialise
+from orderstrata.sources.workspace import new_work_folder
+
+# The close of the feed's first month.
+MONTH_END = datetime(2025, 2, 1)
 
 
 def export_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,8 +32,20 @@ def export_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each order's statuses with their periods of validity, stored as a Parquet table."""
-    periods = feed.status_periods(read_table(spark, data_dir, "order_updates"))
-    return materialise(periods, "status-history")
+    path = new_work_folder(spark, "status-history")
+    feed.store_status_history(read_table(spark, data_dir, "order_updates"), path)
+    return read_layer(spark, path)
+
+
+def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often and how fast orders are settled, cancelled and reopened."""
+    return feed.status_transitions(read_table(spark, data_dir, "order_updates"))
+
+
+def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = MONTH_END) -> DataFrame:
+    """Silver as it was known at a past moment, to reproduce the figures reported then."""
+    updates = read_table(spark, data_dir, "order_updates")
+    return feed.silver_as_known_at(moment, raw_history(spark, data_dir), updates)
 
 
 def pending_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

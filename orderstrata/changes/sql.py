@@ -1,6 +1,6 @@
 """What the change reports return, stated in plain DuckDB SQL for the tests to compare with."""
 
-from orderstrata.operators.sql import DAILY_SILVER, VALID_UPDATES, total
+from orderstrata.operators.sql import DAILY_SILVER, ORDER, SILVER, VALID_UPDATES, total
 from orderstrata.schemas import ORDER_COLUMNS
 
 TIMED_UPDATES = f"(SELECT * FROM {VALID_UPDATES} WHERE updated_at IS NOT NULL)"
@@ -99,3 +99,21 @@ LATE_UPDATE_REPORT = """
         sum(sendings - 1)::BIGINT AS repeated_rows, count(*) FILTER (delay > 3600) AS late_updates,
         max(delay) AS max_delay_seconds, count(*) FILTER (is_overtaken) AS overtaken_updates
     FROM judged GROUP BY sent_date"""
+
+STATUS_TRANSITIONS = f"""
+    SELECT from_status, to_status, count(*) AS transitions,
+        avg(seconds) / 3600 AS mean_hours, max(seconds) / 3600 AS max_hours
+    FROM (
+        SELECT status AS from_status, floor(epoch(valid_to - valid_from)) AS seconds,
+            lead(status) OVER (PARTITION BY order_id ORDER BY period_no) AS to_status
+        FROM ({ORDER_STATUS_HISTORY}))
+    WHERE to_status IS NOT NULL GROUP BY ALL"""
+
+SILVER_AS_OF = f"""
+    WITH changed AS (
+        SELECT * FROM {VALID_UPDATES} WHERE sent_at < '2025-02-01'
+        QUALIFY row_number() OVER (
+            PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, update_id DESC) = 1)
+    SELECT {ORDER}, total_revenue, discount, net_revenue, update_id FROM changed
+    UNION ALL
+    SELECT *, NULL FROM {SILVER} WHERE order_id NOT IN (SELECT order_id FROM changed)"""

@@ -1,40 +1,36 @@
 """The command line, for people and for schedulers.
 
-Batch commands print their row counts as one line of JSON. The exit status is 0 on success, 2 for
-wrong usage, 3 if a quality check stopped the job, and 1 for any other failure. Only 1 is worth a
-retry.
+Each job prints its outcome as one line of JSON. The exit status is 0 on success, 2 for wrong usage,
+3 if a quality check stopped the job, and 1 for any other failure. Only 1 is worth a retry.
 """
 
-import argparse
-import inspect
 import json
 import logging
-from collections.abc import Callable, Sequence
-from importlib import import_module
+from argparse import ArgumentParser, Namespace
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
+from orderstrata import commands
+from orderstrata.catalog import named_queries, summary
 from orderstrata.errors import QualityError
-from orderstrata.plans import stages
-from orderstrata.plans.layered import run_layers
-from orderstrata.rules import STANDARD_RULES, BusinessRules
+from orderstrata.plans.stages import RETRIES, RETRY_DELAY_SECONDS, STAGES
+from orderstrata.rules import STANDARD_RULES
 from orderstrata.session import job_session
-from orderstrata.sources.layers import Layers, write_layer
-from orderstrata.streaming.layers import stream_layers
+from orderstrata.sources.versioned import Buckets
+from orderstrata.sources.workspace import work_scope
 
 log = logging.getLogger(__name__)
 
 CHECK_FAILED = 3
 
-_QUERY_PACKAGES = ("operators", "plans", "quality", "changes", "analytics", "models", "streaming")
-
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command in a session of its own and return the exit status."""
     arguments = parse_arguments(argv)
     if arguments.command == "list":
         for name, query in named_queries().items():
-            print(f"{name:32}{inspect.getdoc(query).splitlines()[0]}")
+            print(f"{name:32}{summary(query)}")
         return 0
 
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -43,107 +39,116 @@ def main(argv: Sequence[str] | None = None) -> int:
         return execute(spark, arguments)
 
 
-def execute(spark: SparkSession, arguments: argparse.Namespace) -> int:
+def execute(spark: SparkSession, arguments: Namespace) -> int:
     """Run a parsed command in an existing session and return the exit status."""
     try:
-        print(json.dumps(_run(spark, arguments)))
+        with work_scope(spark):
+            print(json.dumps(arguments.job(spark, arguments)))
     except QualityError as failure:
         log.error("%s", failure)
-        facts = ("layer", "check", "column", "observed")
-        print(json.dumps({"failed": {name: getattr(failure, name) for name in facts}}))
+        print(json.dumps({"failed": failure.facts()}))
         return CHECK_FAILED
     return 0
 
 
-def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    """The public functions of each package's ``queries`` module."""
-    modules = [import_module(f"orderstrata.{package}.queries") for package in _QUERY_PACKAGES]
-    return {
-        name: function
-        for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
+def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
+    """Parse the command line, exiting with a usage message if it is wrong."""
+    parser = ArgumentParser(prog="orderstrata", description=__doc__)
+    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
+    subparsers = parser.add_subparsers(dest="command", required=True)
+    option_groups = {
+        commands.run: [_source, _layers, _rules],
+        commands.staged: [_source, _layers, _rules, _restarts],
+        commands.stage: [_stage_name, _source, _layers, _rules],
+        commands.quarantine: [_layers, _out, _rules],
+        commands.reprocess: [_data, _layers, _out],
+        commands.daily: [_data, _layers, _rules],
+        commands.merge: [_data, _layers, _rules, _buckets],
+        commands.stream: [_stream_source, _layers, _interval, _rules, _buckets],
+        commands.follow: [_stream_job, _data, _interval, _rules, _buckets],
+        commands.query: [_query_name, _data, _out],
     }
+    for job, groups in option_groups.items():
+        command = subparsers.add_parser(job.__name__, help=summary(job), description=summary(job))
+        command.set_defaults(job=job)
+        for add_options in groups:
+            add_options(command)
+    subparsers.add_parser("list", help="List the named queries.")
+
+    arguments = parser.parse_args(argv)
+    if _reads_source(arguments) and arguments.source is None:
+        parser.error("this command needs --source")
+    return arguments
 
 
-def parse_arguments(argv: Sequence[str] | None = None) -> argparse.Namespace:
-    """Parse the command line, exiting with a usage message if it is wrong."""
-    parser = argparse.ArgumentParser(prog="orderstrata", description=__doc__)
-    parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
-    commands = parser.add_subparsers(dest="command", required=True)
+def _reads_source(arguments: Namespace) -> bool:
+    match arguments.command:
+        case "stage":
+            return arguments.name == "extract"
+        case "staged":
+            return not arguments.resume
+    return arguments.command == "run"
 
-    _add_job(commands, "run", "take CSV files to Gold, checking Silver before it is published")
 
-    staged = _add_job(commands, "staged", "run the four stages in order, with retries")
-    staged.add_argument("--resume", action="store_true", help="finish the last run")
-    staged.add_argument("--retries", type=int, default=2)
-    staged.add_argument("--retry-delay", type=float, default=300, metavar="SECONDS")
+def _source(command: ArgumentParser) -> None:
+    command.add_argument("--source", help="order CSV file, folder or glob")
+    command.add_argument(
+        "--layout",
+        choices=commands.READERS,
+        default="position",
+        help="match columns by position (default), by a shared header, or by each file's own",
+    )
 
-    stage = _add_job(commands, "stage", "run one stage from the stored layers")
-    stage.add_argument("name", choices=stages.STAGES)
 
-    stream = _add_job(commands, "stream", "take CSV files through the layers as they land")
-    stream.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+def _stream_source(command: ArgumentParser) -> None:
+    command.add_argument("--source", required=True, help="folder in which order CSV files land")
 
-    query = commands.add_parser("query", help="run a named query and store its result")
-    query.add_argument("name", choices=named_queries(), metavar="NAME")
-    query.add_argument("--data", required=True, help="folder with the input tables")
-    query.add_argument("--out", required=True, help="Parquet folder to write or replace")
 
-    commands.add_parser("list", help="list the named queries")
+def _layers(command: ArgumentParser) -> None:
+    command.add_argument("--layers", required=True, help="folder for bronze/, silver/ and gold/")
 
-    arguments = parser.parse_args(argv)
-    if _reads_source(arguments) and arguments.source is None:
-        parser.error("this command needs --source")
-    return arguments
 
+def _data(command: ArgumentParser) -> None:
+    command.add_argument("--data", required=True, help="folder with the input tables")
 
-def _add_job(commands, name: str, summary: str) -> argparse.ArgumentParser:
-    job = commands.add_parser(name, help=summary, description=summary)
-    job.add_argument("--source", help="order CSV file, folder or glob")
-    job.add_argument("--layers", required=True, help="folder for bronze/, silver/ and gold/")
-    rules = job.add_argument_group("business rules")
+
+def _out(command: ArgumentParser) -> None:
+    command.add_argument("--out", required=True, help="Parquet folder to write or replace")
+
+
+def _rules(command: ArgumentParser) -> None:
+    rules = command.add_argument_group("business rules")
     rules.add_argument("--statuses", nargs="+", default=STANDARD_RULES.valid_statuses)
     rules.add_argument("--discount-rate", type=float, default=STANDARD_RULES.discount_rate)
     rules.add_argument("--discount-category", default=STANDARD_RULES.discount_category)
     rules.add_argument("--min-rows", type=int, default=STANDARD_RULES.min_silver_rows)
-    return job
 
 
-def _reads_source(arguments: argparse.Namespace) -> bool:
-    match arguments.command:
-        case "stage":
-            return arguments.name == "extract"
-        case "staged":
-            return not arguments.resume
-    return arguments.command in ("run", "stream")
+def _restarts(command: ArgumentParser) -> None:
+    command.add_argument("--resume", action="store_true", help="finish the last run")
+    command.add_argument("--retries", type=int, default=RETRIES)
+    command.add_argument("--retry-delay", type=float, default=RETRY_DELAY_SECONDS, help="seconds")
 
 
-def _run(spark: SparkSession, arguments: argparse.Namespace) -> stages.Counts:
-    if arguments.command == "query":
-        result = named_queries()[arguments.name](spark, arguments.data)
-        return {"rows": write_layer(result, arguments.out)}
+def _buckets(command: ArgumentParser) -> None:
+    layout = command.add_argument_group("table layout, fixed by the first run")
+    layout.add_argument("--bucket-span", type=int, default=Buckets.span, help="ids per run")
+    layout.add_argument("--bucket-count", type=int, default=Buckets.count)
 
-    source, layers = arguments.source, Layers.under(arguments.layers)
-    rules = BusinessRules(
-        arguments.statuses, arguments.discount_rate, arguments.discount_category, arguments.min_rows
-    )
-    match arguments.command:
-        case "run":
-            return run_layers(spark, source, layers, rules)
-        case "stage":
-            return stages.run_stage(arguments.name, spark, source, layers, rules)
-        case "staged":
-            return stages.run_stages(
-                spark,
-                source,
-                layers,
-                rules,
-                resume=arguments.resume,
-                retries=arguments.retries,
-                retry_delay_seconds=arguments.retry_delay,
-            )
-    streams = stream_layers(spark, source, arguments.layers, rules, every=arguments.every)
-    if any(stream.isActive for stream in streams):
-        spark.streams.awaitAnyTermination()
-    return {}
+
+def _interval(command: ArgumentParser) -> None:
+    command.add_argument("--every", help="keep running at this interval, such as '1 minute'")
+
+
+def _stage_name(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=STAGES)
+
+
+def _stream_job(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=commands.STREAM_JOBS)
+    command.add_argument("--folder", required=True, help="folder for the job's tables and progress")
+    command.add_argument("--out", help="Parquet folder for the result once the job has caught up")
+
+
+def _query_name(command: ArgumentParser) -> None:
+    command.add_argument("name", choices=named_queries(), metavar="NAME")

@@ -15,6 +15,10 @@ class QualityError(ValueError):
     def __str__(self) -> str:
         return f"{self.layer} fails the {self.check} check: {self.problem}"
 
+    def facts(self) -> dict[str, str | int | None]:
+        """The failure as plain values, for a log or an alert."""
+        return {name: getattr(self, name) for name in ("layer", "check", "column", "observed")}
+
 
 class IncompleteLayerError(RuntimeError):
     """A layer is missing, or the job that wrote it did not finish."""

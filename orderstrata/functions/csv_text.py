@@ -32,8 +32,9 @@ def records(file_text: Column) -> Column:
 
 
 def fields(record: Column) -> Column:
-    """The fields of a record, still in their quotes."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    """The fields of a record, still in their quotes. Most records have none and are just split."""
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
+    return F.when(record.contains('"'), quoted).otherwise(F.split(record, ","))
 
 
 def unquote(field: Column) -> Column:

@@ -8,12 +8,31 @@ from orderstrata.functions.text import matches_whole
 # The source's date format, yyyy-MM-dd.
 ISO_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
 
+# All formats that the source is known to use, each with the order of its year, month and day.
+# It puts the day first between points, and the month first between slashes.
+_KNOWN_DATE_FORMATS = {
+    r"(\d{4})-(\d\d?)-(\d\d?)(?:[ T]\d\d:\d\d:\d\d)?": "$1-$2-$3",
+    r"(\d{4})(\d\d)(\d\d)": "$1-$2-$3",
+    r"(\d\d)\.(\d\d)\.(\d{4})": "$3-$2-$1",
+    r"(\d\d)/(\d\d)/(\d{4})": "$3-$1-$2",
+}
+
 
 def strict_date(text: Column) -> Column:
     """The date if ``text`` is exactly a valid yyyy-MM-dd, else null."""
     return F.when(matches_whole(text, ISO_DATE), text.try_cast("date"))
 
 
+def lenient_date(text: Column) -> Column:
+    """The date if ``text``, less its padding, is a valid one in a known format, else null."""
+    bare = F.trim(text)
+    rewritten = (
+        F.when(matches_whole(bare, pattern), F.regexp_replace(bare, pattern, in_order))
+        for pattern, in_order in _KNOWN_DATE_FORMATS.items()
+    )
+    return F.coalesce(*rewritten).try_cast("date")
+
+
 def hour_start(moment: Column) -> Column:
     """Round a zoneless timestamp down to the hour.
 

@@ -1,6 +1,6 @@
 """Text expressions."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,3 +29,8 @@ def first_label(conditions: Mapping[str, Column]) -> Column:
 def all_labels(conditions: Mapping[str, Column]) -> Column:
     """The labels whose conditions hold, joined by commas."""
     return F.concat_ws(",", *(F.when(holds, label) for label, holds in conditions.items()))
+
+
+def differing_fields(one: Column, other: Column, names: Sequence[str]) -> Column:
+    """The ``names`` of the fields in which two structs differ, joined by commas."""
+    return all_labels({name: ~one[name].eqNullSafe(other[name]) for name in names})

@@ -10,7 +10,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.functions.text import first_label, standard_text
+from orderstrata.functions.text import standard_text
 from orderstrata.operators.lookup import join_lookup
 from orderstrata.sources.workspace import materialise
 
@@ -18,17 +18,17 @@ from orderstrata.sources.workspace import materialise
 class _Signal(NamedTuple):
     context: str
     trait: str
-    # Neighbouring bands vouch for each other, so a value just over a band's edge is not unusual.
-    is_band: bool = False
 
 
 _SIGNALS = {
-    "price_for_product": _Signal("product", "price_band", is_band=True),
-    "quantity_for_product": _Signal("product", "quantity_band", is_band=True),
-    "category_for_product": _Signal("product", "standard_category"),
-    "quantity_for_customer": _Signal("customer_id", "quantity_band", is_band=True),
+    "price_for_product": _Signal("product", "unit_price"),
+    "quantity_for_product": _Signal("product", "quantity"),
+    "category_for_product": _Signal("product", "category"),
+    "quantity_for_customer": _Signal("customer_id", "quantity"),
     "country_for_customer": _Signal("customer_id", "country"),
 }
+# Amounts are judged by their band, and other traits by their value.
+_AMOUNTS = ("unit_price", "quantity")
 
 # A trait that is less than this many times rarer than the usual one adds nothing to the score.
 _ORDINARY_RARITY = 4
@@ -42,23 +42,32 @@ def score_anomalies(silver: DataFrame) -> DataFrame:
     a matter for the null checks and don't score.
     """
     shown = ["order_id", "customer_id", "product", "category", "quantity", "unit_price", "country"]
-    orders = silver.select(
-        *shown,
-        _band(F.col("unit_price")).alias("price_band"),
-        _band(F.col("quantity")).alias("quantity_band"),
-        standard_text("category").alias("standard_category"),
-    )
-    scored = orders = materialise(orders, "anomaly-traits")
-    for name, signal in _SIGNALS.items():
-        rare = _rare_traits(orders, signal).withColumnRenamed("bits", name)
-        scored = join_lookup(scored, rare, [signal.context, signal.trait], "left")
-
-    strongest = F.greatest(*_SIGNALS)
-    return scored.select(
-        *shown,
-        sum(F.coalesce(name, F.lit(0.0)) for name in _SIGNALS).alias("anomaly_score"),
-        first_label({name: F.col(name) == strongest for name in _SIGNALS}).alias("main_reason"),
+    orders = materialise(silver.select(*shown), "anomaly-orders")
+    traits = _traits(orders)
+    strongest = F.min_by("signal", F.struct(-F.col("bits"), "signal"))
+    scores = (
+        join_lookup(traits, _rare_traits(traits), ["signal", "context", "trait"])
+        .groupBy("order_id")
+        .agg(
+            # Decimals add up alike in any order, so every run gives the same scores.
+            F.sum(F.col("bits").cast("decimal(8,4)")).cast("double").alias("anomaly_score"),
+            F.lit(list(_SIGNALS))[strongest].alias("main_reason"),
+        )
     )
+    return orders.join(scores, "order_id", "left").fillna({"anomaly_score": 0.0})
+
+
+def _traits(orders: DataFrame) -> DataFrame:
+    """One row of numbers per order and signal, so that all signals share their shuffles."""
+    observations = [
+        F.struct(
+            F.lit(number).alias("signal"),
+            F.xxhash64(signal.context).alias("context"),
+            (_band if signal.trait in _AMOUNTS else _code)(F.col(signal.trait)).alias("trait"),
+        )
+        for number, signal in enumerate(_SIGNALS.values())
+    ]
+    return orders.select("order_id", F.inline(F.array(*observations))).dropna(subset="trait")
 
 
 def _band(amount: Column) -> Column:
@@ -66,20 +75,27 @@ def _band(amount: Column) -> Column:
     return F.when(amount < 0, -200).when(amount == 0, -100).otherwise(F.floor(F.log2(amount)))
 
 
-def _rare_traits(orders: DataFrame, signal: _Signal) -> DataFrame:
+def _code(text: Column) -> Column:
+    return F.when(text.isNotNull(), F.xxhash64(standard_text(text)))
+
+
+def _rare_traits(traits: DataFrame) -> DataFrame:
     """The traits that are rare in their context, with their rarity in ``bits``."""
-    context, trait = signal.context, F.col(signal.trait)
-    support = orders.where(trait.isNotNull()).groupBy(context, trait).count()
-    if signal.is_band:
-        support = (
-            support.withColumn(signal.trait, F.explode(F.sequence(trait - 1, trait + 1)))
-            .groupBy(context, trait)
-            .agg(F.sum("count").alias("count"))
-        )
-    usual = support.groupBy(context).agg(F.max("count").alias("usual"))
+    trait = F.col("trait")
+    banded = [number for number, signal in enumerate(_SIGNALS.values()) if signal.trait in _AMOUNTS]
+    # Neighbouring bands vouch for each other, so a value just over a band's edge is not unusual.
+    reach = F.col("signal").isin(banded).cast("int")
+    support = (
+        traits.groupBy("signal", "context", "trait")
+        .count()
+        .withColumn("trait", F.explode(F.sequence(trait - reach, trait + reach)))
+        .groupBy("signal", "context", "trait")
+        .agg(F.sum("count").alias("count"))
+    )
+    usual = support.groupBy("signal", "context").agg(F.max("count").alias("usual"))
     rarity = F.col("usual") / F.col("count")
     return (
-        support.join(usual, context)
+        support.join(usual, ["signal", "context"])
         .where(rarity >= _ORDINARY_RARITY)
-        .select(context, trait, F.log2(rarity).alias("bits"))
+        .select("signal", "context", "trait", F.log2(rarity).alias("bits"))
     )

@@ -8,6 +8,7 @@ number of edges, and never gathers a node's neighbours in one task.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstrata.operators.lookup import join_lookup
 from orderstrata.sources.workspace import materialise
 
 
@@ -28,7 +29,9 @@ def component_roots(edges: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's greater neighbours at its least neighbour, if that is less than itself."""
     least = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("least"))
-    return links.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low"))
+    # The root of a large component is the lesser end of most of its links.
+    joined = join_lookup(links, least, ["low"], "left")
+    return joined.select("high", F.coalesce("least", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

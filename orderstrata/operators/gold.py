@@ -80,10 +80,13 @@ def build_gold(silver: DataFrame) -> DataFrame:
     return summary.orderBy(*_by_revenue())
 
 
-def rank_by_revenue(gold: DataFrame) -> DataFrame:
-    """Number Gold's rows from 1 in ``revenue_rank``, highest revenue first."""
-    ranked = SlicedWindow.of(gold, _by_revenue()).running(sums={"revenue_rank": F.lit(1)})
-    return ranked.rows.select("revenue_rank", *gold.columns).orderBy("revenue_rank")
+def build_ranked_gold(silver: DataFrame) -> DataFrame:
+    """Like ``build_gold``, with the rows numbered from 1 in ``revenue_rank``."""
+    summary = gold_summary(silver)
+    by_revenue = SlicedWindow.of(summary, _by_revenue())
+    require_completed_orders(by_revenue.rows)
+    ranked = by_revenue.running(sums={"revenue_rank": F.lit(1)}).rows
+    return ranked.select("revenue_rank", *summary.columns).orderBy("revenue_rank")
 
 
 def _by_revenue() -> list[Column]:

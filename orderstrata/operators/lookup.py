@@ -1,20 +1,62 @@
-"""Joining rows to facts about their key when one key may hold a large share of the rows."""
+"""Joining rows to facts about their key when one key may hold a large share of the rows.
+
+A lookup has at most one row per key and may grow with the data. A small one is broadcast. A large
+one is shuffled, with the hottest keys salted so that none of them ends up in a single task. Null
+is a key like any other, as it is in the aggregates that lookups come from.
+"""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from orderstrata.sources.tables import scanned_bytes
 from orderstrata.sources.workspace import materialise
 
+MAX_BROADCAST_BYTES = 10 * 1024**2
+
+# No other key then holds over 1% of the rows. Adaptive execution evens out what skew is left.
+_HOT_KEYS = 100
+_HOT_KEY_SAMPLE = 0.01
+_SALTS = 1024
+
 
 def join_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """Join ``rows`` to ``lookup``, which has at most one row per key and may grow with the data.
+    """Join ``rows`` to ``lookup``, which is stored first so that its real size is known.
 
-    The lookup is stored first, for two reasons. Spark then knows its real size and broadcasts it
-    only below ``spark.sql.autoBroadcastJoinThreshold``. Above that, both sides come straight
-    from a shuffle, which adaptive execution needs in order to split a hot key over many tasks;
-    it cannot when one side is an aggregate on the join key.
+    Args:
+        how: One of ``inner``, ``left``, ``semi`` and ``anti``.
     """
-    return rows.join(materialise(lookup, "lookup"), list(keys), how)
+    return join_stored_lookup(rows, materialise(lookup, "lookup"), keys, how)
+
+
+def join_stored_lookup(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+) -> DataFrame:
+    """Like ``join_lookup``, for a lookup that is read straight from files."""
+    if scanned_bytes(lookup) <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+
+    salts = F.when(_is_hot(rows, keys), _SALTS).otherwise(1)
+    # Unlike a random salt, this one is the same when a lost task is run again.
+    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An equi-join in which null matches null. The result has the key columns of ``left``."""
+    renamed = {key: f"_right_{key}" for key in keys}
+    matches = [F.col(key).eqNullSafe(F.col(name)) for key, name in renamed.items()]
+    return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
+
+
+def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
+    """Whether a key is among the most frequent in a sample. This steers rows and drops none."""
+    # The cast makes equal keys hash alike even where the lookup's types are wider.
+    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    sample = rows.select(digest.alias("digest")).sample(_HOT_KEY_SAMPLE, seed=0)
+    counts = sample.groupBy("digest").count().where(F.col("count") > 1)
+    return digest.isin([row.digest for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)])

@@ -61,7 +61,7 @@ def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 def gold_summary_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold summary ranked by revenue, or no rows if it cannot be built."""
     try:
-        return gold.rank_by_revenue(gold.build_gold(silver_history(spark, data_dir)))
+        return gold.build_ranked_gold(silver_history(spark, data_dir))
     except QualityError as failure:
         log.error("Gold was not built. %s", failure)
         return no_rows(spark, RANKED_GOLD)

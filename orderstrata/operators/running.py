@@ -82,12 +82,7 @@ class SlicedWindow:
         Only a slice's last group can go on in the next, so this has at most two rows per slice.
         That number is set by the shuffle partitions, not by the data, and is safe to broadcast.
         """
-        last_groups = self.sliced.groupBy("_slice").agg(F.max(self.group).alias("_last"))
-        crossing = self.sliced.join(
-            F.broadcast(last_groups.select("_last")),
-            F.col(self.group).eqNullSafe(F.col("_last")),
-            "semi",
-        )
+        crossing = self.sliced if self.group == "_all" else self._rows_of_last_groups()
         per_slice = crossing.groupBy(self.group, "_slice").agg(
             *(F.sum(amount).alias(name) for name, amount in sums.items()),
             *(F.max(value).alias(name) for name, value in maxima.items()),
@@ -100,3 +95,8 @@ class SlicedWindow:
             *(F.max(name).over(earlier).alias(name) for name in maxima),
         )
         return per_slice.select(carry.alias("_carry"))
+
+    def _rows_of_last_groups(self) -> DataFrame:
+        last_groups = self.sliced.groupBy("_slice").agg(F.max(self.group).alias("_last"))
+        is_last = F.col(self.group).eqNullSafe(F.col("_last"))
+        return self.sliced.join(F.broadcast(last_groups.select("_last")), is_last, "semi")

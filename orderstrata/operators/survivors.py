@@ -9,8 +9,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstrata.operators.lookup import join_lookup
+from orderstrata.sources.workspace import materialise
+
 _FINALISTS = -1
 
+_COPIES_PER_CHUNK = 10_000
+
 
 def least_row_per_key(rows: DataFrame, keys: Sequence[str], **extras: Column) -> DataFrame:
     """Keep each key's least row, comparing the other columns in table order.
@@ -30,20 +35,47 @@ def latest_row_per_key(
     return _keep(rows, keys, F.max(F.struct(*recency, *others)), extras)
 
 
-def mark_survivors(
+def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key occurs once, and the rows whose key repeats.
+
+    Few keys repeat, so counting keys first spares most rows the costly comparison of whole rows.
+    """
+    counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
+    counted = join_lookup(rows, counts.where(F.col("_copies") > 1), keys, "left")
+    repeats = F.col("_copies").isNotNull()
+    return counted.where(~repeats).drop("_copies"), counted.where(repeats).drop("_copies")
+
+
+def split_survivors(
     rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str]
-) -> DataFrame:
-    """Keep all rows and add ``survives``, true for exactly one per key: the first in order.
+) -> tuple[DataFrame, DataFrame]:
+    """Each key's first row in order, and all the other rows, exact copies of the first included.
 
-    A key's rows first compete within their input partition and only those winners meet, so no
-    window holds more rows of a hot key than one input partition did.
+    A key's rows first compete within their partition and only those winners meet, so no window
+    holds more rows of a hot key than one partition did.
     """
+    singles, repeats = split_repeats(rows, keys)
     is_first = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order_by)) == 1
-    return (
-        rows.withColumn("_heat", F.spark_partition_id())
+    judged = materialise(
+        repeats.withColumn("_heat", F.spark_partition_id())
         .withColumn("_heat", F.when(is_first, _FINALISTS).otherwise(F.col("_heat")))
-        .withColumn("survives", is_first & (F.col("_heat") == _FINALISTS))
-        .drop("_heat")
+        .withColumn("_survives", is_first & (F.col("_heat") == _FINALISTS)),
+        "repeats",
+    )
+    winners = judged.where("_survives").select(*rows.columns)
+    return singles.unionByName(winners), judged.where("NOT _survives").select(*rows.columns)
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """Turn counted rows back into copies. The copies of one row may come from many tasks."""
+    first, count = F.col("_first_copy"), F.col(times)
+    last = F.least(first + _COPIES_PER_CHUNK - 1, count)
+    return (
+        rows.where(count > 0)
+        .withColumn("_first_copy", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))))
+        .repartition(rows.sparkSession.sparkContext.defaultParallelism)
+        .withColumn("_copy", F.explode(F.sequence(first, last)))
+        .select(*rows.columns)
     )
 
 

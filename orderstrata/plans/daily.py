@@ -7,14 +7,14 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.changes.exports import daily_silver, export_dates
+from orderstrata.changes.exports import daily_silver
 from orderstrata.errors import QualityError
 from orderstrata.functions.text import first_label
 from orderstrata.plans.layered import publish_checked, silver_counts
 from orderstrata.plans.stages import Counts
 from orderstrata.rules import STANDARD_RULES, BusinessRules
-from orderstrata.schemas import DAILY_EXPORT, ORDER_COLUMNS
-from orderstrata.sources.layers import Layers, write_layer
+from orderstrata.schemas import DAILY_EXPORT, DAILY_GOLD
+from orderstrata.sources.layers import Layers, read_gold, write_layer
 
 log = logging.getLogger(__name__)
 
@@ -38,9 +38,9 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.schema(DAILY_EXPORT).parquet(path).select(*DAILY_EXPORT.fieldNames())
 
 
-def export_days(exports: DataFrame) -> list[date]:
-    """The days that have an export, in order."""
-    return sorted(row.export_date for row in export_dates(exports).collect())
+def rows_per_export(exports: DataFrame) -> dict[date, int]:
+    """The days that have an export, in order, each with its number of rows."""
+    return dict(sorted(exports.groupBy("export_date").count().collect()))
 
 
 def export_of(exports: DataFrame, day: date) -> DataFrame:
@@ -54,20 +54,27 @@ def run_daily(
     """Archive ``exports`` in Bronze and run the checked job on each, oldest first.
 
     A day that fails a check leaves the published Gold as it is and doesn't block the next day.
+    Silver and Gold keep the ``export_date``, so a dashboard can show how fresh its figures are.
     """
     archive_exports(exports, layers.bronze)
-    archive = read_archive(exports.sparkSession, layers.bronze)
+    silver = daily_silver(read_archive(exports.sparkSession, layers.bronze), rules)
     reports = []
-    for day in export_days(exports):
-        bronze = export_of(archive, day).select(*ORDER_COLUMNS)
+    for day, rows in rows_per_export(exports).items():
         try:
-            reports.append(DayReport(day, counts=publish_checked(bronze, layers, rules)))
+            # The filter on the day passes through cleaning, so only that day's folder is read.
+            counts = publish_checked(export_of(silver, day), rows, layers, rules, ["export_date"])
+            reports.append(DayReport(day, counts=counts))
         except QualityError as failure:
             log.warning("The export of %s is not published. %s", day, failure)
             reports.append(DayReport(day, failure=failure))
     return reports
 
 
+def last_good_gold(spark: SparkSession, layers: Layers) -> DataFrame:
+    """The Gold that ``run_daily`` published last, with the ``export_date`` it was made from."""
+    return read_gold(spark, layers.gold, schema=DAILY_GOLD)
+
+
 def predict_outcomes(exports: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:
     """What ``run_daily`` would do with each export, worked out for all days at once.
 

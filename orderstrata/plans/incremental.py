@@ -1,6 +1,7 @@
 """Bringing stored Silver and Gold up to date with changes, instead of rebuilding them."""
 
 import logging
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -16,6 +17,7 @@ from orderstrata.schemas import TOTAL_AMOUNT, UPDATE_STAMP, record
 from orderstrata.sources.folders import touch
 from orderstrata.sources.layers import (
     SUCCESS_MARKER,
+    Layers,
     clear_gold_country,
     country_folder,
     in_country_folders,
@@ -82,7 +84,7 @@ class MergedSilver:
         return self.table.read()
 
 
-def _newest(rows: DataFrame) -> DataFrame:
+def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each order's newest row. A history row has no update id, so any update beats it."""
     in_history = F.bool_or(F.col("merge_action") != "inserted")
     action = first_label(
@@ -92,7 +94,7 @@ def _newest(rows: DataFrame) -> DataFrame:
             "inserted": F.lit(True),
         }
     )
-    newest = latest_row_per_key(rows, ["order_id"], UPDATE_RECENCY, in_history=in_history)
+    newest = latest_row_per_key(rows, keys, UPDATE_RECENCY, in_history=in_history)
     return newest.withColumn("merge_action", action)
 
 
@@ -149,6 +151,36 @@ class IncrementalGold:
         return read_layer(self.silver.spark, version_folder(self.path, version), _TOTALS)
 
 
+class IncrementalLayers:
+    """Merged Silver and published Gold in one folder, kept level with each other."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        rules: BusinessRules = STANDARD_RULES,
+        buckets: Buckets = Buckets(),
+    ):
+        paths = Layers.under(folder)
+        self.silver = MergedSilver(spark, paths.silver, rules, buckets)
+        self.totals = IncrementalGold(self.silver.table, f"{folder}/gold-totals")
+        self.gold_path = paths.gold
+
+    def has_history(self) -> bool:
+        """Whether Silver has its first version."""
+        return self.silver.table.latest_version() != NO_VERSION
+
+    def load_history(self, bronze: DataFrame) -> None:
+        """Store Silver and all of Gold from the order history."""
+        self.silver.load_history(bronze)
+        self.totals.publish(self.gold_path)
+
+    def apply(self, updates: DataFrame) -> None:
+        """Merge ``updates`` into Silver and rewrite the countries of Gold that they change."""
+        self.silver.merge(updates)
+        self.totals.publish(self.gold_path)
+
+
 def _replace_changed_countries(totals: DataFrame, published: int, gold_path: str) -> None:
     # One row per Gold folder, which Spark has to list for the write in any case.
     folders = (

@@ -1,5 +1,7 @@
 """The whole job in one call, with the quality gate in front of Silver."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,18 +11,23 @@ from orderstrata.operators.gold import (
     is_completed,
     require_completed_orders,
 )
-from orderstrata.operators.silver import silver_schema, to_silver
+from orderstrata.operators.silver import to_silver
 from orderstrata.plans import stages
-from orderstrata.plans.stages import Counts
+from orderstrata.plans.stages import Counts, SourceReader
 from orderstrata.quality.checks import NonNegative, enforce, silver_checks
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.schemas import RAW_ORDER
-from orderstrata.sources.layers import Layers, read_layer
+from orderstrata.sources.layers import Layers, read_layer, write_layer
+from orderstrata.sources.order_csv import read_order_csv
 from orderstrata.sources.workspace import cached
 
 
 def run_layers(
-    spark: SparkSession, source: str, layers: Layers, rules: BusinessRules = STANDARD_RULES
+    spark: SparkSession,
+    source: str,
+    layers: Layers,
+    rules: BusinessRules = STANDARD_RULES,
+    reader: SourceReader = read_order_csv,
 ) -> Counts:
     """Take the order CSV files at ``source`` to Bronze, checked Silver and Gold.
 
@@ -30,21 +37,33 @@ def run_layers(
     Raises:
         QualityError: For the first failed check. Bronze then holds the offending data.
     """
-    counts = stages.extract(spark, source, layers)
-    return counts | publish_checked(read_layer(spark, layers.bronze, RAW_ORDER), layers, rules)
+    counts = stages.extract(spark, source, layers, reader)
+    silver = to_silver(read_layer(spark, layers.bronze, RAW_ORDER), rules)
+    return counts | publish_checked(silver, counts["source_rows"], layers, rules)
 
 
 def publish_checked(
-    bronze: DataFrame, layers: Layers, rules: BusinessRules = STANDARD_RULES
+    silver: DataFrame,
+    bronze_rows: int,
+    layers: Layers,
+    rules: BusinessRules = STANDARD_RULES,
+    within: Sequence[str] = (),
 ) -> Counts:
-    """Replace Silver if it passes all checks, and then Gold if there is a completed order."""
-    spark = bronze.sparkSession
-    with cached(to_silver(bronze, rules)) as silver:
+    """Store ``silver`` if it passes all checks, and then Gold if there is a completed order.
+
+    Silver is computed once for both the checks and the write. It is cached as cleaning
+    partitioned it, by order id, so the uniqueness check needs no shuffle of its own.
+
+    Args:
+        bronze_rows: How many raw rows ``silver`` was made from.
+        within: Columns of ``silver`` that Gold should carry too, such as the export date.
+    """
+    with cached(silver):
         enforce(silver, silver_checks(rules), "Silver")
-        counts = stages.store_silver(bronze, silver, layers.silver)
-    stored = read_layer(spark, layers.silver, silver_schema(rules))
+        counts = stages.cleaning_counts(bronze_rows, write_layer(silver, layers.silver))
+    stored = read_layer(silver.sparkSession, layers.silver, silver.schema)
     require_completed_orders(completed_orders(stored))
-    return counts | stages.load(spark, layers)
+    return counts | stages.store_gold(stored, layers.gold, within)
 
 
 def rebuild_unchecked(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.operators.cleaning import invalid_reason, standard_values, standardise, valid_rows
 from orderstrata.operators.silver import with_revenue
-from orderstrata.operators.survivors import mark_survivors
+from orderstrata.operators.survivors import split_survivors
 from orderstrata.plans.stages import Counts
 from orderstrata.quality.csv_files import judge_lines
 from orderstrata.rules import STANDARD_RULES, BusinessRules
@@ -26,15 +26,12 @@ def transform_with_quarantine(
     invalid = orders.withColumn("reason", reason).where(reason.isNotNull())
     precedence = [*standard_values(orders).values(), *ORDER_COLUMNS]
     valid = valid_rows(orders, rules.valid_statuses)
-
-    with cached(mark_survivors(valid, ["order_id"], precedence)) as marked:
-        survivors = marked.where("survives").select(*ORDER_COLUMNS)
-        duplicates = marked.where("NOT survives").select(*ORDER_COLUMNS)
-        rejected = invalid.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
-        return {
-            "silver_rows": write_layer(with_revenue(standardise(survivors), rules), silver_path),
-            "rejected_rows": write_layer(rejected, quarantine_path),
-        }
+    survivors, duplicates = split_survivors(valid, ["order_id"], precedence)
+    rejected = invalid.unionByName(duplicates.withColumn("reason", F.lit("duplicate")))
+    return {
+        "silver_rows": write_layer(with_revenue(standardise(survivors), rules), silver_path),
+        "rejected_rows": write_layer(rejected, quarantine_path),
+    }
 
 
 def parse_with_quarantine(lines: DataFrame, records_path: str, quarantine_path: str) -> Counts:

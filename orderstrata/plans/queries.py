@@ -7,18 +7,18 @@ import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from orderstrata.changes.exports import order_sightings
 from orderstrata.errors import QualityError
 from orderstrata.history import raw_history, silver_history
 from orderstrata.operators.gold import gold_summary
-from orderstrata.operators.silver import to_silver
-from orderstrata.plans import daily, layered, quarantine, reprocess, stages
-from orderstrata.plans.incremental import IncrementalGold, MergedSilver
+from orderstrata.plans import channels, daily, layered, quarantine, reprocess, stages
+from orderstrata.plans.incremental import IncrementalLayers, MergedSilver
 from orderstrata.quality.audit import reconcile
-from orderstrata.schemas import GOLD, ORDER_COLUMNS
+from orderstrata.schemas import DAILY_GOLD, GOLD, ORDER_COLUMNS
+from orderstrata.sources.landing import landed_orders
 from orderstrata.sources.layers import Layers, read_gold, read_layer, write_gold
+from orderstrata.sources.order_csv import parse_order_lines
 from orderstrata.sources.tables import no_rows, read_table
 from orderstrata.sources.workspace import new_work_folder
 
@@ -74,9 +74,9 @@ def layer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def reprocess_with_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     """The Gold of the order history under each set in ``business_rules``."""
     path = new_work_folder(spark, "gold-by-rule-set")
-    rule_sets = reprocess.read_rule_sets(read_table(spark, data_dir, "business_rules"))
-    reprocess.reprocess(raw_history(spark, data_dir), rule_sets, path)
-    return reprocess.read_reprocessed(spark, path)
+    rule_sets = read_table(spark, data_dir, "business_rules")
+    reprocess.store_gold_by_rule_set(raw_history(spark, data_dir), rule_sets, path)
+    return reprocess.read_gold_by_rule_set(spark, path)
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,7 +101,7 @@ def rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     Every run replaces its layers whole, so the result depends on the latest export alone.
     """
     exports = read_table(spark, data_dir, "daily_exports")
-    days = daily.export_days(exports)
+    days = list(daily.rows_per_export(exports))
     if not days:
         return no_rows(spark, GOLD)
     layers = Layers.under(new_work_folder(spark, "rerun"))
@@ -119,9 +119,9 @@ def daily_run_last_good_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a checked run on each export in turn, with the date of the last that passed."""
     layers = Layers.under(new_work_folder(spark, "daily"))
     reports = daily.run_daily(read_table(spark, data_dir, "daily_exports"), layers)
-    last_good = max((day.export_date for day in reports if day.failure is None), default=None)
-    gold = no_rows(spark, GOLD) if last_good is None else read_gold(spark, layers.gold)
-    return gold.select(F.lit(last_good).cast("date").alias("export_date"), "*")
+    if all(day.failure for day in reports):
+        return no_rows(spark, DAILY_GOLD)
+    return daily.last_good_gold(spark, layers)
 
 
 def bronze_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def bronze_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     path = new_work_folder(spark, "archive")
     exports = read_table(spark, data_dir, "daily_exports")
     daily.archive_exports(exports, path)
-    for latest in daily.export_days(exports)[-1:]:
+    for latest in list(daily.rows_per_export(exports))[-1:]:
         daily.archive_exports(daily.export_of(exports, latest), path)
     return order_sightings(daily.read_archive(spark, path))
 
@@ -147,19 +147,25 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold stored from the order history, after rewriting the countries that the feed changes."""
-    folder = new_work_folder(spark, "refresh")
-    layers = Layers.under(folder)
-    silver = MergedSilver(spark, layers.silver)
-    gold = IncrementalGold(silver.table, f"{folder}/gold-totals")
-    silver.load_history(raw_history(spark, data_dir))
-    gold.publish(layers.gold)
-    silver.merge(read_table(spark, data_dir, "order_updates"))
-    gold.publish(layers.gold)
-    return read_gold(spark, layers.gold)
+    layers = IncrementalLayers(spark, new_work_folder(spark, "refresh"))
+    layers.load_history(raw_history(spark, data_dir))
+    layers.apply(read_table(spark, data_dir, "order_updates"))
+    return read_gold(spark, layers.gold_path)
+
+
+def all_channels_gold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One Gold for the web shop, the CSV sales channel and the stores, with the channel named."""
+    layers = Layers.under(new_work_folder(spark, "channels"))
+    orders = {
+        "web_shop": raw_history(spark, data_dir),
+        "csv_channel": parse_order_lines(read_table(spark, data_dir, "order_csv_lines")),
+        "stores": landed_orders(read_table(spark, data_dir, "order_files")),
+    }
+    channels.consolidate(orders, layers)
+    return channels.read_consolidated_gold(spark, layers)
 
 
 def _with_stored_silver(spark: SparkSession, data_dir: str) -> Layers:
     layers = Layers.under(new_work_folder(spark, "layers"))
-    bronze = raw_history(spark, data_dir)
-    stages.store_silver(bronze, to_silver(bronze), layers.silver)
+    stages.store_silver(raw_history(spark, data_dir), layers.silver)
     return layers

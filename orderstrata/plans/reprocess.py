@@ -1,75 +1,67 @@
-"""Rebuilding Gold from unchanged Bronze under several sets of business rules at once."""
+"""Rebuilding Gold from unchanged Bronze under several sets of business rules at once.
+
+``rule_sets`` is a table with one row per named set, see ``schemas.RULE_SET``.
+"""
 
-from collections.abc import Mapping
 from decimal import Decimal
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from orderstrata.operators.cleaning import clean_rows
 from orderstrata.operators.gold import gold_summary
 from orderstrata.operators.revenue import add_revenue, revenue_schema
-from orderstrata.rules import BusinessRules
-from orderstrata.schemas import CLEAN_ORDER, GOLD, ORDER_COLUMNS, PRICE, record
+from orderstrata.operators.survivors import least_row_per_key
+from orderstrata.schemas import DISCOUNT_RATE, GOLD, ORDER_COLUMNS, PRICE, record
 from orderstrata.sources.layers import read_layer, write_layer
-from orderstrata.sources.tables import no_rows, settings_rows
+from orderstrata.sources.tables import settings_rows
 
 GOLD_BY_RULE_SET = record(record(rule_set=StringType()), GOLD)
 
-
-def read_rule_sets(table: DataFrame) -> dict[str, BusinessRules]:
-    """The named rule sets of a ``business_rules`` table."""
-    return {
-        row.rule_set: BusinessRules(
-            valid_statuses=tuple(status for status in row.valid_statuses if status is not None),
-            discount_rate=row.discount_rate,
-            discount_category=row.discount_category,
-        )
-        for row in settings_rows(table)
-    }
+# Wide enough for the finest rate that a rule set can state.
+_REVENUE = revenue_schema(PRICE, Decimal(1).scaleb(-DISCOUNT_RATE.scale))
 
 
-def gold_by_rule_set(bronze: DataFrame, rule_sets: Mapping[str, BusinessRules]) -> DataFrame:
-    """The Gold that each rule set would give, from one scan and one shuffle of the orders.
+def gold_by_rule_set(bronze: DataFrame, rule_sets: DataFrame) -> DataFrame:
+    """The Gold that each rule set would give. More sets add no scan or shuffle of the orders.
 
-    Which row of an order survives depends on the statuses that a set accepts. So the shuffle
-    keeps the order's least row for each spelling of status, and each set then picks the least
-    among those it accepts.
+    Which row of an order survives depends on the statuses that a set accepts. So each order keeps
+    one candidate per spelling of its status, and a set takes the first of those that it accepts.
     """
-    spellings = sorted({status for rules in rule_sets.values() for status in rules.valid_statuses})
-    if not spellings:
-        return no_rows(bronze.sparkSession, GOLD_BY_RULE_SET)
+    accepted = rule_sets.withColumn(
+        "valid_statuses", F.array_distinct(F.array_compact("valid_statuses"))
+    ).withColumn("spelling", F.explode("valid_statuses"))
+    # This refuses a table too large to be one of rules, so the broadcast below is safe.
+    spellings = sorted({rule.spelling for rule in settings_rows(accepted)})
+
+    survivors = (
+        _candidates(bronze, spellings)
+        .join(F.broadcast(accepted), "spelling")
+        .where(~F.arrays_overlap("spellings_ahead", "valid_statuses"))
+    )
+    priced = add_revenue(survivors, F.col("discount_rate"), F.col("discount_category"), _REVENUE)
+    return gold_summary(priced, "rule_set")
+
 
+def _candidates(bronze: DataFrame, spellings: list[str]) -> DataFrame:
+    """Each order's least cleaned row per raw status, with the spellings of its lesser candidates.
+
+    The window holds at most one row per spelling, however many rows the order had.
+    """
     rows = clean_rows(bronze.select(*ORDER_COLUMNS, F.col("status").alias("spelling")), spellings)
-    row = F.struct(*ORDER_COLUMNS)
-    least_rows = [F.min(F.when(F.col("spelling") == spelling, row)) for spelling in spellings]
-    candidates = rows.groupBy("order_id").agg(F.array(*least_rows).alias("candidates"))
-
-    def survivor_under(name: str, rules: BusinessRules) -> Column:
-        accepted = [F.col("candidates")[spellings.index(status)] for status in rules.valid_statuses]
-        return F.struct(
-            F.lit(name).alias("rule_set"),
-            F.lit(Decimal(str(rules.discount_rate))).alias("rate"),
-            F.lit(rules.discount_category).cast("string").alias("discounted"),
-            F.array_min(F.array(F.lit(None).cast(CLEAN_ORDER), *accepted)).alias("survivor"),
-        )
-
-    survivors = F.array(*(survivor_under(name, rules) for name, rules in rule_sets.items()))
-    orders = candidates.select(F.inline(survivors)).select("*", "survivor.*").drop("survivor")
-    finest = max(
-        (revenue_schema(PRICE, rules.discount_rate) for rules in rule_sets.values()),
-        key=lambda schema: schema["discount"].dataType.scale,
-    )
-    return gold_summary(add_revenue(orders, F.col("rate"), F.col("discounted"), finest), "rule_set")
+    precedence = Window.partitionBy("order_id").orderBy(*rows.columns)
+    ahead = F.collect_list("spelling").over(precedence.rowsBetween(Window.unboundedPreceding, -1))
+    return least_row_per_key(rows, ["order_id", "spelling"]).withColumn("spellings_ahead", ahead)
 
 
-def reprocess(bronze: DataFrame, rule_sets: Mapping[str, BusinessRules], path: str) -> int:
-    """Store each rule set's Gold in a folder of its own under ``path``."""
+def store_gold_by_rule_set(bronze: DataFrame, rule_sets: DataFrame, path: str) -> int:
+    """Store each rule set's Gold in a folder of its own under ``path``, and count the rows."""
     gold = gold_by_rule_set(bronze, rule_sets)
     return write_layer(gold.hint("rebalance", "rule_set"), path, "rule_set")
 
 
-def read_reprocessed(spark: SparkSession, path: str) -> DataFrame:
-    """Read what ``reprocess`` stored."""
+def read_gold_by_rule_set(spark: SparkSession, path: str) -> DataFrame:
+    """Read what ``store_gold_by_rule_set`` stored."""
+    # A folder cannot be named by empty text, so a set of that name would read back as null.
     return read_layer(spark, path, GOLD_BY_RULE_SET).fillna({"rule_set": ""})

@@ -10,13 +10,14 @@ from orderstrata.operators.sql import (
     VALID_STATUS,
     gold,
     least,
+    silver,
     standard,
     standardised,
     stored_gold,
     total,
     valid,
 )
-from orderstrata.sources.sql import LINE_RECORDS
+from orderstrata.sources.sql import LANDED_RECORDS, LINE_RECORDS
 
 TRANSFORM_STAGE = f"SELECT * FROM {SILVER}"
 
@@ -157,3 +158,11 @@ SILVER_UPSERT = f"""
     SELECT *, NULL, 'untouched' FROM history WHERE order_id NOT IN (SELECT order_id FROM newest)"""
 
 GOLD_INCREMENTAL_REFRESH = f"SELECT * FROM {stored_gold(f'({SILVER_UPSERT})')}"
+
+ALL_CHANNELS_GOLD = f"""
+    WITH bronze AS (
+        SELECT 'web_shop' AS channel, {ORDER} FROM raw_orders
+        UNION ALL SELECT 'csv_channel', {ORDER} FROM {LINE_RECORDS}
+        UNION ALL SELECT 'stores', {ORDER} FROM {LANDED_RECORDS}),
+    silver AS {silver("bronze", "channel, order_id")}
+    SELECT * FROM {stored_gold("silver", "channel, country, product, category")}"""

@@ -6,7 +6,7 @@ as a plain dictionary that a scheduler can log or pass on.
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +17,6 @@ from orderstrata.operators.silver import to_silver
 from orderstrata.quality.checks import enforce, stage_checks
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.schemas import RAW_ORDER
-from orderstrata.sources.landing import landed_orders, read_landed_files
 from orderstrata.sources.layers import Layers, completed_at, read_layer, write_gold, write_layer
 from orderstrata.sources.order_csv import read_order_csv
 
@@ -25,23 +24,25 @@ log = logging.getLogger(__name__)
 
 STAGES = ("extract", "transform", "check", "load")
 
-Counts = dict[str, int]
+RETRIES = 2
+RETRY_DELAY_SECONDS = 300
 
+Counts = dict[str, int]
 
-def extract(spark: SparkSession, source: str, layers: Layers) -> Counts:
-    """Store every record of the order CSV files, uncleaned, as Bronze."""
-    return store_bronze(read_order_csv(spark, source), layers.bronze)
+# Reads the files at a path into the order schema, as the functions in ``sources`` do.
+SourceReader = Callable[[SparkSession, str], DataFrame]
 
 
-def extract_landed(spark: SparkSession, folder: str, layers: Layers) -> Counts:
-    """Like ``extract``, for a landing folder whose files have differing headers."""
-    return store_bronze(landed_orders(read_landed_files(spark, folder)), layers.bronze)
+def extract(
+    spark: SparkSession, source: str, layers: Layers, reader: SourceReader = read_order_csv
+) -> Counts:
+    """Store every record of the order CSV files, uncleaned, as Bronze."""
+    return store_bronze(reader(spark, source), layers.bronze)
 
 
 def transform(spark: SparkSession, layers: Layers, rules: BusinessRules = STANDARD_RULES) -> Counts:
     """Clean and enrich stored Bronze, and store the result as Silver."""
-    bronze = read_layer(spark, layers.bronze, RAW_ORDER)
-    return store_silver(bronze, to_silver(bronze, rules), layers.silver)
+    return store_silver(read_layer(spark, layers.bronze, RAW_ORDER), layers.silver, rules)
 
 
 def check(
@@ -58,8 +59,7 @@ def check(
 
 def load(spark: SparkSession, layers: Layers) -> Counts:
     """Summarise stored Silver, and store the summary as Gold, partitioned by country."""
-    gold = gold_summary(read_layer(spark, layers.silver))
-    return _logged("Stored Gold", gold_rows=write_gold(gold, layers.gold))
+    return store_gold(read_layer(spark, layers.silver), layers.gold)
 
 
 def store_bronze(orders: DataFrame, path: str) -> Counts:
@@ -68,9 +68,18 @@ def store_bronze(orders: DataFrame, path: str) -> Counts:
     return _logged("Stored Bronze", source_rows=rows, source_columns=len(RAW_ORDER))
 
 
-def store_silver(bronze: DataFrame, silver: DataFrame, path: str) -> Counts:
-    """Replace Silver, and count the rows of ``bronze`` that it dropped."""
-    before, after = bronze.count(), write_layer(silver, path)
+def store_silver(bronze: DataFrame, path: str, rules: BusinessRules = STANDARD_RULES) -> Counts:
+    """Replace Silver with the cleaned and enriched ``bronze``."""
+    return cleaning_counts(bronze.count(), write_layer(to_silver(bronze, rules), path))
+
+
+def store_gold(silver: DataFrame, path: str, within: Sequence[str] = ()) -> Counts:
+    """Replace Gold with the summary of ``silver``, which keeps the ``within`` columns."""
+    return _logged("Stored Gold", gold_rows=write_gold(gold_summary(silver, *within), path))
+
+
+def cleaning_counts(before: int, after: int) -> Counts:
+    """Log and return how many rows went into cleaning, came out, and were dropped."""
     return _logged(
         "Stored Silver", bronze_rows=before, silver_rows=after, dropped_rows=before - after
     )
@@ -82,13 +91,14 @@ def run_stage(
     source: str | None,
     layers: Layers,
     rules: BusinessRules = STANDARD_RULES,
+    reader: SourceReader = read_order_csv,
 ) -> Counts:
-    """Run one of ``STAGES``. Only extract needs the ``source``."""
+    """Run one of ``STAGES``. Only extract needs the ``source`` and its ``reader``."""
     match name:
         case "extract" if source is None:
             raise IncompleteLayerError(f"There is no source to make {layers.bronze} from.")
         case "extract":
-            return extract(spark, source, layers)
+            return extract(spark, source, layers, reader)
         case "transform":
             return transform(spark, layers, rules)
         case "check":
@@ -119,10 +129,11 @@ def run_stages(
     source: str | None,
     layers: Layers,
     rules: BusinessRules = STANDARD_RULES,
+    reader: SourceReader = read_order_csv,
     *,
     resume: bool = False,
-    retries: int = 2,
-    retry_delay_seconds: float = 300,
+    retries: int = RETRIES,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
 ) -> Counts:
     """Run the stages in order. One that fails for good keeps the later ones from running.
 
@@ -134,7 +145,7 @@ def run_stages(
     first = first_unfinished_stage(spark, layers) if resume else STAGES[0]
     counts = {}
     for name in STAGES[STAGES.index(first) :] if first else ():
-        stage = partial(run_stage, name, spark, source, layers, rules)
+        stage = partial(run_stage, name, spark, source, layers, rules, reader)
         counts |= _with_retries(name, stage, retries, retry_delay_seconds)
     return counts
 

@@ -28,8 +28,8 @@ class Check(ABC):
     def observed(self) -> Column:
         """The aggregate that the verdict rests on."""
 
-    def passes(self, observed: Column) -> Column:
-        """The verdict. Most checks count offending rows and allow none."""
+    def passes(self, observed: Column | int) -> Column | bool:
+        """The verdict on a count, or on a column of counts. Most checks allow no offending row."""
         return observed == 0
 
     @abstractmethod
@@ -48,7 +48,7 @@ class MinRows(Check):
     def observed(self) -> Column:
         return F.count("*")
 
-    def passes(self, observed: Column) -> Column:
+    def passes(self, observed: Column | int) -> Column | bool:
         return observed >= self.minimum
 
     def problem(self, observed: int, rows: DataFrame) -> str:
@@ -171,19 +171,22 @@ def quality_report(
         measured = batches.join(measured, keys, "left")
         measured = measured.withColumn("counts", F.coalesce("counts", zeros))
 
-    verdicts = F.array(*(check.passes(F.col("counts")[i]) for i, check in enumerate(checks)))
-    lines = [
-        F.struct(
-            F.lit(i + 1).alias("check_no"),
-            F.lit(check.name).alias("check_name"),
-            F.lit(check.column).cast("string").alias("column_name"),
-            F.col("counts")[i].alias("observed"),
-            F.col("verdicts")[i].alias("passed"),
-            (F.array_position("verdicts", False) == i + 1).alias("stops_run"),
-        )
-        for i, check in enumerate(checks)
-    ]
-    return measured.withColumn("verdicts", verdicts).select(*keys, F.inline(F.array(*lines)))
+    # One array per column of the report, each with an entry for every check.
+    report = {
+        "check_no": F.sequence(F.lit(1), F.lit(len(checks))),
+        "check_name": F.lit([check.name for check in checks]),
+        "column_name": F.lit([check.column for check in checks]).cast("array<string>"),
+        "observed": F.col("counts"),
+        "passed": F.array(
+            *(F.lit(check.passes(F.col("counts")[i])) for i, check in enumerate(checks))
+        ),
+    }
+    first_failure = F.array_position("passed", False).alias("first_failure")
+    return (
+        measured.withColumns(report)
+        .select(*keys, first_failure, F.inline(F.arrays_zip(*report)))
+        .select(*keys, *report, (F.col("check_no") == F.col("first_failure")).alias("stops_run"))
+    )
 
 
 def enforce(
@@ -194,12 +197,14 @@ def enforce(
     Raises:
         QualityError: For the first check that fails, naming layer, column and count.
     """
-    report = quality_report(rows, checks)
-    if report_path is not None:
-        write_layer(report, report_path)
-        report = read_layer(rows.sparkSession, report_path, report.schema)
-    failure = report.where("stops_run").first()
-    if failure is not None:
-        check = checks[failure.check_no - 1]
-        problem = check.problem(failure.observed, rows)
-        raise QualityError(layer, check.name, check.column, failure.observed, problem)
+    if report_path is None:
+        counts = rows.agg(*(check.observed() for check in checks)).first()
+    else:
+        write_layer(quality_report(rows, checks), report_path)
+        lines = read_layer(rows.sparkSession, report_path).select("check_no", "observed").collect()
+        counts = [line.observed for line in sorted(lines)]
+
+    for check, observed in zip(checks, counts, strict=True):
+        if not check.passes(observed):
+            problem = check.problem(observed, rows)
+            raise QualityError(layer, check.name, check.column, observed, problem)

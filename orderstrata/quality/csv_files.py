@@ -14,8 +14,11 @@ from orderstrata.functions.text import first_label, matches_whole
 from orderstrata.operators.lookup import join_lookup
 from orderstrata.schemas import ORDER_COLUMNS, RAW_ORDER
 from orderstrata.sources.landing import header_names, landed_records
+from orderstrata.sources.order_csv import parse_order_lines
+from orderstrata.sources.tables import spread_if_small
 from orderstrata.sources.workspace import materialise
 
+_TYPES = ["int", "bigint", "decimal", "double", "date", "string"]
 _ANY_NUMBER = r"[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
 _DECIMAL_INTEGER = "[+-]?[0-9]{1,38}"
 
@@ -87,65 +90,69 @@ def file_metrics(files: DataFrame) -> DataFrame:
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For each file and header field, the narrowest type that fits all its non-empty values."""
-    text = F.col("text")
-    is_header = F.col("record_no") == 0
-    cells = (
-        landed_records(files)
+    text, is_header = F.col("text"), F.col("record_no") == 0
+    column = ["file_name", "column_no"]
+    counts = (
+        landed_records(spread_if_small(files))
         .select("file_name", "record_no", F.posexplode_outer("fields").alias("position", "field"))
-        .withColumn("text", csv_text.unquote(F.col("field")))
-    )
-    is_value = ~is_header & (text != "")
-    fits = _fitting_types(text)
-    columns = cells.groupBy("file_name", (F.col("position") + 1).alias("column_no")).agg(
-        F.max(F.when(is_header, text)).alias("column_name"),
-        F.count_if(is_value).alias("value_count"),
-        *(F.bool_and(F.when(is_value, holds)).alias(name) for name, holds in fits.items()),
+        .withColumns({"column_no": F.col("position") + 1, "text": csv_text.unquote(F.col("field"))})
+        .groupBy(
+            *column,
+            F.when(is_header, text).alias("name"),
+            F.when(~is_header & (text != ""), _narrowest_type(text)).alias("type_no"),
+        )
+        .count()
     )
-    narrowest = first_label({name: F.col(name) for name in fits} | {"string": F.lit(True)})
-    return columns.where(F.col("column_name").isNotNull()).select(
-        "file_name", "column_no", "column_name", "value_count", narrowest.alias("inferred_type")
+    # A number type holds all narrower ones, but numbers and dates together only fit text.
+    narrowest, widest = F.min("type_no"), F.max("type_no")
+    fits_all = (narrowest == widest) | (widest <= _TYPES.index("double"))
+    return (
+        counts.groupBy(*column)
+        .agg(
+            F.max("name").alias("column_name"),
+            F.sum(F.nvl2("type_no", "count", F.lit(0))).alias("value_count"),
+            F.when(fits_all, F.lit(_TYPES)[widest]).otherwise("string").alias("inferred_type"),
+        )
+        .where(F.col("column_name").isNotNull())
     )
 
 
-def _fitting_types(text: Column) -> dict[str, Column]:
-    """Whether ``text`` fits each type, narrowest first."""
-    whole = F.when(matches_whole(text, csv_text.INTEGER), text.try_cast("decimal(38,0)"))
-    return {
-        "int": whole.between(-(2**31), 2**31 - 1).eqNullSafe(True),
-        "bigint": whole.between(-(2**63), 2**63 - 1).eqNullSafe(True),
-        "decimal": matches_whole(text, _DECIMAL_INTEGER),
-        "double": matches_whole(text, _ANY_NUMBER),
-        "date": strict_date(text).isNotNull(),
-    }
+def _narrowest_type(text: Column) -> Column:
+    """The place in ``_TYPES`` of the first type that ``text`` fits."""
+    place, as_long = _TYPES.index, text.try_cast("bigint")
+    whole = (
+        F.when(as_long.between(-(2**31), 2**31 - 1), place("int"))
+        .when(as_long.isNotNull(), place("bigint"))
+        .when(matches_whole(text, _DECIMAL_INTEGER), place("decimal"))
+        .otherwise(place("double"))
+    )
+    number = F.when(matches_whole(text, csv_text.INTEGER), whole).otherwise(place("double"))
+    return (
+        F.when(matches_whole(text, _ANY_NUMBER), number)
+        .when(strict_date(text).isNotNull(), place("date"))
+        .otherwise(place("string"))
+    )
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Parse each data line into the order columns and give the ``reason`` if it is malformed."""
-    line, fields = F.col("line_text"), F.col("fields")
+    fields = F.col("fields")
     headers = lines.where(F.col("line_no") == 1).select(
         "file_name", "line_text", F.lit(True).alias("equals_header")
     )
-    data_lines = lines.where((F.col("line_no") != 1) & ~csv_text.is_blank(line))
-    texts = {name: csv_text.unquote(F.get(fields, i)) for i, name in enumerate(ORDER_COLUMNS)}
-    values = {
-        field.name: csv_text.typed_value(F.col("texts")[field.name], field.dataType)
-        for field in RAW_ORDER
-    }
     shape_faults = {
         "repeated_header": F.col("equals_header"),
         "too_few_fields": F.size(fields) < len(ORDER_COLUMNS),
         "too_many_fields": F.size(fields) > len(ORDER_COLUMNS),
     }
     number_faults = {
-        f"bad_{field.name}": (F.col("texts")[field.name] != "") & F.col(field.name).isNull()
-        for field in RAW_ORDER
+        f"bad_{field.name}": F.col(field.name).isNull() & ~F.get(fields, i).isin("", '""')
+        for i, field in enumerate(RAW_ORDER)
         if isinstance(field.dataType, NumericType)
     }
+    compared = join_lookup(spread_if_small(lines), headers, ["file_name", "line_text"], "left")
     return (
-        join_lookup(data_lines, headers, ["file_name", "line_text"], "left")
-        .withColumn("fields", csv_text.fields(line))
-        .withColumn("texts", F.struct(*(text.alias(name) for name, text in texts.items())))
-        .withColumns(values)
+        parse_order_lines(compared)
         .withColumn("reason", first_label(shape_faults | number_faults))
         .select(*lines.columns, "reason", *ORDER_COLUMNS)
     )

@@ -40,8 +40,8 @@ class Unusable(Check):
     def observed(self) -> Column:
         return F.lit(None).cast("long")
 
-    def passes(self, observed: Column) -> Column:
-        return F.lit(False)
+    def passes(self, observed: Column | int) -> bool:
+        return False
 
     def problem(self, observed: int, rows: DataFrame) -> str:
         return "the rule does not fit the layer"

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions.text import all_labels
-from orderstrata.operators.cleaning import clean_rows
+from orderstrata.operators.cleaning import standardise, valid_rows
 from orderstrata.operators.lookup import join_lookup
 from orderstrata.operators.silver import with_revenue
+from orderstrata.operators.survivors import split_repeats
 from orderstrata.rules import CANCELLED, STANDARD_RULES, BusinessRules
 from orderstrata.schemas import ORDER_COLUMNS
 from orderstrata.sources.workspace import materialise
@@ -17,8 +18,9 @@ _ORDER_SKETCH_BITS = 16
 
 def conflicting_orders(bronze: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:
     """Orders whose valid rows differ after cleaning, so that the choice of survivor matters."""
-    cleaned = clean_rows(bronze.select(*ORDER_COLUMNS), rules.valid_statuses)
-    versions = with_revenue(cleaned.groupBy(*ORDER_COLUMNS).count(), rules)
+    valid = valid_rows(bronze.select(*ORDER_COLUMNS), rules.valid_statuses)
+    _, repeats = split_repeats(valid, ["order_id"])
+    versions = with_revenue(standardise(repeats).groupBy(*ORDER_COLUMNS).count(), rules)
     varying = {name: _varies(name) for name in ORDER_COLUMNS if name != "order_id"}
     return (
         versions.groupBy("order_id")
@@ -44,12 +46,10 @@ def double_submissions(silver: DataFrame) -> DataFrame:
 
     Each is tied to the first order of its group only, so a group of n gives n - 1 rows.
     """
-    purchase = ["customer_id", "product", "quantity", "unit_price", "order_date", "market"]
+    purchase = ["customer_id", "product", "quantity", "unit_price", "order_date", "country"]
     live = materialise(
         silver.where(F.col("status") != CANCELLED)
         .dropna(subset=["quantity", "unit_price", "order_date"])
-        # Inside a struct, a null country joins with a null country.
-        .withColumn("market", F.struct("country"))
         .select("order_id", *purchase),
         "live-orders",
     )

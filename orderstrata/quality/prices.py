@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from orderstrata.functions.money import ratio
 from orderstrata.functions.text import first_label
-from orderstrata.operators.lookup import join_lookup
+from orderstrata.operators.lookup import join_lookup, join_stored_lookup
 from orderstrata.operators.running import SlicedWindow
 from orderstrata.schemas import PRICE
 from orderstrata.sources.workspace import materialise
@@ -16,16 +16,20 @@ _WHOLE = "decimal(38,0)"
 
 
 def median_prices(priced: DataFrame) -> DataFrame:
-    """Each product's exact lower ``median_price`` and its ``price_count``."""
-    counts = priced.groupBy("product", "unit_price").count()
-    ascending = SlicedWindow.of(counts, ["unit_price"], partition_by="product")
-    totals = ascending.rows.groupBy("product").agg(F.sum("count").alias("price_count"))
-    reached = ascending.running(sums={"reached": F.col("count")}).rows
-    return (
-        join_lookup(reached, totals, ["product"])
-        .where(F.col("reached") * 2 >= F.col("price_count"))
-        .where((F.col("reached") - F.col("count")) * 2 < F.col("price_count"))
-        .select("product", F.col("unit_price").alias("median_price"), "price_count")
+    """Each product's exact lower ``median_price`` and its ``price_count``.
+
+    A product's n prices are counted and put in order, behind a row without a price that holds n.
+    A balance starts at -n and gains 2 for each price, so it reaches zero at the median.
+    """
+    count, is_total = F.col("count"), F.col("unit_price").isNull()
+    keys = ["product", "unit_price"]
+    counts = priced.groupingSets([keys, ["product"]], *keys).count()
+    ascending = SlicedWindow.of(counts, ["unit_price"], partition_by="product").running(
+        sums={"balance": F.when(is_total, -count).otherwise(2 * count)},
+        maxima_before={"price_count": F.when(is_total, count)},
+    )
+    return ascending.rows.where(F.col("balance").between(0, 2 * count - 1)).select(
+        "product", F.col("unit_price").alias("median_price"), "price_count"
     )
 
 
@@ -68,7 +72,7 @@ def price_bands(silver: DataFrame, sigmas: int = 3) -> DataFrame:
         unfinished = bands.where(has_outliers).select("product", "keep_from", "keep_to")
         if unfinished.isEmpty():
             break
-        remaining = counts.join(unfinished, "product")
+        remaining = join_stored_lookup(counts, unfinished, ["product"])
 
     return reduce(DataFrame.unionByName, finished).select(
         "product",

@@ -1,6 +1,7 @@
 """Profiles of uncleaned data, for choosing cleaning rules and thresholds."""
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from pyspark.sql.types import StringType, StructField
 from orderstrata.functions.dates import strict_date
 from orderstrata.functions.text import standard_text, text_shape
 
+_SKETCH_MERGERS = 512
+
 
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column: nulls, blanks, exact distinct values, range and longest text.
@@ -79,22 +82,26 @@ def spelling_variants(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def hot_keys(rows: DataFrame, columns: Sequence[str], min_share: float = 0.002) -> DataFrame:
-    """The non-null values that hold at least ``min_share`` of all rows, with their row counts.
+    """The non-null values that hold at least ``min_share`` of all rows, with estimated counts.
 
-    Counting every value would shuffle all distinct ids. Instead a first pass keeps a fixed-size
-    frequent-items sketch, which misses no such value, and a second counts only its candidates:
-    at most ``2 / min_share`` per column.
+    Counting every value would shuffle all distinct ids. Instead one pass keeps a frequent-items
+    sketch of fixed size per column. It never undercounts, so no such value is missed, and it
+    overcounts by less than a third of ``min_share``.
     """
-    candidates = rows.stat.freqItems(list(columns), support=min_share / 2).first()
-    candidate_texts = [
-        F.when(F.col(name).isin(values), F.col(name).cast("string")).alias(name)
-        for name, values in zip(columns, candidates, strict=True)
-    ]
+    tracked, listed = F.lit(ceil(10 / min_share)), F.lit(ceil(2 / min_share))
+    sketch = F.call_function("approx_top_k_accumulate", F.col("text"), tracked)
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    frequent = F.call_function("approx_top_k_estimate", merged, listed)
     return (
-        rows.select(*candidate_texts)
-        .unpivot([], list(columns), "column_name", "key_value")
+        rows.select(*(F.col(name).cast("string") for name in columns))
+        .unpivot([], list(columns), "column_name", "text")
+        # The tasks' sketches are merged in two steps, so that no task receives all of them.
+        .groupBy("column_name", F.spark_partition_id() % _SKETCH_MERGERS)
+        .agg(F.count("*").alias("rows"), sketch.alias("sketch"))
+        .groupBy("column_name")
+        .agg(F.sum("rows").alias("rows"), frequent.alias("frequent"))
+        .select("rows", "column_name", F.inline("frequent").alias("key_value", "approx_rows"))
         .where(F.col("key_value").isNotNull())
-        .groupBy("column_name", "key_value")
-        .agg(F.count("*").alias("approx_rows"))
-        .where(F.col("approx_rows") / rows.agg(F.count("*")).scalar() >= min_share)
+        .where(F.col("approx_rows") / F.col("rows") >= min_share)
+        .drop("rows")
     )

@@ -5,10 +5,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.changes.exports import daily_silver, export_dates
+from orderstrata.changes.exports import daily_silver, export_dates, latest_export
 from orderstrata.history import raw_history, silver_history
-from orderstrata.operators.silver import with_revenue
-from orderstrata.quality import audit, csv_files, duplicates, prices, profiling, revenue, spelling
+from orderstrata.operators.gold import gold_summary
+from orderstrata.operators.silver import to_silver, with_revenue
+from orderstrata.quality import (
+    audit,
+    completeness,
+    csv_files,
+    duplicates,
+    prices,
+    profiling,
+    repairs,
+    revenue,
+    spelling,
+)
 from orderstrata.quality.checks import (
     CRITICAL_COLUMNS,
     AllowedValues,
@@ -173,3 +184,24 @@ def product_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
     """A repeatable random sample of twenty orders from each country and status."""
     return audit.stratified_sample(silver_history(spark, data_dir), seed=seed)
+
+
+def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The runs of order ids that never arrived, to ask the source for."""
+    return completeness.id_gaps(raw_history(spark, data_dir))
+
+
+def export_history_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders of the latest export that the order history lacks or contradicts."""
+    export = to_silver(latest_export(read_table(spark, data_dir, "daily_exports")))
+    return completeness.mismatched_orders(export, silver_history(spark, data_dir))
+
+
+def repaired_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw row with stray categories, dates and statuses put right, naming what changed."""
+    return repairs.repair_orders(raw_history(spark, data_dir))
+
+
+def repaired_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The Gold summary as it would be if the orders were repaired before cleaning."""
+    return gold_summary(to_silver(repairs.repair_orders(raw_history(spark, data_dir))))

@@ -8,6 +8,8 @@ from orderstrata.operators.sql import (
     VALID_STATUS,
     as_date,
     enriched,
+    gold,
+    silver,
     standard,
     standardised,
     total,
@@ -183,11 +185,10 @@ TEXT_SPELLING_VARIANTS = f"""
         row_count - max(n) AS other_rows
     FROM spellings GROUP BY 1, 2 HAVING spelling_count > 1"""
 
-APPROX_HOT_KEYS = f"""
-    SELECT column_name, text AS key_value, count(*) AS approx_rows
+EXACT_KEY_COUNTS = f"""
+    SELECT column_name, text AS key_value, count(*) AS row_count
     FROM {cells("raw_orders", ("order_id", "customer_id", "product", "country"))}
-    WHERE text IS NOT NULL
-    GROUP BY ALL HAVING count(*) * 500 >= (SELECT count(*) FROM raw_orders)"""
+    WHERE text IS NOT NULL GROUP BY ALL"""
 
 CSV_HEADER_VALIDATION = f"""
     WITH compared AS (
@@ -253,3 +254,50 @@ PRICE_OUTLIERS = f"""
     SELECT priced.*, median_price, if(unit_price > median_price, 'high', 'low') AS direction
     FROM priced JOIN medians USING (product)
     WHERE median_price > 0 AND (unit_price >= 5 * median_price OR 5 * unit_price <= median_price)"""
+
+ORDER_ID_GAPS = """
+    SELECT previous + 1 AS first_missing, order_id - 1 AS last_missing,
+        (order_id::HUGEINT - previous - 1)::DECIMAL(20, 0) AS missing_ids
+    FROM (SELECT order_id, lag(order_id) OVER (ORDER BY order_id) AS previous FROM raw_orders)
+    WHERE missing_ids > 0"""
+
+_CONTRADICTED = ", ".join(
+    f"if(found.{c} IS DISTINCT FROM recorded.{c}, '{c}', NULL)" for c in ORDER_COLUMNS
+)
+
+EXPORT_HISTORY_MISMATCHES = f"""
+    SELECT order_id, if(recorded.status IS NULL, 'missing', 'different') AS finding,
+        if(finding = 'different', concat_ws(',', {_CONTRADICTED}), NULL) AS differing_columns,
+        found.net_revenue, recorded.net_revenue AS recorded_net_revenue
+    FROM {DAILY_SILVER} AS found LEFT JOIN {SILVER} AS recorded USING (order_id)
+    WHERE export_date = (SELECT max(export_date) FROM daily_exports)
+        AND differing_columns IS DISTINCT FROM ''"""
+
+REPAIRED_ORDERS = rf"""
+    WITH usual AS (
+        SELECT {standard("category")} AS meant, first(category ORDER BY n DESC, category) AS text
+        FROM (SELECT category, count(*) AS n FROM raw_orders GROUP BY category) GROUP BY meant),
+    repairs AS (
+        SELECT raw_orders.*, usual.text AS new_category, trim(order_date, ' ') AS bare,
+            CASE
+                WHEN regexp_full_match(bare, '\d{{4}}-\d\d?-\d\d?([ T]\d\d:\d\d:\d\d)?')
+                    THEN try_strptime(regexp_extract(bare, '[\d-]+'), '%Y-%m-%d')
+                WHEN regexp_full_match(bare, '\d{{8}}|\d\d[./]\d\d[./]\d{{4}}')
+                    THEN try_strptime(bare, ['%Y%m%d', '%d.%m.%Y', '%m/%d/%Y'])
+            END::DATE::VARCHAR AS new_date,
+            CASE {standard("status")}
+                WHEN 'COMPLETED' THEN 'Completed'
+                WHEN 'PENDING' THEN 'Pending'
+                WHEN 'CANCELLED' THEN 'Cancelled'
+            END AS new_status
+        FROM raw_orders LEFT JOIN usual ON meant = {standard("category")})
+    SELECT order_id, customer_id, product, new_category AS category, quantity, unit_price,
+        coalesce(new_date, order_date) AS order_date, country,
+        coalesce(new_status, status) AS status,
+        concat_ws(',',
+            if(new_category <> repairs.category, 'category', NULL),
+            if(new_date <> repairs.order_date, 'order_date', NULL),
+            if(new_status <> repairs.status, 'status', NULL)) AS repaired_columns
+    FROM repairs"""
+
+REPAIRED_GOLD_SUMMARY = f"SELECT * FROM {gold(silver(f'({REPAIRED_ORDERS})'))}"

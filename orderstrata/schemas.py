@@ -17,6 +17,7 @@ PRICE = DecimalType(12, 2)
 # Holds the largest quantity times the largest price.
 ORDER_AMOUNT = DecimalType(24, 2)
 TOTAL_AMOUNT = DecimalType(38, 2)
+DISCOUNT_RATE = DecimalType(5, 4)
 
 
 def record(*bases: StructType, **columns: DataType) -> StructType:
@@ -53,6 +54,7 @@ GOLD = record(
 RANKED_GOLD = record(record(revenue_rank=LongType()), GOLD)
 
 DAILY_EXPORT = record(record(export_date=DateType()), RAW_ORDER)
+DAILY_GOLD = record(record(export_date=DateType()), GOLD)
 
 UPDATE_STAMP = record(update_id=LongType(), updated_at=TimestampNTZType())
 ORDER_UPDATE = record(UPDATE_STAMP, record(sent_at=TimestampNTZType()), RAW_ORDER)
@@ -64,7 +66,7 @@ LANDED_FILE = record(file_name=StringType(), landed_at=TimestampNTZType(), file_
 RULE_SET = record(
     rule_set=StringType(),
     valid_statuses=ArrayType(StringType()),
-    discount_rate=DecimalType(5, 4),
+    discount_rate=DISCOUNT_RATE,
     discount_category=StringType(),
 )
 

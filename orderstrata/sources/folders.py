@@ -1,11 +1,12 @@
-"""The few file-system calls that Spark's readers and writers don't offer. None removes files."""
+"""The few file-system calls that Spark's readers and writers don't offer."""
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
     """When ``path`` was last written, in epoch milliseconds, or None if it doesn't exist."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return None
     return file_system.getFileStatus(location).getModificationTime()
@@ -13,13 +14,13 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
 
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
-    file_system, location = _resolve(spark, pattern)
+    file_system, location = locate(spark, pattern)
     return [status.getPath().toString() for status in file_system.globStatus(location) or []]
 
 
 def entry_names(spark: SparkSession, path: str) -> list[str]:
     """The names in a folder. A file gives its own name, and a missing path gives none."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
     return [status.getPath().getName() for status in file_system.listStatus(location)]
@@ -27,10 +28,11 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file unless it exists."""
-    file_system, location = _resolve(spark, path)
+    file_system, location = locate(spark, path)
     file_system.createNewFile(location)
 
 
-def _resolve(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location

@@ -4,8 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.functions import csv_text
-from orderstrata.schemas import ORDER_COLUMNS, RAW_ORDER
-from orderstrata.sources.order_csv import source_file_name
+from orderstrata.schemas import ORDER_COLUMNS
+from orderstrata.sources.order_csv import source_file_name, with_order_types
+from orderstrata.sources.tables import scanned_bytes
+
+_BYTES_PER_TASK = 128 * 1024**2
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,11 +17,22 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     A quoted field may hold line breaks, so such a file cannot be split; tasks share the work by
     file. Large exports belong in ``read_order_csv``.
     """
-    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+    # The binary source opens a file in a fraction of the time that the text source needs.
+    contents = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    files = contents.select(
         source_file_name().alias("file_name"),
-        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
-        F.col("value").alias("file_text"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
+        F.col("content").cast("string").alias("file_text"),
     )
+    # Spark gives a task a few dozen files however small they are, which would litter Bronze with
+    # tiny files in turn.
+    tasks = max(spark.sparkContext.defaultParallelism, scanned_bytes(contents) // _BYTES_PER_TASK)
+    return files.coalesce(tasks)
+
+
+def read_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of a landing folder in the order schema, see ``landed_orders``."""
+    return landed_orders(read_landed_files(spark, folder))
 
 
 def header_names(file_text: Column) -> Column:
@@ -56,6 +70,4 @@ def landed_orders(files: DataFrame) -> DataFrame:
             for index, name in enumerate(ORDER_COLUMNS)
         ),
     )
-    return texts.withColumns(
-        {field.name: csv_text.typed_value(F.col(field.name), field.dataType) for field in RAW_ORDER}
-    )
+    return with_order_types(texts)

@@ -1,4 +1,4 @@
-"""The order source: CSV files with a header and the nine order columns in their usual order.
+"""The order source: CSV files with a header and the nine order columns.
 
 Records don't span lines, so Spark splits a large file over many tasks. For small files with
 differing headers or line breaks in their fields, see ``landing``.
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from orderstrata.functions import csv_text
 from orderstrata.schemas import ORDER_COLUMNS, RAW_ORDER, record
 from orderstrata.sources.tables import MICRO_BATCH_BYTES
 
@@ -20,18 +21,27 @@ _OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileL
 def read_order_csv(spark: SparkSession, source: str) -> DataFrame:
     """Read a CSV file, a glob or a folder tree with the order schema, keeping every record.
 
-    Empty, missing and unreadable fields are null. A line with an unreadable number or with other
-    than nine fields is also kept as written, in ``malformed_line``.
+    Fields fill the columns by position. Empty, missing and unreadable ones are null. A line with an
+    unreadable number or with other than nine fields is also kept as written, in ``malformed_line``.
     """
     schema = record(RAW_ORDER, **{MALFORMED_LINE: StringType()})
     return spark.read.csv(source, schema, columnNameOfCorruptRecord=MALFORMED_LINE, **_OPTIONS)
 
 
+def read_order_csv_by_header(spark: SparkSession, source: str) -> DataFrame:
+    """Read CSV files that name the order columns in any order, with or without others.
+
+    All files must have the same header. One that differs stops the job instead of being misread.
+    """
+    texts = spark.read.csv(source, enforceSchema=False, **_OPTIONS)
+    return with_order_types(texts.select(*ORDER_COLUMNS))
+
+
 def read_csv_inferred(spark: SparkSession, source: str) -> DataFrame:
     """Read CSV files with the names in their header and the types that their values suggest.
 
     This costs an extra pass, and one bad value turns a whole column into text. It suits a first
-    look at a new source; runs use ``read_order_csv``.
+    look at a new source, and the operators accept its types. Runs use the declared schema.
     """
     return spark.read.csv(source, inferSchema=True, **_OPTIONS)
 
@@ -45,6 +55,27 @@ def stream_order_csv(
     return orders.select(source_file_name().alias("file_name"), *ORDER_COLUMNS)
 
 
+def parse_order_lines(lines: DataFrame) -> DataFrame:
+    """Add ``fields`` and the order columns to the data lines of files that are kept as a table.
+
+    ``lines`` has a ``line_no`` and a ``line_text``. Headers and blank lines give no row.
+    """
+    line = F.col("line_text")
+    texts = {name: csv_text.unquote(F.get("fields", i)) for i, name in enumerate(ORDER_COLUMNS)}
+    return with_order_types(
+        lines.where((F.col("line_no") != 1) & ~csv_text.is_blank(line))
+        .withColumn("fields", csv_text.fields(line))
+        .withColumns(texts)
+    )
+
+
+def with_order_types(texts: DataFrame) -> DataFrame:
+    """Give text columns the types of the order schema. Empty and unreadable values become null."""
+    return texts.withColumns(
+        {field.name: csv_text.typed_value(F.col(field.name), field.dataType) for field in RAW_ORDER}
+    )
+
+
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without Spark's URL encoding."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))

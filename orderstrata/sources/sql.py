@@ -43,3 +43,7 @@ PARSED_FILES = rf"""(
                 lambda record: trim(record, ' ' || chr(9)) <> ''),
             lambda record: {split("record")}) AS records
         FROM order_files))"""
+
+LANDED_RECORDS = f"""(
+    SELECT file_name, {order_columns("list_position(names, '{name}')")}
+    FROM (SELECT file_name, names, unnest(data_records) AS fields FROM {PARSED_FILES}))"""

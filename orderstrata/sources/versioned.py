@@ -9,7 +9,7 @@ A table must have one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -17,12 +17,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from orderstrata.operators.lookup import join_null_safe
 from orderstrata.sources.folders import matching_paths
-from orderstrata.sources.layers import SUCCESS_MARKER, write_layer
+from orderstrata.sources.layers import SUCCESS_MARKER, completed_at, write_layer
 from orderstrata.sources.tables import no_rows
+from orderstrata.sources.workspace import cached
 
 NO_VERSION = -1
 
+Resolver = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 _BUCKET_FOLDER = re.compile(r"/version=(\d+)/([^/=]+)=(\d+)$")
 
 
@@ -112,6 +116,8 @@ class _VersionedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def _write(self, rows: DataFrame, version: int) -> None:
+        if completed_at(self.spark, self.path) is not None:
+            raise FileExistsError(f"{self.path} holds a plain layer, which cannot take versions.")
         bucket = self.buckets.name
         placed = rows.select(*self.schema.fieldNames(), self.buckets.of_row().alias(bucket))
         write_layer(placed.hint("rebalance", bucket), version_folder(self.path, version), bucket)
@@ -138,28 +144,31 @@ class AppendTable(_VersionedTable):
         return self._read(self._touched(self._folders(up_to=before - 1), rows))
 
 
+@dataclass(frozen=True)
 class UpsertTable(_VersionedTable):
     """A table with one row per key. A bucket's rows are those of the last version that has it."""
 
-    def merge(
-        self,
-        rows: DataFrame,
-        resolve: Callable[[DataFrame], DataFrame],
-        version: int | None = None,
-    ) -> None:
+    keys: Sequence[str] = ("order_id",)
+
+    def merge(self, rows: DataFrame, resolve: Resolver, version: int | None = None) -> None:
         """Merge a batch into the table.
 
         Args:
             rows: The batch, with one row per key.
-            resolve: Reduces stored and new rows together to exactly one row per key.
+            resolve: Reduces stored and new rows together to one row for each of the given keys.
             version: The batch's number, by default the next. A replayed batch is skipped.
         """
         if version is None:
             version = self.latest_version() + 1
         elif self._is_replay(version):
             return
-        affected = self._touched(self._current(), rows)
-        self._write(resolve(self._read(affected).unionByName(rows)) if affected else rows, version)
+        current = self._current()
+        if not current:
+            self._write(rows, version)
+            return
+        with cached(rows):
+            stored = self._read(self._touched(current, rows))
+            self._write(self._merged(stored, rows, resolve), version)
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
@@ -175,5 +184,12 @@ class UpsertTable(_VersionedTable):
         unused = set(self._folders(keep_from)) - set(self._current(keep_from))
         return [folder.path for folder in sorted(unused)]
 
+    def _merged(self, stored: DataFrame, rows: DataFrame, resolve: Resolver) -> DataFrame:
+        """Resolve the keys of the batch, and carry all other stored rows over as they are."""
+        incoming = rows.select(*self.keys)
+        contested = join_null_safe(stored, incoming, self.keys, "semi").unionByName(rows)
+        resolved = resolve(contested, self.keys).select(*stored.columns)
+        return join_null_safe(stored, incoming, self.keys, "anti").unionByName(resolved)
+
     def _current(self, version: int | None = None) -> list[_Folder]:
         return list({folder.bucket: folder for folder in self._folders(version)}.values())

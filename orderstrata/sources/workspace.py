@@ -4,11 +4,16 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from orderstrata.sources.folders import locate
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[str]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach, as named by ``spark.checkpoint.dir``.
@@ -28,11 +33,31 @@ def shared_folder(spark: SparkSession) -> str:
 
 def new_work_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing else uses."""
-    return f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    path = f"{shared_folder(spark).rstrip('/')}/{label}-{uuid.uuid4().hex}"
+    _made_in_scope.get([]).append(path)
+    return path
+
+
+@contextmanager
+def work_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, at the end of a ``with`` block, the work folders that were made inside it.
+
+    Results may be read lazily from those folders, so store or collect them inside the block.
+    Outside any scope, work folders stay. Nothing else in the shared folder is ever touched.
+    """
+    made: list[str] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for path in made:
+            file_system, location = locate(spark, path)
+            file_system.delete(location, True)
 
 
 def materialise(rows: DataFrame, label: str) -> DataFrame:
-    """Store ``rows`` in the shared folder and read them back.
+    """Store ``rows`` in a new work folder and read them back.
 
     This cuts the lineage like a checkpoint, but later reads can prune columns and push filters,
     and the planner sees the true size.

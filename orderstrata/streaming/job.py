@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.sources.versioned import Buckets
+from orderstrata.sources.workspace import work_scope
 
 
 def start_writer(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
@@ -51,10 +52,15 @@ class StreamJob(ABC):
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Follow ``stream`` at an interval such as ``"1 minute"``, or until it has caught up."""
-        writer = stream.writeStream.foreachBatch(self.process)
+        writer = stream.writeStream.foreachBatch(self._process_and_tidy)
         return start_writer(writer, f"{self.folder}/checkpoint", every)
 
     def catch_up(self, stream: DataFrame) -> DataFrame:
         """Process all input that is there now, stop, and return the result."""
         self.start(stream).awaitTermination()
         return self.read()
+
+    def _process_and_tidy(self, batch: DataFrame, batch_id: int) -> None:
+        """Keep a job that runs for months from filling the shared folder."""
+        with work_scope(self.spark):
+            self.process(batch, batch_id)

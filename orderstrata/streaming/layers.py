@@ -47,8 +47,7 @@ class LayersFromBronze(StreamJob):
         return UpsertTable(self.spark, path, silver_schema(self.rules), self.buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        least = partial(least_row_per_key, keys=["order_id"])
-        self.silver.merge(to_silver(batch, self.rules), least, batch_id)
+        self.silver.merge(to_silver(batch, self.rules), least_row_per_key, batch_id)
         self.publish()
 
     def publish(self) -> None:
@@ -114,7 +113,7 @@ class SilverUpserter(StreamJob):
         return UpsertTable(self.spark, Layers.under(self.folder).silver, schema, self.buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        newest = partial(latest_row_per_key, keys=["order_id"], recency=UPDATE_RECENCY)
+        newest = partial(latest_row_per_key, recency=UPDATE_RECENCY)
         self.silver.merge(newest_updates(batch, self.rules), newest, batch_id)
 
     def read(self) -> DataFrame:

@@ -1,7 +1,9 @@
 """Live reports on the change feed: activity, data quality and overdue orders."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +17,7 @@ from orderstrata.operators.cleaning import INVALID_STATUS, invalid_reason
 from orderstrata.operators.lookup import join_lookup
 from orderstrata.operators.running import SlicedWindow
 from orderstrata.operators.silver import with_revenue
-from orderstrata.operators.survivors import latest_row_per_key, mark_survivors
+from orderstrata.operators.survivors import latest_row_per_key, least_row_per_key, repeat_rows
 from orderstrata.rules import CANCELLED, COMPLETED, PENDING
 from orderstrata.schemas import ORDER_AMOUNT, ORDER_UPDATE, TOTAL_AMOUNT, record
 from orderstrata.sources.versioned import AppendTable, Buckets, UpsertTable
@@ -57,7 +59,8 @@ class HourlyActivity(StreamJob):
     def activity(self) -> UpsertTable:
         """One row per hour, country and status."""
         buckets = Buckets("unix_date(date(hour_start))", _DAYS_PER_BUCKET)
-        return UpsertTable(self.spark, f"{self.folder}/activity", _ACTIVITY, buckets)
+        keys = _ACTIVITY_GROUP.fieldNames()
+        return UpsertTable(self.spark, f"{self.folder}/activity", _ACTIVITY, buckets, keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         updates = (
@@ -71,14 +74,14 @@ class HourlyActivity(StreamJob):
         fresh = self.counted.added_in(batch_id).withColumns(
             {"update_count": F.lit(1), "update_value": F.col("net_revenue")}
         )
-        self.activity.merge(self._add_up(fresh), self._add_up, batch_id)
+        self.activity.merge(self._add_up(fresh, self.activity.keys), self._add_up, batch_id)
 
     def read(self) -> DataFrame:
         return self.activity.read()
 
     @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*_ACTIVITY_GROUP.fieldNames()).agg(
+    def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(
             F.sum("update_count").alias("update_count"),
             total_amount("update_value").alias("update_value"),
         )
@@ -103,25 +106,26 @@ class QualityMonitor(StreamJob):
     def counts(self) -> UpsertTable:
         """One row per day of sending and verdict."""
         buckets = Buckets("unix_date(sent_date)", _DAYS_PER_BUCKET)
-        return UpsertTable(self.spark, f"{self.folder}/counts", _VERDICT_COUNT, buckets)
+        keys = ("sent_date", "verdict")
+        return UpsertTable(self.spark, f"{self.folder}/counts", _VERDICT_COUNT, buckets, keys)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._with_verdicts(batch, batch_id)) as judged:
-            self.accepted.append(judged.where(F.col("verdict") == ACCEPTED), batch_id)
-            self.quarantine.append(judged.where(F.col("verdict") != ACCEPTED), batch_id)
-            tallied = judged.withColumns({"sent_date": F.to_date("sent_at"), "row_count": F.lit(1)})
-            self.counts.merge(self._add_up(tallied), self._add_up, batch_id)
+        is_accepted = F.col("verdict") == ACCEPTED
+        with cached(self._judge(batch, batch_id)) as judged:
+            self.accepted.append(judged.where(is_accepted), batch_id)
+            self.quarantine.append(repeat_rows(judged.where(~is_accepted), "row_count"), batch_id)
+            dated = judged.withColumn("sent_date", F.to_date("sent_at"))
+            self.counts.merge(self._add_up(dated, self.counts.keys), self._add_up, batch_id)
 
     def read(self) -> DataFrame:
         return self.counts.read()
 
-    def _with_verdicts(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        rejected = self.quarantine.near(batch, before=batch_id).where(F.col("verdict") != REPEATED)
-        known = (
-            self.accepted.near(batch, before=batch_id)
-            .unionByName(rejected.drop("verdict"))
-            .select("update_id", F.lit(True).alias("is_known"))
-        )
+    def _judge(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Each update of the batch, with a ``verdict`` and the ``row_count`` that gets it.
+
+        A resent update is an exact copy, so copies are counted before the shuffle and only one
+        row per update is compared with earlier batches.
+        """
         reason = invalid_reason(self.rules.valid_statuses)
         verdict = first_label(
             {
@@ -132,15 +136,29 @@ class QualityMonitor(StreamJob):
                 ACCEPTED: F.lit(True),
             }
         )
-        # Only one row per update meets the earlier ones, so a flood of copies cannot skew the join.
-        marked = mark_survivors(batch, ["update_id"], batch.columns)
-        firsts = with_revenue(marked.where("survives"), self.rules).join(known, "update_id", "left")
-        copies = marked.where("NOT survives").select(*batch.columns, F.lit(REPEATED))
-        return firsts.select(*batch.columns, verdict.alias("verdict")).union(copies)
+        first_and_copies = F.stack(
+            F.lit(2), verdict, F.lit(1).cast("long"), F.lit(REPEATED), F.col("sendings") - 1
+        )
+        updates = least_row_per_key(batch, ["update_id"], sendings=F.count("*"))
+        return (
+            with_revenue(updates, self.rules)
+            .join(self._known_updates(batch, batch_id), "update_id", "left")
+            .select(*batch.columns, first_and_copies.alias("verdict", "row_count"))
+            .where(F.col("row_count") > 0)
+        )
+
+    def _known_updates(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The ids, each once, of the earlier updates that the batch could be repeating."""
+        rejected = self.quarantine.near(batch, before=batch_id).where(F.col("verdict") != REPEATED)
+        return (
+            self.accepted.near(batch, before=batch_id)
+            .unionByName(rejected.drop("verdict"))
+            .select("update_id", F.lit(True).alias("is_known"))
+        )
 
     @staticmethod
-    def _add_up(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("sent_date", "verdict").agg(F.sum("row_count").alias("row_count"))
+    def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum("row_count").alias("row_count"))
 
 
 class OverdueWatch(StreamJob):
@@ -175,7 +193,7 @@ class OverdueWatch(StreamJob):
         waits = _waits(fresh.unionByName(earlier).distinct())
         self.waits.merge(
             waits.withColumn("batch_id", F.lit(batch_id).cast("long")),
-            lambda rows: latest_row_per_key(rows, ["order_id"], ["batch_id"]),
+            partial(latest_row_per_key, recency=["batch_id"]),
             batch_id,
         )
 

@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator
 import pytest
 from pyspark.sql import SparkSession
 
+from orderstrata.operators import lookup
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -44,8 +45,9 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 
 
 @pytest.fixture
-def as_if_large(configure) -> None:
+def as_if_large(configure, monkeypatch) -> None:
     """Plan small inputs like large ones: many partitions and no broadcast by size."""
+    monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,

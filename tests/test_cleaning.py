@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from orderstrata import clean_orders, clean_orders_any_case
 from orderstrata.operators.cleaning import drop_null_keys, invalid_reason, standardise
-from orderstrata.operators.survivors import least_row_per_key, mark_survivors
+from orderstrata.operators.survivors import least_row_per_key, split_survivors
 from orderstrata.sources.tables import read_table
 from tests.awkward import awkward_tables
 from tests.support import assert_same_rows, column, final_plan, frame, order
@@ -100,11 +100,10 @@ def test_exact_cleaning_rejects_its_own_output_and_lenient_cleaning_keeps_it(spa
     assert_same_rows(clean_orders_any_case(cleaned).drop("recovered"), cleaned)
 
 
-def test_marking_keeps_all_rows_and_picks_the_same_survivors(spark, awkward_data, as_if_large):
+def test_splitting_keeps_all_rows_and_picks_the_same_survivors(spark, awkward_data, as_if_large):
     rows = read_table(spark, awkward_data, "raw_orders")
-    marked = mark_survivors(rows.repartition(7), ["order_id"], rows.columns)
-    assert_same_rows(marked.drop("survives"), rows)
-    survivors = marked.where("survives").drop("survives")
+    survivors, others = split_survivors(rows.repartition(7), ["order_id"], rows.columns)
+    assert_same_rows(survivors.union(others), rows)
     assert_same_rows(survivors, least_row_per_key(rows, ["order_id"]))
 
 

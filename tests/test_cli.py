@@ -1,9 +1,11 @@
 import json
+from datetime import date
+from pathlib import Path
 
 import pytest
 
 from orderstrata import cli, read_gold, read_layer
-from tests.support import column, order, write_csv
+from tests.support import column, order, update, write_csv, write_tables
 
 
 @pytest.fixture
@@ -36,6 +38,61 @@ def test_a_failed_check_has_an_exit_status_of_its_own(command, paths):
     assert command(f"stage check {paths}") == (cli.CHECK_FAILED, {"failed": failed})
 
 
+@pytest.mark.parametrize("layout", ["header", "landing"])
+def test_columns_can_be_matched_by_name(spark, tmp_path, command, layout):
+    row = {"note": "gift"} | dict(reversed(order(1).items()))
+    (tmp_path / "in.csv").write_text(",".join(row) + "\n" + ",".join(map(str, row.values())))
+    command(f"run --source {tmp_path}/in.csv --layout {layout} --layers {tmp_path}/to --min-rows 1")
+    gold = read_gold(spark, f"{tmp_path}/to/gold")
+    assert column(gold, "total_revenue", by="country") == {"VELDORIA": 10}
+
+
+def test_stored_bronze_is_quarantined_and_reprocessed(tmp_path, command, paths, awkward_data):
+    command(f"stage extract {paths}")
+    folders = f"--layers {tmp_path}/layers --out {tmp_path}/out"
+    assert command(f"quarantine {folders}") == (0, {"silver_rows": 1, "rejected_rows": 1})
+    assert command(f"reprocess {folders} --data {awkward_data}") == (0, {"gold_rows": 5})
+
+
+def test_the_daily_job_fails_only_with_its_newest_export(tmp_path, command):
+    def run_on(*prices: str) -> tuple[int, dict]:
+        rows = [
+            order(1, unit_price=price, export_date=date(2024, 12, day))
+            for day, price in enumerate(prices, start=1)
+        ]
+        data = write_tables(tmp_path, daily_exports=rows)
+        return command(f"daily --data {data} --layers {tmp_path}/layers --min-rows 1")
+
+    status, days = run_on("-1", "1")
+    assert (status, days["2024-12-01"]["failed"]["check"]) == (0, "non_negative")
+    assert days["2024-12-02"]["gold_rows"] == 1
+    assert run_on("1", "-1")[0] == cli.CHECK_FAILED
+
+
+def test_merging_loads_the_history_once(spark, tmp_path, command):
+    for version in (1, 2):
+        feed = [update(version, version + 1, hour=1)]
+        data = write_tables(tmp_path, raw_orders=[order(1)], order_updates=feed)
+        outcome = command(f"merge --data {data} --layers {tmp_path}/layers --bucket-span 2")
+        assert outcome == (0, {"silver_version": version})
+    gold = read_gold(spark, f"{tmp_path}/layers/gold")
+    assert column(gold, "order_count", by="country") == {"VELDORIA": 3}
+
+
+def test_a_streaming_job_catches_up_and_stores_its_result(tmp_path, command):
+    data = write_tables(tmp_path, order_updates=[update(1, 1, hour=1), update(2, 1, hour=2)])
+    line = f"follow silver-upsert --data {data} --folder {tmp_path}/job --out {tmp_path}/out"
+    assert command(line) == (0, {"rows": 1})
+
+
+def test_a_command_leaves_nothing_in_the_shared_folder(spark, tmp_path, command, awkward_data):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    command(f"query gold_summary_ranked --data {awkward_data} --out {tmp_path}/ranked")
+    assert set(shared.iterdir()) == before
+    assert not read_layer(spark, f"{tmp_path}/ranked").isEmpty()
+
+
 def test_a_named_query_is_stored(spark, tmp_path, command, awkward_data):
     line = f"query check_not_null --data {awkward_data} --out {tmp_path}/nulls"
     assert command(line) == (0, {"rows": 4})

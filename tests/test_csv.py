@@ -4,11 +4,19 @@ import csv
 import io
 from decimal import Decimal
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import functions as F
 
-from orderstrata import clean_orders, enrich_orders, read_csv_inferred, read_order_csv
+from orderstrata import (
+    clean_orders,
+    enrich_orders,
+    read_csv_inferred,
+    read_order_csv,
+    read_order_csv_by_header,
+)
 from orderstrata.functions import csv_text
 from orderstrata.schemas import LANDED_FILE
 from orderstrata.sources.landing import landed_orders, read_landed_files
@@ -96,6 +104,15 @@ def test_a_large_file_is_split_over_tasks(spark, tmp_path, configure):
     assert set(column(bronze, "status")) == set(range(500))
 
 
+def test_files_matched_by_a_shared_header_must_all_have_it(spark, tmp_path):
+    write_csv(tmp_path / "usual.csv", [order(1), order(2)])
+    assert set(column(read_order_csv_by_header(spark, str(tmp_path)), "status")) == {1, 2}
+    swapped = CSV_HEADER.replace("order_id,customer_id", "customer_id,order_id")
+    (tmp_path / "swapped.csv").write_text(f"{swapped}\n1,3,Pan,,,,,,")
+    with pytest.raises(Py4JJavaError, match="header does not conform"):
+        read_order_csv_by_header(spark, str(tmp_path)).collect()
+
+
 def test_the_operators_accept_inferred_types(spark, tmp_path):
     rows = [order(1, category="Electronics", quantity=2**31 - 1, unit_price="2.50")]
     orders = read_csv_inferred(spark, write_csv(tmp_path / "orders.csv", rows))

@@ -7,7 +7,8 @@ from orderstrata import to_silver
 from orderstrata.analytics import queries, sql
 from orderstrata.history import silver_history
 from orderstrata.quality.audit import stratified_sample
-from orderstrata.quality.queries import approx_duplicate_check, audit_sample
+from orderstrata.quality.queries import approx_duplicate_check, approx_hot_keys, audit_sample
+from orderstrata.quality.sql import EXACT_KEY_COUNTS
 from tests.support import assert_same_rows, frame, order, run_sql, sorted_rows
 
 
@@ -42,6 +43,25 @@ def test_duplicate_share(spark, data_dir):
         assert share == (rows - orders) / rows
 
 
+def assert_finds_hot_keys(spark, data_dir: str) -> None:
+    """No value with 0.2% of the rows is missed, and no count is off by 0.1% of them."""
+    [(rows,)] = run_sql("SELECT count(*) FROM raw_orders", data_dir).fetchall()
+    exact = {row[:2]: row[2] for row in run_sql(EXACT_KEY_COUNTS, data_dir).fetchall()}
+    found = {row[:2]: row.approx_rows for row in approx_hot_keys(spark, data_dir).collect()}
+    assert {key for key, count in exact.items() if count * 500 >= rows} <= set(found)
+    for key, estimate in found.items():
+        assert exact[key] * 1000 >= rows
+        assert 0 <= (estimate - exact[key]) * 1000 <= rows
+
+
+def test_hot_keys(spark, data_dir):
+    assert_finds_hot_keys(spark, data_dir)
+
+
+def test_hot_keys_among_far_more_values_than_the_sketch_holds(spark, larger_shop_data):
+    assert_finds_hot_keys(spark, larger_shop_data)
+
+
 def test_percentiles_are_values_that_occur_near_their_rank(spark, data_dir):
     exact = dict(run_sql(sql.SORTED_ORDER_VALUES, data_dir).fetchall())
     estimates = queries.approx_order_value_percentiles(spark, data_dir).collect()

@@ -21,6 +21,7 @@ from orderstrata.operators import sql
 from orderstrata.plans import daily, quarantine, stages
 from orderstrata.quality.audit import layer_totals, reconcile
 from orderstrata.schemas import DAILY_EXPORT
+from orderstrata.sources.landing import read_landed_orders
 from orderstrata.sources.sql import LINE_RECORDS
 from orderstrata.sources.tables import read_table
 from tests.support import (
@@ -166,7 +167,7 @@ def test_a_landing_folder_feeds_the_later_stages(spark, tmp_path, layers):
     landing = tmp_path / "landing"
     write_csv(landing / "a.csv", NEXT_DAY)
     (landing / "b.csv").write_text("Status,product,customer_id,order_id\nPending,x,1,7")
-    assert stages.extract_landed(spark, str(landing), layers)["source_rows"] == 3
+    assert stages.extract(spark, str(landing), layers, read_landed_orders)["source_rows"] == 3
     assert run_stages(spark, None, layers, RULES, resume=True)["silver_rows"] == 3
 
 
@@ -181,11 +182,20 @@ def test_a_failed_day_is_reported_and_does_not_block_the_next(spark, layers):
     failures = [day.failure and (day.failure.check, day.failure.observed) for day in reports]
     assert failures == [None, ("min_rows", 1), None, ("non_negative", 1)]
     assert revenue_by_country(spark, layers) == {"VELDORIA": 20}
+    assert daily.last_good_gold(spark, layers).first().export_date == date(2024, 12, 3)
     assert column(daily.predict_outcomes(exports, RULES), "outcome", by="export_date") == {
         day.export_date: day.failure.check if day.failure else "published" for day in reports
     }
 
 
+def test_a_days_run_reads_only_that_days_folder(spark, layers):
+    daily.archive_exports(exports_of(spark, {1: GOOD_DAY}), layers.bronze)
+    for file in Path(layers.bronze).rglob("*.parquet"):
+        file.write_text("Damaged on purpose for this test.")
+    [day] = daily.run_daily(exports_of(spark, {2: NEXT_DAY}), layers, RULES)
+    assert day.counts == {"bronze_rows": 2, "silver_rows": 2, "dropped_rows": 0, "gold_rows": 1}
+
+
 def test_archiving_a_day_again_replaces_only_that_day(spark, tmp_path):
     path = f"{tmp_path}/archive"
     daily.archive_exports(exports_of(spark, {1: GOOD_DAY, 2: GOOD_DAY}), path)

@@ -2,6 +2,7 @@ from dataclasses import replace
 from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.errors import PySparkException
@@ -21,12 +22,12 @@ from orderstrata.schemas import RAW_ORDER
 from orderstrata.sources.layers import clear_gold_country
 from orderstrata.sources.tables import MAX_SETTINGS_ROWS, settings_rows
 from orderstrata.sources.versioned import AppendTable, Buckets, UpsertTable
-from orderstrata.sources.workspace import materialise, shared_folder
+from orderstrata.sources.workspace import materialise, shared_folder, work_scope
 from tests.support import assert_same_rows, column, data_files, frame, order
 
 COUNTRIES = ["02", "2", "A/B", "50% X", "%41", "K=V", "O'DAL", "МИР", "", None]
 
-largest_quantity = partial(latest_row_per_key, keys=["order_id"], recency=["quantity"])
+largest_quantity = partial(latest_row_per_key, recency=["quantity"])
 
 
 def gold_of(spark, countries):
@@ -94,6 +95,21 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert spark.conf.get("spark.checkpoint.dir") in file
 
 
+def test_a_work_scope_removes_only_what_was_made_inside_it(spark):
+    def stored_file() -> Path:
+        [file] = materialise(spark.range(1).coalesce(1), "test").inputFiles()
+        return Path(urlparse(file).path)
+
+    outside = stored_file()
+    with work_scope(spark):
+        outer = stored_file()
+        with pytest.raises(OSError, match="stopped"), work_scope(spark):
+            inner = stored_file()
+            raise OSError("stopped for this test")
+        assert outer.exists() and not inner.exists()
+    assert outside.exists() and not outer.exists()
+
+
 def test_a_cluster_never_falls_back_to_a_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
@@ -138,6 +154,13 @@ def test_files_of_an_unfinished_merge_are_ignored_and_then_replaced(spark, table
     assert column(table.read(), "quantity") == {1: 1, 2: 1, 11: 3}
 
 
+def test_a_plain_layer_does_not_take_versions(spark, tmp_path):
+    rows = frame(spark, [order(1)])
+    write_layer(rows, f"{tmp_path}/silver")
+    with pytest.raises(FileExistsError, match="plain layer"):
+        UpsertTable(spark, f"{tmp_path}/silver", RAW_ORDER).merge(rows, largest_quantity)
+
+
 def test_another_bucket_layout_is_refused(table):
     with pytest.raises(ValueError, match="laid out as bucket_10x4"):
         replace(table, buckets=Buckets(span=20, count=4)).read()
