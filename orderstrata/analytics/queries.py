@@ -12,22 +12,36 @@ def gold_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def top_products_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each country's ten best-selling products."""
+    """Each country's ten best-selling products.
+
+    Products rank by completed revenue across categories. The share is that of all the country's
+    revenue, not just of the ten.
+    """
     return sales.top_products(silver_history(spark, data_dir))
 
 
 def monthly_revenue_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue, discount cost and growth per country."""
+    """Monthly revenue, discount cost and growth per country.
+
+    Growth is against the calendar month before and the same month a year earlier. It is null where
+    that month had no revenue.
+    """
     return sales.monthly_growth(silver_history(spark, data_dir))
 
 
 def daily_revenue_running(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Daily revenue per country, with its trailing week and year to date."""
+    """Daily revenue per country, with its trailing week and year to date.
+
+    The week is seven calendar days, whether or not each had sales.
+    """
     return sales.daily_revenue(silver_history(spark, data_dir))
 
 
 def status_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What Gold leaves out: pending and cancelled business beside completed."""
+    """What Gold leaves out: pending and cancelled business beside completed.
+
+    The cancellation rate is taken over settled orders, so pending ones don't dilute it.
+    """
     return sales.orders_by_status(silver_history(spark, data_dir))
 
 
@@ -47,7 +61,10 @@ def customer_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated buying customers per country and category, per country, and in total."""
+    """Estimated buying customers per country and category, per country, and in total.
+
+    A customer can buy in several groups, so these figures cannot be summed from Gold.
+    """
     return estimates.distinct_customers(silver_history(spark, data_dir))
 
 

@@ -16,17 +16,28 @@ MONTH_END = datetime(2025, 2, 1)
 
 
 def export_order_changes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders added, removed and changed from one export to the next."""
+    """The orders added, removed and changed from one export to the next.
+
+    This turns full exports into a change feed. Orders are compared after cleaning, so a new
+    spelling is no change.
+    """
     return exports.order_changes(read_table(spark, data_dir, "daily_exports"))
 
 
 def gold_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold figures that each day's overwrite would change, and by how much."""
+    """The Gold figures that each day's overwrite would change, and by how much.
+
+    It answers why a dashboard shows something else than it did yesterday.
+    """
     return exports.restatements(read_table(spark, data_dir, "daily_exports"))
 
 
 def export_value_drift(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shifts in volume and in the mix of text values from one export to the next."""
+    """Shifts in volume and in the mix of text values from one export to the next.
+
+    A renamed category, a vanished country or a file sent twice shows here, even if every check
+    passes.
+    """
     return exports.value_drift(read_table(spark, data_dir, "daily_exports"), TEXT_COLUMNS)
 
 
@@ -49,10 +60,17 @@ def silver_as_of(spark: SparkSession, data_dir: str, moment: datetime = MONTH_EN
 
 
 def pending_backlog_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders and revenue that were waiting outside Gold at the end of each day."""
+    """The orders and revenue that were waiting outside Gold at the end of each day.
+
+    An order counts with its newest update up to that day, so it can leave the backlog and return.
+    """
     return feed.pending_backlog(read_table(spark, data_dir, "order_updates"))
 
 
 def late_update_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late, repeated and out of order the change feed was on each day."""
+    """How late, repeated and out of order the change feed was on each day.
+
+    An update is late after an hour, and overtaken if a newer one for its order was sent before it.
+    The figures tell how long an incremental run should wait.
+    """
     return feed.lateness_by_day(read_table(spark, data_dir, "order_updates"))

@@ -17,6 +17,7 @@ _WEEK = 7
 _LEVEL_DAYS = 4 * _WEEK
 _SHARE_DAYS = 13 * _WEEK
 _YEAR_DAYS = 52 * _WEEK
+_HISTORY_DAYS = _YEAR_DAYS + _LEVEL_DAYS + _WEEK
 
 # How many orders it takes for a pattern to count as much as the assumption it would replace.
 _SEASON_PRIOR_ORDERS = 50
@@ -69,22 +70,30 @@ def _shop_outlook(daily: DataFrame, days: int) -> DataFrame:
     level = _orders_in(-_LEVEL_DAYS, 0) / weeks
     level_a_year_ago = _orders_in(-_YEAR_DAYS - _LEVEL_DAYS, -_YEAR_DAYS) / weeks
     # A shop that opened during that period would pass its start off as a season.
-    was_open = _orders_in(-_YEAR_DAYS - _LEVEL_DAYS - _WEEK, -_YEAR_DAYS - _LEVEL_DAYS) > 0
+    was_open = _orders_in(-_HISTORY_DAYS, -_YEAR_DAYS - _LEVEL_DAYS) > 0
 
-    def season(day: int) -> Column:
+    def weekly_volume(day: Column) -> Column:
         start = day - _YEAR_DAYS - _WEEK // 2
-        then = _orders_in(start, start + _WEEK)
-        change = (then + _SEASON_PRIOR_ORDERS) / (level_a_year_ago + _SEASON_PRIOR_ORDERS)
-        return F.when(was_open & F.lit(start + _WEEK <= 0), change).otherwise(1.0)
-
-    totals = daily.where(F.col("day") < 0).groupBy("day").agg(F.sum("orders").alias("orders"))
-    return totals.agg(
-        F.struct(
-            _orders_in(-_SHARE_DAYS, 0).alias("recent"),
-            _orders_by_weekday().alias("weekdays"),
-            F.array(*(level * season(day) for day in range(days))).alias("weekly_volume"),
-        )
+        week = F.filter("history", lambda past: past["day"].between(start, start + _WEEK - 1))
+        then, level_then = _total(week["orders"]), F.col("level_a_year_ago")
+        change = (then + _SEASON_PRIOR_ORDERS) / (level_then + _SEASON_PRIOR_ORDERS)
+        season = F.when(F.col("was_open") & (start + _WEEK <= 0), change).otherwise(1.0)
+        return F.col("level") * season
+
+    totals = (
+        daily.where(F.col("day").between(-_HISTORY_DAYS, -1))
+        .groupBy("day")
+        .agg(F.sum("orders").alias("orders"))
     )
+    volumes = F.transform(F.sequence(F.lit(0), F.lit(days - 1)), weekly_volume)
+    return totals.agg(
+        F.collect_list(F.struct("day", "orders")).alias("history"),
+        level.alias("level"),
+        level_a_year_ago.alias("level_a_year_ago"),
+        was_open.alias("was_open"),
+        _orders_in(-_SHARE_DAYS, 0).alias("recent"),
+        _orders_by_weekday().alias("weekdays"),
+    ).select(F.struct("recent", "weekdays", volumes.alias("weekly_volume")))
 
 
 def _orders_where(condition: Column) -> Column:

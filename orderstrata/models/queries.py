@@ -25,21 +25,31 @@ def customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def cancellation_risk(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
-    """The probability that each recent, undated or pending order is cancelled."""
+    """The probability that each recent, undated or pending order is cancelled.
+
+    Weighting pending revenue by it tells how much is likely to reach Gold.
+    """
     return score_cancellations(silver_history(spark, data_dir), learn_before)
 
 
 def category_imputation(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE
 ) -> DataFrame:
-    """A predicted category for each order that is recent, undated or has none."""
+    """A predicted category for each order that is recent, undated or has none.
+
+    Where an order has a ``known_category``, it stands beside the prediction as a measure of
+    accuracy.
+    """
     return predict_categories(silver_history(spark, data_dir), learn_before)
 
 
 def order_volume_forecast(
     spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM
 ) -> DataFrame:
-    """Forecast and actual orders per country for four weeks."""
+    """Forecast and actual orders per country for four weeks.
+
+    A day far below its forecast points to lost data long before the fixed minimum of rows is hit.
+    """
     return forecast_orders(silver_history(spark, data_dir), first_day)
 
 

@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.sources.tables import scanned_bytes
+from orderstrata.sources.sizing import scanned_bytes
 from orderstrata.sources.workspace import materialise
 
 MAX_BROADCAST_BYTES = 10 * 1024**2

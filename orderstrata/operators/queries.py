@@ -26,12 +26,19 @@ def standardise_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The least raw row of each order id, and how many ``copies`` the id has."""
+    """The least raw row of each order id, and how many ``copies`` the id has.
+
+    Nothing is cleaned, and rows without an id count as one order. The survivor is always one whole
+    row, the same on every run.
+    """
     return least_row_per_key(raw_history(spark, data_dir), ["order_id"], copies=F.count("*"))
 
 
 def clean_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Valid orders in standard spelling, one row each."""
+    """Valid orders in standard spelling, one row each.
+
+    This is Silver without its revenue columns. An invalid row never displaces a valid one.
+    """
     return cleaning.clean_orders(raw_history(spark, data_dir))
 
 
@@ -59,7 +66,10 @@ def completed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_summary_ranked(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold summary ranked by revenue, or no rows if it cannot be built."""
+    """The Gold summary ranked by revenue, or no rows if it cannot be built.
+
+    Groups without revenue come last, and ties go by country, product and category.
+    """
     try:
         return gold.build_ranked_gold(silver_history(spark, data_dir))
     except QualityError as failure:

@@ -19,7 +19,7 @@ from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.schemas import RAW_ORDER
 from orderstrata.sources.layers import Layers, read_layer, write_layer
 from orderstrata.sources.order_csv import read_order_csv
-from orderstrata.sources.workspace import cached
+from orderstrata.sources.workspace import materialise, work_scope
 
 
 def run_layers(
@@ -51,17 +51,19 @@ def publish_checked(
 ) -> Counts:
     """Store ``silver`` if it passes all checks, and then Gold if there is a completed order.
 
-    Silver is computed once for both the checks and the write. It is cached as cleaning
-    partitioned it, by order id, so the uniqueness check needs no shuffle of its own.
+    Silver is first staged in the shared folder. So it is computed only once, whatever executors are
+    lost, and the rows that are published are the very rows that were checked.
 
     Args:
         bronze_rows: How many raw rows ``silver`` was made from.
         within: Columns of ``silver`` that Gold should carry too, such as the export date.
     """
-    with cached(silver):
-        enforce(silver, silver_checks(rules), "Silver")
-        counts = stages.cleaning_counts(bronze_rows, write_layer(silver, layers.silver))
-    stored = read_layer(silver.sparkSession, layers.silver, silver.schema)
+    spark = silver.sparkSession
+    with work_scope(spark):
+        staged = materialise(silver, "staged-silver")
+        enforce(staged, silver_checks(rules), "Silver")
+        counts = stages.cleaning_counts(bronze_rows, write_layer(staged, layers.silver))
+    stored = read_layer(spark, layers.silver, silver.schema)
     require_completed_orders(completed_orders(stored))
     return counts | stages.store_gold(stored, layers.gold, within)
 

@@ -37,7 +37,8 @@ def transform_with_quarantine(
 def parse_with_quarantine(lines: DataFrame, records_path: str, quarantine_path: str) -> Counts:
     """Store well-formed CSV lines as typed records, and the others unchanged with a ``reason``."""
     is_malformed = F.col("reason").isNotNull()
-    with cached(judge_lines(lines)) as judged:
+    judged = judge_lines(lines).withColumn("line_text", F.when(is_malformed, F.col("line_text")))
+    with cached(judged):
         records = judged.where(~is_malformed).drop("line_text", "reason")
         malformed = judged.where(is_malformed).drop(*ORDER_COLUMNS)
         return {

@@ -33,7 +33,10 @@ def transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_stage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report of the check stage on stored Silver, whether the stage passes or fails."""
+    """The report of the check stage on stored Silver, whether the stage passes or fails.
+
+    Each check has a row with what it observed. Gold may be loaded only if all of them passed.
+    """
     report_path = new_work_folder(spark, "check-report")
     try:
         stages.check(spark, _with_stored_silver(spark, data_dir), report_path=report_path)
@@ -50,7 +53,11 @@ def load_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per country, where every Bronze row went, and stored Silver's totals beside stored Gold's."""
+    """Per country, where every Bronze row went, and stored Silver's totals beside stored Gold's.
+
+    A Bronze row lacks a key, has a bad status, is a duplicate or reaches Silver, so those four
+    counts add up. Totals that differ between Silver and Gold show a stale or damaged layer.
+    """
     layers = _with_stored_silver(spark, data_dir)
     stages.load(spark, layers)
     silver, gold = read_layer(spark, layers.silver), read_gold(spark, layers.gold)
@@ -72,7 +79,10 @@ def layer_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def reprocess_with_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold of the order history under each set in ``business_rules``."""
+    """The Gold of the order history under each set in ``business_rules``.
+
+    This shows what other valid statuses or another discount would do, without touching Bronze.
+    """
     path = new_work_folder(spark, "gold-by-rule-set")
     rule_sets = read_table(spark, data_dir, "business_rules")
     reprocess.store_gold_by_rule_set(raw_history(spark, data_dir), rule_sets, path)
@@ -80,7 +90,11 @@ def reprocess_with_rule_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the order history that don't reach Silver, each with its reason."""
+    """The rows of the order history that don't reach Silver, each with its reason.
+
+    The rows are unchanged, so that the source can repair and resend them. Silver is stored beside
+    them, and the two add up to the input.
+    """
     folder = new_work_folder(spark, "rejected-rows")
     bronze = raw_history(spark, data_dir)
     quarantine.transform_with_quarantine(bronze, f"{folder}/silver", f"{folder}/quarantine")
@@ -88,7 +102,11 @@ def rejected_rows_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def csv_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The source lines that don't fit the order schema, with file, line number and reason."""
+    """The source lines that don't fit the order schema, with file, line number and reason.
+
+    A line is malformed if it repeats the header, has other than nine fields, or has an unreadable
+    number. All other lines are stored as typed records.
+    """
     folder = new_work_folder(spark, "malformed-lines")
     lines = read_table(spark, data_dir, "order_csv_lines")
     quarantine.parse_with_quarantine(lines, f"{folder}/records", f"{folder}/quarantine")
@@ -111,12 +129,19 @@ def rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each export, its rows per layer and whether the run would publish or what stops it."""
+    """For each export, its rows per layer and whether the run would publish or what stops it.
+
+    Nothing is stored, so this can be asked before a backfill.
+    """
     return daily.predict_outcomes(read_table(spark, data_dir, "daily_exports"))
 
 
 def daily_run_last_good_gold(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold after a checked run on each export in turn, with the date of the last that passed."""
+    """Gold after a checked run on each export in turn, with the date of the last that passed.
+
+    A bad day is logged and skipped, so dashboards keep the day before. If no day passes, there are
+    no rows.
+    """
     layers = Layers.under(new_work_folder(spark, "daily"))
     reports = daily.run_daily(read_table(spark, data_dir, "daily_exports"), layers)
     if all(day.failure for day in reports):
@@ -138,7 +163,11 @@ def bronze_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver stored from the order history, after the change feed is merged into it."""
+    """Silver stored from the order history, after the change feed is merged into it.
+
+    An order takes its newest valid update whole. ``merge_action`` tells whether the feed inserted
+    it, updated it or left it untouched.
+    """
     silver = MergedSilver(spark, new_work_folder(spark, "merged-silver"))
     silver.load_history(raw_history(spark, data_dir))
     silver.merge(read_table(spark, data_dir, "order_updates"))
@@ -146,7 +175,11 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gold stored from the order history, after rewriting the countries that the feed changes."""
+    """Gold stored from the order history, after rewriting the countries that the feed changes.
+
+    The result equals a full rebuild: a changed order leaves its old group, and an emptied group or
+    country disappears.
+    """
     layers = IncrementalLayers(spark, new_work_folder(spark, "refresh"))
     layers.load_history(raw_history(spark, data_dir))
     layers.apply(read_table(spark, data_dir, "order_updates"))

@@ -139,8 +139,8 @@ def run_stages(
 
     Args:
         resume: Finish the last run from its stored layers instead of starting a new one.
-        retries: Further attempts for a stage that fails. A failed check or an unfinished input
-            would only fail again, and is not retried.
+        retries: Further attempts for a stage that fails. A failed check, an unfinished input or
+            a refused path would only fail again, and is not retried.
     """
     first = first_unfinished_stage(spark, layers) if resume else STAGES[0]
     counts = {}
@@ -154,7 +154,7 @@ def _with_retries(name: str, stage: Callable[[], Counts], retries: int, delay: f
     for _ in range(retries):
         try:
             return stage()
-        except (QualityError, IncompleteLayerError):
+        except (QualityError, IncompleteLayerError, FileExistsError):
             raise
         except Exception:
             log.exception("Stage %s failed and runs again in %s seconds.", name, delay)

@@ -15,7 +15,7 @@ from orderstrata.operators.lookup import join_lookup
 from orderstrata.schemas import ORDER_COLUMNS, RAW_ORDER
 from orderstrata.sources.landing import header_names, landed_records
 from orderstrata.sources.order_csv import parse_order_lines
-from orderstrata.sources.tables import spread_if_small
+from orderstrata.sources.sizing import spread_if_small
 from orderstrata.sources.workspace import materialise
 
 _TYPES = ["int", "bigint", "decimal", "double", "date", "string"]

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions.money import ratio
@@ -110,25 +110,21 @@ def _with_limits(moments: DataFrame, sigmas: int) -> DataFrame:
 
         k² spread - n d² + 2 d rest  >=  (k² + 1) rest² / n
     """
-    n, total, centre, rest, spread = map(F.col, ("n", "total", "centre", "rest", "spread"))
-
-    def is_within(offset: Column) -> Column:
-        d = offset.cast(_WHOLE)
-        return spread * sigmas**2 - n * d * d + 2 * d * rest >= F.col("margin")
-
-    def exact_limits_near(estimate: Column) -> Column:
-        nearest = F.round(estimate).cast("long")
-        return F.filter(F.sequence(nearest - 1, nearest + 1), is_within)
-
-    shift = ratio(rest, n)
-    reach = F.sqrt(F.greatest(ratio(spread, n) - shift * shift, F.lit(0.0))) * sigmas
-    least = centre + F.array_min(exact_limits_near(shift - reach))
-    greatest = centre + F.array_max(exact_limits_near(shift + reach))
-    return (
-        moments.withColumn("centre", F.expr("total div n"))
-        .withColumn("rest", total - n.cast(_WHOLE) * centre)
-        .withColumn("spread", F.col("squares") - centre * (total + rest))
-        .withColumn("margin", F.expr(f"(rest * rest * {sigmas**2 + 1} + n - 1) div n"))
-        .withColumns({"keep_from": F.greatest("low", least), "keep_to": F.least("high", greatest)})
-        .drop("squares", "centre", "rest", "spread", "margin")
-    )
+    k2 = sigmas**2
+    is_within = f"{k2} * spread - cast(n AS {_WHOLE}) * d * d + 2 * d * rest >= margin"
+
+    def exact_limits_near(estimate: str) -> str:
+        nearest = f"bigint(round({estimate}))"
+        return f"filter(sequence({nearest} - 1, {nearest} + 1), d -> {is_within})"
+
+    return moments.selectExpr(
+        "*",
+        "total div n AS centre",
+        f"total - cast(n AS {_WHOLE}) * centre AS rest",
+        "squares - centre * (total + rest) AS spread",
+        f"(rest * rest * {k2 + 1} + n - 1) div n AS margin",
+        "double(rest) / n AS shift",
+        f"{sigmas} * sqrt(greatest(double(spread) / n - shift * shift, 0)) AS reach",
+        f"greatest(low, centre + array_min({exact_limits_near('shift - reach')})) AS keep_from",
+        f"least(high, centre + array_max({exact_limits_near('shift + reach')})) AS keep_to",
+    ).select(*moments.columns, "keep_from", "keep_to")

@@ -40,7 +40,10 @@ KEY_COLUMNS = ("order_id", "customer_id", "product", "country")
 def check_min_rows(
     spark: SparkSession, data_dir: str, minimum: int = STANDARD_RULES.min_silver_rows
 ) -> DataFrame:
-    """Whether each export has enough rows, before any cleaning."""
+    """Whether each export has enough rows, before any cleaning.
+
+    A near-empty export would otherwise replace a full Gold.
+    """
     check = MinRows(minimum)
     return (
         read_table(spark, data_dir, "daily_exports")
@@ -81,23 +84,35 @@ def check_allowed_values(
     column: str = "status",
     allowed: Sequence[str] = STANDARD_RULES.valid_statuses,
 ) -> DataFrame:
-    """Every unexpected value in a column of the order history, with how often it occurs."""
+    """Every unexpected value in a column of the order history, with how often it occurs.
+
+    Case and spaces matter, and null never offends. No rows means that the check passes.
+    """
     return AllowedValues(column, allowed).unexpected(raw_history(spark, data_dir))
 
 
 def check_non_negative_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw rows with negative, zero and unknown net revenue."""
+    """The raw rows with negative, zero and unknown net revenue.
+
+    Only negative revenue fails. The other two counts show how much the check cannot vouch for.
+    """
     return revenue.revenue_signs(with_revenue(raw_history(spark, data_dir)))
 
 
 def silver_quality_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All Silver checks on each day's cleaned export, marking the one that stops its run."""
+    """All Silver checks on each day's cleaned export, marking the one that stops its run.
+
+    An export of which nothing survives cleaning is reported too.
+    """
     exports = read_table(spark, data_dir, "daily_exports")
     return quality_report(daily_silver(exports), silver_checks(), batches=export_dates(exports))
 
 
 def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rules in ``quality_rules``, evaluated on the order history as Bronze and as Silver."""
+    """The rules in ``quality_rules``, evaluated on the order history as Bronze and as Silver.
+
+    A rule that names an unknown layer, check or column observes null and fails.
+    """
     layers = {
         "bronze": raw_history(spark, data_dir),
         "silver": silver_history(spark, data_dir).select(*ORDER_COLUMNS, "net_revenue"),
@@ -106,7 +121,11 @@ def quality_rule_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def negative_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that fail each day's revenue check, with the price they had before."""
+    """The orders that fail each day's revenue check, with the price they had before.
+
+    That price comes from the latest earlier export in which the order was sound, and is the likely
+    correction.
+    """
     return revenue.negative_orders(daily_silver(read_table(spark, data_dir, "daily_exports")))
 
 
@@ -116,12 +135,19 @@ def status_filter_loss(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders whose repeated rows disagree, with the columns and the range of revenue at stake."""
+    """Orders whose repeated rows disagree, with the columns and the range of revenue at stake.
+
+    Exact copies are harmless. For these orders it matters which row survives.
+    """
     return duplicates.conflicting_orders(raw_history(spark, data_dir))
 
 
 def double_submitted_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Equal purchases under different order ids, which de-duplication by id cannot see."""
+    """Equal purchases under different order ids, which de-duplication by id cannot see.
+
+    Customer, product, quantity, price, date and country must all agree. Cancelled orders are left
+    out, as they bring no revenue.
+    """
     return duplicates.double_submissions(silver_history(spark, data_dir))
 
 
@@ -137,52 +163,86 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_date_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The date formats that cleaning turns into null."""
+    """The date formats that cleaning turns into null.
+
+    A format is shown as a shape, with 9 for each digit and a for each letter.
+    """
     return profiling.unreadable_dates(raw_history(spark, data_dir))
 
 
 def text_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Products, categories, countries and statuses that come in several spellings."""
+    """Products, categories, countries and statuses that come in several spellings.
+
+    Cleaning merges most of these. Those of a category stay apart, so they split Gold and can miss
+    the discount.
+    """
     return profiling.spelling_variants(raw_history(spark, data_dir), TEXT_COLUMNS)
 
 
 def approx_hot_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Values that dominate the key columns, such as placeholder ids and shared accounts."""
+    """Values that dominate the key columns, such as placeholder ids and shared accounts.
+
+    Every value with 0.2% of the rows is listed. Such values distort customer figures and skew
+    joins.
+    """
     return profiling.hot_keys(raw_history(spark, data_dir), KEY_COLUMNS)
 
 
 def csv_header_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each landed file's header differs from the order columns."""
+    """How each landed file's header differs from the order columns.
+
+    The ``verdict`` is the worst finding: empty, missing_columns, extra_columns, reordered or exact.
+    """
     return csv_files.validate_headers(read_table(spark, data_dir, "order_files"))
 
 
 def csv_ingest_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows and columns of each landed file, showing the empty, ragged and resent ones."""
+    """Rows and columns of each landed file, showing the empty, ragged and resent ones.
+
+    A record is ragged if it has more or fewer fields than the header. A resent file names the first
+    that landed with the same text.
+    """
     return csv_files.file_metrics(read_table(spark, data_dir, "order_files"))
 
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The type that each column of each landed file would be given by its values."""
+    """The type that each column of each landed file would be given by its values.
+
+    A number column that comes out as string holds a bad value, and would break a job that relies on
+    inferred types.
+    """
     return csv_files.infer_column_types(read_table(spark, data_dir, "order_files"))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Orders priced at least five times above or below their product's median."""
+    """Orders priced at least five times above or below their product's median.
+
+    Zero prices and slipped decimal points are not negative, so they pass the revenue check.
+    """
     return prices.mispriced_orders(silver_history(spark, data_dir))
 
 
 def product_price_bands(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's normal price range, after removing outliers until none is left."""
+    """Each product's normal price range, after removing outliers until none is left.
+
+    An outlier lies more than three standard deviations from the mean of the prices still there.
+    """
     return prices.price_bands(silver_history(spark, data_dir))
 
 
 def product_spelling_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product name with the usual spelling among those a chain of typos away."""
+    """Each product name with the usual spelling among those a chain of typos away.
+
+    A typo adds, drops or replaces one character. Each stray name makes Gold rows of its own.
+    """
     return spelling.spelling_groups(silver_history(spark, data_dir))
 
 
 def audit_sample(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """A repeatable random sample of twenty orders from each country and status."""
+    """A repeatable random sample of twenty orders from each country and status.
+
+    Small groups are taken whole. Weighting by ``sample_weight`` scales findings up to all orders.
+    """
     return audit.stratified_sample(silver_history(spark, data_dir), seed=seed)
 
 

@@ -185,6 +185,10 @@ TEXT_SPELLING_VARIANTS = f"""
         row_count - max(n) AS other_rows
     FROM spellings GROUP BY 1, 2 HAVING spelling_count > 1"""
 
+EXACT_ORDER_COUNTS = """
+    SELECT export_date, count(*) AS row_count, count(DISTINCT [order_id]) AS orders
+    FROM daily_exports GROUP BY export_date"""
+
 EXACT_KEY_COUNTS = f"""
     SELECT column_name, text AS key_value, count(*) AS row_count
     FROM {cells("raw_orders", ("order_id", "customer_id", "product", "country"))}

@@ -6,9 +6,7 @@ from pyspark.sql import functions as F
 from orderstrata.functions import csv_text
 from orderstrata.schemas import ORDER_COLUMNS
 from orderstrata.sources.order_csv import source_file_name, with_order_types
-from orderstrata.sources.tables import scanned_bytes
-
-_BYTES_PER_TASK = 128 * 1024**2
+from orderstrata.sources.sizing import combine_small_files
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -24,10 +22,7 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").cast("string").alias("file_text"),
     )
-    # Spark gives a task a few dozen files however small they are, which would litter Bronze with
-    # tiny files in turn.
-    tasks = max(spark.sparkContext.defaultParallelism, scanned_bytes(contents) // _BYTES_PER_TASK)
-    return files.coalesce(tasks)
+    return combine_small_files(files)
 
 
 def read_landed_orders(spark: SparkSession, folder: str) -> DataFrame:

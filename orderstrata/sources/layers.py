@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 from orderstrata.errors import IncompleteLayerError
 from orderstrata.schemas import GOLD
 from orderstrata.sources.folders import entry_names, modified_at
+from orderstrata.sources.sizing import gather_by_folder
 from orderstrata.sources.tables import no_rows
 
 # Spark writes this file last, and only if the whole job succeeded.
@@ -77,11 +78,8 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
 
 
 def write_gold(gold: DataFrame, path: str, keep_other_countries: bool = False) -> int:
-    """Store Gold with one folder per country and return the number of rows written.
-
-    Rebalancing gives a small country one file and spreads a large one over several tasks.
-    """
-    return write_layer(gold.hint("rebalance", "country"), path, "country", keep_other_countries)
+    """Store Gold with one folder per country and return the number of rows written."""
+    return write_layer(gather_by_folder(gold, "country"), path, "country", keep_other_countries)
 
 
 def read_gold(

@@ -1,0 +1,41 @@
+"""Choosing a partitioning by the size of the files that a table is read from."""
+
+from pyspark.sql import DataFrame
+
+# With less data than this per core, Spark uses too few tasks to keep all cores busy.
+_BYTES_PER_CORE = 2 * 1024**2
+_BYTES_PER_TASK = 128 * 1024**2
+
+
+def scanned_bytes(rows: DataFrame) -> int:
+    """The planner's size for ``rows``: that of the files, scaled to the columns selected."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_if_small(rows: DataFrame) -> DataFrame:
+    """Share a small scan among all cores before costly work. A large one is not shuffled."""
+    return rows.repartition(_cores(rows)) if _is_small(rows) else rows
+
+
+def combine_small_files(rows: DataFrame) -> DataFrame:
+    """Give each task a fair amount of data, without a shuffle.
+
+    Spark gives a task a few dozen files however small they are, and so writes tiny files in turn.
+    """
+    return rows.coalesce(max(_cores(rows), scanned_bytes(rows) // _BYTES_PER_TASK))
+
+
+def gather_by_folder(rows: DataFrame, column: str) -> DataFrame:
+    """Arrange a partitioned write so that a small folder gets one file and a large one several."""
+    if _is_small(rows):
+        # Rebalancing would leave one task to open all the files, which is most of the work here.
+        return rows.repartition(_cores(rows), column)
+    return rows.hint("rebalance", column)
+
+
+def _is_small(rows: DataFrame) -> bool:
+    return scanned_bytes(rows) < min(_cores(rows) * _BYTES_PER_CORE, _BYTES_PER_TASK)
+
+
+def _cores(rows: DataFrame) -> int:
+    return rows.sparkSession.sparkContext.defaultParallelism

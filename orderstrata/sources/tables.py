@@ -21,9 +21,6 @@ MICRO_BATCH_BYTES = 64 * 1024**3
 
 MAX_SETTINGS_ROWS = 10_000
 
-# With less input than this per core, a scan has too few pieces to keep all cores busy.
-_BYTES_PER_CORE = 2 * 1024**2
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -57,14 +54,3 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return spark.range(0).select(
         *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
     )
-
-
-def scanned_bytes(rows: DataFrame) -> int:
-    """The size of a plain file scan: that of its files, scaled to the columns it selects."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-
-
-def spread_if_small(rows: DataFrame) -> DataFrame:
-    """Share a small scan among all cores before costly work. A large one is not shuffled."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if scanned_bytes(rows) < cores * _BYTES_PER_CORE else rows

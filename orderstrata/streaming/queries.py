@@ -12,19 +12,29 @@ from orderstrata.streaming.monitors import HourlyActivity, OverdueWatch, Quality
 
 
 def stream_silver_dedupe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver with each order of the streamed history appended once."""
+    """Silver with each order of the streamed history appended once.
+
+    A repeat is recognised however late it comes, and an invalid row doesn't block a later valid
+    one.
+    """
     job = SilverAppender(spark, new_work_folder(spark, "silver-append"))
     return job.catch_up(stream_table(spark, data_dir, "raw_orders"))
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Silver at each order's newest valid update."""
+    """Silver at each order's newest valid update.
+
+    Late, repeated and invalid updates never replace a newer one.
+    """
     job = SilverUpserter(spark, new_work_folder(spark, "silver-upsert"))
     return job.catch_up(stream_table(spark, data_dir, "order_updates"))
 
 
 def stream_gold_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gold summary of the change feed."""
+    """The Gold summary of the change feed.
+
+    An order that is cancelled or corrected is taken out of the group in which it counted.
+    """
     job = LiveGold(spark, new_work_folder(spark, "live-gold"))
     return job.catch_up(stream_table(spark, data_dir, "order_updates"))
 
@@ -36,12 +46,19 @@ def stream_hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_quality_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The accepted and quarantined rows of the change feed, counted per day and verdict."""
+    """The accepted and quarantined rows of the change feed, counted per day and verdict.
+
+    A row is diverted as repeated, null_key, invalid_status or negative_revenue, whichever applies
+    first. The stream never stops for it.
+    """
     job = QualityMonitor(spark, new_work_folder(spark, "quality-monitor"))
     return job.catch_up(stream_table(spark, data_dir, "order_updates"))
 
 
 def stream_pending_overdue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders that were not settled within 72 hours of first being pending."""
+    """The orders that were not settled within 72 hours of first being pending.
+
+    Both those settled too late and those still waiting past their deadline are listed.
+    """
     job = OverdueWatch(spark, new_work_folder(spark, "overdue"))
     return job.catch_up(stream_table(spark, data_dir, "order_updates"))

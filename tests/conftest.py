@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderstrata.operators import lookup
+from orderstrata.sources import sizing
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -18,6 +19,10 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        # Many tests run the same plans, so their generated code is worth keeping.
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with summer time, so that any dependence on the session's zone shows.
@@ -48,6 +53,7 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 def as_if_large(configure, monkeypatch) -> None:
     """Plan small inputs like large ones: many partitions and no broadcast by size."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(sizing, "_BYTES_PER_CORE", 0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,

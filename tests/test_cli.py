@@ -1,10 +1,12 @@
 import json
+import re
 from datetime import date
 from pathlib import Path
 
 import pytest
 
 from orderstrata import cli, read_gold, read_layer
+from orderstrata.catalog import named_queries
 from tests.support import column, order, update, write_csv, write_tables
 
 
@@ -108,3 +110,8 @@ def test_a_missing_source_is_a_usage_error(line):
 def test_queries_are_listed_with_their_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert "Each country's ten best-selling products." in capsys.readouterr().out
+
+
+def test_every_query_is_documented():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert set(re.findall(r"^\| `(\w+)`", documentation, re.MULTILINE)) == set(named_queries())

@@ -8,7 +8,7 @@ from orderstrata.analytics import queries, sql
 from orderstrata.history import silver_history
 from orderstrata.quality.audit import stratified_sample
 from orderstrata.quality.queries import approx_duplicate_check, approx_hot_keys, audit_sample
-from orderstrata.quality.sql import EXACT_KEY_COUNTS
+from orderstrata.quality.sql import EXACT_KEY_COUNTS, EXACT_ORDER_COUNTS
 from tests.support import assert_same_rows, frame, order, run_sql, sorted_rows
 
 
@@ -35,9 +35,8 @@ def test_sketches_stay_accurate_beyond_their_exact_range(spark, larger_shop_data
 
 
 def test_duplicate_share(spark, data_dir):
-    exact = "SELECT export_date, count(*), count(DISTINCT [order_id]) FROM daily_exports GROUP BY 1"
     estimates = approx_duplicate_check(spark, data_dir)
-    assert_close(estimates.drop("duplicate_share"), run_sql(exact, data_dir), 0.03)
+    assert_close(estimates.drop("duplicate_share"), run_sql(EXACT_ORDER_COUNTS, data_dir), 0.03)
     for _, rows, orders, share in estimates.collect():
         assert 1 <= orders <= rows
         assert share == (rows - orders) / rows

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from orderstrata import to_silver
 from orderstrata.history import silver_history
-from orderstrata.models import queries
+from orderstrata.models import queries, sql
 from orderstrata.models.anomalies import score_anomalies
 from orderstrata.models.cancellation import score_cancellations
 from orderstrata.models.categories import predict_categories
 from orderstrata.models.forecast import forecast_orders
 from orderstrata.models.queries import FORECAST_FROM, LEARN_BEFORE
 from orderstrata.models.segments import segment_customers
-from orderstrata.operators.sql import SILVER, standard, total
 from tests.support import assert_matches_sql, assert_same_rows, column, frame, order, run_sql
 
 LATER = "2024-11-01"
@@ -32,11 +31,7 @@ def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
 
 
 def test_every_buying_customer_gets_a_segment(spark, data_dir):
-    expected = f"""
-        SELECT customer_id,
-            (max(max(order_date)) OVER () - max(order_date))::INTEGER AS recency_days,
-            count(*) AS order_count, {total("net_revenue")} AS revenue, true AS segment
-        FROM {SILVER} WHERE status = 'COMPLETED' AND order_date NOTNULL GROUP BY customer_id"""
+    expected = f"SELECT *, true AS segment FROM ({sql.BUYING_PROFILES})"
     segments = queries.customer_segments(spark, data_dir)
     in_range = segments.withColumn("segment", F.col("segment").between(0, 4))
     assert_matches_sql(in_range, expected, data_dir)
@@ -61,9 +56,7 @@ def test_identical_customers_share_one_segment(spark, customers):
 
 
 def test_every_order_not_learned_from_gets_a_probability(spark, data_dir):
-    expected = f"""
-        SELECT order_id, status, true AS cancel_probability FROM {SILVER}
-        WHERE (status <> 'PENDING' AND order_date < '{LEARN_BEFORE}') IS NOT TRUE"""
+    expected = f"SELECT *, true AS cancel_probability FROM ({sql.ORDERS_TO_SCORE})"
     scores = queries.cancellation_risk(spark, data_dir)
     in_range = scores.withColumn("cancel_probability", F.col("cancel_probability").between(0, 1))
     assert_matches_sql(in_range, expected, data_dir)
@@ -94,23 +87,16 @@ def test_a_history_without_cancellations_gives_a_low_risk(spark):
 
 
 def test_every_order_not_learned_from_gets_a_known_label(spark, data_dir):
-    labelled = f"""(
-        SELECT *, nullif({standard("category")}, '') AS known_category,
-            (order_date < '{LEARN_BEFORE}' AND known_category NOTNULL) IS TRUE AS is_training
-        FROM {SILVER})"""
-    expected = f"SELECT order_id, product, known_category FROM {labelled} WHERE NOT is_training"
-    labels = run_sql(f"SELECT known_category FROM {labelled} WHERE is_training", data_dir)
+    labels = run_sql(sql.TRAINING_CATEGORIES, data_dir)
     predictions = queries.category_imputation(spark, data_dir)
-    assert_matches_sql(predictions.drop("predicted_category"), expected, data_dir)
+    assert_matches_sql(predictions.drop("predicted_category"), sql.ORDERS_TO_CATEGORISE, data_dir)
     assert set(predictions.select("predicted_category").collect()) <= set(labels.fetchall())
 
 
 def test_predicted_categories_beat_a_lookup_by_product(spark, shop_data):
-    lookup = f"""
-        SELECT product, mode({standard("category")}) FROM {SILVER}
-        WHERE order_date < '{LEARN_BEFORE}' GROUP BY product"""
+    lookup = run_sql(sql.USUAL_CATEGORY_BY_PRODUCT, shop_data)
     held_out = queries.category_imputation(spark, shop_data).dropna().toPandas()
-    baseline = held_out["product"].map(dict(run_sql(lookup, shop_data).fetchall()))
+    baseline = held_out["product"].map(dict(lookup.fetchall()))
     accuracy = (held_out.predicted_category == held_out.known_category).mean()
     assert accuracy > (baseline == held_out.known_category).mean()
 
@@ -132,24 +118,14 @@ def test_new_products_are_placed_by_their_words_and_not_by_their_own_category(sp
 
 
 def test_every_known_country_gets_four_weeks_of_forecasts(spark, data_dir):
-    expected = f"""
-        WITH silver AS {SILVER}
-        SELECT country, DATE '{FORECAST_FROM}' + day::INTEGER AS forecast_date,
-            (SELECT count(*) FROM silver WHERE country IS NOT DISTINCT FROM known.country
-                AND order_date = DATE '{FORECAST_FROM}' + day::INTEGER) AS actual_orders,
-            true AS forecast_orders
-        FROM (SELECT DISTINCT country FROM silver WHERE order_date < '{FORECAST_FROM}') AS known,
-            range(28) AS days(day)"""
+    expected = f"SELECT *, true AS forecast_orders FROM ({sql.DAYS_TO_FORECAST})"
     forecasts = queries.order_volume_forecast(spark, data_dir)
     in_range = forecasts.withColumn("forecast_orders", F.col("forecast_orders").between(0, 1e6))
     assert_matches_sql(in_range, expected, data_dir)
 
 
 def test_the_forecast_beats_last_years_mean(spark, larger_shop_data):
-    means = f"""
-        SELECT country, count(*) / 364 FROM {SILVER}
-        WHERE DATE '{FORECAST_FROM}' - order_date BETWEEN 1 AND 364 GROUP BY country"""
-    mean_of = dict(run_sql(means, larger_shop_data).fetchall())
+    mean_of = dict(run_sql(sql.MEAN_DAILY_ORDERS, larger_shop_data).fetchall())
     days = queries.order_volume_forecast(spark, larger_shop_data).collect()
     error = sum(abs(day.actual_orders - day.forecast_orders) for day in days)
     assert error < 0.7 * sum(abs(day.actual_orders - mean_of.get(day.country, 0)) for day in days)
@@ -175,7 +151,7 @@ def test_every_order_gets_an_anomaly_score(spark, data_dir):
     scores = queries.order_anomaly_scores(spark, data_dir)
     score = F.col("anomaly_score")
     is_sound = (score >= 0) & ((score > 0) == F.col("main_reason").isNotNull())
-    expected = f"SELECT order_id, true AS is_sound FROM {SILVER}"
+    expected = f"SELECT *, true AS is_sound FROM ({sql.ORDER_IDS})"
     assert_matches_sql(scores.select("order_id", is_sound.alias("is_sound")), expected, data_dir)
 
 
