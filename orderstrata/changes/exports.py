@@ -19,11 +19,6 @@ def export_dates(exports: DataFrame) -> DataFrame:
     return exports.select("export_date").distinct()
 
 
-def latest_export(exports: DataFrame) -> DataFrame:
-    """The rows of the most recent export."""
-    return exports.where(F.col("export_date") == exports.agg(F.max("export_date")).scalar())
-
-
 def daily_silver(exports: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:
     """The Silver that each export would give on its own, all in one table."""
     return to_silver(exports, rules, within=["export_date"])

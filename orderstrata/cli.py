@@ -8,6 +8,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import SparkSession
 
@@ -62,7 +63,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         commands.stage: [_stage_name, _source, _layers, _rules],
         commands.quarantine: [_layers, _out, _rules],
         commands.reprocess: [_data, _layers, _out],
-        commands.daily: [_data, _layers, _rules],
+        commands.daily: [_data, _first_day, _layers, _rules],
         commands.merge: [_data, _layers, _rules, _buckets],
         commands.stream: [_stream_source, _layers, _interval, _rules, _buckets],
         commands.follow: [_stream_job, _data, _interval, _rules, _buckets],
@@ -112,6 +113,10 @@ def _data(command: ArgumentParser) -> None:
     command.add_argument("--data", required=True, help="folder with the input tables")
 
 
+def _first_day(command: ArgumentParser) -> None:
+    command.add_argument("--since", type=date.fromisoformat, help="skip exports before this day")
+
+
 def _out(command: ArgumentParser) -> None:
     command.add_argument("--out", required=True, help="Parquet folder to write or replace")
 

@@ -84,6 +84,8 @@ def daily(spark: SparkSession, options: Namespace) -> dict:
     The command fails only if the newest export does, since dashboards are then out of date.
     """
     exports = read_table(spark, options.data, "daily_exports")
+    if options.since is not None:
+        exports = exports.where(exports.export_date >= options.since)
     days = run_daily(exports, _layers(options), _rules(options))
     if days and days[-1].failure:
         raise days[-1].failure

@@ -92,10 +92,15 @@ def _rare_traits(traits: DataFrame) -> DataFrame:
         .groupBy("signal", "context", "trait")
         .agg(F.sum("count").alias("count"))
     )
-    usual = support.groupBy("signal", "context").agg(F.max("count").alias("usual"))
+    # Only a context with a habit can break it. The guest account buys from every country.
+    habits = (
+        support.groupBy("signal", "context")
+        .agg(F.max("count").alias("usual"), (F.sum("count") / (2 * reach + 1)).alias("orders"))
+        .where(F.col("usual") * 2 >= F.col("orders"))
+    )
     rarity = F.col("usual") / F.col("count")
     return (
-        support.join(usual, ["signal", "context"])
+        support.join(habits, ["signal", "context"])
         .where(rarity >= _ORDINARY_RARITY)
         .select("signal", "context", "trait", F.log2(rarity).alias("bits"))
     )

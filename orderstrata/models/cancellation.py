@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions.text import standard_text
-from orderstrata.operators.lookup import join_lookup
+from orderstrata.operators.lookup import join_stored_lookup
 from orderstrata.rules import CANCELLED, COMPLETED
 from orderstrata.sources.workspace import materialise
 
@@ -25,7 +25,7 @@ _SLOTS = ["country_slot", "category_slot"]
 _SLOT_COUNT = 1021
 # Order values are rounded to this many steps per factor of e, so that like orders collapse.
 _VALUE_STEPS = 4
-# The weight of the prior that pulls every coefficient and customer offset towards zero.
+# The weight of the prior that damps every coefficient and customer offset.
 _PRIOR_PRECISION = 5.0
 
 
@@ -52,9 +52,9 @@ def score_cancellations(silver: DataFrame, learn_before: date) -> DataFrame:
     has_label = F.col("label").isNotNull()
     orders = orders.withColumn("log_odds", _fit_log_odds(orders.where(has_label)))
 
-    offsets = _customer_offsets(orders.where(has_label))
-    probability = _logistic(F.col("log_odds") + F.coalesce("offset", F.lit(0.0)))
-    return join_lookup(orders.where(~has_label), offsets, ["customer_id"], "left").select(
+    records = materialise(_customer_records(orders.where(has_label)), "cancellation-records")
+    probability = _logistic(F.col("log_odds") + _customer_offset(records))
+    return join_stored_lookup(orders.where(~has_label), records, ["customer_id"], "left").select(
         "order_id", "status", probability.alias("cancel_probability")
     )
 
@@ -91,15 +91,29 @@ def _fit_log_odds(training: DataFrame) -> Column:
     return sum(terms, F.lit(regression.intercept))
 
 
-def _customer_offsets(training: DataFrame) -> DataFrame:
-    """Each customer's log odds ratio of observed to expected cancellations, damped by the prior.
+def _customer_records(training: DataFrame) -> DataFrame:
+    """How far each customer's outcomes lay ``above`` and ``below`` the expected risk.
 
-    This is the Mantel-Haenszel estimate, which needs two sums and no iteration.
+    Their ratio is the Mantel-Haenszel estimate of the customer's odds ratio.
     """
     cancelled, expected = F.col("label"), _logistic(F.col("log_odds"))
-    above = F.sum(cancelled * (1 - expected)) + _PRIOR_PRECISION
-    below = F.sum((1 - cancelled) * expected) + _PRIOR_PRECISION
-    return training.groupBy("customer_id").agg(F.log(above / below).alias("offset"))
+    return training.groupBy("customer_id").agg(
+        F.sum(cancelled * (1 - expected)).alias("above"),
+        F.sum((1 - cancelled) * expected).alias("below"),
+    )
+
+
+def _customer_offset(records: DataFrame) -> Column:
+    """A customer's log odds ratio, pulled towards that of a typical customer.
+
+    A few large accounts can set the overall risk, so the typical ratio is not 1. In estimating it,
+    no customer counts for much more than any other.
+    """
+    above, below = F.zeroifnull("above"), F.zeroifnull("below")
+    evidence = below + _PRIOR_PRECISION
+    all_above, all_below = (F.zeroifnull(F.sum(side / evidence)) + 1 for side in (above, below))
+    typical = records.agg(all_above / all_below).first()[0]
+    return F.log((above + typical * _PRIOR_PRECISION) / evidence)
 
 
 def _logistic(log_odds: Column) -> Column:

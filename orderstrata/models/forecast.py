@@ -6,7 +6,7 @@ the same point a year ago, the country's share of orders, and the weekday's shar
 
 from datetime import date, timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderstrata.functions.money import ratio
@@ -23,6 +23,8 @@ _HISTORY_DAYS = _YEAR_DAYS + _LEVEL_DAYS + _WEEK
 _SEASON_PRIOR_ORDERS = 50
 _WEEKDAY_PRIOR_ORDERS = 2000
 
+_SPIKE_FACTOR = 4
+
 
 def forecast_orders(silver: DataFrame, first_day: date, days: int = 28) -> DataFrame:
     """Forecast ``days`` days from ``first_day`` on, learning only from earlier orders.
@@ -35,7 +37,7 @@ def forecast_orders(silver: DataFrame, first_day: date, days: int = 28) -> DataF
         .groupBy("country", F.datediff("order_date", F.lit(first_day)).alias("day"))
         .agg(F.count("*").alias("orders"))
     )
-    daily = materialise(daily, "daily-orders")
+    daily = materialise(_without_spikes(daily), "daily-orders")
     ahead = F.when(F.col("day") >= 0, F.struct("day", "orders"))
     countries = daily.groupBy("country").agg(
         F.min("day").alias("first_seen"),
@@ -64,6 +66,22 @@ def forecast_orders(silver: DataFrame, first_day: date, days: int = 28) -> DataF
     )
 
 
+def _without_spikes(daily: DataFrame) -> DataFrame:
+    """Give a past day that dwarfs a country's busy days its usual volume instead.
+
+    Such a day is a default date or a bulk import, and would be mistaken for a weekly rhythm.
+    """
+    orders, is_past = F.col("orders"), F.col("day").between(-_HISTORY_DAYS, -1)
+    levels = F.percentile_approx(F.when(is_past, orders), [0.5, 0.9])
+    usual, busy = F.col("levels")[0], F.col("levels")[1]
+    is_spike = is_past & (orders > busy * _SPIKE_FACTOR)
+    return (
+        daily.withColumn("levels", levels.over(Window.partitionBy("country")))
+        .withColumn("orders", F.when(is_spike, usual).otherwise(orders))
+        .drop("levels")
+    )
+
+
 def _shop_outlook(daily: DataFrame, days: int) -> DataFrame:
     """One value for all countries together, with the expected weekly volume around each day."""
     weeks = _LEVEL_DAYS / _WEEK

@@ -54,7 +54,7 @@ def check(
     """Check stored Silver, and raise ``QualityError`` if Gold must not be loaded from it."""
     checks = stage_checks(rules)
     enforce(read_layer(spark, layers.silver), checks, "Silver", report_path)
-    return _logged("Checked Silver", checks_passed=len(checks))
+    return {"checks_passed": len(checks)}
 
 
 def load(spark: SparkSession, layers: Layers) -> Counts:

@@ -1,5 +1,6 @@
 """Quality checks. Each is one aggregate, so any number of them share a single pass over a layer."""
 
+import logging
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -13,6 +14,8 @@ from orderstrata.operators.cleaning import REQUIRED_COLUMNS
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.sources.layers import read_layer, write_layer
 
+log = logging.getLogger(__name__)
+
 CRITICAL_COLUMNS = (*REQUIRED_COLUMNS, "status")
 
 _VALUES_IN_MESSAGE = 20
@@ -208,3 +211,4 @@ def enforce(
         if not check.passes(observed):
             problem = check.problem(observed, rows)
             raise QualityError(layer, check.name, check.column, observed, problem)
+    log.info("%s passes all %d checks.", layer, len(checks))

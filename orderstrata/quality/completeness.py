@@ -24,23 +24,22 @@ def id_gaps(rows: DataFrame, key: str = "order_id") -> DataFrame:
     )
 
 
-def mismatched_orders(silver: DataFrame, records: DataFrame) -> DataFrame:
+def mismatched_orders(silver: DataFrame, records: DataFrame, *within: str) -> DataFrame:
     """The orders of ``silver`` that another source's Silver, ``records``, lacks or contradicts.
 
     ``finding`` is ``missing`` or ``different``. The net revenue on either side shows what is at
-    stake. Orders that only ``records`` has give no row, as it may cover a longer time.
+    stake. Orders that only ``records`` has give no row, as it may cover a longer time. The
+    ``within`` columns tell batches of ``silver`` apart and are kept.
     """
-
-    def side(orders: DataFrame, name: str) -> DataFrame:
-        return orders.select("order_id", F.struct(*ORDER_COLUMNS, "net_revenue").alias(name))
-
+    values = F.struct(*ORDER_COLUMNS, "net_revenue")
     found, recorded = F.col("found"), F.col("recorded")
     differing = differing_fields(found, recorded, ORDER_COLUMNS)
     return (
-        side(silver, "found")
-        .join(side(records, "recorded"), "order_id", "left")
+        silver.select(*within, "order_id", values.alias("found"))
+        .join(records.select("order_id", values.alias("recorded")), "order_id", "left")
         .where(~found.eqNullSafe(recorded))
         .select(
+            *within,
             "order_id",
             F.when(recorded.isNull(), "missing").otherwise("different").alias("finding"),
             F.when(recorded.isNotNull(), differing).alias("differing_columns"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.changes.exports import daily_silver, export_dates, latest_export
+from orderstrata.changes.exports import daily_silver, export_dates
 from orderstrata.history import raw_history, silver_history
 from orderstrata.operators.gold import gold_summary
 from orderstrata.operators.silver import to_silver, with_revenue
@@ -252,9 +252,9 @@ def order_id_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_history_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The orders of the latest export that the order history lacks or contradicts."""
-    export = to_silver(latest_export(read_table(spark, data_dir, "daily_exports")))
-    return completeness.mismatched_orders(export, silver_history(spark, data_dir))
+    """The orders of each export that the order history lacks or contradicts."""
+    exports = daily_silver(read_table(spark, data_dir, "daily_exports"))
+    return completeness.mismatched_orders(exports, silver_history(spark, data_dir), "export_date")
 
 
 def repaired_orders(spark: SparkSession, data_dir: str) -> DataFrame:

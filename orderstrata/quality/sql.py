@@ -270,12 +270,11 @@ _CONTRADICTED = ", ".join(
 )
 
 EXPORT_HISTORY_MISMATCHES = f"""
-    SELECT order_id, if(recorded.status IS NULL, 'missing', 'different') AS finding,
+    SELECT export_date, order_id, if(recorded.status IS NULL, 'missing', 'different') AS finding,
         if(finding = 'different', concat_ws(',', {_CONTRADICTED}), NULL) AS differing_columns,
         found.net_revenue, recorded.net_revenue AS recorded_net_revenue
     FROM {DAILY_SILVER} AS found LEFT JOIN {SILVER} AS recorded USING (order_id)
-    WHERE export_date = (SELECT max(export_date) FROM daily_exports)
-        AND differing_columns IS DISTINCT FROM ''"""
+    WHERE differing_columns IS DISTINCT FROM ''"""
 
 REPAIRED_ORDERS = rf"""
     WITH usual AS (

@@ -23,6 +23,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.driver.extraJavaOptions", "-XX:ReservedCodeCacheSize=512m")
+        .config("spark.stage.maxConsecutiveAttempts", "40")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         # A zone with summer time, so that any dependence on the session's zone shows.

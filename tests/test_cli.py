@@ -57,18 +57,19 @@ def test_stored_bronze_is_quarantined_and_reprocessed(tmp_path, command, paths,
 
 
 def test_the_daily_job_fails_only_with_its_newest_export(tmp_path, command):
-    def run_on(*prices: str) -> tuple[int, dict]:
+    def run_on(*prices: str, since: str = "2024-12-01") -> tuple[int, dict]:
         rows = [
             order(1, unit_price=price, export_date=date(2024, 12, day))
             for day, price in enumerate(prices, start=1)
         ]
         data = write_tables(tmp_path, daily_exports=rows)
-        return command(f"daily --data {data} --layers {tmp_path}/layers --min-rows 1")
+        return command(f"daily --data {data} --since {since} --layers {tmp_path}/to --min-rows 1")
 
     status, days = run_on("-1", "1")
     assert (status, days["2024-12-01"]["failed"]["check"]) == (0, "non_negative")
     assert days["2024-12-02"]["gold_rows"] == 1
     assert run_on("1", "-1")[0] == cli.CHECK_FAILED
+    assert run_on("-1", since="2024-12-02") == (0, {})
 
 
 def test_merging_loads_the_history_once(spark, tmp_path, command):

@@ -81,6 +81,17 @@ def test_a_scored_orders_status_plays_no_part(spark, awkward_data):
     assert blind == pytest.approx(scores, abs=1e-6)
 
 
+def test_one_large_account_does_not_set_the_risk_of_all_others(spark):
+    def settled(customer_id: int, cancels: bool) -> dict:
+        return order(0, customer_id=customer_id, status="Cancelled" if cancels else "Completed")
+
+    rows = [settled(0, n % 2 == 0) for n in range(1000)]
+    rows += [settled(n, n % 10 == 0) for n in range(1, 2001)]
+    rows += [order(0, customer_id=n, status="Pending") for n in (0, 5000)]
+    risks = column(score_cancellations(silver_of(spark, rows), LEARN_BEFORE), "cancel_probability")
+    assert risks == pytest.approx({3000: 0.5, 3001: 0.1}, abs=0.02)
+
+
 def test_a_history_without_cancellations_gives_a_low_risk(spark):
     silver = silver_of(spark, [order(0)] * 50 + [order(0, status="Pending")])
     assert 0 < score_cancellations(silver, LEARN_BEFORE).first().cancel_probability < 0.05
@@ -140,9 +151,11 @@ def test_the_forecast_does_not_look_ahead(spark, awkward_data):
     )
 
 
-def test_a_steady_weekly_rhythm_is_carried_forward(spark):
+@pytest.mark.parametrize("imported", [0, 1000])
+def test_a_steady_weekly_rhythm_is_carried_forward_despite_a_bulk_import(spark, imported):
     days = [date(2024, 12, 31) - timedelta(back) for back in range(140)]
     rows = [order(0, order_date=str(day)) for day in days for _ in range(5 + 3 * day.weekday())]
+    rows += [order(0, order_date="2024-11-21")] * imported
     for day in forecast_orders(silver_of(spark, rows), FORECAST_FROM).collect():
         assert day.forecast_orders == pytest.approx(day.actual_orders, rel=0.02)
 
@@ -176,6 +189,12 @@ def test_ordinary_values_in_the_wrong_mix_stand_out(spark):
     }
 
 
+def test_an_account_that_buys_everywhere_has_no_unusual_country(spark):
+    countries = ["A", "B", "C"] * 20 + ["Seldom"]
+    scores = score_anomalies(silver_of(spark, [order(0, country=name) for name in countries]))
+    assert scores.where("anomaly_score > 0").isEmpty()
+
+
 def test_planted_price_slips_rank_above_the_shops_own_orders(spark, shop_data):
     is_planted = (F.pmod(F.hash("order_id"), F.lit(200)) == 0) & (F.col("unit_price") > 0)
     price = F.col("unit_price") * F.when(is_planted, 10).otherwise(1)
