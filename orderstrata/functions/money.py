@@ -2,10 +2,17 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField
 
 from orderstrata.schemas import ORDER_AMOUNT, TOTAL_AMOUNT
 
 
+def as_number(field: StructField) -> Column:
+    """The column as a number. Type inference leaves one as text if a single value is unreadable."""
+    value = F.col(field.name)
+    return value.try_cast("double") if isinstance(field.dataType, StringType) else value
+
+
 def total_amount(amount: Column | str) -> Column:
     """Aggregate: the sum of ``amount``, 0 if it is null throughout."""
     return F.coalesce(F.sum(amount), F.lit(0)).cast(TOTAL_AMOUNT)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
 from orderstrata.errors import QualityError
-from orderstrata.functions.money import average_amount
+from orderstrata.functions.money import as_number, average_amount
 from orderstrata.operators.running import SlicedWindow
 from orderstrata.rules import COMPLETED
 from orderstrata.schemas import TOTAL_AMOUNT
@@ -35,7 +35,7 @@ def gold_summary(silver: DataFrame, *within: str) -> DataFrame:
         .groupBy(*within, *GOLD_KEYS)
         .agg(
             F.sum("net_revenue").alias("total_revenue"),
-            F.sum("quantity").alias("units_sold"),
+            F.sum(as_number(silver.schema["quantity"])).alias("units_sold"),
             F.count("order_id").alias("order_count"),
         )
     )

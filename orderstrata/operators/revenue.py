@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, DoubleType, IntegralType, LongType, StructType
 
+from orderstrata.functions.money import as_number
 from orderstrata.rules import STANDARD_RULES
 from orderstrata.schemas import ORDER_AMOUNT, PRICE, record
 
@@ -20,8 +21,8 @@ def enrich_orders(
 ) -> DataFrame:
     """Add ``total_revenue``, ``discount`` and ``net_revenue`` to raw or cleaned order rows.
 
-    Only net revenue is rounded: to cents, halves away from zero. A null quantity or price gives
-    null revenue. The amounts follow the type of ``unit_price``, see ``revenue_schema``.
+    Only net revenue is rounded: to cents, halves away from zero. A null or unreadable quantity or
+    price gives null revenue. The amounts follow the type of ``unit_price``, see ``revenue_schema``.
     """
     schema = revenue_schema(orders.schema["unit_price"].dataType, discount_rate)
     discount_type = schema["discount"].dataType
@@ -35,12 +36,13 @@ def enrich_orders(
 def add_revenue(orders: DataFrame, rate: Column, category: Column, schema: StructType) -> DataFrame:
     """Add the revenue columns of ``schema``, with a rate and category that may vary by row."""
     gross_type, discount_type, net_type = (field.dataType for field in schema)
-    price, gross = F.col("unit_price"), F.col("total_revenue")
+    price, quantity = as_number(orders.schema["unit_price"]), as_number(orders.schema["quantity"])
+    gross = F.col("total_revenue")
     if not isinstance(gross_type, DecimalType):
         price = price.cast(gross_type)
     discount = F.when(F.col("category") == category, gross * rate).otherwise(0)
     return (
-        orders.withColumn("total_revenue", (price * F.col("quantity")).cast(gross_type))
+        orders.withColumn("total_revenue", (price * quantity).cast(gross_type))
         .withColumn("discount", discount.cast(discount_type))
         .withColumn("net_revenue", F.round(gross - F.col("discount"), 2).cast(net_type))
     )
@@ -50,7 +52,7 @@ def revenue_schema(price_type: DataType, discount_rate: Decimal | float) -> Stru
     """Types of the three revenue columns.
 
     Decimal prices give decimals wide enough to be exact. Whole-number prices give 64-bit
-    integers until a fractional rate makes them doubles. Floating-point prices give doubles.
+    integers until a fractional rate makes them doubles. Any other prices give doubles.
     """
     if isinstance(price_type, DecimalType):
         rate_digits = max(2, -_exact(discount_rate).as_tuple().exponent)

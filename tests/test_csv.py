@@ -13,9 +13,11 @@ from pyspark.sql import functions as F
 from orderstrata import (
     clean_orders,
     enrich_orders,
+    gold_summary,
     read_csv_inferred,
     read_order_csv,
     read_order_csv_by_header,
+    to_silver,
 )
 from orderstrata.functions import csv_text
 from orderstrata.schemas import LANDED_FILE
@@ -121,6 +123,13 @@ def test_the_operators_accept_inferred_types(spark, tmp_path):
     assert column(enrich_orders(clean_orders(orders)), "net_revenue") == {1: 4831838205.75}
 
 
+def test_a_number_that_inference_could_not_read_gives_unknown_revenue(spark, tmp_path):
+    rows = [order(1, quantity=2), order(2, quantity="two"), order(3) | {"unit_price": "$4.99"}]
+    silver = to_silver(read_csv_inferred(spark, write_csv(tmp_path / "orders.csv", rows)))
+    assert column(silver, "net_revenue") == {1: 20, 2: None, 3: None}
+    assert gold_summary(silver).select("total_revenue", "units_sold").collect() == [(20, 3)]
+
+
 def test_landed_files_are_matched_by_header_name(spark, tmp_path):
     unusual = ' STATUS ,note,order_id,status\r\n"Two\r\nlines",x,+1,second\r\n'
     files = {
