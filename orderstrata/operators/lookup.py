@@ -40,8 +40,9 @@ def join_stored_lookup(
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
 
     salts = F.when(_is_hot(rows, keys), _SALTS).otherwise(1)
-    # Unlike a random salt, this one is the same when a lost task is run again.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    # Unlike a random salt, this one is the same when a lost task is run again. The partition id
+    # also sets exact copies apart.
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
 

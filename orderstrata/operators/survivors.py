@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from orderstrata.operators.lookup import join_lookup
 from orderstrata.sources.workspace import materialise
 
+_HEATS = 64
 _FINALISTS = -1
 
 _COPIES_PER_CHUNK = 10_000
@@ -51,13 +52,14 @@ def split_survivors(
 ) -> tuple[DataFrame, DataFrame]:
     """Each key's first row in order, and all the other rows, exact copies of the first included.
 
-    A key's rows first compete within their partition and only those winners meet, so no window
-    holds more rows of a hot key than one partition did.
+    A key's rows first compete in heats within their partition, and only the winners meet. So no
+    window holds more rows of a hot key than one partition did.
     """
     singles, repeats = split_repeats(rows, keys)
     is_first = F.row_number().over(Window.partitionBy(*keys, "_heat").orderBy(*order_by)) == 1
+    heat = F.spark_partition_id() * _HEATS + F.pmod(F.hash(*rows.columns), F.lit(_HEATS))
     judged = materialise(
-        repeats.withColumn("_heat", F.spark_partition_id())
+        repeats.withColumn("_heat", heat)
         .withColumn("_heat", F.when(is_first, _FINALISTS).otherwise(F.col("_heat")))
         .withColumn("_survives", is_first & (F.col("_heat") == _FINALISTS)),
         "repeats",
