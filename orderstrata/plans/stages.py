@@ -24,6 +24,7 @@ log = logging.getLogger(__name__)
 
 STAGES = ("extract", "transform", "check", "load")
 
+# How often, and after how long, a failed stage is tried again.
 RETRIES = 2
 RETRY_DELAY_SECONDS = 300
 

@@ -126,7 +126,7 @@ def negative_revenue_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     That price comes from the latest earlier export in which the order was sound, and is the likely
     correction.
     """
-    return revenue.negative_orders(daily_silver(read_table(spark, data_dir, "daily_exports")))
+    return revenue.negative_orders(read_table(spark, data_dir, "daily_exports"))
 
 
 def status_filter_loss(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,9 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderstrata.changes.exports import daily_silver
 from orderstrata.functions.money import total_amount
-from orderstrata.operators.cleaning import clean_orders_any_case
+from orderstrata.operators.cleaning import clean_orders_any_case, valid_rows
 from orderstrata.operators.gold import completed_orders
+from orderstrata.operators.lookup import join_lookup
 from orderstrata.operators.silver import with_revenue
 from orderstrata.quality.checks import NonNegative
 from orderstrata.rules import STANDARD_RULES, BusinessRules
@@ -23,16 +25,21 @@ def revenue_signs(orders: DataFrame) -> DataFrame:
     )
 
 
-def negative_orders(daily_silver: DataFrame) -> DataFrame:
+def negative_orders(exports: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:
     """Each export's orders with negative revenue, and their last sound price in an earlier one.
 
-    ``daily_silver`` has one row per export and order, which bounds the window.
+    Only an order with some negative raw row can have a negative survivor, so only those few are
+    cleaned. That leaves one row per export and order, which bounds the window.
     """
     revenue = F.col("net_revenue")
+    valid = valid_rows(exports, rules.valid_statuses)
+    suspects = with_revenue(valid, rules).where(revenue < 0).select("order_id").distinct()
+    silver = daily_silver(join_lookup(valid, suspects, ["order_id"], "semi"), rules)
+
     sound = F.when(revenue >= 0, F.struct("export_date", "unit_price"))
     history = Window.partitionBy("order_id").orderBy("export_date")
     return (
-        daily_silver.withColumn("last_good", F.last(sound, ignorenulls=True).over(history))
+        silver.withColumn("last_good", F.last(sound, ignorenulls=True).over(history))
         .where(revenue < 0)
         .select(
             "export_date",

@@ -9,7 +9,7 @@ from pyspark.sql.types import LongType
 from orderstrata import QualityError, build_gold, enrich_orders, gold_summary, to_silver
 from orderstrata.functions.money import average_amount
 from orderstrata.operators.queries import enrich_orders_float
-from orderstrata.schemas import TOTAL_AMOUNT, record
+from orderstrata.schemas import ORDER_COLUMNS, TOTAL_AMOUNT, record
 from orderstrata.sources.tables import read_table
 from tests.support import assert_same_rows, column, frame, order
 
@@ -73,6 +73,20 @@ def test_amounts_follow_the_type_of_the_price(spark, price_type, rate, types, ex
     assert amounts.first() == expected
 
 
+def test_rows_of_plain_python_values_go_from_raw_to_gold(spark):
+    rows = [
+        (7, 70, "Camera", "Electronics", 3, 333, "2024-05-06", "Veldoria", "Completed"),
+        (7, 70, "Camera", "Electronics", 3, 333, "2024-05-06", "Veldoria", "Completed"),
+        (8, 80, "Tripod", "Photo", 2, 21, "2024-05-07", "Marnesk", "Completed"),
+        (9, 90, "Tripod", "Photo", 1, 21, "2024-05-08", "Marnesk", None),
+    ]
+    gold = build_gold(to_silver(spark.createDataFrame(rows, ORDER_COLUMNS)))
+    assert gold.collect() == [
+        ("VELDORIA", "CAMERA", "Electronics", 899.1, 3, 1, 899.1),
+        ("MARNESK", "TRIPOD", "Photo", 42.0, 2, 1, 42.0),
+    ]
+
+
 def test_float_revenue_is_within_half_a_cent(spark, data_dir):
     rows = enrich_orders_float(spark, data_dir).collect()
     assert len(rows) == read_table(spark, data_dir, "raw_orders").count()
