@@ -20,7 +20,7 @@ GOLD_BY_CHANNEL = record(record(channel=StringType()), GOLD)
 def consolidate(
     channels: Mapping[str, DataFrame], layers: Layers, rules: BusinessRules = STANDARD_RULES
 ) -> Counts:
-    """Replace Silver and Gold from the raw orders of all ``channels``, keeping their names.
+    """Replace all three layers from the raw orders of ``channels``, keeping their names.
 
     Orders are de-duplicated within their channel, so two that share an id by chance both count.
     """
@@ -28,9 +28,12 @@ def consolidate(
         orders.select(F.lit(name).alias("channel"), *ORDER_COLUMNS)
         for name, orders in channels.items()
     )
-    silver = to_silver(reduce(DataFrame.unionByName, labelled), rules, within=["channel"])
-    counts = {"silver_rows": write_layer(silver, layers.silver)}
-    stored = read_layer(silver.sparkSession, layers.silver, silver.schema)
+    bronze = reduce(DataFrame.unionByName, labelled)
+    spark = bronze.sparkSession
+    counts = stages.store_bronze(bronze, layers.bronze)
+    silver = to_silver(read_layer(spark, layers.bronze, bronze.schema), rules, within=["channel"])
+    counts |= stages.cleaning_counts(counts["source_rows"], write_layer(silver, layers.silver))
+    stored = read_layer(spark, layers.silver, silver.schema)
     return counts | stages.store_gold(stored, layers.gold, within=["channel"])
 
 

@@ -50,7 +50,6 @@ def settings_rows(settings: DataFrame) -> list:
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
-    """An empty table of the given shape."""
-    return spark.range(0).select(
-        *(F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
-    )
+    """An empty table of the given shape, which the planner drops from joins and unions."""
+    nulls = (F.lit(None).cast(field.dataType).alias(field.name) for field in schema)
+    return spark.range(0).select(*nulls).limit(0)
