@@ -64,7 +64,7 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
         commands.quarantine: [_layers, _out, _rules],
         commands.reprocess: [_data, _layers, _out],
         commands.daily: [_data, _first_day, _layers, _rules],
-        commands.merge: [_data, _layers, _rules, _buckets],
+        commands.merge: [_data, _first_day, _layers, _rules, _buckets],
         commands.stream: [_stream_source, _layers, _interval, _rules, _buckets],
         commands.follow: [_stream_job, _data, _interval, _rules, _buckets],
         commands.query: [_query_name, _data, _out],
@@ -114,7 +114,7 @@ def _data(command: ArgumentParser) -> None:
 
 
 def _first_day(command: ArgumentParser) -> None:
-    command.add_argument("--since", type=date.fromisoformat, help="skip exports before this day")
+    command.add_argument("--since", type=date.fromisoformat, help="skip what was sent earlier")
 
 
 def _out(command: ArgumentParser) -> None:

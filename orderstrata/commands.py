@@ -2,7 +2,7 @@
 
 from argparse import Namespace
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.catalog import named_queries
 from orderstrata.plans.daily import run_daily
@@ -83,9 +83,7 @@ def daily(spark: SparkSession, options: Namespace) -> dict:
 
     The command fails only if the newest export does, since dashboards are then out of date.
     """
-    exports = read_table(spark, options.data, "daily_exports")
-    if options.since is not None:
-        exports = exports.where(exports.export_date >= options.since)
+    exports = _since(options, read_table(spark, options.data, "daily_exports"), "export_date")
     days = run_daily(exports, _layers(options), _rules(options))
     if days and days[-1].failure:
         raise days[-1].failure
@@ -97,7 +95,7 @@ def merge(spark: SparkSession, options: Namespace) -> dict:
     layers = IncrementalLayers(spark, options.layers, _rules(options), _buckets(options))
     if not layers.has_history():
         layers.load_history(read_table(spark, options.data, "raw_orders"))
-    layers.apply(read_table(spark, options.data, "order_updates"))
+    layers.apply(_since(options, read_table(spark, options.data, "order_updates"), "sent_at"))
     return {"silver_version": layers.silver.table.latest_version()}
 
 
@@ -124,6 +122,10 @@ def query(spark: SparkSession, options: Namespace) -> dict:
     return {"rows": write_layer(named_queries()[options.name](spark, options.data), options.out)}
 
 
+def _since(options: Namespace, rows: DataFrame, sent: str) -> DataFrame:
+    return rows if options.since is None else rows.where(rows[sent] >= options.since)
+
+
 def _layers(options: Namespace) -> Layers:
     return Layers.under(options.layers)
 

@@ -66,6 +66,19 @@ def forecast_orders(silver: DataFrame, first_day: date, days: int = 28) -> DataF
     )
 
 
+def check_volumes(forecasts: DataFrame, tolerance: float = 0.3, sigmas: float = 3) -> DataFrame:
+    """Add to each forecast the ``min_orders`` that are plausible, and whether the day ``passed``.
+
+    The minimum allows for a forecast that is too high by ``tolerance``, and for chance, under
+    which a count varies by its square root. So a quiet day in a small country is no alarm.
+    """
+    cautious = F.col("forecast_orders") * (1 - tolerance)
+    minimum = F.greatest(F.ceil(cautious - sigmas * F.sqrt(cautious)), F.lit(0))
+    return forecasts.withColumn("min_orders", minimum).withColumn(
+        "passed", F.col("actual_orders") >= F.col("min_orders")
+    )
+
+
 def _without_spikes(daily: DataFrame) -> DataFrame:
     """Give a past day that dwarfs a country's busy days its usual volume instead.
 

@@ -8,7 +8,7 @@ from orderstrata.history import silver_history
 from orderstrata.models.anomalies import score_anomalies
 from orderstrata.models.cancellation import score_cancellations
 from orderstrata.models.categories import predict_categories
-from orderstrata.models.forecast import forecast_orders
+from orderstrata.models.forecast import check_volumes, forecast_orders
 from orderstrata.models.segments import segment_customers
 
 # By default the models leave out the history's last quarter, and the forecast its last four
@@ -53,6 +53,13 @@ def order_volume_forecast(
     return forecast_orders(silver_history(spark, data_dir), first_day)
 
 
+def check_expected_volume(
+    spark: SparkSession, data_dir: str, first_day: date = FORECAST_FROM
+) -> DataFrame:
+    """Whether each country sent a plausible number of orders each day, going by the forecast."""
+    return check_volumes(order_volume_forecast(spark, data_dir, first_day))
+
+
 def order_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How unusual each order is for its product and its customer, and in what."""
     return score_anomalies(silver_history(spark, data_dir))

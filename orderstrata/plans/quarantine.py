@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from orderstrata.functions.text import first_label
 from orderstrata.operators.cleaning import invalid_reason, standard_values, standardise, valid_rows
+from orderstrata.operators.lookup import join_stored_lookup
 from orderstrata.operators.silver import with_revenue
 from orderstrata.operators.survivors import split_survivors
-from orderstrata.plans.stages import Counts
-from orderstrata.quality.csv_files import judge_lines
+from orderstrata.plans.stages import Counts, store_bronze
+from orderstrata.quality.csv_files import file_metrics, judge_lines, validate_headers
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.schemas import ORDER_COLUMNS
-from orderstrata.sources.layers import write_layer
+from orderstrata.sources.landing import landed_orders
+from orderstrata.sources.layers import read_layer, write_layer
 from orderstrata.sources.workspace import cached
 
 
@@ -45,3 +48,27 @@ def parse_with_quarantine(lines: DataFrame, records_path: str, quarantine_path:
             "record_rows": write_layer(records, records_path),
             "malformed_rows": write_layer(malformed, quarantine_path),
         }
+
+
+def extract_with_quarantine(files: DataFrame, bronze_path: str, quarantine_path: str) -> Counts:
+    """Store the records of sound landed files as Bronze, and list the others with a ``reason``.
+
+    A file is refused if it has no records, repeats an earlier file, or lacks an order column.
+    """
+    reason = first_label(
+        {
+            "no_records": F.col("row_count") == 0,
+            "resent": F.col("copy_of").isNotNull(),
+            "missing_columns": F.col("missing_columns") != "",
+        }
+    )
+    refusals = (
+        file_metrics(files)
+        .join(validate_headers(files), "file_name")
+        .select("file_name", reason.alias("reason"), "row_count", "copy_of", "missing_columns")
+        .where(F.col("reason").isNotNull())
+    )
+    counts = {"refused_files": write_layer(refusals, quarantine_path)}
+    refused = read_layer(files.sparkSession, quarantine_path, refusals.schema).select("file_name")
+    admitted = join_stored_lookup(files, refused, ["file_name"], "anti")
+    return counts | store_bronze(landed_orders(admitted), bronze_path)

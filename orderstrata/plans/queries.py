@@ -113,6 +113,14 @@ def csv_malformed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_layer(spark, f"{folder}/quarantine")
 
 
+def admitted_landed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze from the landed files, less those that are empty, resent or short of a column."""
+    folder = new_work_folder(spark, "admitted-files")
+    files = read_table(spark, data_dir, "order_files")
+    quarantine.extract_with_quarantine(files, f"{folder}/bronze", f"{folder}/quarantine")
+    return read_layer(spark, f"{folder}/bronze")
+
+
 def rerun_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold after a run on the earliest export and two on the latest, all into the same folders.
 

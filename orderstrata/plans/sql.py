@@ -17,7 +17,8 @@ from orderstrata.operators.sql import (
     total,
     valid,
 )
-from orderstrata.sources.sql import LANDED_RECORDS, LINE_RECORDS
+from orderstrata.schemas import ORDER_COLUMNS
+from orderstrata.sources.sql import LANDED_RECORDS, LINE_RECORDS, PARSED_FILES
 
 TRANSFORM_STAGE = f"SELECT * FROM {SILVER}"
 
@@ -111,6 +112,12 @@ CSV_MALFORMED_QUARANTINE = f"""
             USING (file_name))
     WHERE reason IS NOT NULL"""
 
+ADMITTED_LANDED_ORDERS = f"""
+    SELECT * FROM {LANDED_RECORDS}
+    WHERE file_name IN (
+        SELECT first(file_name ORDER BY landed_at, file_name) FROM {PARSED_FILES}
+        WHERE list_has_all(names, {list(ORDER_COLUMNS)}) GROUP BY file_text)"""
+
 RERUN_OVERWRITE = f"""
     WITH latest AS (
         SELECT * FROM {DAILY_SILVER}

@@ -1,7 +1,7 @@
 """Reports on CSV input before it is loaded: headers, sizes, column types and malformed lines.
 
-``files`` has one row per file, as ``sources.landing.read_landed_files`` returns it. ``lines`` has
-one row per line: ``file_name``, ``line_no`` and ``line_text``.
+``files`` has one row per file, as ``sources.landing.read_landed_files`` returns it, and no name
+twice. ``lines`` has one row per line: ``file_name``, ``line_no`` and ``line_text``.
 """
 
 from pyspark.sql import Column, DataFrame

@@ -15,7 +15,7 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
 def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
     """The files and folders that match a glob pattern."""
     file_system, location = locate(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(location) or []]
+    return _paths(spark, file_system.globStatus(location))
 
 
 def entry_names(spark: SparkSession, path: str) -> list[str]:
@@ -23,7 +23,7 @@ def entry_names(spark: SparkSession, path: str) -> list[str]:
     file_system, location = locate(spark, path)
     if not file_system.exists(location):
         return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    return [entry.rpartition("/")[2] for entry in _paths(spark, file_system.listStatus(location))]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -36,3 +36,11 @@ def locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     """The Hadoop file system that holds ``path``, and the path in its terms."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
+def _paths(spark: SparkSession, listing: JavaObject | None) -> list[str]:
+    """The paths in a listing. They are fetched as one text, as each call into the JVM is slow."""
+    if not listing:
+        return []
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(listing)
+    return spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0").split("\0")

@@ -72,11 +72,12 @@ def test_the_daily_job_fails_only_with_its_newest_export(tmp_path, command):
     assert run_on("-1", since="2024-12-02") == (0, {})
 
 
-def test_merging_loads_the_history_once(spark, tmp_path, command):
+def test_merging_loads_the_history_once_and_can_skip_old_updates(spark, tmp_path, command):
+    options = f"--layers {tmp_path}/layers --bucket-span 2 --since 2025-01-01"
     for version in (1, 2):
-        feed = [update(version, version + 1, hour=1)]
+        feed = [update(0, 9, hour=-1), update(version, version + 1, hour=0)]
         data = write_tables(tmp_path, raw_orders=[order(1)], order_updates=feed)
-        outcome = command(f"merge --data {data} --layers {tmp_path}/layers --bucket-span 2")
+        outcome = command(f"merge --data {data} {options}")
         assert outcome == (0, {"silver_version": version})
     gold = read_gold(spark, f"{tmp_path}/layers/gold")
     assert column(gold, "order_count", by="country") == {"VELDORIA": 3}

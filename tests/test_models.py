@@ -13,7 +13,7 @@ from orderstrata.models import queries, sql
 from orderstrata.models.anomalies import score_anomalies
 from orderstrata.models.cancellation import score_cancellations
 from orderstrata.models.categories import predict_categories
-from orderstrata.models.forecast import forecast_orders
+from orderstrata.models.forecast import check_volumes, forecast_orders
 from orderstrata.models.queries import FORECAST_FROM, LEARN_BEFORE
 from orderstrata.models.segments import segment_customers
 from tests.support import assert_matches_sql, assert_same_rows, column, frame, order, run_sql
@@ -160,6 +160,25 @@ def test_a_steady_weekly_rhythm_is_carried_forward_despite_a_bulk_import(spark,
         assert day.forecast_orders == pytest.approx(day.actual_orders, rel=0.02)
 
 
+def test_ordinary_days_seldom_fail_the_volume_check(spark, larger_shop_data):
+    judged = queries.check_expected_volume(spark, larger_shop_data).where("min_orders > 0")
+    verdicts = [day.passed for day in judged.collect()]
+    assert len(verdicts) > 100
+    assert np.mean(verdicts) >= 0.99
+
+
+def test_a_lost_day_fails_the_volume_check_unless_the_country_is_too_small_to_tell(spark):
+    lost, days = date(2024, 12, 10), [date(2024, 12, 31) - timedelta(back) for back in range(84)]
+    rows = [
+        order(0, country=country, order_date=str(day))
+        for day in days
+        for country in [None] * 30 + [""]
+        if day != lost
+    ]
+    checked = check_volumes(forecast_orders(silver_of(spark, rows), FORECAST_FROM))
+    assert column(checked.where("NOT passed"), "forecast_date", by="country") == {None: lost}
+
+
 def test_every_order_gets_an_anomaly_score(spark, data_dir):
     scores = queries.order_anomaly_scores(spark, data_dir)
     score = F.col("anomaly_score")

@@ -20,11 +20,12 @@ from orderstrata import (
 from orderstrata.operators import sql
 from orderstrata.plans import daily, quarantine, stages
 from orderstrata.quality.audit import layer_totals, reconcile
-from orderstrata.schemas import DAILY_EXPORT
+from orderstrata.schemas import DAILY_EXPORT, LANDED_FILE
 from orderstrata.sources.landing import read_landed_orders
 from orderstrata.sources.sql import LINE_RECORDS
 from orderstrata.sources.tables import read_table
 from tests.support import (
+    CSV_HEADER,
     assert_matches_sql,
     assert_same_rows,
     column,
@@ -222,6 +223,22 @@ def test_lines_that_are_not_quarantined_are_stored_typed(spark, awkward_data, tm
     assert_matches_sql(read_layer(spark, f"{tmp_path}/records"), expected, awkward_data)
 
 
+def test_each_refused_file_is_listed_with_its_reason(spark, tmp_path):
+    sound = f"{CSV_HEADER}\n1,1,Pan,,,,,,Pending"
+    texts = {"a": sound, "b": sound, "c": CSV_HEADER, "d": "order_id\n2", "e": ""}
+    rows = [{"file_name": name, "file_text": text} for name, text in texts.items()]
+    counts = quarantine.extract_with_quarantine(
+        frame(spark, rows, LANDED_FILE), f"{tmp_path}/bronze", f"{tmp_path}/bad"
+    )
+    assert (counts["source_rows"], counts["refused_files"]) == (1, 4)
+    assert column(read_layer(spark, f"{tmp_path}/bad"), "reason", by="file_name") == {
+        "b": "resent",
+        "c": "no_records",
+        "d": "missing_columns",
+        "e": "no_records",
+    }
+
+
 def test_reconciliation_shows_a_stale_gold(spark, source, layers):
     run_layers(spark, source(GOOD_DAY), layers, RULES)
     bronze = frame(spark, NEXT_DAY)
