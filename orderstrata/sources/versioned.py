@@ -27,6 +27,9 @@ NO_VERSION = -1
 
 Resolver = Callable[[DataFrame, Sequence[str]], DataFrame]
 
+# Most of a batch can fall into one bucket. Adaptive execution splits a huge one further.
+_WRITERS_PER_BUCKET = 4
+
 _BUCKET_FOLDER = re.compile(r"/version=(\d+)/([^/=]+)=(\d+)$")
 
 
@@ -118,9 +121,14 @@ class _VersionedTable:
     def _write(self, rows: DataFrame, version: int) -> None:
         if completed_at(self.spark, self.path) is not None:
             raise FileExistsError(f"{self.path} holds a plain layer, which cannot take versions.")
-        bucket = self.buckets.name
-        placed = rows.select(*self.schema.fieldNames(), self.buckets.of_row().alias(bucket))
-        write_layer(placed.hint("rebalance", bucket), version_folder(self.path, version), bucket)
+        bucket, columns = self.buckets.name, self.schema.fieldNames()
+        placed = rows.select(
+            *columns,
+            self.buckets.of_row().alias(bucket),
+            F.pmod(F.hash(*columns), F.lit(_WRITERS_PER_BUCKET)).alias("_writer"),
+        )
+        gathered = placed.hint("rebalance", bucket, "_writer").drop("_writer")
+        write_layer(gathered, version_folder(self.path, version), bucket)
 
 
 class AppendTable(_VersionedTable):

@@ -160,6 +160,14 @@ def test_a_steady_weekly_rhythm_is_carried_forward_despite_a_bulk_import(spark,
         assert day.forecast_orders == pytest.approx(day.actual_orders, rel=0.02)
 
 
+def test_every_forecast_day_gets_a_minimum_and_a_verdict(spark, data_dir):
+    days = queries.check_expected_volume(spark, data_dir).collect()
+    assert_same_rows([day[:3] for day in days], run_sql(sql.DAYS_TO_FORECAST, data_dir).fetchall())
+    for day in days:
+        assert 0 <= day.min_orders <= day.forecast_orders
+        assert day.passed == (day.actual_orders >= day.min_orders)
+
+
 def test_ordinary_days_seldom_fail_the_volume_check(spark, larger_shop_data):
     judged = queries.check_expected_volume(spark, larger_shop_data).where("min_orders > 0")
     verdicts = [day.passed for day in judged.collect()]
