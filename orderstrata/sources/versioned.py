@@ -122,11 +122,8 @@ class _VersionedTable:
         if completed_at(self.spark, self.path) is not None:
             raise FileExistsError(f"{self.path} holds a plain layer, which cannot take versions.")
         bucket, columns = self.buckets.name, self.schema.fieldNames()
-        placed = rows.select(
-            *columns,
-            self.buckets.of_row().alias(bucket),
-            F.pmod(F.hash(*columns), F.lit(_WRITERS_PER_BUCKET)).alias("_writer"),
-        )
+        writer = F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(_WRITERS_PER_BUCKET))
+        placed = rows.select(*columns, self.buckets.of_row().alias(bucket), writer.alias("_writer"))
         gathered = placed.hint("rebalance", bucket, "_writer").drop("_writer")
         write_layer(gathered, version_folder(self.path, version), bucket)
 
