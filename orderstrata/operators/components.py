@@ -39,7 +39,7 @@ def _small_star(links: DataFrame) -> DataFrame:
     least = links.groupBy("high").agg(F.min("low").alias("least"))
     moved = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
     return (
-        links.join(least, "high")
+        join_lookup(links, least, ["high"])
         .select(moved.alias("high"), F.col("least").alias("low"))
         .distinct()
     )

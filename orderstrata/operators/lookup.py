@@ -1,24 +1,25 @@
 """Joining rows to facts about their key when one key may hold a large share of the rows.
 
-A lookup has at most one row per key and may grow with the data. A small one is broadcast. A large
-one is shuffled, with the hottest keys salted so that none of them ends up in a single task. Null
-is a key like any other, as it is in the aggregates that lookups come from.
+A lookup has few rows per key, usually one, and may grow with the data. A small one is broadcast. A
+large one is shuffled, with every hot key salted in proportion to its rows, so that none ends up in
+a single task. Null is a key like any other, as it is in the aggregates that lookups come from.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-from orderstrata.sources.sizing import scanned_bytes
 from orderstrata.sources.workspace import materialise
 
-MAX_BROADCAST_BYTES = 10 * 1024**2
+# As measured in memory. Files say little about that, since repeated text compresses to nothing.
+MAX_BROADCAST_BYTES = 32 * 1024**2
 
-# No other key then holds over 1% of the rows. Adaptive execution evens out what skew is left.
-_HOT_KEYS = 100
-_HOT_KEY_SAMPLE = 0.01
-_SALTS = 1024
+# A key gets one salt for each such part of the rows that it holds, or more parts in a wide shuffle.
+_MIN_PARTS = 4096
+_PARTS_PER_TASK = 4
+_SAMPLED_SHARE = 0.01
 
 
 def join_lookup(
@@ -29,22 +30,16 @@ def join_lookup(
     Args:
         how: One of ``inner``, ``left``, ``semi`` and ``anti``.
     """
-    return join_stored_lookup(rows, materialise(lookup, "lookup"), keys, how)
+    written = Observation()
+    stored = materialise(lookup.observe(written, _bytes_in_memory(lookup)), "lookup")
+    return _join(rows, stored, written.get["bytes"], keys, how)
 
 
 def join_stored_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Like ``join_lookup``, for a lookup that is read straight from files."""
-    if scanned_bytes(lookup) <= MAX_BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-
-    salts = F.when(_is_hot(rows, keys), _SALTS).otherwise(1)
-    # Unlike a random salt, this one is the same when a lost task is run again. The partition id
-    # also sets exact copies apart.
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return join_null_safe(salted, copies, [*keys, "_salt"], how).drop("_salt")
+    return _join(rows, lookup, lookup.agg(_bytes_in_memory(lookup)).first().bytes, keys, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -54,10 +49,55 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _is_hot(rows: DataFrame, keys: Sequence[str]) -> Column:
-    """Whether a key is among the most frequent in a sample. This steers rows and drops none."""
+def _join(
+    rows: DataFrame, lookup: DataFrame, lookup_bytes: int, keys: Sequence[str], how: str
+) -> DataFrame:
+    if lookup_bytes <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+
     # The cast makes equal keys hash alike even where the lookup's types are wider.
     digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
-    sample = rows.select(digest.alias("digest")).sample(_HOT_KEY_SAMPLE, seed=0)
-    counts = sample.groupBy("digest").count().where(F.col("count") > 1)
-    return digest.isin([row.digest for row in counts.orderBy(F.desc("count")).take(_HOT_KEYS)])
+    hot_keys = F.broadcast(_hot_keys(rows.select(digest.alias("_digest"))))
+    salts = F.coalesce("_salts", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        counted = side.join(hot_keys, digest == F.col("_digest"), "left")
+        return counted.withColumn("_salt", salt).drop("_digest", "_salts")
+
+    # Unlike a random salt, this one is the same when a lost task is run again. The partition id
+    # also sets exact copies apart.
+    spread = salted(rows, F.pmod(F.hash(*_hashable(rows), F.spark_partition_id()), salts))
+    copies = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_null_safe(spread, copies, [*keys, "_salt"], how).drop("_salt")
+
+
+def _hot_keys(digests: DataFrame) -> DataFrame:
+    """The number of ``_salts`` for each key that needs several. This steers rows and drops none.
+
+    Each such key holds more than one part of the rows, so there are fewer of them than parts,
+    however large the table is.
+    """
+    tasks = int(digests.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(_MIN_PARTS, _PARTS_PER_TASK * tasks)
+    counts = materialise(digests.sample(_SAMPLED_SHARE, seed=0).groupBy("_digest").count(), "keys")
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    salts = F.least("count", F.ceil(share * parts)).cast("int").alias("_salts")
+    return counts.select("_digest", salts).where(F.col("_salts") > 1)
+
+
+def _hashable(rows: DataFrame) -> list[Column]:
+    """All columns. Spark hashes no maps, so those that hold one are taken as text."""
+    return [
+        F.col(name).cast("string") if "map<" in kind else F.col(name) for name, kind in rows.dtypes
+    ]
+
+
+def _bytes_in_memory(rows: DataFrame) -> Column:
+    """An aggregate that is about the size of ``rows`` in a hash table."""
+    lengths = (
+        F.coalesce(F.octet_length(F.col(field.name).cast("string")), F.lit(0))
+        for field in rows.schema
+        if not isinstance(field.dataType, NumericType)
+    )
+    row_bytes = sum(lengths, F.lit(32 + 8 * len(rows.columns)).cast("long"))
+    return F.coalesce(F.sum(row_bytes), F.lit(0)).alias("bytes")
