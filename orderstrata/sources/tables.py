@@ -31,10 +31,19 @@ def stream_table(
     spark: SparkSession, data_dir: str, name: str, batch_bytes: int = MICRO_BATCH_BYTES
 ) -> DataFrame:
     """Follow an input table as a stream of its files, present and future."""
+    return stream_parquet(spark, f"{data_dir}/{name}.parquet", TABLE_SCHEMAS[name], batch_bytes)
+
+
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None
+) -> DataFrame:
+    """Follow a Parquet file or folder. Without ``batch_bytes``, a batch takes all new files."""
+    reader = spark.readStream.schema(schema)
+    if batch_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     # A file stream refuses the plain path of a single file but accepts a glob that matches it.
-    pattern = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxBytesPerTrigger", batch_bytes).parquet(pattern)
+    parent, slash, name = path.rstrip("/").rpartition("/")
+    return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
 def settings_rows(settings: DataFrame) -> list:
