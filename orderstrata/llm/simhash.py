@@ -106,20 +106,20 @@ def link_fingerprints(fingerprints: DataFrame, max_distance: int, max_bucket: in
 
 
 def _link_crowd(crowd: DataFrame, max_distance: int) -> DataFrame:
-    """Link fingerprints that meet when each changes at most one bit.
+    """Link fingerprints that meet when each flips at most one bit.
 
-    Flipping a bit makes those within two bits meet, and only setting one those within one bit. All
-    that meet at a value are close enough to each other, and they are at most 65.
+    At most 65 meet at a value, and they are all within two bits of each other. If one of them is
+    that value itself, it is within one bit of all the others.
     """
     own = F.col("fingerprint")
-    change = (lambda bit: own, own.bitwiseOR, own.bitwiseXOR)[max_distance]
     bits = F.expr(f"transform(sequence(0, {_BITS - 1}), place -> shiftleft(1L, place))")
-    meetings = F.array_distinct(F.array_append(F.transform(bits, lambda bit: change(bit)), own))
+    meetings = F.array_append(F.transform(bits, lambda bit: own.bitwiseXOR(bit)), own)
+    distance = F.when(F.array_contains("members", F.col("meeting")), 1).otherwise(2)
     return (
         crowd.select(own, F.explode(meetings).alias("meeting"))
         .groupBy("meeting")
         .agg(F.collect_list(own).alias("members"))
-        .where(F.size("members") > 1)
+        .where((F.size("members") > 1) & (distance <= max_distance))
         .select(F.array_min("members").alias("fingerprint"), F.explode("members").alias("other"))
     )
 
