@@ -2,7 +2,8 @@
 
 This is multiple-instance learning. A logistic model gives each sentence a probability of being
 offensive, and a document is clean only if all its sentences are: a noisy-or. Maximising the
-likelihood of the documents' labels lays the blame on the sentences that explain them.
+likelihood of the documents' labels lays the blame on the sentences that explain them. A leak takes
+the blame for labels that no sentence explains, so that mere length doesn't come to look toxic.
 
 A sentence's features are its cues: words, and beginnings of words, which cover inflections. Spark
 counts all of them in a bounded sample and passes on those that lean towards toxic documents. The
@@ -31,10 +32,11 @@ _STEMS = (4, 5, 6, 7, None)
 _BREAKS = "\n\r。！？"
 _STOPS = ".!?"
 
-_MIN_TOXIC_DOCUMENTS = 2
+_MIN_TOXIC_USES = 2
 _MIN_LIFT = 4
 _FIT_STEPS = 400
 _STEP_SIZE = 0.2
+_INITIAL_BIAS_AND_LEAK = (-5.0, -5.0)
 
 _SCORES = "score double, sentences array<struct<start_char: int, end_char: int, score: double>>"
 
@@ -73,23 +75,29 @@ class _Sentences(NamedTuple):
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds of being offensive are ``bias`` plus the ``weights`` of its cues."""
+    """A sentence's log-odds of being offensive are ``bias`` plus the ``weights`` of its cues.
+
+    A sentence without a cue is harmless. ``leak`` is the log-odds that a document with only such
+    sentences is toxic all the same.
+    """
 
     cues: pd.Index
     weights: np.ndarray
     bias: float
+    leak: float
 
     def score(self, texts: list[str], min_sentence_score: float) -> Columns:
         """Each text's noisy-or, and its sentences that reach ``min_sentence_score``."""
         sentences = _Sentences.of(texts)
         having, cues = sentences.find(self.cues)
         logits = self.bias + np.bincount(having, self.weights[cues], len(sentences.texts))
-        hazards = np.logaddexp(0, logits)
+        hazards = np.logaddexp(0, logits) * (logits > self.bias)
         scores = -np.expm1(-hazards)
         located = [[] for _ in texts]
         for number in np.flatnonzero(scores >= min_sentence_score):
             located[sentences.texts[number]].append((*sentences.span(number), scores[number]))
-        clean = np.exp(-np.bincount(sentences.texts, hazards, len(texts)))
+        leaks = np.logaddexp(0, self.leak) * (np.diff(sentences.words.bounds) > 0)
+        clean = np.exp(-np.bincount(sentences.texts, hazards, len(texts)) - leaks)
         return {"score": 1 - clean, "sentences": located}
 
 
@@ -98,7 +106,7 @@ def fit_toxicity_model(
     labels: DataFrame,
     max_documents: int = 16_000,
     max_cues: int = 4096,
-    sparsity: float = 0.1,
+    sparsity: float = 15.0,
 ) -> ToxicityModel:
     """Learn from the documents that ``labels`` marks as ``toxic`` (1) or not (0).
 
@@ -109,26 +117,29 @@ def fit_toxicity_model(
         max_documents: The bound on the sample to learn from. It is drawn evenly from both labels
             and weighted back to their true shares.
         max_cues: The bound on the features that the fit may use.
-        sparsity: The L1 penalty, which leaves most of them unused.
+        sparsity: The L1 penalty, which leaves most of them unused. It is divided by the evidence
+            for each cue, so that a word that many toxic documents share beats a chance one.
     """
     marked = labels.select("doc_id", F.col("toxic").cast("boolean").alias("label"))
     sample = labelled_sample(docs, marked, max_documents)
-    cues = _likely_cues(sample, max_cues)
+    evidence = _evidence_for_cues(sample, max_cues)
+    cues = evidence.index
 
     def locate_cues(texts: list[str]) -> Columns:
         sentences = _Sentences.of(texts)
         having, numbers = sentences.find(cues)
         cuts = sentences.texts[having].searchsorted(np.arange(1, len(texts)))
         return {
-            "n_sentences": np.bincount(sentences.texts, minlength=len(texts)),
+            "has_words": np.diff(sentences.words.bounds) > 0,
             "sentences": np.split(having, cuts),
             "cues": np.split(numbers, cuts),
         }
 
-    located = per_text(locate_cues, "n_sentences long, sentences array<long>, cues array<long>")
+    located = per_text(locate_cues, "has_words boolean, sentences array<long>, cues array<long>")
     bags = sample.withColumn("bag", located).select("doc_id", "label", "label_count", "bag.*")
-    weights, bias = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), len(cues), sparsity)
-    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias)
+    penalties = sparsity / evidence.to_numpy()
+    weights, bias, leak = _fit_noisy_or(bags.toArrow().sort_by("doc_id"), penalties)
+    return ToxicityModel(cues[weights > 0], weights[weights > 0], bias, leak)
 
 
 def score_toxicity(
@@ -155,60 +166,63 @@ def _features(words: Words) -> np.ndarray:
 
 
 def _distinct_features(texts: list[str]) -> np.ndarray:
+    """The features of each text's distinct words. A stem counts once for each word that has it."""
     words = Words.of(texts)
-    by_text = np.hsplit(_features(words), words.bounds[1:-1])
-    return np.concatenate([pd.unique(features.ravel()) for features in by_text])
+    features = _features(words)
+    return features[:, ~pd.Index(features[-1] + words.text_numbers()).duplicated()].ravel()
 
 
-def _likely_cues(sample: DataFrame, max_cues: int) -> pd.Index:
-    """The features that are several times as common in toxic documents, by weight of evidence."""
+def _evidence_for_cues(sample: DataFrame, max_cues: int) -> pd.Series:
+    """The weight of evidence of features that are several times as common in toxic documents."""
     sizes = dict(sample.groupBy("label").count().collect())
     toxic = count_hashes(sample.where("label"), _distinct_features).toDF("hash", "toxic")
     clean = count_hashes(sample.where("NOT label"), _distinct_features).toDF("hash", "clean")
     clean_share = (F.coalesce("clean", F.lit(0)) + 0.5) / (sizes.get(False, 0) + 1)
     lift = F.col("toxic") / sizes.get(True, 1) / clean_share
     best = (
-        toxic.where(F.col("toxic") >= _MIN_TOXIC_DOCUMENTS)
+        toxic.where(F.col("toxic") >= _MIN_TOXIC_USES)
         .join(clean, "hash", "left")
         .where(lift >= _MIN_LIFT)
-        .orderBy(F.desc(F.col("toxic") * F.log(lift)), "hash")
+        .withColumn("evidence", F.col("toxic") * F.log(lift))
+        .orderBy(F.desc("evidence"), "hash")
+        .take(max_cues)
     )
-    return pd.Index([row.hash for row in best.take(max_cues)], np.int64)
+    cues = pd.Index([row.hash for row in best], np.int64)
+    return pd.Series([row.evidence for row in best], cues, float)
 
 
-def _fit_noisy_or(bags: pa.Table, n_cues: int, sparsity: float) -> tuple[np.ndarray, float]:
-    """Find the cues' weights, none negative, and the bias, by projected Adam.
+def _fit_noisy_or(bags: pa.Table, penalties: np.ndarray) -> tuple[np.ndarray, float, float]:
+    """Find the cues' weights, none negative, the bias and the leak, by projected Adam.
 
     A sentence's hazard is minus the log of its chance of being harmless, so a document's hazard is
-    the sum over its sentences. All sentences without a cue have the same, and are only counted.
+    the sum over its sentences and the leak.
     """
-    bags = bags.filter(pc.field("n_sentences") > 0)
+    bags = bags.filter(pc.field("has_words"))
     toxic = bags["label"].to_numpy()
     if not toxic.any():
-        return np.zeros(n_cues), -np.inf
+        return np.zeros_like(penalties), -np.inf, -np.inf
     importance = bags["label_count"].to_numpy() / np.where(toxic, toxic.sum(), (~toxic).sum())
     importance /= importance[toxic][0]
 
     cues = pc.list_flatten(bags["cues"]).to_numpy()
     places = [pc.list_parent_indices(bags["cues"]), pc.list_flatten(bags["sentences"])]
     (bag_of_sentence, _), sentence_of_cue = np.unique(places, axis=1, return_inverse=True)
-    plain = bags["n_sentences"].to_numpy() - np.bincount(bag_of_sentence, minlength=len(bags))
 
-    def slope(weights: np.ndarray, bias: float) -> np.ndarray:
+    def slope(weights: np.ndarray, bias: float, leak: float) -> np.ndarray:
         hazards = np.logaddexp(0, bias + np.bincount(sentence_of_cue, weights[cues]))
-        plain_hazard = np.logaddexp(0, bias)
-        hazard = np.bincount(bag_of_sentence, hazards, len(bags)) + plain * plain_hazard
+        leaked = np.logaddexp(0, leak)
+        hazard = np.bincount(bag_of_sentence, hazards, len(bags)) + leaked
         by_bag = importance * np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1)
         by_logit = by_bag[bag_of_sentence] * -np.expm1(-hazards)
-        by_bias = by_logit.sum() + by_bag @ plain * -np.expm1(-plain_hazard)
-        return np.append(np.bincount(cues, by_logit[sentence_of_cue], n_cues) + sparsity, by_bias)
+        by_weight = np.bincount(cues, by_logit[sentence_of_cue], len(weights)) + penalties
+        return np.append(by_weight, [by_logit.sum(), by_bag.sum() * -np.expm1(-leaked)])
 
-    values = np.append(np.zeros(n_cues), -5.0)
+    values = np.append(np.zeros_like(penalties), _INITIAL_BIAS_AND_LEAK)
     mean, square = np.zeros_like(values), np.zeros_like(values)
     for step in range(_FIT_STEPS):
-        gradient = slope(values[:-1], values[-1])
+        gradient = slope(values[:-2], *values[-2:])
         mean += (gradient - mean) * max(0.1, 1 / (step + 1))
         square += (gradient**2 - square) * max(0.05, 1 / (step + 1))
         values -= _STEP_SIZE * (1 - step / _FIT_STEPS) * mean / np.sqrt(square + 1e-12)
-        values[:-1] = values[:-1].clip(min=0)
-    return values[:-1], float(values[-1])
+        values[:-2] = values[:-2].clip(min=0)
+    return values[:-2], *values[-2:].tolist()
