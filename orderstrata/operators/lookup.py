@@ -56,7 +56,8 @@ def _join(
         return join_null_safe(rows, F.broadcast(lookup), keys, how)
 
     # The cast makes equal keys hash alike even where the lookup's types are wider.
-    digest = F.xxhash64(*(F.col(key).try_cast(rows.schema[key].dataType) for key in keys))
+    types = dict(rows.dtypes)
+    digest = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
     hot_keys = F.broadcast(_hot_keys(rows.select(digest.alias("_digest"))))
     salts = F.coalesce("_salts", F.lit(1))
 
