@@ -20,9 +20,9 @@ from pyspark.sql.types import DataType, LongType, StringType, StructType
 
 from orderstrata.operators.lookup import join_lookup
 from orderstrata.schemas import record
-from orderstrata.sources.layers import write_layer
+from orderstrata.sources.folders import matching_paths
+from orderstrata.sources.layers import SUCCESS_MARKER, write_layer
 from orderstrata.sources.tables import no_rows, stream_parquet
-from orderstrata.sources.versioned import marked_versions, version_folder
 from orderstrata.sources.workspace import materialise, new_work_folder, work_scope
 
 # Every run of ASCII white space but a lone space, which is already what it should be.
@@ -152,7 +152,7 @@ class StreamingDeduplicator:
             hits = arrivals.where(F.col("locator") != F.col("original"))
             false_hits = self._false_hits(hits.select("locator", "original"))
             verdicts = join_lookup(arrivals, false_hits, ["locator"], "left")
-            write_layer(verdicts, version_folder(f"{self.folder}/verdicts", batch_id))
+            write_layer(verdicts, f"{self.folder}/verdicts/batch-{batch_id}")
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
         """Fetch the texts of hits and originals from the files that hold any, and compare them."""
@@ -178,8 +178,8 @@ class StreamingDeduplicator:
     def _verdicts(self) -> DataFrame:
         schema = record(doc_id=self._id_type, locator=_LOCATOR, original=_LOCATOR)
         schema = record(schema, StructType.fromDDL("sha256 binary, differing_text string"))
-        path = f"{self.folder}/verdicts"
-        folders = [version_folder(path, number) for number in marked_versions(self.spark, path)]
+        markers = matching_paths(self.spark, f"{self.folder}/verdicts/*/{SUCCESS_MARKER}")
+        folders = [marker.removesuffix(SUCCESS_MARKER) for marker in markers]
         if not folders:
             return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
