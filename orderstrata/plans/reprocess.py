@@ -11,11 +11,11 @@ from pyspark.sql.types import StringType
 
 from orderstrata.operators.cleaning import clean_rows
 from orderstrata.operators.gold import gold_summary
+from orderstrata.operators.lookup import join_lookup
 from orderstrata.operators.revenue import add_revenue, revenue_schema
 from orderstrata.operators.survivors import least_row_per_key
 from orderstrata.schemas import DISCOUNT_RATE, GOLD, ORDER_COLUMNS, PRICE, record
 from orderstrata.sources.layers import read_layer, write_layer
-from orderstrata.sources.tables import settings_rows
 
 GOLD_BY_RULE_SET = record(record(rule_set=StringType()), GOLD)
 
@@ -32,14 +32,9 @@ def gold_by_rule_set(bronze: DataFrame, rule_sets: DataFrame) -> DataFrame:
     accepted = rule_sets.withColumn(
         "valid_statuses", F.array_distinct(F.array_compact("valid_statuses"))
     ).withColumn("spelling", F.explode("valid_statuses"))
-    # This refuses a table too large to be one of rules, so the broadcast below is safe.
-    spellings = sorted({rule.spelling for rule in settings_rows(accepted)})
-
-    survivors = (
-        _candidates(bronze, spellings)
-        .join(F.broadcast(accepted), "spelling")
-        .where(~F.arrays_overlap("spellings_ahead", "valid_statuses"))
-    )
+    spellings = sorted(row.spelling for row in accepted.select("spelling").distinct().collect())
+    paired = join_lookup(_candidates(bronze, spellings), accepted, ["spelling"])
+    survivors = paired.where(~F.arrays_overlap("spellings_ahead", "valid_statuses"))
     priced = add_revenue(survivors, F.col("discount_rate"), F.col("discount_category"), _REVENUE)
     return gold_summary(priced, "rule_set")
 

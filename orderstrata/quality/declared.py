@@ -19,7 +19,7 @@ from orderstrata.quality.checks import (
     quality_report,
 )
 from orderstrata.schemas import record
-from orderstrata.sources.tables import no_rows, settings_rows
+from orderstrata.sources.tables import no_rows
 
 RULE_REPORT = record(
     rule_name=StringType(),
@@ -43,7 +43,7 @@ class Unusable(Check):
     def passes(self, observed: Column | int) -> bool:
         return False
 
-    def problem(self, observed: int, rows: DataFrame) -> str:
+    def problem(self, observed: int, details: DataFrame | None) -> str:
         return "the rule does not fit the layer"
 
 
@@ -72,11 +72,12 @@ def check_for(rule: Row, layer: DataFrame | None) -> Check:
 def declared_rule_report(rules: DataFrame, layers: Mapping[str, DataFrame]) -> DataFrame:
     """Evaluate a table of rules against the named layers, with one pass over each layer.
 
+    The rules, which people write by hand, are collected to become parts of the plan.
     ``stops_run`` marks each layer's first failure by ``step_no`` and ``rule_name``.
     """
     nothing = no_rows(rules.sparkSession, RULE_REPORT)
     by_layer = defaultdict(list)
-    for rule in sorted(settings_rows(rules), key=lambda rule: (rule.step_no, rule.rule_name)):
+    for rule in sorted(rules.collect(), key=lambda rule: (rule.step_no, rule.rule_name)):
         by_layer[rule.layer].append(rule)
 
     reports = []

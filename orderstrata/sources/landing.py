@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from orderstrata.functions import csv_text
 from orderstrata.schemas import ORDER_COLUMNS
 from orderstrata.sources.order_csv import source_file_name, with_order_types
-from orderstrata.sources.sizing import combine_small_files
 
 
 def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,17 +16,20 @@ def read_landed_files(spark: SparkSession, folder: str) -> DataFrame:
     """
     # The binary source opens a file in a fraction of the time that the text source needs.
     contents = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
-    files = contents.select(
+    return contents.select(
         source_file_name().alias("file_name"),
         F.col("modificationTime").cast("timestamp_ntz").alias("landed_at"),
         F.col("content").cast("string").alias("file_text"),
     )
-    return combine_small_files(files)
 
 
 def read_landed_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of a landing folder in the order schema, see ``landed_orders``."""
-    return landed_orders(read_landed_files(spark, folder))
+    """The records of a landing folder in the order schema, see ``landed_orders``.
+
+    Many tasks share the opening of the files. Their records are then rebalanced, so that storing
+    them doesn't give tiny files in turn.
+    """
+    return landed_orders(read_landed_files(spark, folder)).hint("rebalance")
 
 
 def header_names(file_text: Column) -> Column:

@@ -1,5 +1,7 @@
 """The input tables. A data folder holds each as ``<name>.parquet``, a file or a folder."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -19,8 +21,6 @@ TABLE_SCHEMAS = {
 # A stream works off a backlog in micro-batches of about this size.
 MICRO_BATCH_BYTES = 64 * 1024**3
 
-MAX_SETTINGS_ROWS = 10_000
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read an input table with its declared schema."""
@@ -46,16 +46,12 @@ def stream_parquet(
     return reader.parquet(f"{parent}{slash}{{{name}}}")
 
 
-def settings_rows(settings: DataFrame) -> list:
-    """Collect a hand-written table of rules, whose rows become parts of a query plan.
-
-    Raises:
-        ValueError: If the table is too large to be one.
-    """
-    rows = settings.take(MAX_SETTINGS_ROWS + 1)
-    if len(rows) > MAX_SETTINGS_ROWS:
-        raise ValueError(f"A table of rules may have at most {MAX_SETTINGS_ROWS} rows.")
-    return rows
+def literal_rows(spark: SparkSession, rows: Sequence[tuple], schema: StructType) -> DataFrame:
+    """A table of a few ``rows``, such as a job's report, made without a Python worker."""
+    if not rows:
+        return no_rows(spark, schema)
+    records = (F.struct(*map(F.lit, row)).cast(schema) for row in rows)
+    return spark.range(1, numPartitions=1).select(F.inline(F.array(*records)))
 
 
 def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

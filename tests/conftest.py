@@ -5,7 +5,6 @@ import pytest
 from pyspark.sql import SparkSession
 
 from orderstrata.operators import lookup
-from orderstrata.sources import sizing
 from tests.awkward import awkward_tables
 from tests.support import write_tables
 
@@ -54,7 +53,6 @@ def configure(spark) -> Iterator[Callable[[dict], None]]:
 def as_if_large(configure, monkeypatch) -> None:
     """Plan small inputs like large ones: many partitions and no broadcast by size."""
     monkeypatch.setattr(lookup, "MAX_BROADCAST_BYTES", -1)
-    monkeypatch.setattr(sizing, "_BYTES_PER_CORE", 0)
     configure(
         {
             "spark.sql.adaptive.coalescePartitions.enabled": False,
