@@ -6,16 +6,14 @@ twice. ``lines`` has one row per line: ``file_name``, ``line_no`` and ``line_tex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType
 
 from orderstrata.functions import csv_text
 from orderstrata.functions.dates import strict_date
 from orderstrata.functions.text import first_label, matches_whole
 from orderstrata.operators.lookup import join_lookup
-from orderstrata.schemas import ORDER_COLUMNS, RAW_ORDER
+from orderstrata.schemas import ORDER_COLUMNS
 from orderstrata.sources.landing import header_names, landed_records
-from orderstrata.sources.order_csv import parse_order_lines
-from orderstrata.sources.sizing import spread_if_small
+from orderstrata.sources.order_csv import parse_order_lines, unreadable_numbers
 from orderstrata.sources.workspace import materialise
 
 _TYPES = ["int", "bigint", "decimal", "double", "date", "string"]
@@ -93,7 +91,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
     text, is_header = F.col("text"), F.col("record_no") == 0
     column = ["file_name", "column_no"]
     counts = (
-        landed_records(spread_if_small(files))
+        landed_records(files)
         .select("file_name", "record_no", F.posexplode_outer("fields").alias("position", "field"))
         .withColumns({"column_no": F.col("position") + 1, "text": csv_text.unquote(F.col("field"))})
         .groupBy(
@@ -145,12 +143,8 @@ def judge_lines(lines: DataFrame) -> DataFrame:
         "too_few_fields": F.size(fields) < len(ORDER_COLUMNS),
         "too_many_fields": F.size(fields) > len(ORDER_COLUMNS),
     }
-    number_faults = {
-        f"bad_{field.name}": F.col(field.name).isNull() & ~F.get(fields, i).isin("", '""')
-        for i, field in enumerate(RAW_ORDER)
-        if isinstance(field.dataType, NumericType)
-    }
-    compared = join_lookup(spread_if_small(lines), headers, ["file_name", "line_text"], "left")
+    number_faults = {f"bad_{name}": fault for name, fault in unreadable_numbers().items()}
+    compared = join_lookup(lines, headers, ["file_name", "line_text"], "left")
     return (
         parse_order_lines(compared)
         .withColumn("reason", first_label(shape_faults | number_faults))

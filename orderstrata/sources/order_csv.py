@@ -4,28 +4,50 @@ Records don't span lines, so Spark splits a large file over many tasks. For smal
 differing headers or line breaks in their fields, see ``landing``.
 """
 
+import csv
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import NumericType, StringType, StructType
 
 from orderstrata.functions import csv_text
 from orderstrata.schemas import ORDER_COLUMNS, RAW_ORDER, record
 from orderstrata.sources.tables import MICRO_BATCH_BYTES
 
+log = logging.getLogger(__name__)
+
 MALFORMED_LINE = "malformed_line"
 
 # Inner quotes are doubled, and a line that doesn't fit keeps the fields that do.
 _OPTIONS = {"header": True, "escape": '"', "mode": "PERMISSIVE", "recursiveFileLookup": True}
 
+# Spark's parser takes more for a number than the order format allows, and would not tell the line
+# of one that is refused later. With a separator that no text has, it only splits files into lines
+# and skips each file's header and the blank lines.
+_WHOLE_LINES = _OPTIONS | {"sep": "\uffff", "quote": "\ufffe", "escape": "\ufffe", "lineSep": "\n"}
+
 
 def read_order_csv(spark: SparkSession, source: str) -> DataFrame:
     """Read a CSV file, a glob or a folder tree with the order schema, keeping every record.
 
     Fields fill the columns by position. Empty, missing and unreadable ones are null. A line with an
     unreadable number or with other than nine fields is also kept as written, in ``malformed_line``.
+    A header that names other columns is logged as a warning: here for the first file, and by the
+    executors for any file whose header differs from the first's.
     """
-    schema = record(RAW_ORDER, **{MALFORMED_LINE: StringType()})
-    return spark.read.csv(source, schema, columnNameOfCorruptRecord=MALFORMED_LINE, **_OPTIONS)
+    header = _first_line(spark, source)
+    if (names := _header_names(header)) not in ([], list(ORDER_COLUMNS)):
+        log.warning("%s has the columns %s, but is read as %s.", source, names, ORDER_COLUMNS)
+    orders = _parsed(_line_texts(spark.read.csv(source, _line_schema(header), **_WHOLE_LINES)))
+    faults = [F.size("fields") != len(ORDER_COLUMNS), *unreadable_numbers().values()]
+    malformed = F.when(F.greatest(*faults), F.col("line_text")).alias(MALFORMED_LINE)
+    return orders.select(*ORDER_COLUMNS, malformed)
+
+
+def source_header(spark: SparkSession, source: str) -> list[str]:
+    """The column names in the first CSV file at ``source``. Only that one line is read."""
+    return _header_names(_first_line(spark, source))
 
 
 def read_order_csv_by_header(spark: SparkSession, source: str) -> DataFrame:
@@ -51,8 +73,8 @@ def stream_order_csv(
 ) -> DataFrame:
     """Follow a folder of order CSV files as a stream of records, each with its ``file_name``."""
     reader = spark.readStream.option("maxBytesPerTrigger", batch_bytes)
-    orders = reader.csv(source, RAW_ORDER, **_OPTIONS)
-    return orders.select(source_file_name().alias("file_name"), *ORDER_COLUMNS)
+    lines = reader.options(**_WHOLE_LINES).csv(source, _line_schema(",".join(ORDER_COLUMNS)))
+    return _parsed(_line_texts(lines)).select("file_name", *ORDER_COLUMNS)
 
 
 def parse_order_lines(lines: DataFrame) -> DataFrame:
@@ -60,13 +82,16 @@ def parse_order_lines(lines: DataFrame) -> DataFrame:
 
     ``lines`` has a ``line_no`` and a ``line_text``. Headers and blank lines give no row.
     """
-    line = F.col("line_text")
-    texts = {name: csv_text.unquote(F.get("fields", i)) for i, name in enumerate(ORDER_COLUMNS)}
-    return with_order_types(
-        lines.where((F.col("line_no") != 1) & ~csv_text.is_blank(line))
-        .withColumn("fields", csv_text.fields(line))
-        .withColumns(texts)
-    )
+    return _parsed(lines.where((F.col("line_no") != 1) & ~csv_text.is_blank(F.col("line_text"))))
+
+
+def unreadable_numbers() -> dict[str, Column]:
+    """For each number column of parsed lines, whether its field was filled but became null."""
+    return {
+        field.name: F.col(field.name).isNull() & ~F.get("fields", index).isin("", '""')
+        for index, field in enumerate(RAW_ORDER)
+        if isinstance(field.dataType, NumericType)
+    }
 
 
 def with_order_types(texts: DataFrame) -> DataFrame:
@@ -79,3 +104,32 @@ def with_order_types(texts: DataFrame) -> DataFrame:
 def source_file_name() -> Column:
     """The name of the file that a row was read from, without Spark's URL encoding."""
     return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+
+
+def _parsed(lines: DataFrame) -> DataFrame:
+    texts = {name: csv_text.unquote(F.get("fields", i)) for i, name in enumerate(ORDER_COLUMNS)}
+    split = lines.withColumn("fields", csv_text.fields(F.col("line_text")))
+    return with_order_types(split.withColumns(texts))
+
+
+def _line_schema(header: str) -> StructType:
+    """One column for the whole line. Spark warns of each file whose header is not its name."""
+    return record(**{header: StringType()})
+
+
+def _line_texts(lines: DataFrame) -> DataFrame:
+    """``file_name`` and ``line_text``. A carriage return ends a line only before a line feed."""
+    line = F.col("line_text")
+    bare = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+    named = lines.select("*", source_file_name()).toDF("line_text", "file_name")
+    return named.withColumn("line_text", bare)
+
+
+def _first_line(spark: SparkSession, source: str) -> str:
+    lines = spark.read.text(source, lineSep="\n", recursiveFileLookup=True)
+    first = lines.where(F.col("value").rlike(r"\S")).first()
+    return "" if first is None else first.value
+
+
+def _header_names(line: str) -> list[str]:
+    return next(csv.reader([line.replace("\r", "")]))

@@ -20,9 +20,11 @@ from orderstrata import (
     to_silver,
 )
 from orderstrata.functions import csv_text
-from orderstrata.schemas import LANDED_FILE
+from orderstrata.quality.csv_files import judge_lines
+from orderstrata.schemas import CSV_LINE, LANDED_FILE, ORDER_COLUMNS
 from orderstrata.sources.landing import landed_orders, read_landed_files
 from orderstrata.sources.tables import read_table
+from orderstrata.streaming.layers import read_streamed_bronze, start_extract
 from tests.support import (
     BYTE_ORDER_MARK,
     CSV_HEADER,
@@ -98,6 +100,33 @@ def test_a_malformed_line_keeps_its_text_and_its_readable_fields(spark, tmp_path
     )
 
 
+def test_all_readers_share_one_number_grammar(spark, tmp_path):
+    refused = [".5", "-.5", "5.", "٥", "５", " 5"]
+    lines = [f"{n},1,Pan,,1,{price},,," for n, price in enumerate(refused)]
+    lines += ["6,1,Pan,,٥,+5.125,,,", "7,1,Two\rparts,,1,5,,,Pending "]
+    (tmp_path / "source").mkdir()
+    (tmp_path / "source" / "orders.csv").write_bytes("\r\n".join([CSV_HEADER, *lines]).encode())
+
+    bronze = read_order_csv(spark, f"{tmp_path}/source")
+    assert_same_rows(
+        bronze.select("order_id", "product", "quantity", "unit_price", "malformed_line"),
+        [(n, "Pan", 1, None, lines[n]) for n in range(6)]
+        + [(6, "Pan", None, Decimal("5.13"), lines[6]), (7, "Two\rparts", 1, Decimal(5), None)],
+    )
+    start_extract(spark, f"{tmp_path}/source", f"{tmp_path}/job").awaitTermination()
+    numbered = [{"file_name": "a", "line_no": n, "line_text": t} for n, t in enumerate(lines, 2)]
+    judged = judge_lines(frame(spark, numbered, CSV_LINE))
+    for orders in (read_streamed_bronze(spark, f"{tmp_path}/job"), judged):
+        assert_same_rows(orders.select(*ORDER_COLUMNS), bronze.select(*ORDER_COLUMNS))
+    assert set(column(judged.where("reason IS NULL"), "reason")) == {7}
+
+
+def test_small_landed_files_are_shared_by_the_cost_of_opening_them(spark, tmp_path):
+    for number in range(600):
+        (tmp_path / f"{number}.csv").write_text("order_id\n1")
+    assert read_landed_files(spark, str(tmp_path)).rdd.getNumPartitions() >= 600 / 32
+
+
 def test_a_large_file_is_split_over_tasks(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": 4096})
     source = write_csv(tmp_path / "orders.csv", [order(n) for n in range(500)])
