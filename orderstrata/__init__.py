@@ -6,9 +6,10 @@ from orderstrata.operators.gold import build_gold, gold_summary
 from orderstrata.operators.revenue import enrich_orders
 from orderstrata.operators.silver import to_silver
 from orderstrata.plans.layered import run_layers
-from orderstrata.plans.stages import run_stage, run_stages
+from orderstrata.plans.stages import StageOptions, run_stage, run_stages
 from orderstrata.quality.checks import (
     AllowedValues,
+    HasCompleted,
     MinRows,
     NonNegative,
     NotNull,
@@ -30,12 +31,14 @@ from orderstrata.sources.workspace import work_scope
 __all__ = [
     "AllowedValues",
     "BusinessRules",
+    "HasCompleted",
     "IncompleteLayerError",
     "Layers",
     "MinRows",
     "NonNegative",
     "NotNull",
     "QualityError",
+    "StageOptions",
     "Unique",
     "build_gold",
     "clean_orders",

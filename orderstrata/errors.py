@@ -2,18 +2,32 @@
 
 
 class QualityError(ValueError):
-    """A layer failed a check. Running again on the same data would fail again."""
+    """A layer failed a check. Running again on the same data would fail again.
 
-    def __init__(self, layer: str, check: str, column: str | None, observed: int, problem: str):
-        super().__init__(layer, check, column, observed, problem)
+    Where a message cannot name everything that offends, ``details_path`` is a Parquet folder that
+    does.
+    """
+
+    def __init__(
+        self,
+        layer: str,
+        check: str,
+        column: str | None,
+        observed: int,
+        problem: str,
+        details_path: str | None = None,
+    ):
+        super().__init__(layer, check, column, observed, problem, details_path)
         self.layer = layer
         self.check = check
         self.column = column
         self.observed = observed
         self.problem = problem
+        self.details_path = details_path
 
     def __str__(self) -> str:
-        return f"{self.layer} fails the {self.check} check: {self.problem}"
+        details = f". All are listed in {self.details_path}" if self.details_path else ""
+        return f"{self.layer} fails the {self.check} check: {self.problem}{details}"
 
     def facts(self) -> dict[str, str | int | None]:
         """The failure as plain values, for a log or an alert."""

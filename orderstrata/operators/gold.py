@@ -13,6 +13,8 @@ from orderstrata.sources.workspace import materialise
 
 GOLD_KEYS = ("country", "product", "category")
 
+NO_COMPLETED_ORDER = f"no order is {COMPLETED}, so Gold would be empty. Were the orders cleaned?"
+
 
 def is_completed() -> Column:
     """Whether a Silver order counts towards Gold."""
@@ -58,13 +60,7 @@ def with_average_order_value(totals: DataFrame) -> DataFrame:
 def require_completed_orders(completed: DataFrame) -> None:
     """Raise if ``completed``, the completed orders or a summary of them, has no rows."""
     if completed.isEmpty():
-        raise QualityError(
-            layer="Silver",
-            check="no_completed",
-            column="status",
-            observed=0,
-            problem=f"no order is {COMPLETED}, so Gold would be empty. Were the orders cleaned?",
-        )
+        raise QualityError("Silver", "has_completed", "status", 0, NO_COMPLETED_ORDER)
 
 
 def build_gold(silver: DataFrame) -> DataFrame:

@@ -4,28 +4,46 @@ import logging
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, LongType, StringType
 
 from orderstrata.changes.exports import daily_silver
 from orderstrata.errors import QualityError
 from orderstrata.functions.text import first_label
 from orderstrata.plans.layered import publish_checked, silver_counts
-from orderstrata.plans.stages import Counts
+from orderstrata.plans.stages import RETRY_DELAY_SECONDS, STAGES, Counts, StageOptions, run_stages
 from orderstrata.rules import STANDARD_RULES, BusinessRules
-from orderstrata.schemas import DAILY_EXPORT, DAILY_GOLD
-from orderstrata.sources.layers import Layers, read_gold, write_layer
+from orderstrata.schemas import CHECK_REPORT, DAILY_EXPORT, DAILY_GOLD, ORDER_COLUMNS, record
+from orderstrata.sources.layers import (
+    Layers,
+    completed_at,
+    origin_of,
+    read_gold,
+    read_layer,
+    write_layer,
+)
+from orderstrata.sources.tables import literal_rows
 
 log = logging.getLogger(__name__)
 
+CHECK_LOG = record(record(export_date=DateType()), CHECK_REPORT)
+STAGE_HISTORY = record(
+    export_date=DateType(),
+    stage=StringType(),
+    state=StringType(),
+    stored_rows=LongType(),
+    stored_export=DateType(),
+)
+
 
 @dataclass(frozen=True)
 class DayReport:
-    """How one day's run ended: with its row counts, or with the check that stopped it."""
+    """How one day's run ended: with its row counts, or with the failure that stopped it."""
 
     export_date: date
     counts: Counts | None = None
-    failure: QualityError | None = None
+    failure: Exception | None = None
 
 
 def archive_exports(exports: DataFrame, path: str) -> int:
@@ -49,27 +67,81 @@ def export_of(exports: DataFrame, day: date) -> DataFrame:
 
 
 def run_daily(
-    exports: DataFrame, layers: Layers, rules: BusinessRules = STANDARD_RULES
+    exports: DataFrame,
+    layers: Layers,
+    rules: BusinessRules = STANDARD_RULES,
+    log_path: str | None = None,
 ) -> list[DayReport]:
     """Archive ``exports`` in Bronze and run the checked job on each, oldest first.
 
-    A day that fails a check leaves the published Gold as it is and doesn't block the next day.
-    Silver and Gold keep the ``export_date``, so a dashboard can show how fresh its figures are.
+    A day that fails, for whatever reason, leaves Silver and Gold as they are and doesn't block the
+    next day. Both keep the ``export_date``, so a dashboard can show how fresh its figures are.
+
+    Args:
+        log_path: Where each run stores the report of its checks, replacing only that day's.
     """
     archive_exports(exports, layers.bronze)
     silver = daily_silver(read_archive(exports.sparkSession, layers.bronze), rules)
     reports = []
     for day, rows in rows_per_export(exports).items():
+        # The filter on the day passes through cleaning, so only that day's folder is read.
+        orders, report_path = export_of(silver, day), log_path and f"{log_path}/export_date={day}"
         try:
-            # The filter on the day passes through cleaning, so only that day's folder is read.
-            counts = publish_checked(export_of(silver, day), rows, layers, rules, ["export_date"])
+            counts = publish_checked(orders, rows, layers, rules, ["export_date"], report_path)
             reports.append(DayReport(day, counts=counts))
-        except QualityError as failure:
-            log.warning("The export of %s is not published. %s", day, failure)
+        except Exception as failure:
+            _log_failure(day, failure)
             reports.append(DayReport(day, failure=failure))
     return reports
 
 
+def read_check_log(spark: SparkSession, log_path: str) -> DataFrame:
+    """The checks of each day that ``run_daily`` logged, up to the one that stopped its run."""
+    stop = F.min(F.when(F.col("stops_run"), F.col("check_no")))
+    return (
+        spark.read.schema(CHECK_LOG)
+        .parquet(log_path)
+        .withColumn("stop", stop.over(Window.partitionBy("export_date")))
+        .where(F.isnull("stop") | (F.col("check_no") <= F.col("stop")))
+        .select(*CHECK_LOG.fieldNames())
+    )
+
+
+def run_scheduled(
+    exports: DataFrame,
+    layers: Layers,
+    rules: BusinessRules = STANDARD_RULES,
+    require_completed: bool = True,
+    retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+) -> DataFrame:
+    """Run the four stages on each export, oldest first, and return the history of those runs.
+
+    Each stage has ``succeeded``, ``failed`` or was ``skipped`` on a day. Beside that stand the rows
+    in its layer at the end of the day and the export they came from, or nulls if there is no layer.
+    """
+    spark, history = exports.sparkSession, []
+    paths = (layers.bronze, layers.silver, layers.silver, layers.gold)
+    for day in rows_per_export(exports):
+        succeeded = []
+        try:
+            run_stages(
+                spark,
+                export_of(exports, day).select(*ORDER_COLUMNS),
+                layers,
+                rules,
+                options=StageOptions(require_completed, origin=day.isoformat()),
+                retry_delay_seconds=retry_delay_seconds,
+                on_success=succeeded.append,
+            )
+        except Exception as failure:
+            _log_failure(day, failure)
+        states = ["succeeded"] * len(succeeded) + ["failed"] + ["skipped"] * len(STAGES)
+        stored = {path: _as_stored(spark, path) for path in set(paths)}
+        for stage, state, path in zip(STAGES, states, paths, strict=False):
+            history.append((day, stage, state, *stored[path]))
+    return literal_rows(spark, history, STAGE_HISTORY)
+
+
 def last_good_gold(spark: SparkSession, layers: Layers) -> DataFrame:
     """The Gold that ``run_daily`` published last, with the ``export_date`` it was made from."""
     return read_gold(spark, layers.gold, schema=DAILY_GOLD)
@@ -103,3 +175,15 @@ def predict_outcomes(exports: DataFrame, rules: BusinessRules = STANDARD_RULES)
             F.when(outcome == "published", F.col("gold_rows")).alias("gold_rows"),
         )
     )
+
+
+def _as_stored(spark: SparkSession, path: str) -> tuple[int | None, str | None]:
+    if completed_at(spark, path) is None:
+        return None, None
+    # Every layer has a country, and counting needs no more.
+    return read_layer(spark, path, record(country=StringType())).count(), origin_of(spark, path)
+
+
+def _log_failure(day: date, failure: Exception) -> None:
+    unexpected = not isinstance(failure, QualityError)
+    log.warning("The export of %s is not published. %s", day, failure, exc_info=unexpected)

@@ -5,21 +5,15 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderstrata.operators.gold import (
-    GOLD_KEYS,
-    completed_orders,
-    is_completed,
-    require_completed_orders,
-)
+from orderstrata.operators.gold import GOLD_KEYS, is_completed
 from orderstrata.operators.silver import to_silver
 from orderstrata.plans import stages
 from orderstrata.plans.stages import Counts, SourceReader
-from orderstrata.quality.checks import NonNegative, enforce, silver_checks
+from orderstrata.quality.checks import HasCompleted, NonNegative, enforce, silver_checks
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.schemas import RAW_ORDER
-from orderstrata.sources.layers import Layers, read_layer, write_layer
+from orderstrata.sources.layers import Layers, read_layer, replacing, write_layer
 from orderstrata.sources.order_csv import read_order_csv
-from orderstrata.sources.workspace import materialise, work_scope
 
 
 def run_layers(
@@ -28,9 +22,13 @@ def run_layers(
     layers: Layers,
     rules: BusinessRules = STANDARD_RULES,
     reader: SourceReader = read_order_csv,
+    report_path: str | None = None,
 ) -> Counts:
     """Take the order CSV files at ``source`` to Bronze, checked Silver and Gold.
 
+    Args:
+        report_path: Where to store what each check observed, whether the run passes or fails.
+
     Returns:
         The rows read, kept, dropped and summarised.
 
@@ -39,7 +37,9 @@ def run_layers(
     """
     counts = stages.extract(spark, source, layers, reader)
     silver = to_silver(read_layer(spark, layers.bronze, RAW_ORDER), rules)
-    return counts | publish_checked(silver, counts["source_rows"], layers, rules)
+    return counts | publish_checked(
+        silver, counts["source_rows"], layers, rules, report_path=report_path
+    )
 
 
 def publish_checked(
@@ -48,24 +48,24 @@ def publish_checked(
     layers: Layers,
     rules: BusinessRules = STANDARD_RULES,
     within: Sequence[str] = (),
+    report_path: str | None = None,
 ) -> Counts:
-    """Store ``silver`` if it passes all checks, and then Gold if there is a completed order.
+    """Replace Silver and Gold if ``silver`` passes all checks and has a completed order.
 
-    Silver is first staged in the shared folder. So it is computed only once, whatever executors are
-    lost, and the rows that are published are the very rows that were checked.
+    Silver is written once, beside its layer, and checked there. So the rows that are published are
+    the very rows that were checked, and a failed check or write changes neither layer.
 
     Args:
         bronze_rows: How many raw rows ``silver`` was made from.
         within: Columns of ``silver`` that Gold should carry too, such as the export date.
     """
     spark = silver.sparkSession
-    with work_scope(spark):
-        staged = materialise(silver, "staged-silver")
-        enforce(staged, silver_checks(rules), "Silver")
-        counts = stages.cleaning_counts(bronze_rows, write_layer(staged, layers.silver))
-    stored = read_layer(spark, layers.silver, silver.schema)
-    require_completed_orders(completed_orders(stored))
-    return counts | stages.store_gold(stored, layers.gold, within)
+    with replacing(spark, layers.silver) as staged_path:
+        silver_rows = write_layer(silver, staged_path)
+        staged = read_layer(spark, staged_path, silver.schema)
+        enforce(staged, [*silver_checks(rules), HasCompleted()], "Silver", report_path)
+        gold_counts = stages.store_gold(staged, layers.gold, within)
+    return stages.cleaning_counts(bronze_rows, silver_rows) | gold_counts
 
 
 def rebuild_unchecked(

@@ -7,6 +7,7 @@ as a plain dictionary that a scheduler can log or pass on.
 import logging
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,11 +15,19 @@ from pyspark.sql import DataFrame, SparkSession
 from orderstrata.errors import IncompleteLayerError, QualityError
 from orderstrata.operators.gold import gold_summary
 from orderstrata.operators.silver import to_silver
-from orderstrata.quality.checks import enforce, stage_checks
+from orderstrata.quality.checks import HasCompleted, enforce, stage_checks
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.schemas import RAW_ORDER
-from orderstrata.sources.layers import Layers, completed_at, read_layer, write_gold, write_layer
-from orderstrata.sources.order_csv import read_order_csv
+from orderstrata.sources.layers import (
+    Layers,
+    completed_at,
+    mark_origin,
+    origin_of,
+    read_layer,
+    write_gold,
+    write_layer,
+)
+from orderstrata.sources.order_csv import read_order_csv, source_header
 
 log = logging.getLogger(__name__)
 
@@ -34,16 +43,44 @@ Counts = dict[str, int]
 SourceReader = Callable[[SparkSession, str], DataFrame]
 
 
+@dataclass(frozen=True)
+class StageOptions:
+    """What a scheduled run does beyond moving the data.
+
+    Attributes:
+        require_completed: Let the load stage fail, and keep Gold, if no order is completed.
+        report_path: Where to store what each check observed, whether the run passes or fails.
+        origin: A name for this delivery of the source, such as its date. Extract notes it in
+            Bronze, and each later stage passes on the one in its input; see ``origin_of``.
+    """
+
+    require_completed: bool = False
+    report_path: str | None = None
+    origin: str | None = None
+
+
 def extract(
-    spark: SparkSession, source: str, layers: Layers, reader: SourceReader = read_order_csv
+    spark: SparkSession,
+    source: str | DataFrame,
+    layers: Layers,
+    reader: SourceReader = read_order_csv,
+    origin: str | None = None,
 ) -> Counts:
-    """Store every record of the order CSV files, uncleaned, as Bronze."""
-    return store_bronze(reader(spark, source), layers.bronze)
+    """Store every record of the order CSV files, or of a table, uncleaned, as Bronze."""
+    if isinstance(source, DataFrame):
+        orders, columns = source, source.columns
+    else:
+        orders, columns = reader(spark, source), source_header(spark, source)
+    counts = store_bronze(orders, layers.bronze)
+    mark_origin(spark, layers.bronze, origin)
+    return counts | _logged("Read the source", source_columns=len(columns))
 
 
 def transform(spark: SparkSession, layers: Layers, rules: BusinessRules = STANDARD_RULES) -> Counts:
     """Clean and enrich stored Bronze, and store the result as Silver."""
-    return store_silver(read_layer(spark, layers.bronze, RAW_ORDER), layers.silver, rules)
+    counts = store_silver(read_layer(spark, layers.bronze, RAW_ORDER), layers.silver, rules)
+    mark_origin(spark, layers.silver, origin_of(spark, layers.bronze))
+    return counts
 
 
 def check(
@@ -58,15 +95,17 @@ def check(
     return {"checks_passed": len(checks)}
 
 
-def load(spark: SparkSession, layers: Layers) -> Counts:
+def load(spark: SparkSession, layers: Layers, options: StageOptions = StageOptions()) -> Counts:
     """Summarise stored Silver, and store the summary as Gold, partitioned by country."""
-    return store_gold(read_layer(spark, layers.silver), layers.gold)
+    silver = read_layer(spark, layers.silver)
+    if options.require_completed:
+        enforce(silver, [HasCompleted()], "Silver", options.report_path, extend_report=True)
+    return store_gold(silver, layers.gold, origin=origin_of(spark, layers.silver))
 
 
 def store_bronze(orders: DataFrame, path: str) -> Counts:
     """Replace Bronze with ``orders``."""
-    rows = write_layer(orders, path)
-    return _logged("Stored Bronze", source_rows=rows, source_columns=len(RAW_ORDER))
+    return _logged("Stored Bronze", source_rows=write_layer(orders, path))
 
 
 def store_silver(bronze: DataFrame, path: str, rules: BusinessRules = STANDARD_RULES) -> Counts:
@@ -74,9 +113,12 @@ def store_silver(bronze: DataFrame, path: str, rules: BusinessRules = STANDARD_R
     return cleaning_counts(bronze.count(), write_layer(to_silver(bronze, rules), path))
 
 
-def store_gold(silver: DataFrame, path: str, within: Sequence[str] = ()) -> Counts:
+def store_gold(
+    silver: DataFrame, path: str, within: Sequence[str] = (), origin: str | None = None
+) -> Counts:
     """Replace Gold with the summary of ``silver``, which keeps the ``within`` columns."""
-    return _logged("Stored Gold", gold_rows=write_gold(gold_summary(silver, *within), path))
+    rows = write_gold(gold_summary(silver, *within), path, origin=origin)
+    return _logged("Stored Gold", gold_rows=rows)
 
 
 def cleaning_counts(before: int, after: int) -> Counts:
@@ -89,23 +131,24 @@ def cleaning_counts(before: int, after: int) -> Counts:
 def run_stage(
     name: str,
     spark: SparkSession,
-    source: str | None,
+    source: str | DataFrame | None,
     layers: Layers,
     rules: BusinessRules = STANDARD_RULES,
     reader: SourceReader = read_order_csv,
+    options: StageOptions = StageOptions(),
 ) -> Counts:
     """Run one of ``STAGES``. Only extract needs the ``source`` and its ``reader``."""
     match name:
         case "extract" if source is None:
             raise IncompleteLayerError(f"There is no source to make {layers.bronze} from.")
         case "extract":
-            return extract(spark, source, layers, reader)
+            return extract(spark, source, layers, reader, options.origin)
         case "transform":
             return transform(spark, layers, rules)
         case "check":
-            return check(spark, layers, rules)
+            return check(spark, layers, rules, options.report_path)
         case "load":
-            return load(spark, layers)
+            return load(spark, layers, options)
     raise ValueError(f"Unknown stage {name!r}; choose from {', '.join(STAGES)}.")
 
 
@@ -127,14 +170,16 @@ def first_unfinished_stage(spark: SparkSession, layers: Layers) -> str | None:
 
 def run_stages(
     spark: SparkSession,
-    source: str | None,
+    source: str | DataFrame | None,
     layers: Layers,
     rules: BusinessRules = STANDARD_RULES,
     reader: SourceReader = read_order_csv,
+    options: StageOptions = StageOptions(),
     *,
     resume: bool = False,
     retries: int = RETRIES,
     retry_delay_seconds: float = RETRY_DELAY_SECONDS,
+    on_success: Callable[[str], None] = lambda stage: None,
 ) -> Counts:
     """Run the stages in order. One that fails for good keeps the later ones from running.
 
@@ -142,12 +187,14 @@ def run_stages(
         resume: Finish the last run from its stored layers instead of starting a new one.
         retries: Further attempts for a stage that fails. A failed check, an unfinished input or
             a refused path would only fail again, and is not retried.
+        on_success: Called with the name of each stage that has succeeded.
     """
     first = first_unfinished_stage(spark, layers) if resume else STAGES[0]
     counts = {}
     for name in STAGES[STAGES.index(first) :] if first else ():
-        stage = partial(run_stage, name, spark, source, layers, rules, reader)
+        stage = partial(run_stage, name, spark, source, layers, rules, reader, options)
         counts |= _with_retries(name, stage, retries, retry_delay_seconds)
+        on_success(name)
     return counts
 
 

@@ -6,13 +6,17 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderstrata.errors import QualityError
 from orderstrata.operators.cleaning import REQUIRED_COLUMNS
+from orderstrata.operators.gold import NO_COMPLETED_ORDER, is_completed
 from orderstrata.rules import STANDARD_RULES, BusinessRules
-from orderstrata.sources.layers import read_layer, write_layer
+from orderstrata.schemas import CHECK_REPORT
+from orderstrata.sources.layers import completed_at, read_layer, write_layer
+from orderstrata.sources.tables import literal_rows
+from orderstrata.sources.workspace import new_work_folder
 
 log = logging.getLogger(__name__)
 
@@ -36,8 +40,12 @@ class Check(ABC):
         return observed == 0
 
     @abstractmethod
-    def problem(self, observed: int, rows: DataFrame) -> str:
-        """What to tell the operator when the check fails on ``rows``."""
+    def problem(self, observed: int, details: DataFrame | None) -> str:
+        """What to tell the operator when the check fails."""
+
+    def details(self, rows: DataFrame) -> DataFrame | None:
+        """What offends in ``rows``, for a check whose count alone doesn't tell."""
+        return None
 
 
 @dataclass(frozen=True)
@@ -54,7 +62,7 @@ class MinRows(Check):
     def passes(self, observed: Column | int) -> Column | bool:
         return observed >= self.minimum
 
-    def problem(self, observed: int, rows: DataFrame) -> str:
+    def problem(self, observed: int, details: DataFrame | None) -> str:
         return f"it has {observed} rows and needs {self.minimum}"
 
 
@@ -68,7 +76,7 @@ class NotNull(Check):
     def observed(self) -> Column:
         return F.count_if(F.col(self.column).isNull())
 
-    def problem(self, observed: int, rows: DataFrame) -> str:
+    def problem(self, observed: int, details: DataFrame | None) -> str:
         return f"{self.column} is null in {observed} rows"
 
 
@@ -83,7 +91,7 @@ class Unique(Check):
         has_null = (F.count("*") > F.count(self.column)).cast("long")
         return F.count("*") - F.count_distinct(self.column) - has_null
 
-    def problem(self, observed: int, rows: DataFrame) -> str:
+    def problem(self, observed: int, details: DataFrame | None) -> str:
         return f"{observed} rows repeat the {self.column} of another"
 
 
@@ -107,10 +115,16 @@ class AllowedValues(Check):
         )
         return counts.withColumn("invalid_rows", counts.agg(F.sum("row_count")).scalar())
 
-    def problem(self, observed: int, rows: DataFrame) -> str:
-        by_frequency = self.unexpected(rows).orderBy(F.desc("row_count"), "unexpected_value")
+    def details(self, rows: DataFrame) -> DataFrame:
+        return self.unexpected(rows).drop("invalid_rows")
+
+    def problem(self, observed: int, details: DataFrame | None) -> str:
+        by_frequency = details.orderBy(F.desc("row_count"), "unexpected_value")
         shown = [row.unexpected_value for row in by_frequency.take(_VALUES_IN_MESSAGE)]
-        return f"{self.column} is not an allowed value in {observed} rows, most often {shown}"
+        return (
+            f"{self.column} has {details.count()} unexpected values in {observed} rows, "
+            f"most often {shown}"
+        )
 
     def _offends(self) -> Column:
         value = F.col(self.column)
@@ -127,10 +141,27 @@ class NonNegative(Check):
     def observed(self) -> Column:
         return F.count_if(F.col(self.column) < 0)
 
-    def problem(self, observed: int, rows: DataFrame) -> str:
+    def problem(self, observed: int, details: DataFrame | None) -> str:
         return f"{self.column} is below zero in {observed} rows"
 
 
+@dataclass(frozen=True)
+class HasCompleted(Check):
+    """Silver has a completed order, without which Gold would be empty."""
+
+    name = "has_completed"
+    column = "status"
+
+    def observed(self) -> Column:
+        return F.count_if(is_completed())
+
+    def passes(self, observed: Column | int) -> Column | bool:
+        return observed > 0
+
+    def problem(self, observed: int, details: DataFrame | None) -> str:
+        return NO_COMPLETED_ORDER
+
+
 def silver_checks(rules: BusinessRules = STANDARD_RULES) -> list[Check]:
     """Everything that Silver must satisfy before it is published."""
     statuses = tuple(status.strip(" ").upper() for status in rules.valid_statuses)
@@ -193,22 +224,56 @@ def quality_report(
 
 
 def enforce(
-    rows: DataFrame, checks: Sequence[Check], layer: str, report_path: str | None = None
+    rows: DataFrame,
+    checks: Sequence[Check],
+    layer: str,
+    report_path: str | None = None,
+    extend_report: bool = False,
 ) -> None:
-    """Run ``checks`` on the named layer, storing the whole report if ``report_path`` is given.
+    """Run ``checks`` on the named layer in one pass, and log each that passes.
+
+    Args:
+        report_path: Where to store a line for every check, whether the layer passes or not.
+        extend_report: Keep the lines of other checks that an earlier step has stored there.
 
     Raises:
         QualityError: For the first check that fails, naming layer, column and count.
     """
-    if report_path is None:
-        counts = rows.agg(*(check.observed() for check in checks)).first()
-    else:
-        write_layer(quality_report(rows, checks), report_path)
-        lines = read_layer(rows.sparkSession, report_path).select("check_no", "observed").collect()
-        counts = [line.observed for line in sorted(lines)]
-
-    for check, observed in zip(checks, counts, strict=True):
+    spark = rows.sparkSession
+    counts = rows.agg(*(check.observed() for check in checks)).first()
+    results = list(zip(checks, counts, strict=True))
+    if report_path is not None:
+        _store_report(spark, results, report_path, extend_report)
+
+    for check, observed in results:
         if not check.passes(observed):
-            problem = check.problem(observed, rows)
-            raise QualityError(layer, check.name, check.column, observed, problem)
-    log.info("%s passes all %d checks.", layer, len(checks))
+            raise _failure(check, observed, rows, layer, report_path)
+        subject = check.column or "rows"
+        log.info("%s passes the %s check on %s: %d.", layer, check.name, subject, observed)
+
+
+def _failure(
+    check: Check, observed: int, rows: DataFrame, layer: str, report_path: str | None
+) -> QualityError:
+    """The error for a failed check. Its details are stored, with the report if there is one."""
+    spark, details, path = rows.sparkSession, check.details(rows), None
+    if details is not None:
+        folder = f"{report_path}/_details" if report_path else new_work_folder(spark, "details")
+        path = f"{folder}/{check.name}"
+        write_layer(details, path)
+        details = read_layer(spark, path, details.schema)
+    problem = check.problem(observed, details)
+    return QualityError(layer, check.name, check.column, observed, problem, path)
+
+
+def _store_report(
+    spark: SparkSession, results: list[tuple[Check, int]], path: str, extend: bool
+) -> None:
+    lines = [(check.name, check.column, count, check.passes(count)) for check, count in results]
+    if extend and completed_at(spark, path) is not None:
+        earlier = read_layer(spark, path, CHECK_REPORT).drop("stops_run").collect()
+        renewed = {line[:2] for line in lines}
+        lines = [line[1:] for line in sorted(earlier) if line[1:3] not in renewed] + lines
+    first_failure = next((n for n, (*_, passed) in enumerate(lines, start=1) if not passed), None)
+    numbered = [(n, *line, n == first_failure) for n, line in enumerate(lines, start=1)]
+    write_layer(literal_rows(spark, numbered, CHECK_REPORT), path)

@@ -2,6 +2,7 @@
 
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DecimalType,
@@ -79,3 +80,12 @@ QUALITY_RULE = record(
     min_rows=LongType(),
     allowed_values=ArrayType(StringType()),
 )
+
+CHECK_REPORT = record(
+    check_no=IntegerType(),
+    check_name=StringType(),
+    column_name=StringType(),
+    observed=LongType(),
+    passed=BooleanType(),
+    stops_run=BooleanType(),
+)

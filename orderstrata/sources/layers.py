@@ -2,18 +2,21 @@
 
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from typing import Self
+from urllib.parse import quote, unquote
 
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from orderstrata.errors import IncompleteLayerError
+from orderstrata.errors import IncompleteLayerError, QualityError
 from orderstrata.schemas import GOLD
-from orderstrata.sources.folders import entry_names, modified_at
-from orderstrata.sources.sizing import gather_by_folder
+from orderstrata.sources.folders import entry_names, locate, modified_at, rename, touch
 from orderstrata.sources.tables import no_rows
 
 # Spark writes this file last, and only if the whole job succeeded.
@@ -22,6 +25,13 @@ SUCCESS_MARKER = "_SUCCESS"
 # What an unfinished write can leave: markers, staging folders, data files and partition folders.
 _JOB_OUTPUT = re.compile(r"_.*|\..*\.crc|\.spark-staging-.*|part-.*\.parquet|\w+=.*")
 
+_ORIGIN_MARKER = "_ORIGIN-"
+
+_MAX_FOLDER_NAME_BYTES = 255
+# The characters that Spark writes as three in the name of a partition folder.
+_ESCAPED = r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]"""
+_NAME_TOO_LONG = "bytes in a country's folder name: "
+
 
 @dataclass(frozen=True)
 class Layers:
@@ -59,6 +69,40 @@ def write_layer(
     return written.get["rows"]
 
 
+@contextmanager
+def replacing(spark: SparkSession, path: str) -> Iterator[str]:
+    """Give a ``with`` block a new folder to write, which becomes the layer if the block succeeds.
+
+    Until then readers see the old layer, and if the block fails they go on seeing it. The old layer
+    is kept under ``<path>.earlier``, named by the time at which it was replaced.
+
+    Raises:
+        FileExistsError: If ``path`` holds something other than an earlier layer.
+    """
+    path = path.rstrip("/")
+    _require_replaceable(spark, path)
+    staged = f"{path}.staged-{uuid.uuid4().hex}"
+    try:
+        yield staged
+        _swap(spark, staged, path)
+    except Exception:
+        file_system, location = locate(spark, staged)
+        file_system.delete(location, True)
+        raise
+
+
+def mark_origin(spark: SparkSession, path: str, origin: str | None) -> None:
+    """Note in a newly written layer which delivery of the source it was made from, if known."""
+    if origin is not None:
+        touch(spark, f"{path}/{_ORIGIN_MARKER}{quote(origin, safe='')}")
+
+
+def origin_of(spark: SparkSession, path: str) -> str | None:
+    """What ``mark_origin`` noted in the layer."""
+    markers = (name for name in entry_names(spark, path) if name.startswith(_ORIGIN_MARKER))
+    return next((unquote(name.removeprefix(_ORIGIN_MARKER)) for name in markers), None)
+
+
 def completed_at(spark: SparkSession, path: str) -> int | None:
     """When the layer was finished, or None if it is missing or half-written."""
     return modified_at(spark, f"{path}/{SUCCESS_MARKER}")
@@ -77,9 +121,22 @@ def read_layer(spark: SparkSession, path: str, schema: StructType | None = None)
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
-def write_gold(gold: DataFrame, path: str, keep_other_countries: bool = False) -> int:
-    """Store Gold with one folder per country and return the number of rows written."""
-    return write_layer(gather_by_folder(gold, "country"), path, "country", keep_other_countries)
+def write_gold(
+    gold: DataFrame, path: str, keep_other_countries: bool = False, origin: str | None = None
+) -> int:
+    """Store Gold with one folder per country and return the number of rows written.
+
+    Nothing is replaced before all new files are written, so a failed write leaves Gold as it was.
+
+    Raises:
+        QualityError: If a country is too long to name a folder.
+    """
+    if keep_other_countries:
+        return _write_by_country(gold, path, keep_other_countries=True)
+    with replacing(gold.sparkSession, path) as staged:
+        rows = _write_by_country(gold, staged, keep_other_countries=False)
+        mark_origin(gold.sparkSession, staged, origin)
+    return rows
 
 
 def read_gold(
@@ -127,6 +184,34 @@ def clear_gold_country(spark: SparkSession, path: str, country: str | None) -> N
         spark.catalog.dropTempView(view)
 
 
+def _write_by_country(gold: DataFrame, path: str, keep_other_countries: bool) -> int:
+    country = F.col("country")
+    size = len("country=") + F.octet_length(country) + 2 * F.regexp_count(country, F.lit(_ESCAPED))
+    refusal = F.raise_error(F.concat(F.lit(_NAME_TOO_LONG), size.cast("string")))
+    storable = F.when(size > _MAX_FOLDER_NAME_BYTES, refusal).otherwise(country)
+    gathered = gold.withColumn("country", storable).hint("rebalance", "country")
+    try:
+        return write_layer(gathered, path, "country", keep_other_countries)
+    except PySparkException as error:
+        if not (refused := re.search(rf"{_NAME_TOO_LONG}(\d+)", str(error))):
+            raise
+        problem = f"a country needs a folder name of {refused[1]} bytes, which no file system takes"
+        raise QualityError("Gold", "folder_name", "country", int(refused[1]), problem) from error
+
+
+def _swap(spark: SparkSession, staged: str, path: str) -> None:
+    if modified_at(spark, path) is None:
+        rename(spark, staged, path)
+        return
+    earlier = f"{path}.earlier/{datetime.now(UTC):%Y%m%dT%H%M%S.%f}"
+    rename(spark, path, earlier)
+    try:
+        rename(spark, staged, path)
+    except Exception:
+        rename(spark, earlier, path)
+        raise
+
+
 def _require_replaceable(spark: SparkSession, path: str) -> None:
     """Keep a mistyped path from costing anyone their files: only job output is overwritten."""
     if completed_at(spark, path) is not None:

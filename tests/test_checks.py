@@ -17,7 +17,7 @@ from orderstrata import (
     to_silver,
 )
 from orderstrata.sources.tables import read_table
-from tests.support import column, final_plan, frame, order
+from tests.support import assert_same_rows, column, final_plan, frame, order
 
 
 @pytest.fixture
@@ -50,6 +50,17 @@ def test_a_failure_names_layer_column_and_count(faulty, check, observed, message
     assert message in str(failure)
 
 
+@pytest.mark.parametrize("stores_report", [False, True])
+def test_every_unexpected_value_can_be_reached_from_the_error(spark, tmp_path, stores_report):
+    rows = frame(spark, [order(n, status=f"Odd {n % 50}") for n in range(100)])
+    report_path = f"{tmp_path}/report" if stores_report else None
+    with pytest.raises(QualityError, match="50 unexpected values in 100 rows") as raised:
+        enforce(rows, [AllowedValues("status", ["Completed"])], "Bronze", report_path)
+    details = read_layer(spark, raised.value.details_path)
+    assert_same_rows(details, [(f"Odd {n}", 2) for n in range(50)])
+    assert not stores_report or read_layer(spark, report_path).count() == 1
+
+
 def test_limits_are_inclusive_and_nulls_do_not_offend(faulty):
     checks = [MinRows(5), NonNegative("order_id"), AllowedValues("product", ["Kettle", ""])]
     enforce(faulty, checks, "Bronze")

@@ -10,6 +10,7 @@ from orderstrata import (
     IncompleteLayerError,
     Layers,
     QualityError,
+    StageOptions,
     read_gold,
     read_layer,
     run_layers,
@@ -18,7 +19,7 @@ from orderstrata import (
     to_silver,
 )
 from orderstrata.operators import sql
-from orderstrata.plans import daily, quarantine, stages
+from orderstrata.plans import daily, layered, quarantine, stages
 from orderstrata.quality.audit import layer_totals, reconcile
 from orderstrata.schemas import DAILY_EXPORT, LANDED_FILE
 from orderstrata.sources.landing import read_landed_orders
@@ -53,6 +54,8 @@ GOOD_DAY_COUNTS = {
 }
 NEXT_DAY = [order(4), order(5)]
 NEGATIVE_DAY = [order(4), order(5, unit_price="-1")]
+PENDING_DAY = [order(6, status="Pending"), order(7, status="Pending")]
+UNSTORABLE_DAY = [order(8), order(9, country="X" * 300)]
 
 
 @pytest.fixture
@@ -93,7 +96,13 @@ def test_a_run_reports_its_rows_and_the_next_replaces_everything(spark, source,
 
 
 @pytest.mark.parametrize(
-    ("rows", "check"), [([order(4)], "min_rows"), (NEGATIVE_DAY, "non_negative")]
+    ("rows", "check"),
+    [
+        ([order(4)], "min_rows"),
+        (NEGATIVE_DAY, "non_negative"),
+        (PENDING_DAY, "has_completed"),
+        (UNSTORABLE_DAY, "folder_name"),
+    ],
 )
 def test_a_failed_check_leaves_silver_and_gold_untouched(spark, source, layers, rows, check):
     run_layers(spark, source(GOOD_DAY), layers, RULES)
@@ -106,11 +115,51 @@ def test_a_failed_check_leaves_silver_and_gold_untouched(spark, source, layers,
 
 def test_gold_is_not_built_without_a_completed_order(spark, source, layers):
     rows = [order(1, status="Pending"), order(2, status="Cancelled")]
-    with pytest.raises(QualityError, match="no_completed"):
+    with pytest.raises(QualityError, match="has_completed"):
         run_layers(spark, source(rows), layers, RULES)
     assert not Path(layers.gold).exists()
 
 
+def test_silver_is_written_once_and_each_passed_check_is_logged(
+    spark, source, layers, monkeypatch, caplog
+):
+    def write_and_note(rows, path, write=layered.write_layer):
+        count = write(rows, path)
+        written.append(data_files(path))
+        return count
+
+    written = []
+    monkeypatch.setattr(layered, "write_layer", write_and_note)
+    with caplog.at_level("INFO", "orderstrata"):
+        run_layers(spark, source(GOOD_DAY), layers, RULES)
+    assert written == [data_files(layers.silver)]
+    passes = [message for message in caplog.messages if " passes " in message]
+    assert (len(passes), passes[-1]) == (9, "Silver passes the has_completed check on status: 2.")
+
+
+def test_the_guard_holds_in_a_whole_run_on_resuming_and_in_load_alone(
+    spark, source, layers, tmp_path
+):
+    guarded = StageOptions(require_completed=True, report_path=f"{tmp_path}/report")
+    run_stages(spark, source(GOOD_DAY), layers, RULES, options=guarded)
+    published = data_files(layers.gold)
+    for resume in (False, True):
+        with pytest.raises(QualityError, match="has_completed"):
+            run_stages(spark, source(PENDING_DAY), layers, RULES, options=guarded, resume=resume)
+    with pytest.raises(QualityError, match="has_completed"):
+        run_stage("load", spark, None, layers, RULES, options=guarded)
+    assert data_files(layers.gold) == published
+    passed = column(read_layer(spark, guarded.report_path), "passed", by="check_no")
+    assert passed == {1: True, 2: True, 3: True, 4: True, 5: True, 6: False}
+
+
+def test_extract_reports_the_real_header(spark, tmp_path, layers, caplog):
+    (tmp_path / "narrow.csv").write_text('customer_id,order_id,"product, name"\n1,2,Pan\n')
+    counts = stages.extract(spark, f"{tmp_path}/narrow.csv", layers)
+    assert counts == {"source_rows": 1, "source_columns": 3}
+    assert "has the columns ['customer_id', 'order_id', 'product, name']" in caplog.text
+
+
 def test_stages_run_alone_in_sessions_of_their_own(spark, source, layers):
     counts = {}
     for name in stages.STAGES:
@@ -189,6 +238,29 @@ def test_a_failed_day_is_reported_and_does_not_block_the_next(spark, layers):
     }
 
 
+def test_a_failed_write_does_not_block_the_next_day(spark, layers, monkeypatch):
+    def fail_once(*arguments, **options):
+        monkeypatch.undo()
+        raise OSError("storage is away")
+
+    monkeypatch.setattr(stages, "write_gold", fail_once)
+    exports = exports_of(spark, {1: GOOD_DAY, 2: NEXT_DAY, 3: UNSTORABLE_DAY})
+    reports = daily.run_daily(exports, layers, RULES)
+    assert [type(day.failure) for day in reports] == [OSError, type(None), QualityError]
+    assert revenue_by_country(spark, layers) == {"VELDORIA": 20}
+
+
+def test_running_a_day_again_replaces_only_its_report(spark, layers, tmp_path):
+    log_path = f"{tmp_path}/log"
+    daily.run_daily(exports_of(spark, {1: [order(1)], 2: [order(1)]}), layers, RULES, log_path)
+    daily.run_daily(exports_of(spark, {2: GOOD_DAY}), layers, RULES, log_path)
+    lines = daily.read_check_log(spark, log_path).collect()
+    assert Counter((line.export_date.day, line.passed) for line in lines) == {
+        (1, False): 1,
+        (2, True): 9,
+    }
+
+
 def test_a_days_run_reads_only_that_days_folder(spark, layers):
     daily.archive_exports(exports_of(spark, {1: GOOD_DAY}), layers.bronze)
     for file in Path(layers.bronze).rglob("*.parquet"):
