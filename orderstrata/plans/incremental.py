@@ -4,35 +4,28 @@ import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
+from orderstrata.functions.money import total_amount
 from orderstrata.functions.text import first_label
 from orderstrata.operators.gold import GOLD_KEYS, completed_orders, with_average_order_value
+from orderstrata.operators.lookup import join_lookup
 from orderstrata.operators.silver import UPDATE_RECENCY, newest_updates, silver_schema, to_silver
 from orderstrata.operators.survivors import latest_row_per_key
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.schemas import TOTAL_AMOUNT, UPDATE_STAMP, record
-from orderstrata.sources.folders import touch
+from orderstrata.sources.folders import entry_names, rename, touch
 from orderstrata.sources.layers import (
-    SUCCESS_MARKER,
     Layers,
     clear_gold_country,
+    completed_at,
     country_folder,
-    in_country_folders,
-    read_layer,
     write_gold,
-    write_layer,
-)
-from orderstrata.sources.tables import no_rows
-from orderstrata.sources.versioned import (
-    NO_VERSION,
-    Buckets,
-    UpsertTable,
-    marked_versions,
-    version_folder,
 )
+from orderstrata.sources.versioned import NO_VERSION, Buckets, UpsertTable
+from orderstrata.sources.workspace import cached
 
 log = logging.getLogger(__name__)
 
@@ -45,9 +38,10 @@ _ADDITIVE = record(
     units=LongType(),
     orders_with_units=LongType(),
 )
-_TOTALS = record(record(**dict.fromkeys(GOLD_KEYS, StringType())), _ADDITIVE, changed_in=LongType())
+_TOTALS = record(record(**dict.fromkeys(GOLD_KEYS, StringType())), _ADDITIVE)
+_TOTALS_BUCKETS = Buckets("hash(country)", span=1, count=4)
 
-_PUBLISHED_MARKER = "_PUBLISHED"
+_PUBLISHED_MARKER = "_VERSION-"
 
 
 class MergedSilver:
@@ -83,6 +77,19 @@ class MergedSilver:
         """Silver as of the last merge that finished."""
         return self.table.read()
 
+    def compact(self) -> None:
+        """Rewrite Silver without superseded rows and small files. Later merges are not affected."""
+        self.table.compact()
+
+    def describe(self) -> DataFrame:
+        """One row on Silver as stored now: its orders, their revenue, and the rows it takes."""
+        totals = self.read().agg(
+            F.count("*").alias("order_count"),
+            F.count("update_id").alias("updated_orders"),
+            total_amount("net_revenue").alias("net_revenue"),
+        )
+        return totals.withColumn("stored_rows", self.table.stored_rows().agg(F.count("*")).scalar())
+
 
 def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Each order's newest row. A history row has no update id, so any update beats it."""
@@ -102,53 +109,49 @@ def _newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 class IncrementalGold:
     """The Gold summary of a changing Silver table, kept as running totals under ``path``.
 
-    Catching up reads only the Silver buckets that were rewritten: it takes their old rows out of
-    the totals and puts the new ones in. Every step can be repeated after a crash.
+    Catching up reads only the rows that Silver's batches changed. It takes what they were out of
+    the totals, puts what they became in, and stores only the groups that moved. Every step can be
+    repeated after a crash.
     """
 
     silver: UpsertTable
     path: str
 
+    @property
+    def totals(self) -> UpsertTable:
+        """One row per Gold group, versioned like the Silver that it sums up."""
+        return UpsertTable(self.silver.spark, self.path, _TOTALS, _TOTALS_BUCKETS, GOLD_KEYS)
+
     def catch_up(self) -> None:
         """Bring the totals level with Silver's latest version."""
-        reached, target = self._latest(SUCCESS_MARKER), self.silver.latest_version()
+        reached, target = self.totals.latest_version(), self.silver.latest_version()
         if reached == target:
             return
-        old, new = self.silver.rewritten(since=reached, until=target)
-        moved = _add_up(_contributions(new, 1).unionByName(_contributions(old, -1)))
+        old, new = self.silver.changes(since=reached, until=target)
+        moved = _add_up(_contributions(new, 1).unionByName(_contributions(old, -1)), GOLD_KEYS)
         differs = F.greatest(*(F.col(name) != 0 for name in _ADDITIVE.fieldNames()))
-        changes = moved.where(differs).withColumn("changed_in", F.lit(target))
-        totals = _add_up(
-            self._totals(reached).unionByName(changes), F.max("changed_in").alias("changed_in")
-        )
-        write_layer(totals, version_folder(self.path, target))
+        self.totals.merge(moved.where(differs), _add_up, target)
 
     def read(self) -> DataFrame:
         """The summary as of the last ``catch_up``."""
-        return _as_gold(self._totals(self._latest(SUCCESS_MARKER)))
+        return _as_gold(self.totals.read())
 
     def publish(self, gold_path: str) -> None:
         """Catch up, then rewrite the countries at ``gold_path`` that changed since the last time.
 
-        A country left without completed orders is emptied. The first call writes all of Gold.
+        A country left without completed orders is emptied. A marker in Gold names the version that
+        it shows. Without one, as on the first call, all of Gold is written.
         """
         self.catch_up()
-        published, latest = self._latest(_PUBLISHED_MARKER), self._latest(SUCCESS_MARKER)
-        totals = self._totals(latest)
-        if published == NO_VERSION:
-            write_gold(_as_gold(totals), gold_path)
+        spark, latest = self.silver.spark, self.totals.latest_version()
+        marker, published = f"{gold_path}/{_PUBLISHED_MARKER}", _published_version(spark, gold_path)
+        if published is None:
+            write_gold(self.read(), gold_path)
+            touch(spark, f"{marker}{latest}")
         elif published < latest:
-            _replace_changed_countries(totals, published, gold_path)
-        if published < latest:
-            touch(self.silver.spark, f"{version_folder(self.path, latest)}/{_PUBLISHED_MARKER}")
-
-    def _latest(self, marker: str) -> int:
-        return max(marked_versions(self.silver.spark, self.path, marker), default=NO_VERSION)
-
-    def _totals(self, version: int) -> DataFrame:
-        if version == NO_VERSION:
-            return no_rows(self.silver.spark, _TOTALS)
-        return read_layer(self.silver.spark, version_folder(self.path, version), _TOTALS)
+            _, changed = self.totals.changes(since=published, until=latest)
+            _replace_countries(changed, self.totals.read(), gold_path)
+            rename(spark, f"{marker}{published}", f"{marker}{latest}")
 
 
 class IncrementalLayers:
@@ -181,22 +184,24 @@ class IncrementalLayers:
         self.totals.publish(self.gold_path)
 
 
-def _replace_changed_countries(totals: DataFrame, published: int, gold_path: str) -> None:
-    # One row per Gold folder, which Spark has to list for the write in any case.
-    folders = (
-        totals.groupBy(country_folder().alias("country"))
-        .agg(F.max("changed_in").alias("changed_in"), F.sum("order_count").alias("orders"))
-        .where(F.col("changed_in") > published)
-        .collect()
-    )
-    refreshed = [folder.country for folder in folders if folder.orders > 0]
-    emptied = [folder.country for folder in folders if folder.orders == 0]
-    if refreshed:
-        rows = _as_gold(totals.where(in_country_folders(refreshed)))
-        write_gold(rows, gold_path, keep_other_countries=True)
-    for country in emptied:
-        clear_gold_country(totals.sparkSession, gold_path, country)
-    log.info("Refreshed Gold for %d countries and emptied %d.", len(refreshed), len(emptied))
+def _published_version(spark: SparkSession, gold_path: str) -> int | None:
+    if completed_at(spark, gold_path) is None:
+        return None
+    markers = (name for name in entry_names(spark, gold_path) if name.startswith(_PUBLISHED_MARKER))
+    return min((int(name.removeprefix(_PUBLISHED_MARKER)) for name in markers), default=None)
+
+
+def _replace_countries(changed: DataFrame, totals: DataFrame, gold_path: str) -> None:
+    """Rewrite, from the ``totals``, each country folder that has a ``changed`` group."""
+    folder = country_folder().alias("folder")
+    folders = changed.select(folder).distinct()
+    with cached(join_lookup(totals.select("*", folder), folders, ["folder"], "semi")) as affected:
+        rows = write_gold(_as_gold(affected), gold_path, keep_other_countries=True)
+        orders = affected.groupBy("folder").agg(F.sum("order_count").alias("orders"))
+        # Spark can empty a partition only when it is named. Few countries ever lose all orders.
+        for emptied in orders.where(F.col("orders") == 0).toLocalIterator():
+            clear_gold_country(totals.sparkSession, gold_path, emptied.folder)
+    log.info("Refreshed %d rows of Gold.", rows)
 
 
 def _contributions(silver: DataFrame, sign: int) -> DataFrame:
@@ -211,9 +216,9 @@ def _contributions(silver: DataFrame, sign: int) -> DataFrame:
     )
 
 
-def _add_up(rows: DataFrame, *extras: Column) -> DataFrame:
+def _add_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     sums = (F.sum(field.name).cast(field.dataType).alias(field.name) for field in _ADDITIVE)
-    return rows.groupBy(*GOLD_KEYS).agg(*sums, *extras)
+    return rows.groupBy(*keys).agg(*sums)
 
 
 def _as_gold(totals: DataFrame) -> DataFrame:

@@ -1,16 +1,21 @@
 """Parquet tables that change batch by batch without ever being half-written.
 
-Each batch goes to a folder of its own, ``version=N``, and counts only once Spark has marked that
-folder complete. A batch that dies leaves the table as it was, and one that is replayed under the
-same number changes nothing. Within a version the rows are partitioned into buckets by key, so a
-batch reads and rewrites only the buckets that it touches.
+A table is a chain of segments. Each is a folder with the rows that a range of batches added or
+changed, and counts only once Spark has marked it complete. A batch that dies leaves the table as it
+was, and one that is replayed under the same number changes nothing. Within a segment the rows are
+partitioned into buckets by key, so a batch reads only the buckets that it touches.
+
+When the chain gets long, its newest segments are folded into one. So the number that a batch opens
+is bounded, and a large old segment is rewritten only once its successors have grown as large.
+Folders are never changed or removed, so a reader keeps the table as it was when the read began.
 
 A table must have one writer at a time.
 """
 
 import re
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,19 +23,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderstrata.operators.lookup import join_null_safe
-from orderstrata.sources.folders import matching_paths
-from orderstrata.sources.layers import SUCCESS_MARKER, completed_at, write_layer
+from orderstrata.operators.survivors import latest_row_per_key
+from orderstrata.schemas import record
+from orderstrata.sources.folders import entry_names, stored_bytes
+from orderstrata.sources.layers import completed_at, write_layer
 from orderstrata.sources.tables import no_rows
 from orderstrata.sources.workspace import cached
 
 NO_VERSION = -1
+MAX_SEGMENTS = 8
 
 Resolver = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # Most of a batch can fall into one bucket. Adaptive execution splits a huge one further.
 _WRITERS_PER_BUCKET = 4
 
-_BUCKET_FOLDER = re.compile(r"/version=(\d+)/([^/=]+)=(\d+)$")
+# Segments are filed in series by their last version, so that no listing gets long.
+_VERSIONS_PER_SERIES = 500
+_SERIES_FOLDER = re.compile(r"series=(\d+)")
+_SEGMENT_FOLDER = re.compile(r"versions=(\d+)-(\d+)")
+_BUCKET_FOLDER = re.compile(r"(bucket_\w+)=(\d+)")
 
 
 @dataclass(frozen=True)
@@ -58,22 +70,18 @@ class Buckets:
         """The bucket that a row belongs in."""
         return F.pmod(F.expr(f"({self.key}) div {self.span}"), F.lit(self.count))
 
-
-def version_folder(path: str, version: int) -> str:
-    """Where one version of the table at ``path`` is stored."""
-    return f"{path}/version={version}"
+    def touched_by(self, rows: DataFrame) -> set[int]:
+        """The buckets that ``rows`` belong in."""
+        return {row[0] for row in rows.select(self.of_row()).distinct().collect()}
 
 
-def marked_versions(spark: SparkSession, path: str, marker: str = SUCCESS_MARKER) -> set[int]:
-    """The versions under ``path`` whose folder holds the ``marker`` file."""
-    markers = matching_paths(spark, f"{path}/version=*/{marker}")
-    return {int(found.split("/")[-2].removeprefix("version=")) for found in markers}
+class _Segment(NamedTuple):
+    first: int
+    last: int
 
-
-class _Folder(NamedTuple):
-    version: int
-    bucket: int
-    path: str
+    def under(self, path: str) -> str:
+        series = self.last // _VERSIONS_PER_SERIES
+        return f"{path}/series={series}/versions={self.first}-{self.last}"
 
 
 @dataclass(frozen=True)
@@ -85,47 +93,112 @@ class _VersionedTable:
 
     def latest_version(self) -> int:
         """The number of the last complete batch, or ``NO_VERSION``."""
-        return max(marked_versions(self.spark, self.path), default=NO_VERSION)
+        return next((segment.last for segment in self._walk_back()), NO_VERSION)
+
+    def read(self) -> DataFrame:
+        """The table as of its last complete batch."""
+        return self._current_rows(self._chain())
 
-    def _is_replay(self, version: int) -> bool:
-        latest = self.latest_version()
+    def stored_rows(self) -> DataFrame:
+        """All rows that a reader has to open, including any that later ones supersede."""
+        return self._read(self._chain())
+
+    def compact(self) -> None:
+        """Fold the whole table into one segment of few, large files. Readers see no change."""
+        self._fold(self._chain())
+
+    def superseded_folders(self, keep_from: int) -> list[str]:
+        """The folders that no version from ``keep_from`` on needs, for a retention job."""
+        needed = self._chain(keep_from)
+        every = (segment for series in self._series() for segment in self._segments_in(series))
+        unused = (segment for segment in every if segment.last < keep_from)
+        return [segment.under(self.path) for segment in sorted(unused) if segment not in needed]
+
+    def _current_rows(self, chain: list[_Segment]) -> DataFrame:
+        return self._read(chain)
+
+    def _chain(self, up_to: int | None = None) -> list[_Segment]:
+        """The fewest segments that make up a version, by default the latest, oldest first."""
+        return sorted(self._walk_back(up_to))
+
+    def _batches(self, since: int, until: int) -> list[_Segment]:
+        """The segments that the batches after ``since`` wrote, even if they were folded later."""
+        return list(self._walk_back(until, down_to=since + 1, widest=False))
+
+    def _walk_back(
+        self, up_to: int | None = None, down_to: int = 0, widest: bool = True
+    ) -> Iterator[_Segment]:
+        """Adjoining complete segments, newest first. Series that hold none of them are skipped."""
+        limit = float("inf") if up_to is None else up_to
+        for series in sorted(self._series(), reverse=True):
+            if limit < max(down_to, series * _VERSIONS_PER_SERIES):
+                continue
+            by_width = sorted(self._segments_in(series), reverse=not widest)
+            for segment in sorted(by_width, key=lambda segment: -segment.last):
+                if down_to <= segment.last <= limit and self._is_complete(segment):
+                    yield segment
+                    limit = segment.first - 1
+
+    def _series(self) -> list[int]:
+        return [int(found[1]) for found in self._listed(self.path, _SERIES_FOLDER)]
+
+    def _segments_in(self, series: int) -> list[_Segment]:
+        listed = self._listed(f"{self.path}/series={series}", _SEGMENT_FOLDER)
+        return [_Segment(int(found[1]), int(found[2])) for found in listed]
+
+    def _listed(self, folder: str, pattern: re.Pattern) -> Iterator[re.Match]:
+        return filter(None, map(pattern.fullmatch, entry_names(self.spark, folder)))
+
+    def _is_complete(self, segment: _Segment) -> bool:
+        return completed_at(self.spark, segment.under(self.path)) is not None
+
+    def _read(
+        self,
+        segments: list[_Segment],
+        buckets: Collection[int] | None = None,
+        schema: StructType | None = None,
+    ) -> DataFrame:
+        paths, schema, layout = [], schema or self.schema, self.buckets.name
+        for folder in (segment.under(self.path) for segment in segments):
+            for found in self._listed(folder, _BUCKET_FOLDER):
+                if found[1] != layout:
+                    raise ValueError(f"{folder} is laid out as {found[1]}, not {layout}.")
+                if buckets is None or int(found[2]) in buckets:
+                    paths.append(f"{folder}/{found[0]}")
+        if not paths:
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def _is_replay(self, version: int, chain: list[_Segment]) -> bool:
+        latest = _last_version(chain)
         if version < latest:
             raise ValueError(f"Batch {version} is older than version {latest} of {self.path}.")
         return version == latest
 
-    def _folders(self, up_to: int | None = None) -> list[_Folder]:
-        """The bucket folders of the complete versions, oldest first."""
-        complete = marked_versions(self.spark, self.path)
-        folders = []
-        for path in matching_paths(self.spark, f"{self.path}/version=*/bucket_*"):
-            version, layout, bucket = _BUCKET_FOLDER.search(path).groups()
-            if layout != self.buckets.name:
-                raise ValueError(f"{self.path} is laid out as {layout}, not {self.buckets.name}.")
-            if int(version) in complete and (up_to is None or int(version) <= up_to):
-                folders.append(_Folder(int(version), int(bucket), path))
-        return sorted(folders)
-
-    def _touched(self, folders: list[_Folder], rows: DataFrame) -> list[_Folder]:
-        """The folders that can hold keys of ``rows``. Only bucket numbers are collected."""
-        if not folders:
-            return []
-        touched = {row[0] for row in rows.select(self.buckets.of_row()).distinct().collect()}
-        return [folder for folder in folders if folder.bucket in touched]
-
-    def _read(self, folders: Iterable[_Folder]) -> DataFrame:
-        paths = [folder.path for folder in folders]
-        if not paths:
-            return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
-
-    def _write(self, rows: DataFrame, version: int) -> None:
-        if completed_at(self.spark, self.path) is not None:
+    def _add(self, rows: DataFrame, version: int, chain: list[_Segment]) -> None:
+        """Store a batch at the end of ``chain``, and fold that if it has grown too long."""
+        if not chain and completed_at(self.spark, self.path) is not None:
             raise FileExistsError(f"{self.path} holds a plain layer, which cannot take versions.")
+        chain = [*chain, _Segment(_last_version(chain) + 1, version)]
+        self._write(rows, chain[-1])
+        if len(chain) > MAX_SEGMENTS:
+            sizes = [stored_bytes(self.spark, segment.under(self.path)) for segment in chain]
+            start = MAX_SEGMENTS - 1
+            while start > 0 and sizes[start - 1] <= 2 * sum(sizes[start:]):
+                start -= 1
+            self._fold(chain[start:])
+
+    def _fold(self, segments: list[_Segment]) -> None:
+        if len(segments) > 1:
+            folded = _Segment(segments[0].first, segments[-1].last)
+            self._write(self._current_rows(segments), folded)
+
+    def _write(self, rows: DataFrame, segment: _Segment) -> None:
         bucket, columns = self.buckets.name, self.schema.fieldNames()
         writer = F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(_WRITERS_PER_BUCKET))
-        placed = rows.select(*columns, self.buckets.of_row().alias(bucket), writer.alias("_writer"))
+        placed = rows.withColumns({bucket: self.buckets.of_row(), "_writer": writer})
         gathered = placed.hint("rebalance", bucket, "_writer").drop("_writer")
-        write_layer(gathered, version_folder(self.path, version), bucket)
+        write_layer(gathered, segment.under(self.path), bucket)
 
 
 class AppendTable(_VersionedTable):
@@ -133,25 +206,33 @@ class AppendTable(_VersionedTable):
 
     def append(self, rows: DataFrame, version: int) -> None:
         """Add ``rows`` as batch ``version``, unless that batch is already stored."""
-        if not self._is_replay(version):
-            self._write(rows, version)
+        chain = self._chain()
+        if not self._is_replay(version, chain):
+            self._add(rows.select(*self.schema.fieldNames()), version, chain)
 
-    def read(self) -> DataFrame:
-        """The rows of all complete batches."""
-        return self._read(self._folders())
+    def append_new(self, rows: DataFrame, key: str, version: int) -> None:
+        """Like ``append``, for those ``rows`` whose ``key`` no earlier batch had."""
+        with cached(rows):
+            # Narrowing the stored keys to the batch's first spares a large table its shuffle.
+            known = self.near(rows, before=version).join(rows, key, "semi")
+            self.append(rows.join(known, key, "anti"), version)
 
     def added_in(self, version: int) -> DataFrame:
         """The rows of one batch."""
-        return self._read(folder for folder in self._folders() if folder.version == version)
+        return self._read(self._batches(version - 1, version))
 
     def near(self, rows: DataFrame, before: int) -> DataFrame:
         """The rows of earlier batches that lie in the same buckets as ``rows``."""
-        return self._read(self._touched(self._folders(up_to=before - 1), rows))
+        chain = self._chain(before - 1)
+        return self._read(chain, self.buckets.touched_by(rows) if chain else ())
 
 
 @dataclass(frozen=True)
 class UpsertTable(_VersionedTable):
-    """A table with one row per key. A bucket's rows are those of the last version that has it."""
+    """A table with one row per key: that of the newest segment that has the key.
+
+    A batch stores only the rows that it really changes, each with the row that it replaces.
+    """
 
     keys: Sequence[str] = ("order_id",)
 
@@ -163,38 +244,47 @@ class UpsertTable(_VersionedTable):
             resolve: Reduces stored and new rows together to one row for each of the given keys.
             version: The batch's number, by default the next. A replayed batch is skipped.
         """
-        if version is None:
-            version = self.latest_version() + 1
-        elif self._is_replay(version):
+        chain, columns = self._chain(), self.schema.fieldNames()
+        version = _last_version(chain) + 1 if version is None else version
+        if self._is_replay(version, chain):
             return
-        current = self._current()
-        if not current:
-            self._write(rows, version)
+        if not chain:
+            self._add(rows.select(*columns), version, chain)
             return
-        with cached(rows):
-            stored = self._read(self._touched(current, rows))
-            self._write(self._merged(stored, rows, resolve), version)
-
-    def read(self) -> DataFrame:
-        """The table as of its last complete batch."""
-        return self._read(self._current())
-
-    def rewritten(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
-        """The buckets that differ between two versions, as they were in each."""
-        before, after = set(self._current(since)), set(self._current(until))
-        return self._read(sorted(before - after)), self._read(sorted(after - before))
-
-    def superseded_folders(self, keep_from: int) -> list[str]:
-        """The folders that no version from ``keep_from`` on needs, for a retention job."""
-        unused = set(self._folders(keep_from)) - set(self._current(keep_from))
-        return [folder.path for folder in sorted(unused)]
-
-    def _merged(self, stored: DataFrame, rows: DataFrame, resolve: Resolver) -> DataFrame:
-        """Resolve the keys of the batch, and carry all other stored rows over as they are."""
-        incoming = rows.select(*self.keys)
-        contested = join_null_safe(stored, incoming, self.keys, "semi").unionByName(rows)
-        resolved = resolve(contested, self.keys).select(*stored.columns)
-        return join_null_safe(stored, incoming, self.keys, "anti").unionByName(resolved)
-
-    def _current(self, version: int | None = None) -> list[_Folder]:
-        return list({folder.bucket: folder for folder in self._folders(version)}.values())
+        with cached(rows.select(*columns)) as batch, cached(self._matching(batch, chain)) as stored:
+            resolved = resolve(stored.unionByName(batch), self.keys).select(*columns)
+            replaced = stored.select(*self.keys, F.struct(*columns).alias("_before"))
+            paired = join_null_safe(resolved, replaced, self.keys, "left")
+            differs = ~F.col("_before").eqNullSafe(F.struct(*columns))
+            self._add(paired.where(differs), version, chain)
+
+    def changes(self, since: int, until: int) -> tuple[DataFrame, DataFrame]:
+        """The rows that the batches after ``since`` replaced, and the rows that they stored."""
+        schema = record(self.schema, _before=self.schema)
+        changed = self._read(self._batches(since, until), schema=schema)
+        return changed.where("_before IS NOT NULL").select("_before.*"), changed.drop("_before")
+
+    def _matching(self, batch: DataFrame, chain: list[_Segment]) -> DataFrame:
+        """The current rows of the keys in ``batch``."""
+        buckets, keys = self.buckets.touched_by(batch), batch.select(*self.keys)
+        parts = (self._read([segment], buckets) for segment in chain)
+        return self._newest([join_null_safe(part, keys, self.keys, "semi") for part in parts])
+
+    def _current_rows(self, chain: list[_Segment]) -> DataFrame:
+        """The oldest segment, which is most of the table, is only filtered by the others' keys."""
+        oldest, later = self._read(chain[:1]), chain[1:]
+        if not later:
+            return oldest
+        unchanged = join_null_safe(oldest, self._read(later).select(*self.keys), self.keys, "anti")
+        return unchanged.unionByName(self._newest([self._read([segment]) for segment in later]))
+
+    def _newest(self, parts: list[DataFrame]) -> DataFrame:
+        if len(parts) == 1:
+            return parts[0]
+        numbered = (part.withColumn("_part", F.lit(number)) for number, part in enumerate(parts))
+        together = reduce(DataFrame.unionByName, numbered)
+        return latest_row_per_key(together, self.keys, ["_part"]).drop("_part")
+
+
+def _last_version(chain: list[_Segment]) -> int:
+    return chain[-1].last if chain else NO_VERSION

@@ -95,9 +95,7 @@ class SilverAppender(StreamJob):
         return AppendTable(self.spark, path, silver_schema(self.rules), self.buckets)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        orders = to_silver(batch, self.rules)
-        known = self.silver.near(orders, before=batch_id)
-        self.silver.append(orders.join(known, "order_id", "anti"), batch_id)
+        self.silver.append_new(to_silver(batch, self.rules), "order_id", batch_id)
 
     def read(self) -> DataFrame:
         return self.silver.read()

@@ -69,8 +69,7 @@ class HourlyActivity(StreamJob):
             .select(*_COUNTED_UPDATE.fieldNames())
             .distinct()
         )
-        known = self.counted.near(updates, before=batch_id)
-        self.counted.append(updates.join(known, "update_id", "anti"), batch_id)
+        self.counted.append_new(updates, "update_id", batch_id)
         fresh = self.counted.added_in(batch_id).withColumns(
             {"update_count": F.lit(1), "update_value": F.col("net_revenue")}
         )

@@ -1,16 +1,26 @@
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from orderstrata import BusinessRules, read_gold
+from orderstrata import BusinessRules, gold_summary, read_gold, to_silver
 from orderstrata.plans import incremental
 from orderstrata.plans.incremental import IncrementalGold, MergedSilver
-from orderstrata.plans.sql import GOLD_INCREMENTAL_REFRESH, SILVER_UPSERT
+from orderstrata.plans.queries import silver_compaction
+from orderstrata.plans.sql import GOLD_INCREMENTAL_REFRESH, SILVER_COMPACTION_TOTALS, SILVER_UPSERT
 from orderstrata.schemas import ORDER_UPDATE
 from orderstrata.sources.tables import read_table
 from orderstrata.sources.versioned import Buckets
 from tests.awkward import awkward_tables
-from tests.support import assert_matches_sql, column, data_files, frame, order, update
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    column,
+    data_files,
+    frame,
+    order,
+    update,
+)
 
 HISTORY = [
     order(1, country="Stays"),
@@ -60,6 +70,40 @@ def test_merging_in_pieces_and_again_equals_a_rebuild(spark, awkward_data, tmp_p
     assert_matches_sql(read_gold(spark, shop.gold_path), GOLD_INCREMENTAL_REFRESH, awkward_data)
 
 
+def test_scattered_updates_write_only_their_own_rows_and_a_replay_none(spark, tmp_path):
+    def rows_on_disk(name: str) -> int:
+        return sum(pq.read_metadata(file).num_rows for file in (tmp_path / name).rglob("*.parquet"))
+
+    shop, changed = Shop(spark, tmp_path), range(0, 2400, 40)
+    shop.silver.load_history(frame(spark, [order(n, product=str(n % 80)) for n in range(2400)]))
+    shop.gold.publish(shop.gold_path)
+    for _ in range(2):
+        shop.refresh(*(update(n, n, hour=1, product=str(n % 80), quantity=2) for n in changed))
+        assert (rows_on_disk("silver"), rows_on_disk("totals")) == (2400 + 60, 80 + 2)
+
+    final = [order(n, product=str(n % 80), quantity=1 + (n in changed)) for n in range(2400)]
+    rebuilt = to_silver(frame(spark, final))
+    assert_same_rows(shop.silver.read().select(rebuilt.columns), rebuilt)
+    assert_same_rows(read_gold(spark, shop.gold_path), gold_summary(rebuilt))
+
+
+def test_compaction_leaves_one_stored_row_per_order_and_all_totals(spark, data_dir):
+    phases = silver_compaction(spark, data_dir).cache()
+    assert_matches_sql(phases.drop("stored_rows"), SILVER_COMPACTION_TOTALS, data_dir)
+    surplus = {row.phase: row.stored_rows - row.order_count for row in phases.collect()}
+    phases.unpersist()
+    assert min(surplus.values()) == surplus["compacted"] == 0
+
+
+def test_outdated_and_replayed_updates_change_nothing_after_compaction(shop):
+    shop.merge(update(2, 1, hour=2, quantity=2))
+    shop.silver.compact()
+    compacted = shop.silver.table.stored_rows().collect()
+    shop.refresh(update(2, 1, hour=2, quantity=2), update(1, 1, hour=1, quantity=9))
+    assert_same_rows(shop.silver.table.stored_rows(), compacted)
+    assert ("VELDORIA", 20) in shop.revenues()
+
+
 def test_only_changed_countries_are_rewritten_and_emptied_ones_vanish(shop):
     untouched = data_files(f"{shop.gold_path}/country=STAYS")
     changes = [

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from orderstrata import (
     IncompleteLayerError,
+    QualityError,
     gold_summary,
     read_gold,
     read_layer,
@@ -19,8 +20,8 @@ from orderstrata import (
 )
 from orderstrata.operators.survivors import latest_row_per_key
 from orderstrata.schemas import RAW_ORDER
+from orderstrata.sources import layers, versioned
 from orderstrata.sources.layers import clear_gold_country
-from orderstrata.sources.tables import MAX_SETTINGS_ROWS, settings_rows
 from orderstrata.sources.versioned import AppendTable, Buckets, UpsertTable
 from orderstrata.sources.workspace import materialise, shared_folder, work_scope
 from tests.support import assert_same_rows, column, data_files, frame, order
@@ -70,6 +71,42 @@ def test_countries_read_back_as_text(spark, tmp_path):
     assert stored_countries(spark, path, []) == []
 
 
+def test_a_failed_write_leaves_gold_as_it_was(spark, tmp_path):
+    path = f"{tmp_path}/gold"
+    write_gold(gold_of(spark, ["OLD"]), path)
+    failing = gold_of(spark, ["NEW"]).withColumn("units_sold", F.raise_error("stop").cast("long"))
+    with pytest.raises(PySparkException):
+        write_gold(failing, path)
+    assert stored_countries(spark, path) == ["OLD"]
+    assert [entry.name for entry in tmp_path.iterdir()] == ["gold"]
+
+
+@pytest.mark.parametrize("keep_others", [False, True])
+def test_a_country_too_long_for_a_folder_is_refused_in_time(spark, tmp_path, keep_others):
+    path, longest = f"{tmp_path}/gold", "/" * 81 + "ЖЖ"
+    write_gold(gold_of(spark, [longest]), path)
+    with pytest.raises(QualityError, match="folder name of 256 bytes"):
+        write_gold(gold_of(spark, ["NEW", longest + "X"]), path, keep_others)
+    assert stored_countries(spark, path) == [longest]
+
+
+def test_replaced_gold_is_kept_and_comes_back_if_the_swap_fails(spark, tmp_path, monkeypatch):
+    def fail_to_publish(spark, old, new, rename=layers.rename):
+        if ".staged-" in old:
+            raise OSError("storage is away")
+        rename(spark, old, new)
+
+    path = f"{tmp_path}/gold"
+    write_gold(gold_of(spark, ["FIRST"]), path)
+    write_gold(gold_of(spark, ["SECOND"]), path)
+    monkeypatch.setattr(layers, "rename", fail_to_publish)
+    with pytest.raises(OSError, match="away"):
+        write_gold(gold_of(spark, ["THIRD"]), path)
+    [earlier] = (tmp_path / "gold.earlier").iterdir()
+    assert stored_countries(spark, str(earlier)) == ["FIRST"]
+    assert stored_countries(spark, path) == ["SECOND"]
+
+
 def test_other_countries_files_are_never_opened(spark, tmp_path):
     write_gold(gold_of(spark, ["02", "2"]), f"{tmp_path}/gold")
     for file in (tmp_path / "gold" / "country=2").glob("*.parquet"):
@@ -116,11 +153,6 @@ def test_a_cluster_never_falls_back_to_a_local_folder():
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
 
 
-def test_an_oversized_rule_table_is_refused_and_not_cut(spark):
-    with pytest.raises(ValueError, match="at most"):
-        settings_rows(spark.range(MAX_SETTINGS_ROWS + 1))
-
-
 @pytest.fixture
 def table(spark, tmp_path) -> UpsertTable:
     table = UpsertTable(spark, f"{tmp_path}/table", RAW_ORDER, Buckets(span=10, count=4))
@@ -128,15 +160,44 @@ def table(spark, tmp_path) -> UpsertTable:
     return table
 
 
-def test_a_merge_rewrites_only_the_buckets_it_touches(spark, table):
-    table.merge(frame(spark, [order(2, quantity=5), order(41)]), largest_quantity)
+def test_a_merge_stores_only_the_rows_it_changes(spark, table):
+    table.merge(frame(spark, [order(1), order(2, quantity=5), order(41)]), largest_quantity)
     assert column(table.read(), "quantity") == {1: 1, 2: 5, 11: 1, 41: 1}
-    before, after = table.rewritten(since=0, until=1)
-    assert column(before, "quantity") == {1: 1, 2: 1}
-    assert column(after, "quantity") == {1: 1, 2: 5, 41: 1}
-    assert table.superseded_folders(keep_from=0) == []
-    [unused] = table.superseded_folders(keep_from=1)
-    assert unused.endswith("version=0/bucket_10x4=0")
+    before, after = table.changes(since=0, until=1)
+    assert column(before, "quantity") == {2: 1}
+    assert column(after, "quantity") == {2: 5, 41: 1}
+    assert table.stored_rows().count() == 5
+
+
+def test_a_merge_opens_only_the_buckets_it_touches(spark, table):
+    for file in Path(table.path).rglob("bucket_10x4=1/*.parquet"):
+        file.write_text("Damaged on purpose for this test.")
+    table.merge(frame(spark, [order(2, quantity=5)]), largest_quantity)
+
+
+def test_compaction_changes_nothing_for_readers_even_if_it_dies(spark, table):
+    table.merge(frame(spark, [order(2, quantity=5)]), largest_quantity)
+    table.compact()
+    Path(table.path, "series=0", "versions=0-1", "_SUCCESS").unlink()
+    assert column(table.read(), "quantity") == {1: 1, 2: 5, 11: 1}
+    table.compact()
+    assert column(table.stored_rows(), "quantity") == {1: 1, 2: 5, 11: 1}
+
+    table.merge(frame(spark, [order(2, quantity=3), order(11, quantity=2)]), largest_quantity)
+    assert column(table.changes(since=0, until=2)[1], "quantity") == {2: 5, 11: 2}
+    unused = table.superseded_folders(keep_from=2)
+    assert [Path(folder).name for folder in unused] == ["versions=0-0", "versions=1-1"]
+    assert not any(folder in file for folder in unused for file in table.read().inputFiles())
+
+
+def test_folding_spares_a_large_old_segment(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(versioned, "MAX_SEGMENTS", 2)
+    rows = spark.range(50_000).select(F.col("id").alias("order_id"), F.xxhash64("id").alias("load"))
+    table = AppendTable(spark, f"{tmp_path}/table", rows.schema)
+    for version, batch in enumerate([rows, rows.limit(1), rows.limit(2)]):
+        table.append(batch, version)
+    segments = {Path(file).parents[1].name for file in table.read().inputFiles()}
+    assert (segments, table.read().count()) == ({"versions=0-0", "versions=1-2"}, 50_003)
 
 
 def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, table):
@@ -148,7 +209,7 @@ def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, table):
 
 def test_files_of_an_unfinished_merge_are_ignored_and_then_replaced(spark, table):
     table.merge(frame(spark, [order(2, quantity=9)]), largest_quantity)
-    Path(table.path, "version=1", "_SUCCESS").unlink()
+    Path(table.path, "series=0", "versions=1-1", "_SUCCESS").unlink()
     assert column(table.read(), "quantity") == {1: 1, 2: 1, 11: 1}
     table.merge(frame(spark, [order(11, quantity=3)]), largest_quantity)
     assert column(table.read(), "quantity") == {1: 1, 2: 1, 11: 3}

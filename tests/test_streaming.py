@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from orderstrata import Layers, gold_summary, read_gold, read_order_csv, to_silver
 from orderstrata.operators.cleaning import clean_rows
 from orderstrata.operators.silver import with_revenue
+from orderstrata.sources import versioned
 from orderstrata.sources.layers import country_folder
 from orderstrata.sources.tables import TABLE_SCHEMAS, read_table, stream_table
-from orderstrata.sources.versioned import Buckets, UpsertTable
+from orderstrata.sources.versioned import MAX_SEGMENTS, Buckets, UpsertTable
 from orderstrata.streaming import sql
 from orderstrata.streaming.layers import (
     LiveGold,
@@ -90,6 +91,24 @@ def test_batching_and_a_replayed_batch_do_not_change_the_result(
     assert_matches_sql(feed.catch_up(batch_bytes=1), expected, awkward_data)
 
 
+def test_the_folders_that_a_batch_reads_stop_growing(spark, awkward_data, tmp_path, monkeypatch):
+    def process_and_count(job, batch, batch_id, process=SilverUpserter.process):
+        files = job.silver.stored_rows().inputFiles()
+        segments.append(len({Path(file).parents[1] for file in files}))
+        process(job, batch, batch_id)
+
+    updates, segments = awkward_tables()["order_updates"], []
+    monkeypatch.setattr(SilverUpserter, "process", process_and_count)
+    monkeypatch.setattr(versioned, "_VERSIONS_PER_SERIES", 7)
+    feed = Feed(spark, tmp_path, SilverUpserter)
+    for pieces in (range(20), range(20, 30)):
+        for piece in pieces:
+            feed.land(updates[piece::30])
+        silver = feed.catch_up(batch_bytes=1)
+    assert (len(segments), max(segments)) == (30, MAX_SEGMENTS)
+    assert_matches_sql(silver, sql.STREAM_SILVER_UPSERT, awkward_data)
+
+
 def test_a_batch_that_died_between_its_tables_is_completed(spark, tmp_path, monkeypatch):
     def die(*arguments):
         raise OSError("stopped for this test")
