@@ -58,13 +58,14 @@ def parse_arguments(argv: Sequence[str] | None = None) -> Namespace:
     parser.add_argument("--master", help="Spark master; by default that of spark-submit, or local")
     subparsers = parser.add_subparsers(dest="command", required=True)
     option_groups = {
-        commands.run: [_source, _layers, _rules],
-        commands.staged: [_source, _layers, _rules, _restarts],
-        commands.stage: [_stage_name, _source, _layers, _rules],
+        commands.run: [_source, _layers, _rules, _report],
+        commands.staged: [_source, _layers, _rules, _report, _stage_options, _restarts],
+        commands.stage: [_stage_name, _source, _layers, _rules, _report, _stage_options],
         commands.quarantine: [_layers, _out, _rules],
         commands.reprocess: [_data, _layers, _out],
-        commands.daily: [_data, _first_day, _layers, _rules],
+        commands.daily: [_data, _first_day, _layers, _rules, _report],
         commands.merge: [_data, _first_day, _layers, _rules, _buckets],
+        commands.compact: [_layers, _rules, _buckets],
         commands.stream: [_stream_source, _layers, _interval, _rules, _buckets],
         commands.follow: [_stream_job, _data, _interval, _rules, _buckets],
         commands.query: [_query_name, _data, _out],
@@ -129,6 +130,17 @@ def _rules(command: ArgumentParser) -> None:
     rules.add_argument("--min-rows", type=int, default=STANDARD_RULES.min_silver_rows)
 
 
+def _report(command: ArgumentParser) -> None:
+    command.add_argument("--report", help="Parquet folder for what each check observed")
+
+
+def _stage_options(command: ArgumentParser) -> None:
+    command.add_argument(
+        "--require-completed", action="store_true", help="keep Gold if no order is completed"
+    )
+    command.add_argument("--origin", help="name of this delivery, to be noted in each layer")
+
+
 def _restarts(command: ArgumentParser) -> None:
     command.add_argument("--resume", action="store_true", help="finish the last run")
     command.add_argument("--retries", type=int, default=RETRIES)

@@ -5,12 +5,13 @@ from argparse import Namespace
 from pyspark.sql import DataFrame, SparkSession
 
 from orderstrata.catalog import named_queries
-from orderstrata.plans.daily import run_daily
+from orderstrata.errors import QualityError
+from orderstrata.plans.daily import DayReport, run_daily
 from orderstrata.plans.incremental import IncrementalLayers
 from orderstrata.plans.layered import run_layers
 from orderstrata.plans.quarantine import transform_with_quarantine
 from orderstrata.plans.reprocess import store_gold_by_rule_set
-from orderstrata.plans.stages import run_stage, run_stages
+from orderstrata.plans.stages import StageOptions, run_stage, run_stages
 from orderstrata.rules import BusinessRules
 from orderstrata.schemas import RAW_ORDER
 from orderstrata.sources.landing import read_landed_orders
@@ -40,8 +41,8 @@ STREAM_JOBS = {
 
 def run(spark: SparkSession, options: Namespace) -> dict:
     """Take CSV files to Gold, checking Silver before it is published."""
-    reader = READERS[options.layout]
-    return run_layers(spark, options.source, _layers(options), _rules(options), reader)
+    layers, reader = _layers(options), READERS[options.layout]
+    return run_layers(spark, options.source, layers, _rules(options), reader, options.report)
 
 
 def staged(spark: SparkSession, options: Namespace) -> dict:
@@ -52,6 +53,7 @@ def staged(spark: SparkSession, options: Namespace) -> dict:
         _layers(options),
         _rules(options),
         READERS[options.layout],
+        _stage_options(options),
         resume=options.resume,
         retries=options.retries,
         retry_delay_seconds=options.retry_delay,
@@ -60,8 +62,15 @@ def staged(spark: SparkSession, options: Namespace) -> dict:
 
 def stage(spark: SparkSession, options: Namespace) -> dict:
     """Run one stage from the stored layers."""
-    reader = READERS[options.layout]
-    return run_stage(options.name, spark, options.source, _layers(options), _rules(options), reader)
+    return run_stage(
+        options.name,
+        spark,
+        options.source,
+        _layers(options),
+        _rules(options),
+        READERS[options.layout],
+        _stage_options(options),
+    )
 
 
 def quarantine(spark: SparkSession, options: Namespace) -> dict:
@@ -84,10 +93,10 @@ def daily(spark: SparkSession, options: Namespace) -> dict:
     The command fails only if the newest export does, since dashboards are then out of date.
     """
     exports = _since(options, read_table(spark, options.data, "daily_exports"), "export_date")
-    days = run_daily(exports, _layers(options), _rules(options))
+    days = run_daily(exports, _layers(options), _rules(options), options.report)
     if days and days[-1].failure:
         raise days[-1].failure
-    return {str(day.export_date): day.counts or {"failed": day.failure.facts()} for day in days}
+    return {str(day.export_date): _outcome(day) for day in days}
 
 
 def merge(spark: SparkSession, options: Namespace) -> dict:
@@ -99,6 +108,14 @@ def merge(spark: SparkSession, options: Namespace) -> dict:
     return {"silver_version": layers.silver.table.latest_version()}
 
 
+def compact(spark: SparkSession, options: Namespace) -> dict:
+    """Rewrite a merged Silver without its superseded rows and small files."""
+    silver = IncrementalLayers(spark, options.layers, _rules(options), _buckets(options)).silver
+    before = silver.table.stored_rows().count()
+    silver.compact()
+    return {"rows_before": before, "rows_after": silver.table.stored_rows().count()}
+
+
 def stream(spark: SparkSession, options: Namespace) -> dict:
     """Take CSV files through all three layers as they land."""
     streams = stream_layers(
@@ -122,6 +139,16 @@ def query(spark: SparkSession, options: Namespace) -> dict:
     return {"rows": write_layer(named_queries()[options.name](spark, options.data), options.out)}
 
 
+def _outcome(day: DayReport) -> dict:
+    if isinstance(day.failure, QualityError):
+        return {"failed": day.failure.facts()}
+    return day.counts or {"failed": {"error": str(day.failure)}}
+
+
+def _stage_options(options: Namespace) -> StageOptions:
+    return StageOptions(options.require_completed, options.report, options.origin)
+
+
 def _since(options: Namespace, rows: DataFrame, sent: str) -> DataFrame:
     return rows if options.since is None else rows.where(rows[sent] >= options.since)
 

@@ -5,8 +5,12 @@ Each stores its layers in a new folder under ``spark.checkpoint.dir`` and return
 
 import logging
 from collections.abc import Sequence
+from datetime import date, timedelta
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderstrata.changes.exports import order_sightings
 from orderstrata.errors import QualityError
@@ -25,6 +29,7 @@ from orderstrata.sources.workspace import new_work_folder
 log = logging.getLogger(__name__)
 
 DASHBOARD_COUNTRIES = ("VELDORIA", "MARNESK/SOUTH", "02")
+COMPACTION_DAY = date(2025, 2, 1)
 
 
 def transform_stage(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,6 +162,30 @@ def daily_run_last_good_gold(spark: SparkSession, data_dir: str) -> DataFrame:
     return daily.last_good_gold(spark, layers)
 
 
+def run_check_log(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each check observed in the run on each export, as the runs stored it.
+
+    This is the evidence of why Gold was published or refused. A day's lines end with the check
+    that stopped it, or else with the number of completed orders.
+    """
+    folder = new_work_folder(spark, "daily")
+    exports, log_path = read_table(spark, data_dir, "daily_exports"), f"{folder}/check-log"
+    days = daily.run_daily(exports, Layers.under(folder), log_path=log_path)
+    lines = daily.read_check_log(spark, log_path) if days else no_rows(spark, daily.CHECK_LOG)
+    return lines.drop("stops_run")
+
+
+def scheduled_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each scheduled stage ended on each export, and which export its layer then held.
+
+    The load stage refuses a day without completed orders. After a failed day the layers are from
+    different exports, which this history shows.
+    """
+    layers = Layers.under(new_work_folder(spark, "scheduled"))
+    exports = read_table(spark, data_dir, "daily_exports")
+    return daily.run_scheduled(exports, layers, require_completed=True, retry_delay_seconds=0)
+
+
 def bronze_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
     """When and in how many forms each order was seen, from an archive of all exports.
 
@@ -182,6 +211,29 @@ def silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return silver.read().drop("updated_at")
 
 
+def silver_compaction(spark: SparkSession, data_dir: str, day: date = COMPACTION_DAY) -> DataFrame:
+    """Silver's orders and stored rows before a compaction, after it, and after a further merge.
+
+    The updates sent before ``day`` are merged ten days at a time. Compaction leaves one stored row
+    per order and changes no other figure.
+    """
+    updates, sent = read_table(spark, data_dir, "order_updates"), F.col("sent_at")
+    silver = MergedSilver(spark, new_work_folder(spark, "merged-silver"))
+    silver.load_history(raw_history(spark, data_dir))
+    cuts = [day - timedelta(days) for days in (20, 10, 0)]
+    silver.merge(updates.where(sent < cuts[0]))
+    for start, end in pairwise(cuts):
+        silver.merge(updates.where((sent >= start) & (sent < end)))
+
+    phases = {"merged": silver.describe()}
+    silver.compact()
+    phases["compacted"] = silver.describe()
+    silver.merge(updates.where(sent >= day))
+    phases["resumed"] = silver.describe()
+    named = (figures.select(F.lit(phase).alias("phase"), "*") for phase, figures in phases.items())
+    return reduce(DataFrame.unionByName, named)
+
+
 def gold_incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gold stored from the order history, after rewriting the countries that the feed changes.
 

@@ -8,6 +8,7 @@ from orderstrata.operators.sql import (
     ORDER,
     SILVER,
     VALID_STATUS,
+    VALID_UPDATES,
     gold,
     least,
     silver,
@@ -150,6 +151,41 @@ DAILY_RUN_LAST_GOOD_GOLD = f"""
         SELECT * FROM {DAILY_SILVER} WHERE export_date = (SELECT max(export_date) FROM published))
     SELECT * FROM {stored_gold("last_good", "export_date, country, product, category")}"""
 
+RUN_CHECK_LOG = f"""
+    WITH checks(check_no, check_name, column_name) AS (VALUES
+        (1, 'min_rows', NULL), (2, 'not_null', 'order_id'), (3, 'not_null', 'customer_id'),
+        (4, 'not_null', 'product'), (5, 'not_null', 'status'), (6, 'unique', 'order_id'),
+        (7, 'allowed_values', 'status'), (8, 'non_negative', 'net_revenue'),
+        (9, 'has_completed', 'status'))
+    SELECT export_date, checks.*,
+        CASE check_no
+            WHEN 1 THEN silver_rows WHEN 8 THEN negative_rows WHEN 9 THEN completed_rows ELSE 0
+        END AS observed,
+        CASE check_no
+            WHEN 1 THEN observed >= 100 WHEN 9 THEN observed > 0 ELSE observed = 0
+        END AS passed
+    FROM ({DAILY_RUN_OUTCOMES}) JOIN checks
+        ON check_no <= CASE outcome WHEN 'min_rows' THEN 1 WHEN 'non_negative' THEN 8 ELSE 9 END"""
+
+SCHEDULED_RUN_HISTORY = f"""
+    WITH days AS (
+        SELECT *, outcome IN ('min_rows', 'non_negative') AS check_failed,
+            last_value(gold_rows IGNORE NULLS) OVER so_far AS stored_gold,
+            max(export_date) FILTER (outcome = 'published') OVER so_far AS gold_export
+        FROM ({DAILY_RUN_OUTCOMES}) WINDOW so_far AS (ORDER BY export_date))
+    SELECT export_date, 'extract' AS stage, 'succeeded' AS state, source_rows AS stored_rows,
+        export_date AS stored_export
+    FROM days
+    UNION ALL SELECT export_date, 'transform', 'succeeded', silver_rows, export_date FROM days
+    UNION ALL
+    SELECT export_date, 'check', if(check_failed, 'failed', 'succeeded'), silver_rows, export_date
+    FROM days
+    UNION ALL
+    SELECT export_date, 'load',
+        if(check_failed, 'skipped', if(outcome = 'published', 'succeeded', 'failed')),
+        stored_gold, gold_export
+    FROM days"""
+
 BRONZE_AUDIT_TRAIL = f"""
     SELECT order_id, min(export_date) AS first_export, max(export_date) AS last_export,
         count(DISTINCT export_date) AS export_count, count(*) AS row_count,
@@ -164,6 +200,23 @@ SILVER_UPSERT = f"""
     UNION ALL
     SELECT *, NULL, 'untouched' FROM history WHERE order_id NOT IN (SELECT order_id FROM newest)"""
 
+# How many rows are stored depends on the batches, so that column is left out.
+SILVER_COMPACTION_TOTALS = f"""
+    WITH phases(phase, sent_before) AS (VALUES
+        ('merged', DATE '2025-02-01'), ('compacted', DATE '2025-02-01'),
+        ('resumed', DATE 'infinity')),
+    versions AS (
+        SELECT order_id, net_revenue, update_id, updated_at, sent_at FROM {VALID_UPDATES}
+        UNION ALL SELECT order_id, net_revenue, NULL, NULL, DATE '-infinity' FROM {SILVER}),
+    newest AS (
+        SELECT * FROM phases LEFT JOIN versions ON sent_at < sent_before
+        QUALIFY row_number() OVER (
+            PARTITION BY phase, order_id
+            ORDER BY updated_at DESC NULLS LAST, update_id DESC NULLS LAST) = 1)
+    SELECT phase, count(order_id) AS order_count, count(update_id) AS updated_orders,
+        {total("net_revenue")} AS net_revenue
+    FROM newest GROUP BY phase"""
+
 GOLD_INCREMENTAL_REFRESH = f"SELECT * FROM {stored_gold(f'({SILVER_UPSERT})')}"
 
 ALL_CHANNELS_GOLD = f"""

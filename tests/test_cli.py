@@ -40,6 +40,19 @@ def test_a_failed_check_has_an_exit_status_of_its_own(command, paths):
     assert command(f"stage check {paths}") == (cli.CHECK_FAILED, {"failed": failed})
 
 
+@pytest.mark.parametrize(("name", "checks"), [("run", 9), ("staged --require-completed", 6)])
+def test_a_source_without_completed_orders_keeps_gold_and_leaves_a_report(
+    spark, tmp_path, command, paths, name, checks
+):
+    line = f"{name} {paths} --min-rows 1 --report {tmp_path}/report"
+    assert command(line)[0] == 0
+    write_csv(tmp_path / "source" / "orders.csv", [order(3, status="Pending")])
+    assert command(line)[0] == cli.CHECK_FAILED
+    assert read_gold(spark, f"{tmp_path}/layers/gold").count() == 1
+    report = sorted(read_layer(spark, f"{tmp_path}/report").collect())
+    assert report[-1] == (checks, "has_completed", "status", 0, False, True)
+
+
 @pytest.mark.parametrize("layout", ["header", "landing"])
 def test_columns_can_be_matched_by_name(spark, tmp_path, command, layout):
     row = {"note": "gift"} | dict(reversed(order(1).items()))
@@ -83,6 +96,12 @@ def test_merging_loads_the_history_once_and_can_skip_old_updates(spark, tmp_path
     assert column(gold, "order_count", by="country") == {"VELDORIA": 3}
 
 
+def test_compaction_runs_alone(tmp_path, command):
+    data = write_tables(tmp_path, raw_orders=[order(1)], order_updates=[update(1, 1, hour=0)])
+    command(f"merge --data {data} --layers {tmp_path}/to")
+    assert command(f"compact --layers {tmp_path}/to") == (0, {"rows_before": 2, "rows_after": 1})
+
+
 def test_a_streaming_job_catches_up_and_stores_its_result(tmp_path, command):
     data = write_tables(tmp_path, order_updates=[update(1, 1, hour=1), update(2, 1, hour=2)])
     line = f"follow silver-upsert --data {data} --folder {tmp_path}/job --out {tmp_path}/out"
