@@ -9,6 +9,7 @@ from orderstrata.functions.money import total_amount
 from orderstrata.functions.text import differing_fields, first_label
 from orderstrata.operators.cleaning import clean_orders
 from orderstrata.operators.gold import GOLD_KEYS, completed_orders
+from orderstrata.operators.lookup import join_null_safe
 from orderstrata.operators.silver import to_silver
 from orderstrata.rules import STANDARD_RULES, BusinessRules
 from orderstrata.schemas import ORDER_COLUMNS, TOTAL_AMOUNT
@@ -144,10 +145,17 @@ def value_drift(exports: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def order_sightings(archive: DataFrame) -> DataFrame:
     """When, how often and in how many raw forms each order id occurs in an archive of exports."""
-    return archive.groupBy("order_id").agg(
-        F.min("export_date").alias("first_export"),
-        F.max("export_date").alias("last_export"),
-        F.count_distinct("export_date").alias("export_count"),
-        F.count("*").alias("row_count"),
-        F.count_distinct(F.struct(*ORDER_COLUMNS)).alias("version_count"),
+    sightings = (
+        archive.groupBy("order_id", "export_date")
+        .count()
+        .groupBy("order_id")
+        .agg(
+            F.min("export_date").alias("first_export"),
+            F.max("export_date").alias("last_export"),
+            F.count("*").alias("export_count"),
+            F.sum("count").alias("row_count"),
+        )
     )
+    forms = archive.select(*ORDER_COLUMNS).distinct()
+    versions = forms.groupBy("order_id").agg(F.count("*").alias("version_count"))
+    return join_null_safe(sightings, versions, ["order_id"], "inner")

@@ -30,14 +30,20 @@ def timed_updates(updates: DataFrame, rules: BusinessRules = STANDARD_RULES) ->
 def silver_as_known_at(
     moment: datetime, history: DataFrame, updates: DataFrame, rules: BusinessRules = STANDARD_RULES
 ) -> DataFrame:
-    """Silver from the raw ``history`` and only those updates that were sent before ``moment``.
+    """Silver as it was known at ``moment``, from the raw ``history`` and the feed that follows it.
 
     This reproduces what a report showed at the time, before later corrections. ``update_id``
     names the update that a row came from, if any.
+
+    Once the feed has sent anything, the history is complete. For an earlier moment, only its orders
+    that are dated before that day are returned. The history doesn't tell when an undated order
+    arrived, so those are left out, nor how an order changed, so each has its last recorded state.
     """
     sent = updates.where(F.col("sent_at") < F.lit(moment.isoformat()).cast("timestamp_ntz"))
     changed = newest_updates(sent, rules).drop("updated_at")
-    unchanged = to_silver(history, rules).join(changed, "order_id", "anti")
+    feed_had_begun = sent.agg(F.count("*") > 0).scalar()
+    known = to_silver(history, rules).where(feed_had_begun | (F.col("order_date") < moment.date()))
+    unchanged = known.join(changed, "order_id", "anti")
     return unchanged.unionByName(changed, allowMissingColumns=True)
 
 

@@ -116,4 +116,6 @@ SILVER_AS_OF = f"""
             PARTITION BY order_id ORDER BY updated_at DESC NULLS LAST, update_id DESC) = 1)
     SELECT {ORDER}, total_revenue, discount, net_revenue, update_id FROM changed
     UNION ALL
-    SELECT *, NULL FROM {SILVER} WHERE order_id NOT IN (SELECT order_id FROM changed)"""
+    SELECT *, NULL FROM {SILVER}
+    WHERE order_id NOT IN (SELECT order_id FROM changed)
+        AND least(order_date, (SELECT min(sent_at) FROM order_updates)) < '2025-02-01'"""

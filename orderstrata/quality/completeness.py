@@ -1,19 +1,26 @@
 """Signs that orders were lost or altered on their way, which no check on the rows at hand sees."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from orderstrata.functions.text import differing_fields
+from orderstrata.functions.text import differing_fields, first_label
 from orderstrata.operators.running import SlicedWindow
+from orderstrata.rules import CANCELLED, COMPLETED, PENDING, PLACEHOLDER_ORDER_IDS
 from orderstrata.schemas import ORDER_COLUMNS
 
 
-def id_gaps(rows: DataFrame, key: str = "order_id") -> DataFrame:
+def id_gaps(
+    rows: DataFrame, key: str = "order_id", placeholders: Collection[int] = PLACEHOLDER_ORDER_IDS
+) -> DataFrame:
     """The runs of numbers that are missing between the least and the greatest ``key``.
 
-    A source that numbers its orders consecutively has lost exactly these.
+    A source that numbers its orders consecutively has lost exactly these. The ``placeholders``
+    stand for an unknown id and are no part of that numbering.
     """
-    ids = rows.select(F.col(key).alias("id")).dropna().distinct()
+    numbered = rows.select(F.col(key).alias("id")).dropna()
+    ids = numbered.where(~F.col("id").isin(list(placeholders))).distinct()
     ascending = SlicedWindow.of(ids, ["id"]).running(maxima_before={"previous": F.col("id")})
     # The distance between two 64-bit numbers may not fit in one.
     missing = F.col("id").cast("decimal(19,0)") - F.col("previous") - 1
@@ -27,13 +34,22 @@ def id_gaps(rows: DataFrame, key: str = "order_id") -> DataFrame:
 def mismatched_orders(silver: DataFrame, records: DataFrame, *within: str) -> DataFrame:
     """The orders of ``silver`` that another source's Silver, ``records``, lacks or contradicts.
 
-    ``finding`` is ``missing`` or ``different``. The net revenue on either side shows what is at
-    stake. Orders that only ``records`` has give no row, as it may cover a longer time. The
-    ``within`` columns tell batches of ``silver`` apart and are kept.
+    ``finding`` is ``missing`` or ``different``, or else ``settled`` for the harmless case of a
+    pending order that ``records`` has as completed or cancelled and otherwise the same. The net
+    revenue on either side shows what is at stake. Orders that only ``records`` has give no row, as
+    it may cover a longer time. The ``within`` columns tell batches of ``silver`` apart.
     """
     values = F.struct(*ORDER_COLUMNS, "net_revenue")
     found, recorded = F.col("found"), F.col("recorded")
     differing = differing_fields(found, recorded, ORDER_COLUMNS)
+    settled = (found["status"] == PENDING) & recorded["status"].isin(COMPLETED, CANCELLED)
+    finding = first_label(
+        {
+            "missing": recorded.isNull(),
+            "settled": settled & (differing == "status"),
+            "different": F.lit(True),
+        }
+    )
     return (
         silver.select(*within, "order_id", values.alias("found"))
         .join(records.select("order_id", values.alias("recorded")), "order_id", "left")
@@ -41,7 +57,7 @@ def mismatched_orders(silver: DataFrame, records: DataFrame, *within: str) -> Da
         .select(
             *within,
             "order_id",
-            F.when(recorded.isNull(), "missing").otherwise("different").alias("finding"),
+            finding.alias("finding"),
             F.when(recorded.isNotNull(), differing).alias("differing_columns"),
             found["net_revenue"].alias("net_revenue"),
             recorded["net_revenue"].alias("recorded_net_revenue"),

@@ -262,7 +262,9 @@ PRICE_OUTLIERS = f"""
 ORDER_ID_GAPS = """
     SELECT previous + 1 AS first_missing, order_id - 1 AS last_missing,
         (order_id::HUGEINT - previous - 1)::DECIMAL(20, 0) AS missing_ids
-    FROM (SELECT order_id, lag(order_id) OVER (ORDER BY order_id) AS previous FROM raw_orders)
+    FROM (
+        SELECT order_id, lag(order_id) OVER (ORDER BY order_id) AS previous
+        FROM raw_orders WHERE order_id <> 0)
     WHERE missing_ids > 0"""
 
 _CONTRADICTED = ", ".join(
@@ -270,8 +272,13 @@ _CONTRADICTED = ", ".join(
 )
 
 EXPORT_HISTORY_MISMATCHES = f"""
-    SELECT export_date, order_id, if(recorded.status IS NULL, 'missing', 'different') AS finding,
-        if(finding = 'different', concat_ws(',', {_CONTRADICTED}), NULL) AS differing_columns,
+    SELECT export_date, order_id,
+        CASE
+            WHEN recorded.status IS NULL THEN 'missing'
+            WHEN found.status = 'PENDING' AND concat({_CONTRADICTED}) = 'status' THEN 'settled'
+            ELSE 'different'
+        END AS finding,
+        if(finding <> 'missing', concat_ws(',', {_CONTRADICTED}), NULL) AS differing_columns,
         found.net_revenue, recorded.net_revenue AS recorded_net_revenue
     FROM {DAILY_SILVER} AS found LEFT JOIN {SILVER} AS recorded USING (order_id)
     WHERE differing_columns IS DISTINCT FROM ''"""

@@ -9,6 +9,9 @@ COMPLETED = "COMPLETED"
 PENDING = "PENDING"
 CANCELLED = "CANCELLED"
 
+# What the source sends as the id of an order whose id it doesn't know.
+PLACEHOLDER_ORDER_IDS = (0,)
+
 
 @dataclass(frozen=True)
 class BusinessRules:
