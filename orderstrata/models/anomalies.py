@@ -26,6 +26,8 @@ _SIGNALS = {
     "category_for_product": _Signal("product", "category"),
     "quantity_for_customer": _Signal("customer_id", "quantity"),
     "country_for_customer": _Signal("customer_id", "country"),
+    "country_for_product": _Signal("product", "country"),
+    "product_for_customer": _Signal("customer_id", "product"),
 }
 # Amounts are judged by their band, and other traits by their value.
 _AMOUNTS = ("unit_price", "quantity")

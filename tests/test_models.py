@@ -205,7 +205,10 @@ def test_ordinary_values_in_the_wrong_mix_stand_out(spark):
         pencils | {"customer_id": 2, "country": "Marnesk"},
         sofa | {"country": "Veldoria"},
     ]
-    harmless = [pencils | {"unit_price": pencils["unit_price"] + 1}, sofa | {"quantity": None}]
+    harmless = [
+        pencils | {"unit_price": pencils["unit_price"] + 1},
+        sofa | {"quantity": None, "customer_id": 3},
+    ]
     scores = score_anomalies(silver_of(spark, odd + harmless + [pencils, sofa] * 50))
     assert column(scores.where("anomaly_score > 0"), "main_reason") == {
         0: "price_for_product",
@@ -216,6 +219,22 @@ def test_ordinary_values_in_the_wrong_mix_stand_out(spark):
     }
 
 
+def test_a_product_in_the_wrong_country_or_basket_stands_out(spark):
+    skis = [order(0, product="Ski", customer_id=n, country="Alpine") for n in range(100, 300)]
+    guest = [order(0, product=f"Item {n % 9}", country=f"Land {n % 5}") for n in range(180)]
+    office = [order(0, product="Item 0", customer_id=2, country=f"Land {n % 5}") for n in range(50)]
+    odd = [
+        order(0, product="Ski", customer_id=3, country="Desert"),
+        order(0, product="Item 1", customer_id=2, country="Land 1"),
+    ]
+    rare_for_guest = [order(0, product="Ski", country="Alpine")]
+    scores = score_anomalies(silver_of(spark, odd + rare_for_guest + skis + guest + office))
+    assert column(scores.where("anomaly_score > 0"), "main_reason") == {
+        0: "country_for_product",
+        1: "product_for_customer",
+    }
+
+
 def test_an_account_that_buys_everywhere_has_no_unusual_country(spark):
     countries = ["A", "B", "C"] * 20 + ["Seldom"]
     scores = score_anomalies(silver_of(spark, [order(0, country=name) for name in countries]))
