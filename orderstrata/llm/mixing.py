@@ -14,8 +14,11 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StringType
 
 from orderstrata.operators.lookup import join_lookup
+from orderstrata.schemas import record
+from orderstrata.sources.tables import literal_rows
 from orderstrata.sources.workspace import materialise
 
 # The number of the source that gets each slot of a period. The inner aggregate has one element and
@@ -40,11 +43,9 @@ aggregate(
 
 def fixed_shares(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
     """Target weights as whole numbers, such as ``{"web": 70, "books": 20, "code": 10}``."""
-    rows = (
-        F.struct(F.lit(source).cast("string").alias("source"), F.lit(share).alias("share"))
-        for source, share in shares.items()
-    )
-    return spark.range(1).select(F.inline(F.array(*rows)))
+    if not all(isinstance(share, int) for share in shares.values()):
+        raise ValueError("Shares must be whole numbers, such as percentages.")
+    return literal_rows(spark, list(shares.items()), record(source=StringType(), share=LongType()))
 
 
 def temperature_shares(docs: DataFrame, exponent: float = 0.7, resolution: int = 1000) -> DataFrame:
