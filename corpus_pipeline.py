@@ -18,7 +18,7 @@ from orderstrata.llm.language import fit_language_model, keep_identified
 from orderstrata.llm.mixing import mix_sources, temperature_shares
 from orderstrata.llm.simhash import drop_near_duplicates
 from orderstrata.session import job_session
-from orderstrata.sources.workspace import materialise, work_scope
+from orderstrata.sources.workspace import new_work_folder, work_scope
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +59,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, storing each one's result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = materialise(stage(spark, docs, sf_dir), name)
+        path = new_work_folder(spark, name)
+        # What a stage stores on its way is removed as soon as its result is written.
+        with work_scope(spark):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        docs = spark.read.parquet(path)
     return docs
 
 
