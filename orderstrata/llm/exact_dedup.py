@@ -188,17 +188,28 @@ class StreamingDeduplicator:
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """The rows, with all their columns, that a ``StreamingDeduplicator`` keeps.
 
-    A locator needs a file, so ``docs`` is first stored in the shared folder.
+    A locator needs a file. So unless ``docs`` is a Parquet folder just as it was read, it is first
+    stored in the shared folder.
     """
     spark = docs.sparkSession
-    folder = new_work_folder(spark, "exact-dedup")
-    docs.write.parquet(f"{folder}/documents")
-    id_type = docs.schema["doc_id"].dataType
-    deduplicator = StreamingDeduplicator(spark, f"{folder}/documents", folder, id_type)
+    folder, source = new_work_folder(spark, "exact-dedup"), _parquet_path(docs)
+    if source is None:
+        source = f"{folder}/documents"
+        docs.write.parquet(source)
+    deduplicator = StreamingDeduplicator(spark, source, folder, docs.schema["doc_id"].dataType)
     deduplicator.start().awaitTermination()
     return deduplicator.kept_rows(docs.schema)
 
 
+def _parquet_path(docs: DataFrame) -> str | None:
+    """The path that ``docs`` reads, if it is a bare scan of one without partition folders."""
+    plan = docs._jdf.queryExecution().analyzed()
+    if plan.nodeName() != "LogicalRelation" or str(plan.relation()) != "parquet":
+        return None
+    path = plan.relation().options().get("path")
+    return path.get() if path.isDefined() and plan.relation().partitionSchema().isEmpty() else None
+
+
 def _normalised_text() -> Column:
     return F.regexp_replace(F.coalesce("text", F.lit("")), _WHITE_SPACE, " ")
 
