@@ -23,23 +23,29 @@ _SAMPLED_SHARE = 0.01
 
 
 def join_lookup(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", salt: bool = True
 ) -> DataFrame:
     """Join ``rows`` to ``lookup``, which is stored first so that its real size is known.
 
     Args:
         how: One of ``inner``, ``left``, ``semi`` and ``anti``.
+        salt: Whether to look for hot keys, which takes a pass over ``rows``. Keys that identify
+            their rows don't need it.
     """
     written = Observation()
     stored = materialise(lookup.observe(written, _bytes_in_memory(lookup)), "lookup")
-    return _join(rows, stored, written.get["bytes"], keys, how)
+    if written.get["bytes"] <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(stored), keys, how)
+    return (_join_salted if salt else join_null_safe)(rows, stored, keys, how)
 
 
 def join_stored_lookup(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Like ``join_lookup``, for a lookup that is read straight from files."""
-    return _join(rows, lookup, lookup.agg(_bytes_in_memory(lookup)).first().bytes, keys, how)
+    if lookup.agg(_bytes_in_memory(lookup)).first().bytes <= MAX_BROADCAST_BYTES:
+        return join_null_safe(rows, F.broadcast(lookup), keys, how)
+    return _join_salted(rows, lookup, keys, how)
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -49,12 +55,7 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), matches, how).drop(*renamed.values())
 
 
-def _join(
-    rows: DataFrame, lookup: DataFrame, lookup_bytes: int, keys: Sequence[str], how: str
-) -> DataFrame:
-    if lookup_bytes <= MAX_BROADCAST_BYTES:
-        return join_null_safe(rows, F.broadcast(lookup), keys, how)
-
+def _join_salted(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     # The cast makes equal keys hash alike even where the lookup's types are wider.
     types = dict(rows.dtypes)
     digest = F.xxhash64(*(F.col(key).try_cast(types[key]) for key in keys))
@@ -82,8 +83,9 @@ def _hot_keys(digests: DataFrame) -> DataFrame:
     parts = max(_MIN_PARTS, _PARTS_PER_TASK * tasks)
     counts = materialise(digests.sample(_SAMPLED_SHARE, seed=0).groupBy("_digest").count(), "keys")
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    salts = F.least("count", F.ceil(share * parts)).cast("int").alias("_salts")
-    return counts.select("_digest", salts).where(F.col("_salts") > 1)
+    salts = F.ceil(F.least(share * parts, F.col("count") / _SAMPLED_SHARE)).cast("int")
+    recurring = counts.where(F.col("count") > 1).select("_digest", salts.alias("_salts"))
+    return recurring.where(F.col("_salts") > 1)
 
 
 def _hashable(rows: DataFrame) -> list[Column]:
