@@ -31,7 +31,8 @@ def document_key() -> list[Column]:
 def join_documents(docs: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     """The rows of ``docs`` whose ``DOCUMENT_KEY`` is (``semi``) or isn't (``anti``) in ``keys``."""
     packed = docs.select(F.struct("*").alias("row"), *document_key())
-    return join_lookup(packed, keys.select(*DOCUMENT_KEY), DOCUMENT_KEY, how).select("row.*")
+    joined = join_lookup(packed, keys.select(*DOCUMENT_KEY), DOCUMENT_KEY, how, salt=False)
+    return joined.select("row.*")
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:

@@ -109,7 +109,7 @@ def flag_contaminated(
         )
     )
     return (
-        join_lookup(docs.select(*document_key()), worst, DOCUMENT_KEY, "left")
+        join_lookup(docs.select(*document_key()), worst, DOCUMENT_KEY, "left", salt=False)
         .select("doc_id", F.isnotnull("leak").alias("contaminated"), "leaked_items", "leak.*")
         .fillna(0, ["leaked_items", "score", "similarity"])
     )

@@ -43,7 +43,7 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
     windows = _extended(join_lookup(positions, repeated, ["fingerprint"], "semi"), min_lines)
     runs = _merged(_later_occurrences(windows))
     return _without_runs(
-        join_lookup(docs.select(*document_key(), "text"), runs, DOCUMENT_KEY, "left")
+        join_lookup(docs.select(*document_key(), "text"), runs, DOCUMENT_KEY, "left", salt=False)
     )
 
 
