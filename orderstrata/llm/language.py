@@ -133,7 +133,7 @@ def fit_language_model(
 
     basis = _landmark_features(chosen, kernel).astype(np.float64)
     # Landmarks may be copies of each other, which leaves the system without full rank.
-    coefficients = np.linalg.lstsq(gram + ridge * basis.T @ basis, moments, rcond=1e-10)[0]
+    coefficients = np.linalg.lstsq(gram + ridge * (basis.T @ basis), moments, rcond=1e-10)[0]
     return LanguageModel(kernel, languages, (basis @ coefficients).astype(np.float32))
 
 
