@@ -1,8 +1,12 @@
 """From raw documents to a training mixture, in five stages.
 
 Each stage takes a session, the documents that the stage before kept, and the data folder. All but
-the last return a subset of their rows, unchanged. A null or empty text has no language and goes in
-the first stage, repeated rows go in the second, and an empty table passes through all five.
+the last return a subset of their rows, unchanged and with any extra columns.
+
+Texts are judged whole, however long. A null or empty text has no language and goes in the first
+stage, while a null id, language or source is no reason to drop a row. Of repeated rows, one passes
+the second stage. Different texts under one id are different documents. An empty table passes
+through all five stages.
 
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
@@ -42,7 +46,10 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every document its positions in the mixture. Small sources are read more than once."""
+    """Give every document its positions in the mixture. Small sources are read more than once.
+
+    The columns that describe a position replace any extra columns of the same names.
+    """
     return mix_sources(docs, temperature_shares(docs))
 
 
