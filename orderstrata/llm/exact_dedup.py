@@ -73,10 +73,12 @@ class StreamingDeduplicator:
         """Follow the source at an interval such as ``"1 minute"``, or until it has caught up."""
         stream = stream_parquet(self.spark, self.source, self._document_schema, batch_bytes)
         sha256 = F.unhex(F.sha2(_normalised_text(), 256)).alias("sha256")
-        # Both branches below read this shuffle, so each text is read and hashed only once.
+        # Both branches below read this shuffle, so each text is read and hashed only once. Spark
+        # shares it only if their plans are equal up to here, which the renaming sees to.
         arrivals = (
-            stream.select("doc_id", _locator(stream), sha256)
+            stream.select(F.col("doc_id").alias("id"), _locator(stream), sha256)
             .repartition("locator")
+            .withColumnRenamed("id", "doc_id")
             .withColumn("digest", F.substring("sha256", 1, self.digest_bytes))
         )
         state = (
