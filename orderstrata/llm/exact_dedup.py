@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import DataType, LongType, StringType, StructType
 
-from orderstrata.operators.lookup import join_lookup
+from orderstrata.operators.lookup import join_lookup, join_stored_lookup
 from orderstrata.schemas import record
 from orderstrata.sources.folders import matching_paths
 from orderstrata.sources.layers import SUCCESS_MARKER, write_layer
@@ -133,7 +133,7 @@ class StreamingDeduplicator:
         stored = self.spark.read.schema(schema).parquet(self.source)
         rows = stored.select(F.struct("*").alias("row"), _locator(stored))
         dropped = self.groups().where(~F.col("kept")).select("locator")
-        return join_lookup(rows, dropped, ["locator"], "anti").select("row.*")
+        return join_lookup(rows, dropped, ["locator"], "anti", salt=False).select("row.*")
 
     @property
     def _document_schema(self) -> StructType:
@@ -153,26 +153,26 @@ class StreamingDeduplicator:
             arrivals = materialise(arrivals.drop("digest"), "arrivals")
             hits = arrivals.where(F.col("locator") != F.col("original"))
             false_hits = self._false_hits(hits.select("locator", "original"))
-            verdicts = join_lookup(arrivals, false_hits, ["locator"], "left")
+            verdicts = join_lookup(arrivals, false_hits, ["locator"], "left", salt=False)
             write_layer(verdicts, f"{self.folder}/verdicts/batch-{batch_id}")
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
         """Fetch the texts of hits and originals from the files that hold any, and compare them."""
         spark = hits.sparkSession
-        wanted = hits.select(F.explode(F.array("locator", "original")).alias("locator")).distinct()
+        wanted = hits.union(hits.select("original", "original").distinct())
         # One row per file, which Spark has listed for the stream in any case.
         files = [unquote(row.file) for row in wanted.select("locator.file").distinct().collect()]
         if not files:
             return no_rows(spark, record(locator=_LOCATOR, differing_text=StringType()))
         stored = spark.read.schema(self._document_schema).parquet(*files)
-        fetched = join_lookup(stored.select(_locator(stored), "text"), wanted, ["locator"], "semi")
+        located = stored.select(_locator(stored), "text")
+        fetched = join_lookup(located, wanted, ["locator"], salt=False)
         texts = materialise(fetched.withColumn("text", _normalised_text()), "hit-texts")
 
-        originals = texts.toDF("original", "original_text").join(
-            hits.select("original").distinct(), "original"
-        )
+        is_original = F.col("locator") == F.col("original")
+        originals = texts.where(is_original).selectExpr("original", "text AS original_text")
         return (
-            join_lookup(hits.join(texts, "locator"), originals, ["original"])
+            join_stored_lookup(texts.where(~is_original), originals, ["original"])
             .where(F.col("text") != F.col("original_text"))
             .select("locator", F.col("text").alias("differing_text"))
         )
