@@ -12,7 +12,9 @@ The remaining pre-tokens go through an ordinary join.
 import json
 import re
 from collections import Counter
+from collections.abc import Iterable
 from functools import partial
+from itertools import groupby
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -29,6 +31,7 @@ _PRE_TOKEN = (
     "|[{space}]+(?![^{space}])|[{space}]+"
 )
 _EXAMPLES = {"letter": "a", "number": "1", "symbol": "!", "space": " "}
+_CHARACTERS_PER_BLOCK = 256
 
 _MAX_COMMON_BYTES = 32
 
@@ -47,12 +50,12 @@ class BytePairTokenizer:
         self._library.no_truncation()
         self._library.no_padding()
         self._special = re.compile("(" + ("|".join(map(re.escape, special)) or "(?!)") + ")")
-        self._known = dict(_EXAMPLES)
-        self._learn(set())
+        self._ranges = dict.fromkeys(_EXAMPLES, "")
+        self._learn(_EXAMPLES.values())
 
     def pre_tokens(self, text: str) -> Counter[str]:
         """How often each pre-token occurs. The string of a special token is one of its own."""
-        if unknown := set(self._unknown.findall(text)):
+        if unknown := self._unknown.findall(text):
             self._learn(unknown)
         parts = self._special.split(text)
         counts = Counter(parts[1::2])
@@ -65,19 +68,24 @@ class BytePairTokenizer:
         encode = partial(self._library.encode, add_special_tokens=False)
         return {"pieces": [len(encode(pre_token)) for pre_token in pre_tokens]}
 
-    def _learn(self, characters: set[str]) -> None:
-        """Ask the library what kind each character is, by which example it joins up with.
+    def _learn(self, characters: Iterable[str]) -> None:
+        """Extend the pattern by the blocks of code points that hold ``characters``."""
+        for block in {ord(character) // _CHARACTERS_PER_BLOCK for character in characters}:
+            codes = range(block * _CHARACTERS_PER_BLOCK, (block + 1) * _CHARACTERS_PER_BLOCK)
+            for kind, members in groupby(map(chr, codes), self._kind):
+                run = list(members)
+                self._ranges[kind] += f"{re.escape(run[0])}-{re.escape(run[-1])}"
+        self._pre_token = re.compile(_PRE_TOKEN.format(**self._ranges))
+        self._unknown = re.compile(f"[^{''.join(self._ranges.values())}]")
+
+    def _kind(self, character: str) -> str:
+        """Ask the library what a character is, by which example it joins up with.
 
         Its own split is several times slower than ``re``, and the Unicode tables of any other
         engine may be of another version than the library's.
         """
         split = self._library.pre_tokenizer.pre_tokenize_str
-        for character in characters:
-            kinds = (kind for kind, like in _EXAMPLES.items() if len(split(like + character)) == 1)
-            self._known[next(kinds)] += character
-        escaped = {kind: re.escape(members) for kind, members in self._known.items()}
-        self._pre_token = re.compile(_PRE_TOKEN.format(**escaped))
-        self._unknown = re.compile(f"[^{''.join(escaped.values())}]")
+        return next(kind for kind, like in _EXAMPLES.items() if len(split(like + character)) == 1)
 
 
 def count_tokens(
@@ -121,17 +129,16 @@ def _common_pieces(
 ) -> dict[str, int]:
     """The piece counts of the short pre-tokens that most documents of a sample contain."""
     sample = docs.sample(min(1.0, surveyed_docs / max(docs.count(), 1)), seed=0)
-    commonest = (
+    recurring = (
         sample.select(_frequencies(tokenizer, {}).alias("split"))
         .select(F.explode(F.map_keys("split.rare")).alias("pre_token"))
         .where(F.octet_length("pre_token") <= _MAX_COMMON_BYTES)
         .groupBy("pre_token")
         .count()
         .where(F.col("count") > 1)
-        .orderBy(F.desc("count"))
-        .limit(max_common)
     )
-    table = _with_pieces(commonest, tokenizer).toArrow().to_pydict()
+    commonest = _with_pieces(recurring, tokenizer).orderBy(F.desc("count")).limit(max_common)
+    table = commonest.toArrow().to_pydict()
     return dict(zip(table["pre_token"], table["pieces"], strict=True))
 
 
@@ -156,7 +163,7 @@ def _frequencies(tokenizer: BytePairTokenizer, common: dict[str, int]) -> Column
 
 def _with_pieces(pre_tokens: DataFrame, tokenizer: BytePairTokenizer) -> DataFrame:
     counted = per_text(tokenizer.piece_counts, "pieces long", "pre_token")
-    return pre_tokens.select("pre_token", counted["pieces"].alias("pieces"))
+    return pre_tokens.withColumn("pieces", counted["pieces"])
 
 
 def _special_strings(definition: dict) -> list[str]:
