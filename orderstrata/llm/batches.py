@@ -1,5 +1,6 @@
 """Running numpy code over texts inside tasks, a small chunk at a time."""
 
+import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
@@ -17,7 +18,8 @@ _CHUNK_BYTES = 2**17
 _HASHES_PER_FLUSH = 2**21
 
 _FIXED_POINT = 2**32
-_FAN_IN = 32
+_VALUES_PER_BLOCK = 1024
+_PARTITIONS_PER_SUBTOTAL = 256
 
 
 def text_bytes(name: str = "text") -> Column:
@@ -85,32 +87,34 @@ def count_hashes(docs: DataFrame, hashes_of: Callable[[list[str]], np.ndarray])
 def sum_over_partitions(
     rows: DataFrame, summarise: Callable[[Batches], np.ndarray], shape: tuple[int, ...]
 ) -> np.ndarray:
-    """Add up one array of the given ``shape`` from each partition, in a tree of tasks.
+    """Add up one array of the given ``shape`` from each partition.
 
-    The sums are taken in fixed point, so they don't depend on the order in which tasks finish.
-    They must stay below 2**31 in size.
+    The arrays are cut into blocks, which many tasks add up in two steps. The sums are taken in
+    fixed point, so they don't depend on the order in which tasks finish, and must stay below 2**31.
     """
-
-    def start(batches: Batches) -> Batches:
-        yield _as_batch(np.rint(summarise(batches) * _FIXED_POINT).astype(np.int64))
-
-    def add(batches: Batches) -> Batches:
-        total = None
-        for batch in batches:
-            for cell in batch["total"]:
-                part = np.frombuffer(cell.as_py(), np.int64)
-                total = part if total is None else total + part
-        if total is not None:
-            yield _as_batch(total)
-
-    totals = rows.mapInArrow(start, "total binary")
-    tasks = rows.sparkSession.sparkContext.defaultParallelism
-    while tasks:
-        totals = totals.repartition(tasks).mapInArrow(add, totals.schema)
-        tasks //= _FAN_IN
-    parts = (np.frombuffer(row.total, np.int64).reshape(shape) for row in totals.collect())
-    return sum(parts, np.zeros(shape, np.int64)) / _FIXED_POINT
-
-
-def _as_batch(total: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch({"total": [total.tobytes()]})
+    size = math.prod(shape)
+    blocks = math.ceil(size / _VALUES_PER_BLOCK)
+
+    def in_blocks(batches: Batches) -> Batches:
+        values = np.zeros((blocks, _VALUES_PER_BLOCK), np.int64)
+        values.flat[:size] = np.rint(summarise(batches) * _FIXED_POINT)
+        if values.any():
+            yield pa.record_batch({"block": np.arange(blocks), "values": list(values)})
+
+    added = F.aggregate(
+        F.collect_list("values"),
+        F.array_repeat(F.lit(0).cast("long"), _VALUES_PER_BLOCK),
+        lambda total, part: F.zip_with(total, part, lambda one, other: one + other),
+    ).alias("values")
+    totals = (
+        rows.mapInArrow(in_blocks, "block long, values array<long>")
+        .withColumn("subtotal", F.floor(F.spark_partition_id() / _PARTITIONS_PER_SUBTOTAL))
+        .groupBy("block", "subtotal")
+        .agg(added)
+        .groupBy("block")
+        .agg(added)
+    )
+    total = np.zeros((blocks, _VALUES_PER_BLOCK))
+    for block, values in totals.collect():
+        total[block] = values
+    return total.flat[:size].reshape(shape) / _FIXED_POINT
