@@ -1,7 +1,7 @@
 """A small network that predicts a hidden token from its neighbours on both sides.
 
-The neighbours' embeddings are joined and passed through one tanh layer. The output is a softmax in
-two steps, first over classes of tokens and then within the class (Goodman, "Classes for Fast
+The neighbours' embeddings are joined and passed through one softsign layer. The output is a softmax
+in two steps, first over classes of tokens and then within the class (Goodman, "Classes for Fast
 Maximum Entropy Training", 2001). That is exactly normalised at a fraction of a full softmax's cost.
 
 A window is a row of token ids: the hidden one first, then its neighbours from left to right.
@@ -109,7 +109,7 @@ class WindowNetwork:
             np.dot(state.hidden[rows].T, member_error[rows], out=slope.to_member[number])
             np.dot(member_error[rows], self.to_member[number].T, out=hidden_error[rows])
         hidden_error += class_error @ self.to_class.T
-        hidden_error *= 1 - np.square(state.hidden)
+        hidden_error *= np.square(1 - np.abs(state.hidden))
         slope.to_hidden[:] = state.inputs.T @ hidden_error
 
         neighbours = windows[:, 1:].T.ravel()
@@ -126,7 +126,8 @@ class WindowNetwork:
     def _forward(self, windows: np.ndarray) -> _Pass:
         """Run windows that are ordered by class, so that each class takes one matrix product."""
         inputs = self.embeddings.take(windows[:, 1:], axis=0).reshape(len(windows), -1)
-        hidden = np.tanh(inputs @ self.to_hidden)
+        hidden = inputs @ self.to_hidden
+        hidden /= 1 + np.abs(hidden)
         hidden[:, -1] = 1
 
         ends = np.bincount(windows[:, 0] // self.shape.class_size).cumsum().tolist()
