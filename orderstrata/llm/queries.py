@@ -50,8 +50,9 @@ def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def texts_without_repeated_runs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that the corpus had before."""
-    return remove_repeated_runs(read_corpus_table(spark, data_dir, "documents"), min_lines=3)
+    """Each document without the runs of three lines or fifty words that the corpus had before."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return remove_repeated_runs(docs, min_lines=3, min_words=50)
 
 
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:

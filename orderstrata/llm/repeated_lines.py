@@ -2,7 +2,8 @@
 
 Of every window of consecutive line hashes, the least is a fingerprint (Schleimer, Wilkerson and
 Aiken, "Winnowing", 2003). Equal runs choose the same line, so every repeat that is as long as a
-window is certain to share a fingerprint with its first occurrence.
+window is certain to share a fingerprint with its first occurrence. Where lines are long, fewer
+of them make a window, so that a single copied paragraph is found too.
 
 Only positions whose fingerprint occurs again are looked at further. Each is extended to the left
 and right, in every way that gives a window, and meets the earliest position that extends alike.
@@ -10,6 +11,8 @@ That takes an aggregate and a lookup, not a comparison of pairs, so a line that
 documents is no costlier than any other. Matches that overlap or touch merge into one long run.
 """
 
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,78 +23,105 @@ from orderstrata.sources.workspace import materialise
 _PADDING = " \t\r\x0b\x0c"
 
 
-def remove_repeated_runs(docs: DataFrame, min_lines: int = 3) -> DataFrame:
-    """Delete every run of at least ``min_lines`` lines that repeats an earlier one.
+@dataclass(frozen=True)
+class _WindowSize:
+    """A window is a run of so many ``lines``, or of fewer that hold at least so many ``words``."""
+
+    lines: int
+    words: int
+
+    def windows(self, lines: Column) -> Column:
+        """Every window within an array of hashed lines."""
+
+        def is_full(run: Column) -> Column:
+            words = F.aggregate(run["words"], F.lit(0), lambda total, more: total + more)
+            return (F.size(run) == self.lines) | (words >= self.words)
+
+        def starting_at(_: Column, index: Column) -> Column:
+            lengths = F.sequence(F.lit(1), F.least(F.size(lines) - index, F.lit(self.lines)))
+            return F.filter(F.transform(lengths, lambda n: F.slice(lines, index + 1, n)), is_full)
+
+        return F.flatten(F.transform(lines, starting_at))
+
+
+def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 50) -> DataFrame:
+    """Delete every repeat of an earlier run that has ``min_lines`` lines or ``min_words`` words.
 
     Earlier means in a document with a lesser id, or wholly above it in the same document, so the
     first occurrence stays. Null ids come last, and ties go by the text's hash. Lines end at line
     feeds and are compared by 64-bit hashes, without the white space around them. Blank lines
-    neither count nor interrupt a run, and go only from within a match.
+    neither count nor interrupt a run, and go only from within a match. Words end at white space.
 
-    A null text stays null and an empty one empty, both with no lines. A text that repeats another
-    whole becomes empty. Rows with the same id and text are one document, and each gets its result.
+    A null text stays null and an empty one empty, both with no lines. A text that is one such
+    repeat becomes empty. Rows with the same id and text are one document, and each gets its result.
     The work on a text is linear in its lines. An empty table gives an empty result.
 
     Returns:
         For each row: ``doc_id``, the remaining ``text``, the original ``n_lines``, the number of
         ``removed_lines``, and the ``removed_runs`` as ``first`` and ``last`` line, counted from 1.
     """
-    if min_lines < 1:
-        raise ValueError("min_lines must be at least 1.")
-    positions = materialise(_fingerprint_positions(docs, min_lines), "line-fingerprints")
+    if min_lines < 1 or min_words < 1:
+        raise ValueError("min_lines and min_words must be at least 1.")
+    size = _WindowSize(min_lines, min_words)
+    positions = materialise(_fingerprint_positions(docs, size), "line-fingerprints")
     repeated = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
-    windows = _extended(join_lookup(positions, repeated, ["fingerprint"], "semi"), min_lines)
+    windows = _extended(join_lookup(positions, repeated, ["fingerprint"], "semi"), size)
     runs = _merged(_later_occurrences(windows))
     return _without_runs(
         join_lookup(docs.select(*document_key(), "text"), runs, DOCUMENT_KEY, "left", salt=False)
     )
 
 
-def _fingerprint_positions(docs: DataFrame, window: int) -> DataFrame:
-    """Each chosen line's hash, with the ``context`` of lines that share a window with it."""
+def _fingerprint_positions(docs: DataFrame, size: _WindowSize) -> DataFrame:
+    """Each chosen line's hash, with the ``context`` of lines that may share a window with it."""
+    lines = F.col("lines")
+
+    def with_context(place: Column) -> Column:
+        start = F.greatest(place - size.lines + 1, F.lit(1))
+        return F.struct(
+            F.element_at(lines, place)["hash"].alias("fingerprint"),
+            F.slice(lines, start, place + size.lines - start).alias("context"),
+        )
+
+    minima = F.transform(size.windows(lines), lambda window: F.array_min(window)["place"])
+    return docs.select(*document_key(), _hashed_lines(size.words).alias("lines")).select(
+        *DOCUMENT_KEY, F.inline(F.transform(F.array_distinct(minima), with_context))
+    )
+
+
+def _hashed_lines(enough_words: int) -> Column:
+    """The ``hash`` of each line that isn't blank, its ``place`` among those, and its ``number``.
+
+    Its ``words`` are counted up to ``enough_words``, from which a line is a window by itself.
+    """
     numbered = F.transform(
         _lines(),
         lambda line, index: F.struct(
             (index + 1).alias("number"), F.btrim(line, F.lit(_PADDING)).alias("content")
         ),
     )
-    hashed = F.transform(
+    return F.transform(
         F.filter(numbered, lambda line: line["content"] != ""),
         lambda line, index: F.struct(
             F.xxhash64(line["content"]).alias("hash"),
             (index + 1).alias("place"),
             line["number"].alias("number"),
+            F.size(F.split(line["content"], r"\s+", enough_words)).alias("words"),
         ),
     )
-    lines = F.col("lines")
-
-    def with_context(place: Column) -> Column:
-        start = F.greatest(place - window + 1, F.lit(1))
-        context = F.slice(lines, start, place + window - start)
-        return F.struct(
-            F.element_at(lines, place)["hash"].alias("fingerprint"),
-            context["hash"].alias("hashes"),
-            context["number"].alias("numbers"),
-        )
-
-    minima = F.transform(
-        _window_starts(lines, window),
-        lambda start: F.array_min(F.slice(lines, start, window))["place"],
-    )
-    return docs.select(*document_key(), hashed.alias("lines")).select(
-        *DOCUMENT_KEY, F.inline(F.transform(F.array_distinct(minima), with_context))
-    )
 
 
-def _extended(positions: DataFrame, window: int) -> DataFrame:
-    """Each way to extend a position to a window: its line ``hashes``, ``first`` and ``last``."""
-    start = F.col("start")
-    starts = F.explode(_window_starts(F.col("hashes"), window))
-    return positions.withColumn("start", starts).select(
-        *DOCUMENT_KEY,
-        F.slice("hashes", start, window).alias("hashes"),
-        F.element_at("numbers", start).alias("first"),
-        F.element_at("numbers", start + window - 1).alias("last"),
+def _extended(positions: DataFrame, size: _WindowSize) -> DataFrame:
+    """Each window that chose a position: its line ``hashes``, and its ``first`` and ``last``."""
+    return (
+        positions.withColumn("window", F.explode(size.windows(F.col("context"))))
+        .where(F.array_min("window.hash") == F.col("fingerprint"))
+        .select(
+            *DOCUMENT_KEY,
+            F.col("window.hash").alias("hashes"),
+            F.array_min("window.number").alias("first"),
+            F.array_max("window.number").alias("last"),
+        )
     )
 
 
@@ -113,16 +143,14 @@ def _later_occurrences(windows: DataFrame) -> DataFrame:
 
 
 def _merged(windows: DataFrame) -> DataFrame:
-    """Each document's maximal runs. Its windows are equally long, so both ends sort alike."""
+    """Each document's maximal runs. One ends where as many windows have closed as have opened."""
     firsts, lasts, at_edge = F.col("firsts"), F.col("lasts"), F.lit(True)
     opens = F.filter(firsts, lambda line, n: F.coalesce(line > F.get(lasts, n - 1) + 1, at_edge))
     closes = F.filter(lasts, lambda line, n: F.coalesce(line + 1 < F.get(firsts, n + 1), at_edge))
     return (
         windows.groupBy(*DOCUMENT_KEY)
-        .agg(
-            F.sort_array(F.collect_set("first")).alias("firsts"),
-            F.sort_array(F.collect_set("last")).alias("lasts"),
-        )
+        .agg(F.collect_set(F.struct("first", "last")).alias("spans"))
+        .withColumns({"firsts": F.sort_array("spans.first"), "lasts": F.sort_array("spans.last")})
         .select(*DOCUMENT_KEY, opens.alias("first"), closes.alias("last"))
         .select(*DOCUMENT_KEY, F.arrays_zip("first", "last").alias("runs"))
     )
@@ -152,8 +180,3 @@ def _without_runs(docs: DataFrame) -> DataFrame:
 
 def _lines() -> Column:
     return F.split("text", "\n")
-
-
-def _window_starts(items: Column, window: int) -> Column:
-    """The places, from 1, at which a window fits into an array. Null if there is none."""
-    return F.when(F.size(items) >= window, F.sequence(F.lit(1), F.size(items) - window + 1))
