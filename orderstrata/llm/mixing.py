@@ -7,38 +7,24 @@ number of slots each source is less than one block from its target.
 
 With whole-number shares the schedule repeats after as many slots as they add up to. So only one
 period is scheduled, and each document computes its own position from its rank within its source.
-There is no global sort, and all of it is DataFrame code.
+Sources with equal shares have the same releases and deadlines, and are scheduled together as a
+tier, so that no task has to hold all sources. All of it is DataFrame code, without a global sort.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from orderstrata.operators.lookup import join_lookup
+from orderstrata.operators.running import SlicedWindow
 from orderstrata.schemas import record
 from orderstrata.sources.tables import literal_rows
 from orderstrata.sources.workspace import materialise
 
-# The number of the source that gets each slot of a period. The inner aggregate has one element and
-# serves only to give the chosen source a name.
-_EARLIEST_DEADLINE_FIRST = """
-aggregate(
-    sequence(0, period - 1),
-    named_struct('served', transform(sources, source -> 0L), 'owners', cast(array() AS array<int>)),
-    (state, slot) -> aggregate(
-        array(array_min(transform(state.served, (blocks, number) -> CASE
-            WHEN blocks * period div sources[number].share <= slot THEN named_struct(
-                'deadline', ((blocks + 1) * period - 1) div sources[number].share + 1,
-                'number', number)
-        END)).number),
-        state,
-        (before, chosen) -> named_struct(
-            'served', transform(before.served, (blocks, number) -> blocks + int(number = chosen)),
-            'owners', array_append(before.owners, chosen))),
-    state -> state.owners)
-"""
+# In a turn, a tier that has been served so many slots gets some more, from ``start`` on.
+_TURNS = "array<struct<share: long, sources: long, served: long, start: long, length: long>>"
 
 
 def fixed_shares(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
@@ -62,24 +48,33 @@ def temperature_shares(docs: DataFrame, exponent: float = 0.7, resolution: int =
 def pfair_period(shares: DataFrame) -> DataFrame:
     """Each ``source`` with a positive ``share``, the ``period``, and its ``slots`` within that.
 
-    The work grows with the square of the period, so keep the shares' sum in the thousands.
+    One task orders the tiers. Its work grows with the square of the sum of the distinct shares, so
+    keep that sum in the thousands. The number of sources doesn't matter.
     """
-    every_slot = F.sequence(F.lit(0), F.col("period") - 1)
-    return (
-        shares.groupBy("source")
-        .agg(F.sum("share").cast("long").alias("share"))
-        .where(F.col("share") > 0)
+    totals = shares.groupBy("source").agg(F.sum("share").cast("long").alias("share"))
+    by_name = SlicedWindow.of(totals.where(F.col("share") > 0), ["source"], partition_by="share")
+    members = by_name.running(sums={"member": F.lit(1)}).rows
+    turns = (
+        by_name.rows.groupBy("share")
+        .agg(F.count("*").alias("sources"))
         .agg(
-            F.sort_array(F.collect_list(F.struct("source", "share"))).alias("sources"),
-            F.sum("share").cast("int").alias("period"),
-        )
-        .withColumn("owners", F.expr(_EARLIEST_DEADLINE_FIRST))
-        .select("period", "owners", F.posexplode("sources").alias("number", "entry"))
-        .select(
-            "entry.*",
-            "period",
-            F.filter(every_slot, lambda n: F.get("owners", n) == F.col("number")).alias("slots"),
+            F.sort_array(F.collect_list(F.struct("share", "sources")), asc=False).alias("tiers"),
+            F.sum("share").alias("blocks"),
+            F.sum(F.col("share") * F.col("sources")).alias("period"),
         )
+        .select("period", F.inline(_earliest_deadline_first()))
+    )
+    step = F.col("step")
+    slots = (
+        turns.repartition("start")
+        .withColumn("step", F.explode(F.sequence(F.lit(0), F.col("length") - 1)))
+        .withColumn("member", (F.col("served") + step) % F.col("sources") + 1)
+        .groupBy("share", "member", "period")
+        .agg(F.sort_array(F.collect_list(F.col("start") + step)).alias("slots"))
+    )
+    # The slots all come from one row, so without the hint the planner would broadcast them.
+    return members.join(slots.hint("merge"), ["share", "member"]).select(
+        "source", "share", "period", "slots"
     )
 
 
@@ -96,8 +91,8 @@ def mix_sources(
     Each source is shuffled by a hash of ``doc_id`` and read in that order, starting over when it
     runs out. A null source is a source like any other, and one without a positive share is left
     out. Texts play no part, so null, empty and long ones are placed like all others. Null ids,
-    ties and repeated rows each get positions of their own. Tied deadlines go by the source's name.
-    An empty table gives an empty result.
+    ties and repeated rows each get positions of their own. Tied deadlines go to the greater share,
+    and then by the source's name. An empty table gives an empty result.
 
     Args:
         shares: A whole-number ``share`` for each ``source``. Its weight is its part of their sum.
@@ -124,8 +119,8 @@ def mix_sources(
         "epoch": F.col("epoch"),
         "target_weight": share / period,
         "slot": _slot(block),
-        "release": _quotient(block * period, share),
-        "deadline": _quotient((block + 1) * period - 1, share) + 1,
+        "release": _release(block, share),
+        "deadline": _deadline(block, share),
     }
     kept = [name for name in docs.columns if name.lower() not in placement]
     return (
@@ -139,6 +134,72 @@ def mix_sources(
     )
 
 
+def _earliest_deadline_first() -> Column:
+    """The turns that the ``tiers`` take in a period. Within a tier, the sources go round by name.
+
+    A turn lasts until all of the tier's sources have had their block, or another block is released.
+    So there are at most two turns for each of the tiers' ``blocks``.
+    """
+    at_start = F.struct(
+        F.lit(0).cast("long").alias("now"),
+        F.transform("tiers", lambda _: F.lit(0).cast("long")).alias("served"),
+        F.array().cast(_TURNS).alias("turns"),
+    )
+
+    def advance(state: Column, _: Column) -> Column:
+        def take(turn: Column) -> Column:
+            def served_after(tier: Column, served: Column) -> Column:
+                return served + F.when(tier["share"] == turn["share"], turn["length"]).otherwise(0)
+
+            return F.struct(
+                (state["now"] + turn["length"]).alias("now"),
+                F.zip_with("tiers", state["served"], served_after).alias("served"),
+                F.array_append(state["turns"], turn).alias("turns"),
+            )
+
+        waiting = F.zip_with("tiers", state["served"], _next_block)
+        turn = _evaluated_once(waiting, lambda blocks: _next_turn(blocks, state["now"]))
+        return F.when(state["now"] < F.col("period"), _evaluated_once(turn, take)).otherwise(state)
+
+    steps = F.sequence(F.lit(1), 2 * F.col("blocks"))
+    return F.aggregate(steps, at_start, advance, lambda state: state["turns"])
+
+
+def _next_block(tier: Column, served: Column) -> Column:
+    """The block that a tier's sources are at, as a struct that sorts by urgency."""
+    block, share = _quotient(served, tier["sources"]), tier["share"]
+    return F.struct(
+        _deadline(block, share).alias("deadline"),
+        (-share).alias("tie_break"),
+        _release(block, share).alias("release"),
+        tier.alias("tier"),
+        served.alias("served"),
+    )
+
+
+def _next_turn(blocks: Column, now: Column) -> Column:
+    """The turn of the most urgent of the ``blocks`` that are released by ``now``."""
+    next_release = F.array_min(F.filter(blocks["release"], lambda release: release > now))
+
+    def turn_of(block: Column) -> Column:
+        sources, served = block["tier"]["sources"], block["served"]
+        return F.struct(
+            block["tier"]["share"].alias("share"),
+            sources.alias("sources"),
+            served.alias("served"),
+            now.alias("start"),
+            F.least(sources - served % sources, next_release - now).alias("length"),
+        )
+
+    released = F.filter(blocks, lambda block: block["release"] <= now)
+    return _evaluated_once(F.array_min(released), turn_of)
+
+
+def _evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``. Inside a lambda, Spark would compute ``value`` anew wherever it stands."""
+    return F.transform(F.array(value), use)[0]
+
+
 def _drawn(docs: DataFrame, seed: int) -> DataFrame:
     """Rows with a random ``draw``. Its leading bits, the ``bucket``, spread a hot source out."""
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -184,5 +245,13 @@ def _slot(block: Column) -> Column:
     return _quotient(block, share) * F.col("period") + F.get("slots", (block % share).cast("int"))
 
 
+def _release(block: Column, share: Column) -> Column:
+    return _quotient(block * F.col("period"), share)
+
+
+def _deadline(block: Column, share: Column) -> Column:
+    return _quotient((block + 1) * F.col("period") - 1, share) + 1
+
+
 def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)

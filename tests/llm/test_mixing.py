@@ -18,7 +18,8 @@ def earliest_deadline_first(shares: dict) -> list:
     served, owners = Counter(), []
     for slot in range(sum(shares.values())):
         released = [s for s, weight in weights.items() if math.floor(served[s] / weight) <= slot]
-        owners.append(min(released, key=lambda s: (math.ceil((served[s] + 1) / weights[s]), s)))
+        deadlines = {s: math.ceil((served[s] + 1) / weights[s]) for s in released}
+        owners.append(min(released, key=lambda s: (deadlines[s], -shares[s], s)))
         served[owners[-1]] += 1
     return owners
 
@@ -33,7 +34,14 @@ def assert_on_target(mixture: list, block_size: int = 1) -> None:
 
 
 @pytest.mark.parametrize(
-    "shares", [{"a": 1}, {"a": 7, "b": 5, "c": 1}, {"big": 20} | dict.fromkeys("abcdefghijkl", 1)]
+    "shares",
+    [
+        {"a": 1},
+        {"a": 7, "b": 5, "c": 1},
+        {"big": 20} | dict.fromkeys("abcdefghijkl", 1),
+        {f"source {n}": n * n % 17 + 1 for n in range(60)},
+        {f"source {n}": n for n in range(1, 45)},
+    ],
 )
 def test_a_period_equals_scheduling_slot_by_slot(spark, shares):
     period = pfair_period(fixed_shares(spark, shares)).collect()
@@ -41,6 +49,15 @@ def test_a_period_equals_scheduling_slot_by_slot(spark, shares):
     assert owners == list(enumerate(earliest_deadline_first(shares)))
 
 
+def test_a_hundred_thousand_sources_fill_each_slot_once_and_in_time(spark):
+    shares = spark.range(100_000).selectExpr("string(id) source", "1 + 300 div (id + 1) AS share")
+    blocks = pfair_period(shares).selectExpr("*", "posexplode(slots) AS (block, slot)").toPandas()
+    assert blocks.source.nunique() == 100_000
+    assert sorted(blocks.slot) == list(range(blocks.period[0]))
+    assert (blocks.slot >= blocks.block * blocks.period // blocks.share).all()
+    assert (blocks.slot * blocks.share < (blocks.block + 1) * blocks.period).all()
+
+
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("block_size", [1, 7])
 def test_every_prefix_is_within_a_block_and_no_document_is_lost(spark, block_size):
