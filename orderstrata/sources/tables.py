@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderstrata import schemas
+from orderstrata.sources.folders import entry_names
 
 TABLE_SCHEMAS = {
     "raw_orders": schemas.RAW_ORDER,
@@ -37,10 +38,17 @@ def stream_table(
 def stream_parquet(
     spark: SparkSession, path: str, schema: StructType, batch_bytes: int | None
 ) -> DataFrame:
-    """Follow a Parquet file or folder. Without ``batch_bytes``, a batch takes all new files."""
+    """Follow a Parquet file or folder. Without ``batch_bytes``, a batch takes all new files.
+
+    Partition folders such as ``country=X`` give their columns, if one exists when this is called.
+    """
     reader = spark.readStream.schema(schema)
     if batch_bytes is not None:
         reader = reader.option("maxBytesPerTrigger", batch_bytes)
+    if any("=" in name and not name.endswith(".parquet") for name in entry_names(spark, path)):
+        return reader.parquet(path).select(*schema.fieldNames())
+    # Otherwise one file named like a pattern, such as a[1], has the rest of its batch read twice.
+    reader = reader.option("recursiveFileLookup", True)
     # A file stream refuses the plain path of a single file but accepts a glob that matches it.
     parent, slash, name = path.rstrip("/").rpartition("/")
     return reader.parquet(f"{parent}{slash}{{{name}}}")

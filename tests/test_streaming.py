@@ -30,6 +30,7 @@ from tests.support import (
     assert_matches_sql,
     assert_same_rows,
     column,
+    frame,
     order,
     update,
     write_csv,
@@ -196,3 +197,25 @@ def test_running_streams_keep_gold_current(spark, tmp_path):
     finally:
         for stream in streams:
             stream.stop()
+
+
+def streamed_orders(spark, folder: Path) -> list:
+    rows = []
+    stream = stream_table(spark, str(folder), "raw_orders").writeStream.trigger(availableNow=True)
+    stream.foreachBatch(lambda batch, _: rows.extend(batch.collect())).start().awaitTermination()
+    return rows
+
+
+def test_a_file_named_like_a_pattern_does_not_double_its_batch(spark, tmp_path):
+    (files := tmp_path / "raw_orders.parquet").mkdir()
+    for number, name in enumerate(["orders", "orders[1]", "orders{2,3}"]):
+        rows = arrow_table([order(number)], TABLE_SCHEMAS["raw_orders"])
+        pq.write_table(rows, files / f"{name}.parquet")
+    assert sorted(row.order_id for row in streamed_orders(spark, tmp_path)) == [0, 1, 2]
+
+
+def test_a_partitioned_table_streams_with_its_partition_column(spark, tmp_path):
+    rows = [order(1, country="02"), order(2, country="a/b"), order(3, country=None)]
+    orders = frame(spark, rows, TABLE_SCHEMAS["raw_orders"])
+    orders.write.parquet(f"{tmp_path}/raw_orders.parquet", partitionBy="country")
+    assert_same_rows(streamed_orders(spark, tmp_path), orders)
