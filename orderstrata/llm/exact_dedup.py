@@ -9,6 +9,7 @@ Texts never enter the state or its shuffle. The state is a streaming aggregate,
 its copies of a text to one row first, and a huge group of copies is no hot key.
 """
 
+import re
 from collections.abc import Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
@@ -28,6 +29,8 @@ from orderstrata.sources.workspace import materialise, new_work_folder, work_sco
 # Every run of ASCII white space but a lone space, which is already what it should be.
 _WHITE_SPACE = r"[\x09-\x0D][\x20\x09-\x0D]*|\x20[\x20\x09-\x0D]+"
 
+_GLOB_CHARACTER = re.compile(r"[\\*?\[\]{}]")
+
 _LOCATOR = record(file=StringType(), row=LongType())
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -157,11 +160,14 @@ class StreamingDeduplicator:
             write_layer(verdicts, f"{self.folder}/verdicts/batch-{batch_id}")
 
     def _false_hits(self, hits: DataFrame) -> DataFrame:
-        """Fetch the texts of hits and originals from the files that hold any, and compare them."""
+        """Fetch the texts of hits and originals from the files that hold any, and compare them.
+
+        A hit whose original has left its file can't be shown to be a copy, and counts as false.
+        """
         spark = hits.sparkSession
         wanted = hits.union(hits.select("original", "original").distinct())
         # One row per file, which Spark has listed for the stream in any case.
-        files = [unquote(row.file) for row in wanted.select("locator.file").distinct().collect()]
+        files = [_as_glob(row.file) for row in wanted.select("locator.file").distinct().collect()]
         if not files:
             return no_rows(spark, record(locator=_LOCATOR, differing_text=StringType()))
         stored = spark.read.schema(self._document_schema).parquet(*files)
@@ -172,8 +178,8 @@ class StreamingDeduplicator:
         is_original = F.col("locator") == F.col("original")
         originals = texts.where(is_original).selectExpr("original", "text AS original_text")
         return (
-            join_stored_lookup(texts.where(~is_original), originals, ["original"])
-            .where(F.col("text") != F.col("original_text"))
+            join_stored_lookup(texts.where(~is_original), originals, ["original"], "left")
+            .where(~F.col("text").eqNullSafe(F.col("original_text")))
             .select("locator", F.col("text").alias("differing_text"))
         )
 
@@ -212,6 +218,11 @@ def _parquet_path(docs: DataFrame) -> str | None:
     return path.get() if path.isDefined() and plan.relation().partitionSchema().isEmpty() else None
 
 
+def _as_glob(file_url: str) -> str:
+    """The pattern that matches just this file. Spark's readers take every path for a pattern."""
+    return _GLOB_CHARACTER.sub(r"\\\g<0>", unquote(file_url))
+
+
 def _normalised_text() -> Column:
     return F.regexp_replace(F.coalesce("text", F.lit("")), _WHITE_SPACE, " ")
 

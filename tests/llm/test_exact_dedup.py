@@ -57,6 +57,30 @@ def test_colliding_digests_neither_merge_nor_split_groups(spark, tmp_path):
     assert_same_rows(job.catch_up(batch_bytes=1).drop("locator"), by_sql(f"{source}/*.parquet"))
 
 
+def test_hits_are_checked_in_files_whose_names_look_like_patterns(spark, tmp_path):
+    land(tmp_path / "docs", "crawl[1]", [(n, f"text {n}") for n in range(40)])
+    source = land(tmp_path / "docs", "crawl{2,3}", [(-n, f"text {n}") for n in range(30, 90)])
+    job = StreamingDeduplicator(spark, source, f"{tmp_path}/job", digest_bytes=1)
+    assert ids(job.catch_up().where("NOT kept")) == list(range(30, 40))
+
+
+def test_a_hit_whose_original_has_left_its_file_is_not_taken_for_a_copy(spark, tmp_path):
+    source = land(tmp_path / "docs", "first", [(n, f"text {n}") for n in range(60)])
+    job = StreamingDeduplicator(spark, source, f"{tmp_path}/job", digest_bytes=1)
+    job.catch_up()
+    land(tmp_path / "docs", "first", [])
+    land(tmp_path / "docs", "second", [(n, f"text {n}") for n in range(60, 120)])
+    assert ids(job.catch_up().where("kept")) == list(range(120))
+
+
+def test_copies_are_found_across_partition_folders(spark, tmp_path):
+    docs = documents(spark, [(1, "a", None, "web"), (2, "a", None, "books"), (3, "b", None, None)])
+    docs.write.parquet(f"{tmp_path}/docs", partitionBy="source")
+    job = StreamingDeduplicator(spark, f"{tmp_path}/docs", f"{tmp_path}/job")
+    job.catch_up()
+    assert_same_rows(job.kept_rows(DOCUMENT), docs.where("doc_id != 2"))
+
+
 def test_the_stream_reads_each_text_once(spark, tmp_path, capsys):
     source = land(tmp_path / "docs", "only", [(1, "a")])
     stream = StreamingDeduplicator(spark, source, f"{tmp_path}/job").start()
