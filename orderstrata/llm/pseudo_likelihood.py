@@ -59,10 +59,10 @@ class Vocabulary:
         keys, owners, size = _token_keys(words), words.text_numbers(), len(self.counts)
         ids = self.common.get_indexer(keys)
         places = np.arange(len(ids)) + reach * (owners + 1)
-        padded = np.full(len(ids) + reach * (len(texts) + 1), size)
-        padded[places] = np.where(ids >= 0, ids, size - _POOLS + keys % _POOLS)
+        padded = np.full(len(ids) + reach * (len(texts) + 1), size, np.min_scalar_type(size))
+        padded[places] = np.where(ids >= 0, ids, size - _POOLS + (keys & (_POOLS - 1)))
         steps = [0, *range(-reach, 0), *range(1, reach + 1)]
-        return np.stack([padded[places + step] for step in steps], axis=1), owners
+        return np.stack([padded.take(places + step) for step in steps], axis=1), owners
 
 
 @dataclass(frozen=True)
@@ -167,7 +167,7 @@ def _weighted_change(
     network = WindowNetwork(start.shape, start.weights.copy())
     rate = training.learning_rate / math.sqrt(1 + round_number)
     random, tokens = np.random.default_rng(round_number), 0
-    squares = np.ones_like(network.weights)
+    squares, scratch = np.ones_like(network.weights), np.empty_like(network.weights)
 
     chunks = partition_chunks(batches)
     windows = (model.vocabulary.windows(texts, start.shape.reach)[0] for texts in chunks)
@@ -175,7 +175,9 @@ def _weighted_change(
         steps = math.ceil(len(pool) / training.batch_tokens)
         for chosen in np.array_split(random.permutation(len(pool)), steps):
             slope = network.gradient(pool.take(chosen, axis=0))
-            squares += np.square(slope)
-            network.weights -= rate * slope / np.sqrt(squares)
+            squares += np.square(slope, out=scratch)
+            slope *= rate
+            slope /= np.sqrt(squares, out=scratch)
+            network.weights -= slope
         tokens += len(pool)
     return np.append(network.weights - start.weights, 1) * (tokens / _TOKEN_UNIT)

@@ -8,14 +8,21 @@ A window is a row of token ids: the hidden one first, then its neighbours from l
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple, Self
 
 import numpy as np
 
+# Logits are taken in bits, since powers of two cost half as much as powers of e.
+_BITS_PER_NAT = math.log2(math.e)
 # Within these limits single precision can neither overflow nor round a probability to zero.
-_LOGIT_LIMIT = 40
-_WINDOWS_PER_PASS = 8192
+_LOGIT_LIMIT = 40 * _BITS_PER_NAT
+
+# BLAS multiplies a tile without repacking it, and a block's activations stay in the cache.
+_WINDOWS_PER_TILE = 480
+_WINDOWS_PER_BLOCK = 3 * _WINDOWS_PER_TILE
 
 
 @dataclass(frozen=True)
@@ -46,6 +53,7 @@ class NetworkShape:
 class _Pass(NamedTuple):
     inputs: np.ndarray
     hidden: np.ndarray
+    damping: np.ndarray
     class_odds: np.ndarray
     member_odds: np.ndarray
     class_rows: list[tuple[int, slice]]
@@ -85,64 +93,91 @@ class WindowNetwork:
     def log_probabilities(self, windows: np.ndarray) -> np.ndarray:
         """The natural logarithm of each hidden token's probability, given its neighbours."""
         result = np.empty(len(windows))
-        for start in range(0, len(windows), _WINDOWS_PER_PASS):
-            order = start + self._class_order(windows[start : start + _WINDOWS_PER_PASS])
-            batch = windows.take(order, axis=0)
-            state = self._forward(batch)
-            classes, members = np.divmod(batch[:, 0], self.shape.class_size)
-            result[order] = _log_share(state.class_odds, classes) + _log_share(
+        for places, block in self._blocks(windows):
+            state = self._forward(block)
+            classes, members = np.divmod(block[:, 0], self.shape.class_size)
+            result[places] = _log_share(state.class_odds, classes) + _log_share(
                 state.member_odds, members
             )
         return result
 
     def gradient(self, windows: np.ndarray) -> np.ndarray:
         """The slope of the windows' summed negative log-probability, laid out like ``weights``."""
-        windows = windows.take(self._class_order(windows), axis=0)
-        state, slope = self._forward(windows), WindowNetwork(self.shape)
-        classes, members = np.divmod(windows[:, 0], self.shape.class_size)
+        slope = WindowNetwork(self.shape)
+        for _, block in self._blocks(windows):
+            self._backward(block, slope)
+        return slope.weights
+
+    def _blocks(self, windows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """The windows in order of class, a block at a time, with the places that they came from."""
+        order = (windows[:, 0] // self.shape.class_size).astype(np.uint16).argsort(kind="stable")
+        for start in range(0, len(windows), _WINDOWS_PER_BLOCK):
+            places = order[start : start + _WINDOWS_PER_BLOCK]
+            yield places, windows.take(places, axis=0)
+
+    def _backward(self, block: np.ndarray, slope: Self) -> None:
+        """Add a block's part of the gradient to ``slope``."""
+        state = self._forward(block)
+        classes, members = np.divmod(block[:, 0], self.shape.class_size)
         class_error = _softmax_error(state.class_odds, classes)
         member_error = _softmax_error(state.member_odds, members)
 
-        slope.to_class[:] = state.hidden.T @ class_error
         hidden_error = np.empty_like(state.hidden)
         for number, rows in state.class_rows:
-            np.dot(state.hidden[rows].T, member_error[rows], out=slope.to_member[number])
-            np.dot(member_error[rows], self.to_member[number].T, out=hidden_error[rows])
-        hidden_error += class_error @ self.to_class.T
-        hidden_error *= np.square(1 - np.abs(state.hidden))
-        slope.to_hidden[:] = state.inputs.T @ hidden_error
-
-        neighbours = windows[:, 1:].T.ravel()
-        by_place = self.to_hidden.reshape(2 * self.shape.reach, self.shape.embedding, -1)
-        input_error = by_place.swapaxes(0, 1).reshape(self.to_hidden.shape) @ hidden_error.T
-        for column, errors in enumerate(input_error.reshape(self.shape.embedding, -1)):
-            slope.embeddings[:, column] = np.bincount(neighbours, errors, len(self.embeddings))
-        return slope.weights
-
-    def _class_order(self, windows: np.ndarray) -> np.ndarray:
-        classes = (windows[:, 0] // self.shape.class_size).astype(np.uint16)
-        return classes.argsort(kind="stable")
-
-    def _forward(self, windows: np.ndarray) -> _Pass:
-        """Run windows that are ordered by class, so that each class takes one matrix product."""
-        inputs = self.embeddings.take(windows[:, 1:], axis=0).reshape(len(windows), -1)
-        hidden = inputs @ self.to_hidden
-        hidden /= 1 + np.abs(hidden)
+            errors, member_slope = member_error[rows], slope.to_member[number]
+            member_slope += state.hidden[rows].T.dot(errors)
+            errors.dot(self.to_member[number].T, out=hidden_error[rows])
+        hidden_error += _product(class_error, self.to_class.T)
+        hidden_error /= np.square(state.damping)
+        hidden_error[:, -1] = 0
+        for rows in _tiles(0, len(block)):
+            slope.to_class += state.hidden[rows].T.dot(class_error[rows])
+            slope.to_hidden += state.inputs[rows].T.dot(hidden_error[rows])
+
+        neighbours = block[:, 1:].astype(np.intp).ravel()
+        input_error = _product(hidden_error, self.to_hidden.T).reshape(len(neighbours), -1)
+        for column, errors in zip(slope.embeddings.T, input_error.T, strict=True):
+            np.add.at(column, neighbours, errors)
+
+    def _forward(self, block: np.ndarray) -> _Pass:
+        """Run windows that are ordered by class, so that each class takes few matrix products."""
+        inputs = self.embeddings.take(block[:, 1:], axis=0).reshape(len(block), -1)
+        hidden = _product(inputs, self.to_hidden)
+        damping = np.abs(hidden)
+        damping += 1
+        hidden /= damping
         hidden[:, -1] = 1
+        in_bits = hidden * _BITS_PER_NAT
 
-        ends = np.bincount(windows[:, 0] // self.shape.class_size).cumsum().tolist()
-        spans = enumerate(zip([0, *ends], ends))
-        class_rows = [(number, slice(start, end)) for number, (start, end) in spans if start < end]
-        member_logits = np.empty((len(windows), self.shape.class_size), np.float32)
+        classes = block[:, 0] // self.shape.class_size
+        starts = (np.flatnonzero(classes[1:] != classes[:-1]) + 1).tolist()
+        spans = pairwise([0, *starts, len(block)])
+        class_rows = [(classes.item(at), rows) for at, end in spans for rows in _tiles(at, end)]
+        member_logits = np.empty((len(block), self.shape.class_size), np.float32)
         for number, rows in class_rows:
-            np.dot(hidden[rows], self.to_member[number], out=member_logits[rows])
-        return _Pass(
-            inputs, hidden, _odds(hidden @ self.to_class), _odds(member_logits), class_rows
-        )
+            in_bits[rows].dot(self.to_member[number], out=member_logits[rows])
+        member_odds, class_odds = _odds(member_logits), _odds(_product(in_bits, self.to_class))
+        return _Pass(inputs, hidden, damping, class_odds, member_odds, class_rows)
+
+
+def _tiles(start: int, end: int) -> list[slice]:
+    step = _WINDOWS_PER_TILE
+    return [slice(first, min(first + step, end)) for first in range(start, end, step)]
+
+
+def _product(values: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """``values @ weights``, a tile at a time."""
+    weights = np.ascontiguousarray(weights)
+    result = np.empty((len(values), weights.shape[1]), np.float32)
+    for rows in _tiles(0, len(values)):
+        values[rows].dot(weights, out=result[rows])
+    return result
 
 
 def _odds(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+    if max(logits.max(), -logits.min()) > _LOGIT_LIMIT:
+        logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits)
+    return np.exp2(logits, out=logits)
 
 
 def _row_sums(odds: np.ndarray) -> np.ndarray:

@@ -44,6 +44,20 @@ def test_the_gradient_equals_finite_differences(network):
     assert gradient == pytest.approx(np.array(measured) / 0.02, abs=0.01)
 
 
+def test_a_large_batch_equals_its_windows_taken_one_by_one(network):
+    windows = np.random.default_rng(2).integers(TINY.tokens, size=(3000, 5))
+    alone = windows[:, None]
+    scores = np.concatenate([network.log_probabilities(window) for window in alone])
+    assert network.log_probabilities(windows) == pytest.approx(scores, abs=1e-5)
+    assert network.gradient(windows) == pytest.approx(sum(map(network.gradient, alone)), abs=0.01)
+
+
+def test_huge_weights_leave_all_scores_finite(network):
+    network.weights *= 1000
+    windows = np.random.default_rng(3).integers(TINY.tokens, size=(200, 5))
+    assert np.isfinite(network.log_probabilities(windows)).all()
+
+
 def test_a_token_is_predicted_from_either_side(model):
     windows, _ = model.vocabulary.windows([", red rose , red sky ,"], SMALL.reach)
     _, colour, thing, _, wrong_colour, wrong_thing, _ = model.network.log_probabilities(windows)
