@@ -6,7 +6,10 @@ and runs of punctuation, in lower case.
 
 The model learns from the whole corpus. Training goes in rounds, each over its own share of the
 documents: every task improves the current network on its partition, and the results are averaged.
-Only token counts and weights are ever shuffled.
+
+Every token of the corpus has a probability of its own. The network predicts a common token itself,
+and for any other its pool, within which the token has a share by its count. The counts grow with
+the corpus, so they stay in a table that rare tokens are joined to. No text is ever shuffled.
 """
 
 import math
@@ -15,6 +18,7 @@ from functools import partial
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -30,6 +34,7 @@ from orderstrata.llm.batches import (
 )
 from orderstrata.llm.window_network import NetworkShape, WindowNetwork
 from orderstrata.llm.words import Words
+from orderstrata.operators.lookup import join_stored_lookup
 from orderstrata.sources.workspace import materialise
 
 # Tokens too rare for an id of their own share one of so many pools, by their first two characters.
@@ -37,6 +42,10 @@ _POOLS = 256
 _SHUFFLED_WINDOWS = 2**18
 # A task's result is weighted by its tokens in this unit, which keeps the sums small.
 _TOKEN_UNIT = 2**20
+# Tasks hold up to so many counts, which spares those tokens the join. Scores don't depend on it.
+_HELD_COUNTS = 2**18
+# Joined logarithms are added in fixed point, so that their order doesn't matter.
+_LOG_UNIT = 2**32
 
 
 @dataclass(frozen=True)
@@ -46,7 +55,8 @@ class Vocabulary:
     Attributes:
         common: The keys of the tokens that have an id of their own, commonest first.
         counts: How often each id occurs in the corpus.
-        log_shares: For each id, the log of one over the distinct tokens that it stands for.
+        log_shares: For each pool, the log of an unseen token's share of it, and 0 for other ids.
+            A token seen n times has n + 1 such shares.
     """
 
     common: pd.Index
@@ -55,31 +65,44 @@ class Vocabulary:
 
     def windows(self, texts: list[str], reach: int) -> tuple[np.ndarray, np.ndarray]:
         """Every token's window, and the number of the text that it is from."""
-        words = Words.of(texts, with_symbols=True)
-        keys, owners, size = _token_keys(words), words.text_numbers(), len(self.counts)
+        keys, owners = _tokens(texts)
+        return self.windows_of(keys, owners, reach), owners
+
+    def windows_of(self, keys: np.ndarray, owners: np.ndarray, reach: int) -> np.ndarray:
+        """The windows of tokens with the given ``keys``, from the texts numbered in ``owners``."""
+        size, texts = len(self.counts), owners.max(initial=0) + 1
         ids = self.common.get_indexer(keys)
         places = np.arange(len(ids)) + reach * (owners + 1)
-        padded = np.full(len(ids) + reach * (len(texts) + 1), size, np.min_scalar_type(size))
+        padded = np.full(len(ids) + reach * (texts + 1), size, np.min_scalar_type(size))
         padded[places] = np.where(ids >= 0, ids, size - _POOLS + (keys & (_POOLS - 1)))
         steps = [0, *range(-reach, 0), *range(1, reach + 1)]
-        return np.stack([padded.take(places + step) for step in steps], axis=1), owners
+        return np.stack([padded.take(places + step) for step in steps], axis=1)
 
 
 @dataclass(frozen=True)
 class MaskedModel:
-    """A trained network with the vocabulary that it predicts."""
+    """A trained network with the vocabulary that it predicts.
+
+    Attributes:
+        held_counts: How often the more frequent tokens occur, by key.
+        stored_counts: The ``hash`` and ``count`` of all other tokens. They are read from a work
+            folder, so use the model within the ``work_scope`` that it was trained in.
+    """
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    held_counts: pd.Series
+    stored_counts: DataFrame
 
     def score(self, texts: list[str]) -> Columns:
-        """The number of tokens in each text and the sum of their log-probabilities."""
-        windows, owners = self.vocabulary.windows(texts, self.network.shape.reach)
-        scores = self.network.log_probabilities(windows) + self.vocabulary.log_shares[windows[:, 0]]
-        return {
-            "n_tokens": np.bincount(owners, minlength=len(texts)),
-            "pseudo_log_likelihood": np.bincount(owners, scores, len(texts)),
-        }
+        """The number of tokens in each of a few texts and the sum of their log-probabilities."""
+        scores = _score_in_task(self.vocabulary, self.network, self.held_counts, texts)
+        rare = scores.pop("rare")
+        keys, owners = rare.flatten().to_pylist(), rare.value_parent_indices().to_numpy()
+        counts = dict(self.stored_counts.where(F.col("hash").isin(keys)).collect())
+        gains = np.log1p([counts.get(key, 0) for key in keys])
+        np.add.at(scores["pseudo_log_likelihood"], owners, gains)
+        return scores
 
 
 @dataclass(frozen=True)
@@ -105,17 +128,19 @@ def train_masked_model(
     """
     if shape.tokens <= _POOLS:
         raise ValueError(f"The network must predict more than {_POOLS} tokens.")
-    vocabulary = _vocabulary(docs, shape.tokens)
+    counted = count_hashes(docs, lambda texts: _token_keys(Words.of(texts, with_symbols=True)))
+    tokens = materialise(counted, "token-counts")
+    vocabulary = _vocabulary(tokens, shape.tokens)
     network = WindowNetwork.from_counts(shape, vocabulary.counts)
     share = F.pmod(F.xxhash64("doc_id"), F.lit(training.rounds))
     for number in range(training.epochs * training.rounds):
         texts = docs.where(share == number % training.rounds).select(text_bytes())
-        improve = partial(_weighted_change, MaskedModel(vocabulary, network), training, number)
+        improve = partial(_weighted_change, vocabulary, network, training, number)
         total = sum_over_partitions(texts, improve, (len(network.weights) + 1,))
         if total[-1] > 0:
             averaged = network.weights + (total[:-1] / total[-1]).astype(np.float32)
             network = WindowNetwork(shape, averaged)
-    return MaskedModel(vocabulary, network)
+    return MaskedModel(vocabulary, network, *_held_and_stored(tokens))
 
 
 def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
@@ -126,24 +151,75 @@ def score_documents(docs: DataFrame, model: MaskedModel) -> DataFrame:
     a long text is scored. Rows are scored one by one, so repeated rows and null ids stay as they
     are, and an empty table gives an empty result.
     """
-    scored = per_text(model.score, "n_tokens long, pseudo_log_likelihood double")
+    in_task = per_text(
+        partial(_score_in_task, model.vocabulary, model.network, model.held_counts),
+        "n_tokens long, pseudo_log_likelihood double, rare array<long>",
+    )
+    numbered = docs.select("doc_id", in_task.alias("scored")).select(
+        "doc_id", "scored.*", F.monotonically_increasing_id().alias("row")
+    )
+    scored = materialise(numbered, "token-scores")
+    rare = scored.select("row", F.explode("rare").alias("hash"))
+    gains = (
+        join_stored_lookup(rare, model.stored_counts, ["hash"])
+        .groupBy("row")
+        .agg((F.sum((F.log1p("count") * _LOG_UNIT).cast("long")) / _LOG_UNIT).alias("gain"))
+    )
+    likelihood = F.col("pseudo_log_likelihood") + F.coalesce("gain", F.lit(0.0))
     perplexity = F.exp(-F.try_divide("pseudo_log_likelihood", "n_tokens"))
     return (
-        docs.select("doc_id", scored.alias("scored"))
-        .select("doc_id", "scored.*")
+        scored.join(gains, "row", "left")
+        .select("doc_id", "n_tokens", likelihood.alias("pseudo_log_likelihood"))
         .withColumn("pseudo_perplexity", perplexity)
     )
 
 
+def _score_in_task(
+    vocabulary: Vocabulary, network: WindowNetwork, held_counts: pd.Series, texts: list[str]
+) -> dict:
+    """Score texts, taking tokens whose counts are not held as unseen. ``rare`` lists those."""
+    keys, owners = _tokens(texts)
+    windows = vocabulary.windows_of(keys, owners, network.shape.reach)
+    scores = network.log_probabilities(windows) + vocabulary.log_shares[windows[:, 0]]
+    in_pools = np.flatnonzero(windows[:, 0] >= len(vocabulary.counts) - _POOLS)
+    places = held_counts.index.get_indexer(keys[in_pools])
+    is_held = places >= 0
+    scores[in_pools[is_held]] += np.log1p(held_counts.to_numpy()[places[is_held]])
+    rare = in_pools[~is_held]
+    bounds = owners[rare].searchsorted(np.arange(len(texts) + 1)).astype(np.int32)
+    return {
+        "n_tokens": np.bincount(owners, minlength=len(texts)),
+        "pseudo_log_likelihood": np.bincount(owners, scores, len(texts)).astype(float),
+        "rare": pa.ListArray.from_arrays(bounds, keys[rare]),
+    }
+
+
+def _tokens(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's key, and the number of the text that it is from."""
+    words = Words.of(texts, with_symbols=True)
+    return _token_keys(words), words.text_numbers()
+
+
 def _token_keys(words: Words) -> np.ndarray:
     """Each token's hash, with its pool in the lowest bits."""
     return (words.hashes() & -_POOLS) | (words.hashes(first=2) & (_POOLS - 1))
 
 
-def _vocabulary(docs: DataFrame, size: int) -> Vocabulary:
-    """Count all tokens exactly. Only one row per id is collected."""
-    counted = count_hashes(docs, lambda texts: _token_keys(Words.of(texts, with_symbols=True)))
-    tokens = materialise(counted, "token-counts")
+def _held_and_stored(tokens: DataFrame) -> tuple[pd.Series, DataFrame]:
+    """Split the counts at the least one above which few enough tokens lie for a task to hold."""
+    held, split = 0, 0
+    for count, distinct in sorted(tokens.groupBy("count").agg(F.count("*")).collect())[::-1]:
+        held += distinct
+        if held > _HELD_COUNTS:
+            split = count
+            break
+    frequent = tokens.where(F.col("count") > split).toArrow()
+    counts = pd.Series(frequent["count"].to_numpy(), frequent["hash"].to_numpy())
+    return counts, tokens.where(F.col("count") <= split)
+
+
+def _vocabulary(tokens: DataFrame, size: int) -> Vocabulary:
+    """The network's ids for the counted ``tokens``. Only one row per id is collected."""
     common = tokens.orderBy(F.desc("count"), "hash").take(size - _POOLS)
     pools = tokens.groupBy(F.pmod("hash", F.lit(_POOLS))).agg(F.sum("count"), F.count("*"))
 
@@ -156,21 +232,25 @@ def _vocabulary(docs: DataFrame, size: int) -> Vocabulary:
         counts[number] = count
         counts[key % _POOLS - _POOLS] -= count
         members[key % _POOLS - _POOLS] -= 1
+    members[-_POOLS:] += counts[-_POOLS:]
     return Vocabulary(pd.Index([key for key, _ in common], np.int64), counts, -np.log(members))
 
 
 def _weighted_change(
-    model: MaskedModel, training: Training, round_number: int, batches: Batches
+    vocabulary: Vocabulary,
+    start: WindowNetwork,
+    training: Training,
+    round_number: int,
+    batches: Batches,
 ) -> np.ndarray:
     """Train on a partition. Return the change of the weights times its tokens, then the tokens."""
-    start = model.network
     network = WindowNetwork(start.shape, start.weights.copy())
     rate = training.learning_rate / math.sqrt(1 + round_number)
     random, tokens = np.random.default_rng(round_number), 0
     squares, scratch = np.ones_like(network.weights), np.empty_like(network.weights)
 
     chunks = partition_chunks(batches)
-    windows = (model.vocabulary.windows(texts, start.shape.reach)[0] for texts in chunks)
+    windows = (vocabulary.windows(texts, start.shape.reach)[0] for texts in chunks)
     for pool in pooled(windows, _SHUFFLED_WINDOWS):
         steps = math.ceil(len(pool) / training.batch_tokens)
         for chosen in np.array_split(random.permutation(len(pool)), steps):

@@ -4,6 +4,7 @@ import random
 import numpy as np
 import pytest
 
+from orderstrata.llm import pseudo_likelihood
 from orderstrata.llm.pseudo_likelihood import Training, score_documents, train_masked_model
 from orderstrata.llm.queries import document_pseudo_likelihoods
 from orderstrata.llm.window_network import NetworkShape, WindowNetwork
@@ -81,6 +82,21 @@ def test_fluent_text_beats_shuffled_text_and_gibberish(spark, model):
     assert 5 * perplexity[0] < min(perplexity[1], perplexity[2])
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("held", [0, 17, 100])
+def test_a_pooled_token_is_scored_by_its_own_count(spark, monkeypatch, held):
+    monkeypatch.setattr(pseudo_likelihood, "_HELD_COUNTS", held, raising=False)
+    # Made-up words: sixteen take all ids, and those that start with "zq" share a pool.
+    words = [f"w{n}" for n in range(16)] * 200 + ["zqoften"] * 100 + ["zqsome"] * 9 + ["zqonce"]
+    model = train_masked_model(documents(spark, [(0, " ".join(words))]), SMALL, Training(epochs=0))
+    texts = ["zqoften", "zqsome", "zqonce", "zqnever", "zqsome w1 zqsome zqoften", ""]
+    rows = sorted(score_documents(documents(spark, enumerate(texts)), model).collect())
+    scores = np.array([row.pseudo_log_likelihood for row in rows])
+    pool = model.network.log_probabilities(model.vocabulary.windows(["zq"], SMALL.reach)[0])
+    assert np.exp(scores[:4] - pool) == pytest.approx(np.array([101, 10, 2, 1]) / 114, rel=1e-5)
+    assert model.score(texts)["pseudo_log_likelihood"] == pytest.approx(scores, rel=1e-5)
+
+
 def test_odd_rows_are_learned_from_and_scored(spark):
     docs = with_clashing_columns(documents(spark, ODD_ROWS))
     model = train_masked_model(docs, SMALL, Training(rounds=1))
