@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
-from orderstrata.operators.lookup import join_lookup
+from orderstrata.operators.lookup import join_lookup, join_null_safe
 from orderstrata.operators.running import SlicedWindow
 from orderstrata.schemas import record
 from orderstrata.sources.tables import literal_rows
@@ -25,6 +25,9 @@ from orderstrata.sources.workspace import materialise
 
 # In a turn, a tier that has been served so many slots gets some more, from ``start`` on.
 _TURNS = "array<struct<share: long, sources: long, served: long, start: long, length: long>>"
+_TURNS_PER_STRETCH = 256
+# Rounding changes a share of this size by at most a twentieth.
+_FINE_SHARE = 10
 
 
 def fixed_shares(spark: SparkSession, shares: Mapping[str | None, int]) -> DataFrame:
@@ -37,19 +40,22 @@ def fixed_shares(spark: SparkSession, shares: Mapping[str | None, int]) -> DataF
 def temperature_shares(docs: DataFrame, exponent: float = 0.7, resolution: int = 1000) -> DataFrame:
     """Target weights in proportion to each source's documents to the power ``exponent``.
 
-    Below 1, this evens the sources out. Each ``share`` is a whole number of ``resolution``, and at
-    least one.
+    Below 1, this evens the sources out. Each ``share`` is a whole number of ``resolution``, or of
+    as many more parts as the smallest source needs to get its due: enough to give it ten, or its
+    documents to the power ``exponent`` if that is less.
     """
     sizes = docs.groupBy("source").agg(F.pow(F.count("*"), exponent).alias("size"))
-    share = F.round(resolution * F.col("size") / sizes.agg(F.sum("size")).scalar(), 6)
-    return sizes.select("source", F.greatest(F.round(share), F.lit(1)).cast("long").alias("share"))
+    least_share = F.greatest(F.least(F.min("size"), F.lit(_FINE_SHARE)), F.lit(1))
+    scale = sizes.agg(F.greatest(resolution / F.sum("size"), least_share / F.min("size"))).scalar()
+    share = F.round(F.round(F.col("size") * scale, 6))
+    return sizes.select("source", share.cast("long").alias("share"))
 
 
 def pfair_period(shares: DataFrame) -> DataFrame:
     """Each ``source`` with a positive ``share``, the ``period``, and its ``slots`` within that.
 
-    One task orders the tiers. Its work grows with the square of the sum of the distinct shares, so
-    keep that sum in the thousands. The number of sources doesn't matter.
+    One task orders the tiers. Its work grows with the sum of the distinct shares times their
+    number. How many sources have each share doesn't matter.
     """
     totals = shares.groupBy("source").agg(F.sum("share").cast("long").alias("share"))
     by_name = SlicedWindow.of(totals.where(F.col("share") > 0), ["source"], partition_by="share")
@@ -62,7 +68,9 @@ def pfair_period(shares: DataFrame) -> DataFrame:
             F.sum("share").alias("blocks"),
             F.sum(F.col("share") * F.col("sources")).alias("period"),
         )
-        .select("period", F.inline(_earliest_deadline_first()))
+        .select("tiers", "period", F.explode(_stretch_starts()).alias("state"))
+        .repartition("state.now")
+        .select("period", F.inline(_earliest_deadline_first(F.col("state"))["turns"]))
     )
     step = F.col("step")
     slots = (
@@ -83,30 +91,35 @@ def mix_sources(
     shares: DataFrame,
     block_size: int = 1,
     length: int | None = None,
-    max_epochs: int = 16,
+    max_epochs: int | None = None,
     seed: int = 0,
 ) -> DataFrame:
     """Give documents their positions in a mixture of their sources.
 
     Each source is shuffled by a hash of ``doc_id`` and read in that order, starting over when it
-    runs out. A null source is a source like any other, and one without a positive share is left
-    out. Texts play no part, so null, empty and long ones are placed like all others. Null ids,
-    ties and repeated rows each get positions of their own. Tied deadlines go to the greater share,
-    and then by the source's name. An empty table gives an empty result.
+    runs out, so no position stays empty. A null source is a source like any other, and one without
+    documents or a positive share is left out. Texts play no part, so null, empty and long ones are
+    placed like all others. Null ids, ties and repeated rows each get positions of their own. Tied
+    deadlines go to the greater share, and then by the source's name. An empty table gives an empty
+    result.
 
     Args:
         shares: A whole-number ``share`` for each ``source``. Its weight is its part of their sum.
         block_size: How many documents of a source follow each other.
         length: How many positions to fill. By default, as few as give every document one.
-        max_epochs: How often a source may be read. After that it leaves its positions empty, so
-            that a stray source of a few rows is not repeated without end.
+        max_epochs: How often a source may be read, by default as often as its weight asks. A source
+            that would pass the limit gets a lower weight, and the others rise in proportion. The
+            mixture is then one whole period, which takes longer to schedule.
 
     Returns:
         A row of ``docs`` for each ``position``, from 0, with its ``epoch``, its source's
         ``target_weight``, and its block's ``slot``, ``release`` and ``deadline``. These replace
         any columns of the same names.
+
+    Raises:
+        ValueError: If no weights can fill the mixture with whole blocks within ``max_epochs``.
     """
-    if block_size < 1 or max_epochs < 1:
+    if block_size < 1 or (max_epochs is not None and max_epochs < 1):
         raise ValueError("block_size and max_epochs must be at least 1.")
     drawn = _drawn(docs, seed)
     buckets = materialise(drawn.groupBy("source", "bucket").count(), "source-buckets")
@@ -134,18 +147,37 @@ def mix_sources(
     )
 
 
-def _earliest_deadline_first() -> Column:
-    """The turns that the ``tiers`` take in a period. Within a tier, the sources go round by name.
+def _stretch_starts() -> Column:
+    """The states from which stretches of turns start, so that no row has to gather all turns.
 
-    A turn lasts until all of the tier's sources have had their block, or another block is released.
-    So there are at most two turns for each of the tiers' ``blocks``.
+    There are at most two turns for each of the tiers' ``blocks``.
     """
+    no_turns = F.array().cast(_TURNS)
     at_start = F.struct(
         F.lit(0).cast("long").alias("now"),
         F.transform("tiers", lambda _: F.lit(0).cast("long")).alias("served"),
-        F.array().cast(_TURNS).alias("turns"),
+        no_turns.alias("turns"),
     )
 
+    def extend(states: Column, _: Column) -> Column:
+        last = F.element_at(states, -1)
+        following = _evaluated_once(
+            _earliest_deadline_first(last), lambda state: state.withField("turns", no_turns)
+        )
+        longer = F.concat(states, F.array(following))
+        return F.when(last["now"] < F.col("period"), longer).otherwise(states)
+
+    stretches = F.sequence(F.lit(0), _quotient(2 * F.col("blocks"), F.lit(_TURNS_PER_STRETCH)))
+    return F.aggregate(stretches, F.array(at_start), extend)
+
+
+def _earliest_deadline_first(start: Column) -> Column:
+    """The state after the ``tiers`` have taken a stretch of ``turns`` from ``start`` on.
+
+    Within a tier, the sources go round by name. A turn lasts until all of them have had their
+    block, or another block is released.
+    """
+
     def advance(state: Column, _: Column) -> Column:
         def take(turn: Column) -> Column:
             def served_after(tier: Column, served: Column) -> Column:
@@ -161,8 +193,7 @@ def _earliest_deadline_first() -> Column:
         turn = _evaluated_once(waiting, lambda blocks: _next_turn(blocks, state["now"]))
         return F.when(state["now"] < F.col("period"), _evaluated_once(turn, take)).otherwise(state)
 
-    steps = F.sequence(F.lit(1), 2 * F.col("blocks"))
-    return F.aggregate(steps, at_start, advance, lambda state: state["turns"])
+    return F.aggregate(F.sequence(F.lit(1), F.lit(_TURNS_PER_STRETCH)), start, advance)
 
 
 def _next_block(tier: Column, served: Column) -> Column:
@@ -222,19 +253,67 @@ def _ranked(drawn: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def _plan(
-    buckets: DataFrame, shares: DataFrame, block_size: int, length: int | None, max_epochs: int
+    buckets: DataFrame,
+    shares: DataFrame,
+    block_size: int,
+    length: int | None,
+    max_epochs: int | None,
 ) -> DataFrame:
     """One row per source: its schedule, its ``documents``, its ``last_epoch`` and the length."""
     sizes = buckets.groupBy("source").agg(F.sum("count").alias("documents"))
-    plan = join_lookup(sizes, pfair_period(shares), ["source"])
-    all_placed = plan.agg(F.max(_position(F.col("documents") - 1, block_size)) + 1).scalar()
+    totals = shares.groupBy("source").agg(F.sum("share").cast("long").alias("share"))
+    sources = join_null_safe(sizes, totals.where(F.col("share") > 0), ["source"], "inner")
+    end = _position(F.col("documents") - 1, block_size) + 1
+    if max_epochs is not None:
+        lowered = _within_epochs(materialise(sources, "sources"), block_size, length, max_epochs)
+        if lowered is not None:
+            sources, end = lowered, F.col("period") * block_size
+    plan = join_lookup(sizes, pfair_period(sources), ["source"])
+    all_placed = plan.agg(F.max(end)).scalar()
     periods = _quotient(F.col("length"), F.col("period") * block_size) + 1
     last_epoch = _quotient(periods * F.col("share") * block_size - 1, F.col("documents"))
     return plan.withColumn("length", all_placed if length is None else F.lit(length)).withColumn(
-        "last_epoch", F.least(last_epoch, F.lit(max_epochs - 1)).cast("int")
+        "last_epoch", last_epoch.cast("int")
     )
 
 
+def _within_epochs(
+    sources: DataFrame, block_size: int, length: int | None, max_epochs: int
+) -> DataFrame | None:
+    """Shares by which no source is read more than ``max_epochs`` times, or None if the given do.
+
+    A new share is the source's blocks in the whole mixture: its given share times a number of
+    ``periods`` that all have in common, or all the blocks that it has if those are fewer.
+    """
+    share, size = F.col("share"), F.lit(block_size)
+    available = _quotient(F.col("documents") * max_epochs, size)
+    period, capacity = sources.agg(F.sum(share), F.sum(available)).first()
+    if period is None:
+        return None
+    if length is None:
+        needed = _quotient(F.col("documents") - 1, size) + 1
+        last_deadline = F.max(_quotient(needed * period - 1, share) + 1)
+        slots, periods, fits = sources.agg(
+            last_deadline, F.max(needed / share), F.every(needed <= available)
+        ).first()
+    else:
+        slots = -(-length // block_size)
+        periods, fits = slots / period, slots <= capacity
+    if not fits:
+        raise ValueError(f"Whole blocks cannot fill the mixture within {max_epochs} epochs.")
+    if sources.where(share * slots > available * period).isEmpty():
+        return None
+    # A given length is made up by the sources that have blocks to spare, until none runs out.
+    while length is not None:
+        spent = available <= share * periods
+        rest = slots - F.sum(F.when(spent, available).otherwise(0))
+        raised = sources.agg(rest / F.sum(F.when(~spent, share))).first()[0]
+        if raised is None or raised <= periods:
+            break
+        periods = raised
+    return sources.withColumn("share", F.least(F.ceil(F.round(share * periods, 6)), available))
+
+
 def _position(index: Column, block_size: int) -> Column:
     """Where the document goes that is read from a source as number ``index``, from 0."""
     return _slot(_quotient(index, F.lit(block_size))) * block_size + index % block_size

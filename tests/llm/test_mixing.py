@@ -82,6 +82,34 @@ def test_a_tiny_source_is_not_repeated_without_end(spark):
     assert mixture.where("source IS NULL").count() == 40
 
 
+def test_a_small_source_fills_all_of_its_slots(spark):
+    shares = fixed_shares(spark, {"web": 1, "books": 1, None: 2, "absent": 1})
+    rows = sorted(mix_sources(documents(spark, SKEWED), shares).collect(), key=lambda r: r.position)
+    assert max(row.epoch for row in rows) == 29
+    assert_on_target(rows)
+
+
+@pytest.mark.parametrize(
+    ("length", "expected"), [(None, [300, 150, 40]), (700, [500, 160, 40]), (430, [260, 130, 40])]
+)
+def test_a_repeat_limit_lowers_the_weight_and_leaves_no_gap(spark, length, expected):
+    docs, shares = documents(spark, SKEWED), fixed_shares(spark, SHARES)
+    rows = mix_sources(docs, shares, length=length, max_epochs=2).orderBy("position").collect()
+    assert_on_target(rows)
+    assert Counter(row.source for row in rows) == dict(zip(SHARES, expected, strict=True))
+
+
+def test_a_length_beyond_the_repeat_limit_is_refused(spark):
+    with pytest.raises(ValueError, match="within 2 epochs"):
+        mix_sources(documents(spark, SKEWED), fixed_shares(spark, SHARES), length=801, max_epochs=2)
+
+
+def test_a_tiny_source_gets_no_more_than_its_due(spark):
+    docs = spark.range(1_000_030).selectExpr("if(id < 30, 'tiny', 'web') AS source")
+    shares = column(temperature_shares(docs), "share", by="source")
+    assert shares["tiny"] / shares["web"] == pytest.approx((30 / 1_000_000) ** 0.7, rel=0.01)
+
+
 def test_a_temperature_evens_out_the_sizes(spark):
     shares = temperature_shares(documents(spark, SKEWED[300:]), exponent=0.5, resolution=30)
     assert column(shares, "share", by="source") == {"books": 20, None: 10}
