@@ -77,6 +77,20 @@ def test_a_huge_conversation_is_cut_into_parts_and_loses_nothing(spark):
     assert [row.part for row in examples if row.conv_id == 2] == [0]
 
 
+def test_a_long_opening_is_kept_and_carried_into_the_next_part(spark):
+    opening = "x" * 300_000
+    openers = {1: "system", 2: None, 3: "ann", 4: "bo"}
+    rows = [(n, 0, speaker, opening) for n, speaker in openers.items()]
+    rows += [(n, 1, "bo", "answer") for n in openers]
+    result = rotate_perspectives(turns(spark, rows)).collect()
+    examples = {(row.conv_id, row.part): row for row in result}
+    assert len(result) == 8
+    assert [examples[n, 0].participant for n in openers] == [None, None, "ann", "bo"]
+    assert [learned(examples[n, 0]) for n in openers] == [[], [], [opening], [opening]]
+    assert all(opening in example.text for example in result)
+    assert all(learned(examples[n, 1]) == ["answer"] for n in openers)
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert rotate_perspectives(turns(spark, [])).isEmpty()
 
