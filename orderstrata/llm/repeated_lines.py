@@ -9,6 +9,9 @@ Only positions whose fingerprint occurs again are looked at further. Each is ext
 and right, in every way that gives a window, and meets the earliest position that extends alike.
 That takes an aggregate and a lookup, not a comparison of pairs, so a line that is in a third of all
 documents is no costlier than any other. Matches that overlap or touch merge into one long run.
+
+A repeated passage may start and end in mid-line, so that its whole lines are too few for a window.
+Short lines are therefore also compared together with the words on both sides of them.
 """
 
 from dataclasses import dataclass
@@ -51,6 +54,8 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     first occurrence stays. Null ids come last, and ties go by the text's hash. Lines end at line
     feeds and are compared by 64-bit hashes, without the white space around them. Blank lines
     neither count nor interrupt a run, and go only from within a match. Words end at white space.
+    Matching words before and after a repeated line count towards ``min_words``, even if they fill
+    only part of their own lines. Only whole lines are deleted.
 
     A null text stays null and an empty one empty, both with no lines. A text that is one such
     repeat becomes empty. Rows with the same id and text are one document, and each gets its result.
@@ -66,7 +71,9 @@ def remove_repeated_runs(docs: DataFrame, min_lines: int = 3, min_words: int = 5
     positions = materialise(_fingerprint_positions(docs, size), "line-fingerprints")
     repeated = positions.groupBy("fingerprint").count().where(F.col("count") > 1).drop("count")
     windows = _extended(join_lookup(positions, repeated, ["fingerprint"], "semi"), size)
-    runs = _merged(_later_occurrences(windows))
+    whole = _later_occurrences(windows).select(*DOCUMENT_KEY, "first", "last")
+    inner = _later_occurrences(_passages(docs, min_words)).select(*DOCUMENT_KEY, "number", "number")
+    runs = _merged(whole.union(inner))
     return _without_runs(
         join_lookup(docs.select(*document_key(), "text"), runs, DOCUMENT_KEY, "left", salt=False)
     )
@@ -94,14 +101,8 @@ def _hashed_lines(enough_words: int) -> Column:
 
     Its ``words`` are counted up to ``enough_words``, from which a line is a window by itself.
     """
-    numbered = F.transform(
-        _lines(),
-        lambda line, index: F.struct(
-            (index + 1).alias("number"), F.btrim(line, F.lit(_PADDING)).alias("content")
-        ),
-    )
     return F.transform(
-        F.filter(numbered, lambda line: line["content"] != ""),
+        _filled_lines(),
         lambda line, index: F.struct(
             F.xxhash64(line["content"]).alias("hash"),
             (index + 1).alias("place"),
@@ -111,6 +112,17 @@ def _hashed_lines(enough_words: int) -> Column:
     )
 
 
+def _filled_lines() -> Column:
+    """The ``number`` and trimmed ``content`` of each line that isn't blank."""
+    numbered = F.transform(
+        _lines(),
+        lambda line, index: F.struct(
+            (index + 1).alias("number"), F.btrim(line, F.lit(_PADDING)).alias("content")
+        ),
+    )
+    return F.filter(numbered, lambda line: line["content"] != "")
+
+
 def _extended(positions: DataFrame, size: _WindowSize) -> DataFrame:
     """Each window that chose a position: its line ``hashes``, and its ``first`` and ``last``."""
     return (
@@ -125,6 +137,78 @@ def _extended(positions: DataFrame, size: _WindowSize) -> DataFrame:
     )
 
 
+def _passages(docs: DataFrame, min_words: int) -> DataFrame:
+    """Passages of ``min_words`` around short lines, with their ``first`` and ``last`` word.
+
+    Equal passages have at least half of the words that the line lacks on one side of it. So only
+    lines that occur again together with such a half are extended in every way.
+    """
+    before, after, lacking, left = (F.col(name) for name in ("before", "after", "lacking", "left"))
+    fits = (left <= F.size(before)) & (lacking - left <= F.size(after))
+    digest = F.xxhash64(
+        "hash",
+        left,
+        F.slice(before, F.size(before) - left + 1, left),
+        F.slice(after, 1, lacking - left),
+    ).alias("hashes")
+
+    texts, half = docs.select(*document_key(), "text"), F.ceil(lacking / 2).cast("int")
+    halves = materialise(
+        _short_lines(texts, F.transform("lines", lambda _, index: index), min_words)
+        .withColumn("left", F.explode(F.array(half, F.lit(0))))
+        .withColumn("lacking", half)
+        .where(fits)
+        .select(*DOCUMENT_KEY, "index", digest),
+        "line-halves",
+    )
+    repeated = halves.groupBy("hashes").count().where(F.col("count") > 1).drop("count")
+    chosen = (
+        join_lookup(halves, repeated, ["hashes"], "semi")
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_set("index").alias("indexes"))
+    )
+    candidates = join_lookup(texts, chosen, DOCUMENT_KEY, salt=False)
+    first = F.col("start") - left
+    return materialise(
+        _short_lines(candidates, F.col("indexes"), min_words)
+        .withColumn("left", F.explode(F.sequence(F.lit(0), lacking)))
+        .where(fits)
+        .withColumns({"first": first, "last": first + min_words - 1})
+        .select(*DOCUMENT_KEY, "number", "first", "last", digest),
+        "line-passages",
+    )
+
+
+def _short_lines(texts: DataFrame, indexes: Column, min_words: int) -> DataFrame:
+    """Lines at ``indexes`` that are ``lacking`` words, with as many ``before`` and ``after``."""
+    words, bounds = F.col("words"), F.col("bounds")
+
+    def with_neighbours(index: Column) -> Column:
+        line, start, end = F.col("lines")[index], bounds[index], bounds[index + 1]
+        lacking = min_words - (end - start)
+        reach = F.least(lacking, start)
+        return F.struct(
+            index.alias("index"),
+            line["number"].alias("number"),
+            F.xxhash64(line["content"]).alias("hash"),
+            start.alias("start"),
+            lacking.alias("lacking"),
+            F.slice(words, start - reach + 1, reach).alias("before"),
+            F.slice(words, end + 1, lacking).alias("after"),
+        )
+
+    places = F.flatten(F.transform("split", lambda line: F.sequence(F.lit(1), F.size(line))))
+    starts = F.array_compact(F.transform(places, lambda place, index: F.when(place == 1, index)))
+    short = F.filter(indexes, lambda index: bounds[index + 1] - bounds[index] < min_words)
+    return (
+        texts.withColumn("lines", _filled_lines())
+        .withColumn("split", F.transform("lines", lambda line: F.split(line["content"], r"\s+")))
+        .withColumn("words", F.flatten("split"))
+        .withColumn("bounds", F.array_append(starts, F.size(words)))
+        .select(*DOCUMENT_KEY, F.inline(F.transform(short, with_neighbours)))
+    )
+
+
 def _later_occurrences(windows: DataFrame) -> DataFrame:
     """The windows that begin after the earliest equal window has ended."""
 
