@@ -18,12 +18,13 @@ SYSTEM = "system"
 _MARKERS = r"<\|(im_start|im_end)\|>"
 # What a message adds to a part's size beside its text and name.
 _FRAME_CHARS = len(f"{MESSAGE_START}user name=\n{MESSAGE_END}\n")
+_MESSAGES_PER_BLOCK = 256
 
 
 def rotate_perspectives(
-    turns: DataFrame, speaker_column: str = "role", part_chars: int = 2**18
+    turns: DataFrame, speaker_column: str = "role", part_chars: int | None = None
 ) -> DataFrame:
-    """Render each conversation once for each of its participants.
+    """Render each whole conversation, however long, once for each of its participants.
 
     The speaker ``system`` keeps its role, and a null speaker is a user without a name. Neither is a
     participant, so an uncut conversation without others gives no rows, as does an empty table. Null
@@ -33,8 +34,8 @@ def rotate_perspectives(
 
     Args:
         turns: One row per message, with ``conv_id``, ``turn``, ``text`` and the speaker.
-        part_chars: A longer conversation is cut between messages into parts of about this size,
-            each rendered for those who speak in it. A part in which no participant speaks is
+        part_chars: If given, a longer conversation is cut between messages into parts of about this
+            size, each rendered for those who speak in it. A part in which no participant speaks is
             rendered once, with a null ``participant`` and an empty mask. Each later part also opens
             with the message before it, outside the mask. No message is ever cut or learned twice.
 
@@ -53,9 +54,9 @@ def rotate_perspectives(
     message = F.struct("lacks_turn", "turn", "speaker", "content", "is_context")
     speakers = F.array_distinct(F.filter("messages", lambda one: ~one["is_context"])["speaker"])
     spans = F.col("loss_spans")
+    parts = _in_one_part(messages) if part_chars is None else _in_parts(messages, part_chars)
     return (
-        _in_parts(messages, part_chars)
-        .groupBy("conv_id", "part")
+        parts.groupBy("conv_id", "part")
         .agg(F.sort_array(F.collect_set(message)).alias("messages"), F.max("is_long").alias("cut"))
         .where(F.size(speakers) > 0)
         .withColumn("participant", F.explode_outer(F.filter(speakers, lambda name: name != SYSTEM)))
@@ -75,6 +76,12 @@ def rotate_perspectives(
     )
 
 
+def _in_one_part(messages: DataFrame) -> DataFrame:
+    return messages.withColumns(
+        {"is_long": F.lit(False), "part": F.lit(0), "is_context": F.lit(False)}
+    )
+
+
 def _in_parts(messages: DataFrame, part_chars: int) -> DataFrame:
     """Add each message's ``part``, so that no conversation has to fit into one row or task.
 
@@ -83,14 +90,13 @@ def _in_parts(messages: DataFrame, part_chars: int) -> DataFrame:
     """
     size = F.length(F.concat_ws("", "speaker", "content")).cast("long") + _FRAME_CHARS
     long_ones = (
-        messages.groupBy("conv_id")
+        messages.distinct()
+        .groupBy("conv_id")
         .agg((F.sum(size) > part_chars).alias("is_long"))
         .where("is_long")
     )
     marked = join_lookup(messages, long_ones, ["conv_id"], "left")
-    whole = marked.where(F.isnull("is_long")).withColumns(
-        {"part": F.lit(0), "is_context": F.lit(False)}
-    )
+    whole = _in_one_part(marked.where(F.isnull("is_long")))
     in_order = SlicedWindow.of(marked.where("is_long").distinct(), messages.columns[1:], "conv_id")
     own_part = F.floor((F.col("size_so_far") - size) / part_chars).cast("int")
     next_part = F.floor(F.col("size_so_far") / part_chars).cast("int")
@@ -120,6 +126,12 @@ def _rendered(message: Column) -> Column:
 
 
 def _loss_spans(pieces: Column) -> Column:
+    """Appending copies an array, so spans are gathered block by block to keep that array short."""
+
+    def starting_at(length: Column) -> Column:
+        no_spans = F.array().cast("array<struct<start: int, end: int>>")
+        return F.struct(length.alias("length"), no_spans.alias("spans"))
+
     def advance(state: Column, piece: Column) -> Column:
         start, end = state["length"] + piece["loss_from"], state["length"] + F.length(piece["text"])
         span = F.struct(start.alias("start"), (end - 1).alias("end"))
@@ -128,9 +140,16 @@ def _loss_spans(pieces: Column) -> Column:
         )
         return F.struct(end.alias("length"), spans.alias("spans"))
 
-    no_spans = F.array().cast("array<struct<start: int, end: int>>")
-    nothing = F.struct(F.lit(0).alias("length"), no_spans.alias("spans"))
-    return F.aggregate(pieces, nothing, advance, lambda state: state["spans"])
+    def advance_block(state: Column, first: Column) -> Column:
+        def appended(block: Column) -> Column:
+            spans = F.concat(state["spans"], block["spans"])
+            return F.struct(block["length"].alias("length"), spans.alias("spans"))
+
+        members = F.slice(pieces, first, _MESSAGES_PER_BLOCK)
+        return F.aggregate(members, starting_at(state["length"]), advance, appended)
+
+    firsts = F.sequence(F.lit(1), F.size(pieces), F.lit(_MESSAGES_PER_BLOCK))
+    return F.aggregate(firsts, starting_at(F.lit(0)), advance_block, lambda state: state["spans"])
 
 
 def _defused(text: Column) -> Column:

@@ -82,7 +82,17 @@ def test_a_long_opening_is_kept_and_carried_into_the_next_part(spark):
     openers = {1: "system", 2: None, 3: "ann", 4: "bo"}
     rows = [(n, 0, speaker, opening) for n, speaker in openers.items()]
     rows += [(n, 1, "bo", "answer") for n in openers]
-    result = rotate_perspectives(turns(spark, rows)).collect()
+    whole = rotate_perspectives(turns(spark, rows)).collect()
+    assert sorted((row.conv_id, row.part, row.participant, learned(row)) for row in whole) == [
+        (1, 0, "bo", ["answer"]),
+        (2, 0, "bo", ["answer"]),
+        (3, 0, "ann", [opening]),
+        (3, 0, "bo", ["answer"]),
+        (4, 0, "bo", [opening, "answer"]),
+    ]
+    assert all(opening in example.text and example.n_messages == 2 for example in whole)
+
+    result = rotate_perspectives(turns(spark, rows), part_chars=2**18).collect()
     examples = {(row.conv_id, row.part): row for row in result}
     assert len(result) == 8
     assert [examples[n, 0].participant for n in openers] == [None, None, "ann", "bo"]
@@ -91,6 +101,21 @@ def test_a_long_opening_is_kept_and_carried_into_the_next_part(spark):
     assert all(learned(examples[n, 1]) == ["answer"] for n in openers)
 
 
+@pytest.mark.parametrize("length", [3, 256, 6000])
+def test_a_conversation_is_rendered_by_the_same_rule_at_any_length(spark, length):
+    said = [f"message {n} of a long evening" for n in range(length)]
+    rows = [(1, -1, "ann", "question"), *((1, n, "bo", text) for n, text in enumerate(said))]
+    rows += [(2, n, "system", text) for n, text in enumerate(said)]
+    ann, bo = rotate_perspectives(turns(spark, rows)).orderBy("participant").collect()
+    assert (learned(ann), learned(bo)) == (["question"], said)
+    assert ann.n_messages == bo.n_messages == length + 1
+
+
+def test_repeated_rows_do_not_make_a_conversation_long(spark):
+    rows = [(1, 0, "system", "alone")] * 100
+    assert rotate_perspectives(turns(spark, rows), part_chars=1000).isEmpty()
+
+
 def test_an_empty_table_gives_no_examples(spark):
     assert rotate_perspectives(turns(spark, [])).isEmpty()
 
