@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from orderstrata.operators.lookup import join_null_safe
+from orderstrata.operators.sieve import sift
 from orderstrata.operators.survivors import latest_row_per_key
 from orderstrata.schemas import record
 from orderstrata.sources.folders import entry_names, stored_bytes
@@ -266,17 +267,23 @@ class UpsertTable(_VersionedTable):
 
     def _matching(self, batch: DataFrame, chain: list[_Segment]) -> DataFrame:
         """The current rows of the keys in ``batch``."""
-        buckets, keys = self.buckets.touched_by(batch), batch.select(*self.keys)
-        parts = (self._read([segment], buckets) for segment in chain)
-        return self._newest([join_null_safe(part, keys, self.keys, "semi") for part in parts])
+        buckets, keys = self.buckets.touched_by(batch), batch.select(*self.keys).distinct()
+        parts = (sift(self._read([segment], buckets), batch, self.keys)[0] for segment in chain)
+        # Spark would move a semi join ahead of the sifting, and shuffle every stored row for it.
+        return self._newest([join_null_safe(part, keys, self.keys, "inner") for part in parts])
 
     def _current_rows(self, chain: list[_Segment]) -> DataFrame:
-        """The oldest segment, which is most of the table, is only filtered by the others' keys."""
+        """Of the oldest segment, most of the table, only rows that may have changed are joined."""
         oldest, later = self._read(chain[:1]), chain[1:]
         if not later:
             return oldest
-        unchanged = join_null_safe(oldest, self._read(later).select(*self.keys), self.keys, "anti")
-        return unchanged.unionByName(self._newest([self._read([segment]) for segment in later]))
+        changed = self._read(later).select(*self.keys)
+        doubtful, settled = sift(oldest, changed, self.keys)
+        # Not an anti join, which Spark would move ahead of the sifting.
+        marked = join_null_safe(doubtful, changed.withColumn("_gone", F.lit(1)), self.keys, "left")
+        unchanged = marked.where("_gone IS NULL").drop("_gone")
+        newest = self._newest([self._read([segment]) for segment in later])
+        return settled.unionByName(unchanged).unionByName(newest)
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:

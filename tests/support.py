@@ -17,6 +17,7 @@ from pyspark.sql.types import StructType
 from orderstrata.schemas import ORDER_COLUMNS, RAW_ORDER
 from orderstrata.sources.tables import TABLE_SCHEMAS
 
+BULK_BYTES = 10**6
 BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 CSV_HEADER = ",".join(ORDER_COLUMNS)
 FEED_START = datetime(2025, 1, 1)
@@ -124,6 +125,40 @@ def final_plan(result: DataFrame) -> str:
     return plan.split("\n+- == Initial Plan ==")[0]
 
 
+def shuffled_bytes(result: DataFrame) -> int:
+    """Run ``result`` and return the size, before compression, of all the rows that it shuffled."""
+
+    def below(node) -> int:
+        name, children = node.nodeName(), node.children()
+        if name == "AdaptiveSparkPlan":
+            return below(node.executedPlan())
+        if name.endswith("QueryStage"):
+            return below(node.plan())
+        own = node.metrics().apply("dataSize").value() if name == "Exchange" else 0
+        return own + sum(below(children.apply(n)) for n in range(children.size()))
+
+    execution = result._jdf.queryExecution()
+    execution.toRdd().count()
+    return below(execution.executedPlan())
+
+
+def shuffles_of_writes(monkeypatch, module) -> list[int]:
+    """A list that gets the ``shuffled_bytes`` of each layer that ``module`` writes from now on."""
+    sizes, write = [], module.write_layer
+
+    def measured(rows: DataFrame, *arguments) -> int:
+        sizes.append(shuffled_bytes(rows))
+        return write(rows, *arguments)
+
+    monkeypatch.setattr(module, "write_layer", measured)
+    return sizes
+
+
+def bulky_orders(spark: SparkSession) -> DataFrame:
+    """A thousand valid orders with ids from 0, whose product names add up to ``BULK_BYTES``."""
+    return frame(spark, [order(n, product="K" * (BULK_BYTES // 1000)) for n in range(1000)])
+
+
 def data_files(folder: str | Path) -> set[str]:
     """The Parquet files under a folder. Every write names its files anew."""
     return {str(path.relative_to(folder)) for path in Path(folder).rglob("*.parquet")}

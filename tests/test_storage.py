@@ -24,7 +24,17 @@ from orderstrata.sources import layers, versioned
 from orderstrata.sources.layers import clear_gold_country
 from orderstrata.sources.versioned import AppendTable, Buckets, UpsertTable
 from orderstrata.sources.workspace import materialise, shared_folder, work_scope
-from tests.support import assert_same_rows, column, data_files, frame, order
+from tests.support import (
+    BULK_BYTES,
+    assert_same_rows,
+    bulky_orders,
+    column,
+    data_files,
+    frame,
+    order,
+    shuffled_bytes,
+    shuffles_of_writes,
+)
 
 COUNTRIES = ["02", "2", "A/B", "50% X", "%41", "K=V", "O'DAL", "МИР", "", None]
 
@@ -175,6 +185,17 @@ def test_a_merge_opens_only_the_buckets_it_touches(spark, table):
     table.merge(frame(spark, [order(2, quantity=5)]), largest_quantity)
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_merging_and_reading_shuffle_no_untouched_rows(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, f"{tmp_path}/table", RAW_ORDER)
+    table.merge(bulky_orders(spark), largest_quantity)
+    shuffles = shuffles_of_writes(monkeypatch, versioned)
+    table.merge(frame(spark, [order(2, quantity=5)]), largest_quantity)
+    assert max(shuffles) < BULK_BYTES / 10
+    assert shuffled_bytes(table.read()) < BULK_BYTES / 10
+    assert column(table.read(), "quantity") == dict.fromkeys(range(1000), 1) | {2: 5}
+
+
 def test_compaction_changes_nothing_for_readers_even_if_it_dies(spark, table):
     table.merge(frame(spark, [order(2, quantity=5)]), largest_quantity)
     table.compact()
