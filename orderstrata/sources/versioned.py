@@ -14,6 +14,7 @@ A table must have one writer at a time.
 
 import re
 from collections.abc import Callable, Collection, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import NamedTuple
@@ -38,6 +39,10 @@ Resolver = Callable[[DataFrame, Sequence[str]], DataFrame]
 
 # Most of a batch can fall into one bucket. Adaptive execution splits a huge one further.
 _WRITERS_PER_BUCKET = 4
+# A fold adds a file to each bucket that changed. Beyond this mean, it gathers all files anew.
+_MAX_FILES_PER_BUCKET = 6
+# More than the files that Spark by default lets one task read, each of which has a single bucket.
+_OPEN_FILES_PER_TASK = 40
 
 # Segments are filed in series by their last version, so that no listing gets long.
 _VERSIONS_PER_SERIES = 500
@@ -98,7 +103,7 @@ class _VersionedTable:
 
     def read(self) -> DataFrame:
         """The table as of its last complete batch."""
-        return self._current_rows(self._chain())
+        return reduce(DataFrame.unionByName, self._current_rows(self._chain()))
 
     def stored_rows(self) -> DataFrame:
         """All rows that a reader has to open, including any that later ones supersede."""
@@ -115,8 +120,9 @@ class _VersionedTable:
         unused = (segment for segment in every if segment.last < keep_from)
         return [segment.under(self.path) for segment in sorted(unused) if segment not in needed]
 
-    def _current_rows(self, chain: list[_Segment]) -> DataFrame:
-        return self._read(chain)
+    def _current_rows(self, chain: list[_Segment]) -> tuple[DataFrame, DataFrame]:
+        """The rows that come straight from the oldest segment's files, and all the others."""
+        return self._read(chain[:1]), self._read(chain[1:])
 
     def _chain(self, up_to: int | None = None) -> list[_Segment]:
         """The fewest segments that make up a version, by default the latest, oldest first."""
@@ -181,7 +187,7 @@ class _VersionedTable:
         if not chain and completed_at(self.spark, self.path) is not None:
             raise FileExistsError(f"{self.path} holds a plain layer, which cannot take versions.")
         chain = [*chain, _Segment(_last_version(chain) + 1, version)]
-        self._write(rows, chain[-1])
+        self._write(self._gathered(rows), chain[-1])
         if len(chain) > MAX_SEGMENTS:
             sizes = [stored_bytes(self.spark, segment.under(self.path)) for segment in chain]
             start = MAX_SEGMENTS - 1
@@ -190,16 +196,30 @@ class _VersionedTable:
             self._fold(chain[start:])
 
     def _fold(self, segments: list[_Segment]) -> None:
-        if len(segments) > 1:
-            folded = _Segment(segments[0].first, segments[-1].last)
-            self._write(self._current_rows(segments), folded)
+        """Rows that already lie in few files per bucket are copied without a shuffle or sort."""
+        if len(segments) <= 1:
+            return
+        settled, others = self._current_rows(segments)
+        folded = _Segment(segments[0].first, segments[-1].last)
+        if self._has_few_files(segments[0]):
+            with _writing_unsorted(self.spark):
+                self._write(settled.unionByName(self._gathered(others, writers=1)), folded)
+        else:
+            self._write(self._gathered(settled.unionByName(others)), folded)
+
+    def _has_few_files(self, segment: _Segment) -> bool:
+        folders = [file.rpartition("/")[0] for file in self._read([segment]).inputFiles()]
+        return len(folders) <= _MAX_FILES_PER_BUCKET * len(set(folders))
+
+    def _gathered(self, rows: DataFrame, writers: int = _WRITERS_PER_BUCKET) -> DataFrame:
+        """``rows`` with each bucket in few tasks, so that it gets few files."""
+        writer = F.pmod(F.hash(*self.schema.fieldNames(), F.spark_partition_id()), F.lit(writers))
+        placed = rows.withColumn("_writer", self.buckets.of_row() * writers + writer)
+        return placed.hint("rebalance", "_writer").drop("_writer")
 
     def _write(self, rows: DataFrame, segment: _Segment) -> None:
-        bucket, columns = self.buckets.name, self.schema.fieldNames()
-        writer = F.pmod(F.hash(*columns, F.spark_partition_id()), F.lit(_WRITERS_PER_BUCKET))
-        placed = rows.withColumns({bucket: self.buckets.of_row(), "_writer": writer})
-        gathered = placed.hint("rebalance", bucket, "_writer").drop("_writer")
-        write_layer(gathered, segment.under(self.path), bucket)
+        placed = rows.withColumn(self.buckets.name, self.buckets.of_row())
+        write_layer(placed, segment.under(self.path), self.buckets.name)
 
 
 class AppendTable(_VersionedTable):
@@ -272,18 +292,18 @@ class UpsertTable(_VersionedTable):
         # Spark would move a semi join ahead of the sifting, and shuffle every stored row for it.
         return self._newest([join_null_safe(part, keys, self.keys, "inner") for part in parts])
 
-    def _current_rows(self, chain: list[_Segment]) -> DataFrame:
+    def _current_rows(self, chain: list[_Segment]) -> tuple[DataFrame, DataFrame]:
         """Of the oldest segment, most of the table, only rows that may have changed are joined."""
         oldest, later = self._read(chain[:1]), chain[1:]
         if not later:
-            return oldest
+            return oldest, no_rows(self.spark, self.schema)
         changed = self._read(later).select(*self.keys)
         doubtful, settled = sift(oldest, changed, self.keys)
         # Not an anti join, which Spark would move ahead of the sifting.
         marked = join_null_safe(doubtful, changed.withColumn("_gone", F.lit(1)), self.keys, "left")
         unchanged = marked.where("_gone IS NULL").drop("_gone")
         newest = self._newest([self._read([segment]) for segment in later])
-        return settled.unionByName(unchanged).unionByName(newest)
+        return settled, unchanged.unionByName(newest)
 
     def _newest(self, parts: list[DataFrame]) -> DataFrame:
         if len(parts) == 1:
@@ -293,5 +313,17 @@ class UpsertTable(_VersionedTable):
         return latest_row_per_key(together, self.keys, ["_part"]).drop("_part")
 
 
+@contextmanager
+def _writing_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Within the block, a task keeps a file open for each bucket instead of sorting its rows."""
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, max(int(before), _OPEN_FILES_PER_TASK))
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def _last_version(chain: list[_Segment]) -> int:
     return chain[-1].last if chain else NO_VERSION

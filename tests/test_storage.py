@@ -211,6 +211,26 @@ def test_compaction_changes_nothing_for_readers_even_if_it_dies(spark, table):
     assert not any(folder in file for folder in unused for file in table.read().inputFiles())
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_compaction_shuffles_unchanged_rows_only_once_files_pile_up(spark, tmp_path, monkeypatch):
+    table = UpsertTable(spark, f"{tmp_path}/table", RAW_ORDER)
+    table.merge(bulky_orders(spark), largest_quantity)
+    table.merge(frame(spark, [order(n, quantity=5) for n in range(20)]), largest_quantity)
+    files = len(table.stored_rows().inputFiles())
+    shuffles = shuffles_of_writes(monkeypatch, versioned)
+    table.compact()
+    assert shuffles[-1] < BULK_BYTES / 10
+    assert len(table.stored_rows().inputFiles()) < files
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+    monkeypatch.setattr(versioned, "_MAX_FILES_PER_BUCKET", 1)
+    table.merge(frame(spark, [order(20, quantity=5)]), largest_quantity)
+    table.compact()
+    assert shuffles[-1] > BULK_BYTES / 2
+    assert len(table.stored_rows().inputFiles()) <= 4
+    assert column(table.stored_rows(), "quantity") == {n: 5 if n <= 20 else 1 for n in range(1000)}
+
+
 def test_folding_spares_a_large_old_segment(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(versioned, "MAX_SEGMENTS", 2)
     rows = spark.range(50_000).select(F.col("id").alias("order_id"), F.xxhash64("id").alias("load"))
