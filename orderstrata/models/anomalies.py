@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from orderstrata.functions.text import standard_text
-from orderstrata.operators.lookup import join_lookup
+from orderstrata.operators.lookup import join_stored_lookup
+from orderstrata.operators.sieve import sift
 from orderstrata.sources.workspace import materialise
 
 
@@ -47,8 +48,11 @@ def score_anomalies(silver: DataFrame) -> DataFrame:
     orders = materialise(silver.select(*shown), "anomaly-orders")
     traits = _traits(orders)
     strongest = F.min_by("signal", F.struct(-F.col("bits"), "signal"))
-    scores = (
-        join_lookup(traits, _rare_traits(traits), ["signal", "context", "trait"])
+    # Few traits are rare and few orders have one, so the others are kept out of both joins.
+    rare, key = materialise(_rare_traits(traits), "rare-traits"), ["signal", "context", "trait"]
+    suspects, _ = sift(traits, rare, key)
+    totals = (
+        join_stored_lookup(materialise(suspects, "suspect-traits"), rare, key)
         .groupBy("order_id")
         .agg(
             # Decimals add up alike in any order, so every run gives the same scores.
@@ -56,7 +60,10 @@ def score_anomalies(silver: DataFrame) -> DataFrame:
             F.lit(list(_SIGNALS))[strongest].alias("main_reason"),
         )
     )
-    return orders.join(scores, "order_id", "left").fillna({"anomaly_score": 0.0})
+    scores = materialise(totals, "anomaly-scores")
+    doubtful, ordinary = sift(orders, scores, ["order_id"])
+    scored = doubtful.join(scores, "order_id", "left")
+    return scored.unionByName(ordinary, allowMissingColumns=True).fillna({"anomaly_score": 0.0})
 
 
 def _traits(orders: DataFrame) -> DataFrame:

@@ -16,7 +16,18 @@ from orderstrata.models.categories import predict_categories
 from orderstrata.models.forecast import check_volumes, forecast_orders
 from orderstrata.models.queries import FORECAST_FROM, LEARN_BEFORE
 from orderstrata.models.segments import segment_customers
-from tests.support import assert_matches_sql, assert_same_rows, column, frame, order, run_sql
+from orderstrata.operators import lookup
+from tests.support import (
+    BULK_BYTES,
+    assert_matches_sql,
+    assert_same_rows,
+    bulky_orders,
+    column,
+    frame,
+    order,
+    run_sql,
+    shuffled_bytes,
+)
 
 LATER = "2024-11-01"
 
@@ -235,6 +246,16 @@ def test_a_product_in_the_wrong_country_or_basket_stands_out(spark):
     }
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_ordinary_orders_are_not_shuffled_to_get_their_score(spark):
+    usual = bulky_orders(spark)
+    odd = usual.where("order_id = 0").withColumns({"order_id": F.lit(-1), "quantity": F.lit(500)})
+    scores = score_anomalies(usual.unionByName(odd))
+    assert shuffled_bytes(scores) < BULK_BYTES / 10
+    scored = {key: score > 0 for key, score in column(scores, "anomaly_score").items()}
+    assert scored == dict.fromkeys(range(1000), False) | {-1: True}
+
+
 def test_an_account_that_buys_everywhere_has_no_unusual_country(spark):
     countries = ["A", "B", "C"] * 20 + ["Seldom"]
     scores = score_anomalies(silver_of(spark, [order(0, country=name) for name in countries]))
