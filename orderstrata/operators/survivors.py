@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from orderstrata.operators.lookup import join_lookup
+from orderstrata.operators.sieve import sift_by_digest
 from orderstrata.sources.workspace import materialise
 
 _HEATS = 64
@@ -37,14 +37,14 @@ def latest_row_per_key(
 
 
 def split_repeats(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The rows whose key occurs once, and the rows whose key repeats.
+    """Rows whose key occurs once, and the others: all whose key repeats, and a few by chance.
 
     Few keys repeat, so counting keys first spares most rows the costly comparison of whole rows.
+    Only hashes of the keys are shuffled for that. ``rows`` must be the same each time it is read.
     """
-    counts = rows.groupBy(*keys).agg(F.count("*").alias("_copies"))
-    counted = join_lookup(rows, counts.where(F.col("_copies") > 1), keys, "left")
-    repeats = F.col("_copies").isNotNull()
-    return counted.where(~repeats).drop("_copies"), counted.where(repeats).drop("_copies")
+    counts = rows.groupBy(F.xxhash64(*keys).alias("digest")).count()
+    repeats, singles = sift_by_digest(rows, counts.where(F.col("count") > 1), keys)
+    return singles, repeats
 
 
 def split_survivors(

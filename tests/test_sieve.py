@@ -6,7 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from orderstrata.operators import sieve
-from orderstrata.operators.survivors import latest_row_per_key
+from orderstrata.operators.survivors import latest_row_per_key, split_survivors
+from orderstrata.quality.duplicates import conflicting_orders
 from orderstrata.schemas import RAW_ORDER
 from orderstrata.sources.versioned import UpsertTable
 from tests.support import assert_same_rows, column, frame, order
@@ -34,3 +35,13 @@ def test_a_table_keeps_the_rows_that_get_through_by_chance(spark, tmp_path):
     assert table.stored_rows().count() == 800
     table.compact()
     assert column(table.stored_rows(), "quantity") == {n: 1 if n % 3 else 3 for n in range(600)}
+
+
+def test_an_order_that_gets_through_by_chance_is_no_duplicate(spark):
+    firsts = frame(spark, [order(n) for n in range(600)])
+    seconds = frame(spark, [order(n, quantity=2) for n in range(0, 600, 3)])
+    rows = firsts.union(seconds)
+    survivors, others = split_survivors(rows, ["order_id"], ["quantity"])
+    assert_same_rows(survivors, firsts)
+    assert_same_rows(others, seconds)
+    assert_same_rows(conflicting_orders(rows).select("order_id"), seconds.select("order_id"))
