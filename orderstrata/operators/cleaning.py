@@ -8,7 +8,7 @@ from pyspark.sql.types import StringType
 
 from orderstrata.functions.dates import strict_date
 from orderstrata.functions.text import first_label, standard_text
-from orderstrata.operators.survivors import least_row_per_key
+from orderstrata.operators.survivors import least_row_per_key, split_repeats
 from orderstrata.rules import STANDARD_RULES
 
 # An order without one of these cannot be attributed.
@@ -70,6 +70,7 @@ def clean_orders(
     orders: DataFrame,
     valid_statuses: Sequence[str] = STANDARD_RULES.valid_statuses,
     within: Sequence[str] = (),
+    count_first: bool = False,
 ) -> DataFrame:
     """Valid orders in standard spelling, one row each: the least of the order's cleaned rows.
 
@@ -80,8 +81,14 @@ def clean_orders(
         orders: Raw rows with the nine order columns.
         valid_statuses: Source spellings of the statuses to keep.
         within: Columns that tell independent batches apart, such as the export date.
+        count_first: Whether to count the ids first, and sort and shuffle only orders that repeat.
+            The result is the same. It reads ``orders`` three times, so it suits a stored table.
     """
-    return least_row_per_key(clean_rows(orders, valid_statuses), [*within, "order_id"])
+    keys = [*within, "order_id"]
+    if not count_first:
+        return least_row_per_key(clean_rows(orders, valid_statuses), keys)
+    singles, repeats = split_repeats(valid_rows(orders, valid_statuses), keys)
+    return standardise(singles).unionByName(least_row_per_key(standardise(repeats), keys))
 
 
 def clean_orders_any_case(

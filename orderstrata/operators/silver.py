@@ -26,11 +26,17 @@ def with_revenue(orders: DataFrame, rules: BusinessRules = STANDARD_RULES) -> Da
 
 
 def to_silver(
-    bronze: DataFrame, rules: BusinessRules = STANDARD_RULES, within: Sequence[str] = ()
+    bronze: DataFrame,
+    rules: BusinessRules = STANDARD_RULES,
+    within: Sequence[str] = (),
+    count_first: bool = False,
 ) -> DataFrame:
-    """Clean and enrich raw orders, separately for each value of the ``within`` columns."""
+    """Clean and enrich raw orders, separately for each value of the ``within`` columns.
+
+    See ``clean_orders`` for ``count_first``, which saves memory and shuffle on a stored table.
+    """
     orders = bronze.select(*within, *ORDER_COLUMNS)
-    return with_revenue(clean_orders(orders, rules.valid_statuses, within), rules)
+    return with_revenue(clean_orders(orders, rules.valid_statuses, within, count_first), rules)
 
 
 def newest_updates(updates: DataFrame, rules: BusinessRules = STANDARD_RULES) -> DataFrame:

@@ -65,7 +65,7 @@ class MergedSilver:
     def load_history(self, bronze: DataFrame) -> None:
         """Store the history as the table's first version."""
         stamp = {field.name: F.lit(None).cast(field.dataType) for field in UPDATE_STAMP}
-        rows = to_silver(bronze, self.rules).withColumns(stamp)
+        rows = to_silver(bronze, self.rules, count_first=True).withColumns(stamp)
         self.table.merge(rows.withColumn("merge_action", F.lit("untouched")), _newest, version=0)
 
     def merge(self, updates: DataFrame) -> None:

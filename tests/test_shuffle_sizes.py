@@ -2,15 +2,20 @@
 
 import pytest
 
-from orderstrata import read_layer, to_silver
+from orderstrata import read_gold, read_layer, to_silver
 from orderstrata.plans import quarantine
+from orderstrata.plans.incremental import IncrementalLayers
+from orderstrata.schemas import ORDER_UPDATE
+from orderstrata.sources import versioned
 from tests.support import (
     BULK_BYTES,
     assert_same_rows,
     bulky_orders,
+    column,
     frame,
     order,
     shuffles_of_writes,
+    update,
 )
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
@@ -27,3 +32,13 @@ def test_the_quarantine_shuffles_only_repeated_orders(spark, bronze, tmp_path, m
     assert max(shuffles) < BULK_BYTES / 10
     assert counts == {"silver_rows": 1000, "rejected_rows": 2}
     assert_same_rows(read_layer(spark, f"{tmp_path}/silver"), to_silver(bronze))
+
+
+def test_loading_and_refreshing_shuffle_the_history_once(spark, bronze, tmp_path, monkeypatch):
+    shuffles = shuffles_of_writes(monkeypatch, versioned)
+    layers = IncrementalLayers(spark, str(tmp_path))
+    layers.load_history(bronze)
+    layers.apply(frame(spark, [update(1, 7, hour=1, country="Marnesk")], ORDER_UPDATE))
+    assert sum(shuffles) < 1.5 * BULK_BYTES
+    gold = read_gold(spark, layers.gold_path)
+    assert column(gold, "order_count", by="country") == {"VELDORIA": 999, "MARNESK": 1}
