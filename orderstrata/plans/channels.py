@@ -31,7 +31,8 @@ def consolidate(
     bronze = reduce(DataFrame.unionByName, labelled)
     spark = bronze.sparkSession
     counts = stages.store_bronze(bronze, layers.bronze)
-    silver = to_silver(read_layer(spark, layers.bronze, bronze.schema), rules, within=["channel"])
+    raw = read_layer(spark, layers.bronze, bronze.schema)
+    silver = to_silver(raw, rules, within=["channel"], count_first=True)
     counts |= stages.cleaning_counts(counts["source_rows"], write_layer(silver, layers.silver))
     stored = read_layer(spark, layers.silver, silver.schema)
     return counts | stages.store_gold(stored, layers.gold, within=["channel"])

@@ -36,7 +36,7 @@ def run_layers(
         QualityError: For the first failed check. Bronze then holds the offending data.
     """
     counts = stages.extract(spark, source, layers, reader)
-    silver = to_silver(read_layer(spark, layers.bronze, RAW_ORDER), rules)
+    silver = to_silver(read_layer(spark, layers.bronze, RAW_ORDER), rules, count_first=True)
     return counts | publish_checked(
         silver, counts["source_rows"], layers, rules, report_path=report_path
     )

@@ -110,7 +110,8 @@ def store_bronze(orders: DataFrame, path: str) -> Counts:
 
 def store_silver(bronze: DataFrame, path: str, rules: BusinessRules = STANDARD_RULES) -> Counts:
     """Replace Silver with the cleaned and enriched ``bronze``."""
-    return cleaning_counts(bronze.count(), write_layer(to_silver(bronze, rules), path))
+    silver = to_silver(bronze, rules, count_first=True)
+    return cleaning_counts(bronze.count(), write_layer(silver, path))
 
 
 def store_gold(

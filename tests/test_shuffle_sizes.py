@@ -3,10 +3,11 @@
 import pytest
 
 from orderstrata import read_gold, read_layer, to_silver
-from orderstrata.plans import quarantine
+from orderstrata.plans import channels, quarantine
 from orderstrata.plans.incremental import IncrementalLayers
 from orderstrata.schemas import ORDER_UPDATE
 from orderstrata.sources import versioned
+from orderstrata.sources.layers import Layers
 from tests.support import (
     BULK_BYTES,
     assert_same_rows,
@@ -42,3 +43,12 @@ def test_loading_and_refreshing_shuffle_the_history_once(spark, bronze, tmp_path
     assert sum(shuffles) < 1.5 * BULK_BYTES
     gold = read_gold(spark, layers.gold_path)
     assert column(gold, "order_count", by="country") == {"VELDORIA": 999, "MARNESK": 1}
+
+
+def test_channels_sort_and_shuffle_only_repeated_orders(spark, bronze, tmp_path, monkeypatch):
+    shuffles, layers = shuffles_of_writes(monkeypatch, channels), Layers.under(str(tmp_path))
+    counts = channels.consolidate({"web": bronze, "store": frame(spark, [order(7)])}, layers)
+    assert max(shuffles) < BULK_BYTES / 10
+    assert counts["silver_rows"] == 1001
+    expected = to_silver(read_layer(spark, layers.bronze), within=["channel"])
+    assert_same_rows(read_layer(spark, layers.silver), expected)
