@@ -14,16 +14,25 @@ A repeated passage may start and end in mid-line, so that its whole lines are to
 Short lines are therefore also compared together with the words on both sides of them.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain, islice
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, LongType
 
+from orderstrata.llm.batches import Batches
 from orderstrata.llm.corpus import DOCUMENT_KEY, document_key
 from orderstrata.operators.lookup import join_lookup
+from orderstrata.schemas import record
 from orderstrata.sources.workspace import materialise
 
 _PADDING = " \t\r\x0b\x0c"
+_PASSAGES_PER_BATCH = 2**15
 
 
 @dataclass(frozen=True)
@@ -143,70 +152,66 @@ def _passages(docs: DataFrame, min_words: int) -> DataFrame:
     Equal passages have at least half of the words that the line lacks on one side of it. So only
     lines that occur again together with such a half are extended in every way.
     """
-    before, after, lacking, left = (F.col(name) for name in ("before", "after", "lacking", "left"))
-    fits = (left <= F.size(before)) & (lacking - left <= F.size(after))
-    digest = F.xxhash64(
-        "hash",
-        left,
-        F.slice(before, F.size(before) - left + 1, left),
-        F.slice(after, 1, lacking - left),
-    ).alias("hashes")
-
-    texts, half = docs.select(*document_key(), "text"), F.ceil(lacking / 2).cast("int")
+    texts = docs.select(*document_key(), F.make_valid_utf8("text").cast("binary").alias("text"))
     halves = materialise(
-        _short_lines(texts, F.transform("lines", lambda _, index: index), min_words)
-        .withColumn("left", F.explode(F.array(half, F.lit(0))))
-        .withColumn("lacking", half)
-        .where(fits)
-        .select(*DOCUMENT_KEY, "index", digest),
-        "line-halves",
+        _around_short_lines(texts, min_words, in_halves=True).drop("first"), "line-halves"
     )
     repeated = halves.groupBy("hashes").count().where(F.col("count") > 1).drop("count")
     chosen = (
         join_lookup(halves, repeated, ["hashes"], "semi")
         .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_set("index").alias("indexes"))
+        .agg(F.collect_set("number").alias("numbers"))
     )
     candidates = join_lookup(texts, chosen, DOCUMENT_KEY, salt=False)
-    first = F.col("start") - left
-    return materialise(
-        _short_lines(candidates, F.col("indexes"), min_words)
-        .withColumn("left", F.explode(F.sequence(F.lit(0), lacking)))
-        .where(fits)
-        .withColumns({"first": first, "last": first + min_words - 1})
-        .select(*DOCUMENT_KEY, "number", "first", "last", digest),
-        "line-passages",
-    )
+    passages = _around_short_lines(candidates, min_words, in_halves=False)
+    return materialise(passages, "line-passages").withColumn("last", F.col("first") + min_words - 1)
 
 
-def _short_lines(texts: DataFrame, indexes: Column, min_words: int) -> DataFrame:
-    """Lines at ``indexes`` that are ``lacking`` words, with as many ``before`` and ``after``."""
-    words, bounds = F.col("words"), F.col("bounds")
+def _around_short_lines(texts: DataFrame, min_words: int, in_halves: bool) -> DataFrame:
+    """The ``_hashed_passages`` of each text, for all lines ``in_halves``, else its ``numbers``."""
+    key = texts.select(*DOCUMENT_KEY).schema
+    schema = record(key, number=IntegerType(), first=IntegerType(), hashes=LongType())
 
-    def with_neighbours(index: Column) -> Column:
-        line, start, end = F.col("lines")[index], bounds[index], bounds[index + 1]
-        lacking = min_words - (end - start)
-        reach = F.least(lacking, start)
-        return F.struct(
-            index.alias("index"),
-            line["number"].alias("number"),
-            F.xxhash64(line["content"]).alias("hash"),
-            start.alias("start"),
-            lacking.alias("lacking"),
-            F.slice(words, start - reach + 1, reach).alias("before"),
-            F.slice(words, end + 1, lacking).alias("after"),
-        )
+    def passages_in(batch: pa.RecordBatch) -> Iterator[tuple[int, ...]]:
+        for row, text in enumerate(batch["text"]):
+            numbers = None if in_halves else batch["numbers"][row].as_py()
+            for passage in _hashed_passages(text.as_py() or b"", numbers, min_words, in_halves):
+                yield row, *passage
 
-    places = F.flatten(F.transform("split", lambda line: F.sequence(F.lit(1), F.size(line))))
-    starts = F.array_compact(F.transform(places, lambda place, index: F.when(place == 1, index)))
-    short = F.filter(indexes, lambda index: bounds[index + 1] - bounds[index] < min_words)
-    return (
-        texts.withColumn("lines", _filled_lines())
-        .withColumn("split", F.transform("lines", lambda line: F.split(line["content"], r"\s+")))
-        .withColumn("words", F.flatten("split"))
-        .withColumn("bounds", F.array_append(starts, F.size(words)))
-        .select(*DOCUMENT_KEY, F.inline(F.transform(short, with_neighbours)))
-    )
+    def expand(batches: Batches) -> Batches:
+        for batch in batches:
+            values = chain.from_iterable(passages_in(batch))
+            while len(found := np.fromiter(islice(values, 4 * _PASSAGES_PER_BATCH), np.uint64)):
+                rows, numbers, firsts, hashes = found.view(np.int64).reshape(-1, 4).T
+                columns = [batch[name].take(rows) for name in DOCUMENT_KEY]
+                columns += [numbers.astype(np.int32), firsts.astype(np.int32), hashes]
+                yield pa.record_batch(columns, schema.fieldNames())
+
+    return texts.mapInArrow(expand, schema)
+
+
+def _hashed_passages(
+    text: bytes, numbers: list[int] | None, min_words: int, in_halves: bool
+) -> Iterator[tuple[int, int, int]]:
+    """A short line's number, with the first word and the hash of each passage around it.
+
+    The words that the line lacks are taken from its two sides in every way. ``in_halves`` takes
+    just half of them, from one side or from the other.
+    """
+    lines, words, end = text.split(b"\n"), text.split(), 0
+    wanted = range(1, len(lines) + 1) if numbers is None else set(numbers)
+    for number, line in enumerate(lines, 1):
+        start, end = end, end + len(line.split())
+        lacking = min_words - (end - start)
+        if start == end or lacking <= 0 or number not in wanted:
+            continue
+        added = (lacking + 1) // 2 if in_halves else lacking
+        line_hash = xxhash.xxh64_intdigest(line.strip())
+        for left in (0, added) if in_halves else range(added + 1):
+            first, after = start - left, end + added - left
+            if first >= 0 and after <= len(words):
+                passage = b" ".join(words[first:after])
+                yield number, first, xxhash.xxh64_intdigest(passage, line_hash ^ left)
 
 
 def _later_occurrences(windows: DataFrame) -> DataFrame:
